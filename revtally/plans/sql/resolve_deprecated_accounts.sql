@@ -2,7 +2,8 @@ with recursive successors as (
     select old_account_id as id, new_account_id as successor
     from account_redirects
     where new_account_id is not null
-    qualify 1 = row_number() over (partition by id order by retired_on desc, successor desc)
+    qualify 1 = row_number() over (
+        partition by old_account_id order by retired_on desc, new_account_id desc)
 ),
 walks (origin, place, visited) as (
     select id, successor, [id] from successors

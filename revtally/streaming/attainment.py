@@ -68,7 +68,7 @@ def _newer_than_stored(latest: DataFrame, deals: DataFrame) -> DataFrame:
 def _new_totals(changes: DataFrame, wins: DataFrame) -> DataFrame:
     deltas = (
         deal_changes.monthly_wins_before_and_after(changes)
-        .where(deal_changes.is_restated())
+        .where(F.isnotnull("rep_id") & deal_changes.is_restated())
         .withColumnRenamed("booking_month", "month_start")
     )
     return deltas.join(wins.join(deltas, REP_MONTH, "left_semi"), REP_MONTH, "left").select(
