@@ -8,25 +8,27 @@ from revtally.plans.catalog import JOBS
 from revtally.session import build_session
 from revtally.storage.outputs import CSV_OPTIONS
 
-
-def _job_options() -> dict[str, dict]:
-    """How to read each parameter that a job may have."""
-    return {
-        "as_of": {
-            "type": date.fromisoformat,
-            "default": date.today(),
-            "help": "report date as yyyy-mm-dd (default: today)",
-        },
-        "periods": {
-            "type": date.fromisoformat,
-            "nargs": "+",
-            "help": "first days of the weeks or months to work on (default: all)",
-        },
-        "out_dir": {"required": True, "help": "folder for reports, stored tables and logs"},
-        "files_per_batch": {"type": int, "help": "most input files in one micro-batch"},
-        "months": {"type": int, "help": "number of past month ends"},
-        "first_run": {"type": date.fromisoformat, "help": "Monday of the first ranking"},
-    }
+# How to read each parameter that a job may have.
+JOB_OPTIONS = {
+    "as_of": {
+        "type": date.fromisoformat,
+        "default": date.today(),
+        "help": "report date as yyyy-mm-dd (default: today)",
+    },
+    "periods": {
+        "type": date.fromisoformat,
+        "nargs": "+",
+        "help": "first days of the weeks or months to work on (default: all)",
+    },
+    "out_dir": {"required": True, "help": "folder for reports, stored tables and logs"},
+    "landing_dir": {"required": True, "help": "folder in which the source systems drop CSV files"},
+    "minimum_lines": {"type": int, "help": "fewest data lines of a complete file"},
+    "files_per_batch": {"type": int, "help": "most input files in one micro-batch"},
+    "weeks": {"type": int, "help": "number of weeks to look at"},
+    "months": {"type": int, "help": "number of past month ends"},
+    "first_run": {"type": date.fromisoformat, "help": "Monday of the first ranking"},
+    "strict": {"action": "store_true", "help": "also report what a missing value would hide"},
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -42,7 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
             argument_default=argparse.SUPPRESS,
         )
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
-        for parameter, reading in _job_options().items():
+        for parameter, reading in JOB_OPTIONS.items():
             if parameter in inspect.signature(job).parameters:
                 command.add_argument(f"--{parameter.replace('_', '-')}", **reading)
         command.add_argument("--save-to", default=None, help="new folder for the job's result")

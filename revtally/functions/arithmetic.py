@@ -37,26 +37,37 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(column(part).cast("double"), whole)
 
 
-def rounded_quotient(dividend: Column | str, divisor: Column | str, places: int) -> Column:
-    """The exact quotient of two integers or decimals, rounded half away from zero.
+def rounded_quotient(dividend: str, divisor: str, places: int) -> Column:
+    """The exact quotient of two integer or decimal SQL expressions, rounded half away from zero."""
+    return F.expr(_rounded_quotient(dividend, divisor, places))
 
-    Dividing and then rounding would round twice, because Spark keeps as few as six places of a
-    decimal quotient: 1.0049999 would become 1.005000 and then 1.01. So the quotient is cut off
-    one place behind the last one wanted, which loses nothing that rounding looks at.
-    """
-    shift = 10 ** (places + 1)
-    scaled = column(dividend) * F.lit(shift).cast("decimal(7,0)")
-    cut_off = F.try_divide(scaled - F.try_mod(scaled, divisor), divisor)
-    return F.round(cut_off / shift, places)
 
+def percent(part: str, whole: str, places: int = 2) -> Column:
+    """100 * part / whole as a double, rounded half away from zero, for two SQL expressions.
 
-def percent(part: Column | str, whole: Column | str, places: int = 2) -> Column:
-    """100 * part / whole as a double, rounded half away from zero."""
-    return rounded_quotient(column(part) * F.lit(100).cast("decimal(3,0)"), whole, places).cast(
-        "double"
-    )
+    Doubles are many times faster than decimals and round to the same result, unless the quotient
+    lies within their error of a half-way point. Only those rows are divided as decimals.
+    """
+    steps = f"try_divide(double({part}) * 1e{places + 2}, double({whole}))"
+    unambiguous = f"abs({steps} - rint({steps})) < 0.5d - abs({steps}) * 1e-14"
+    # Adding zero turns -0.0 into 0.0.
+    quick = f"rint({steps}) / 1e{places} + 0d"
+    exact = _rounded_quotient(f"({part}) * 100bd", whole, places)
+    return F.expr(f"if({unambiguous}, {quick}, double({exact}))")
 
 
-def growth_percent(value: Column | str, baseline: Column | str) -> Column:
+def growth_percent(value: str, baseline: str) -> Column:
     """How many percent the value lies above its baseline."""
-    return percent(column(value) - column(baseline), baseline)
+    return percent(f"({value}) - ({baseline})", baseline)
+
+
+def _rounded_quotient(dividend: str, divisor: str, places: int) -> str:
+    """Cut the quotient off one place behind the last one wanted, then round it.
+
+    Plain division would round twice, because Spark keeps as few as six places of a decimal
+    quotient: 1.0049999 would become 1.005000 and then 1.01.
+    """
+    shift = 10 ** (places + 1)
+    scaled = f"({dividend}) * {shift}bd"
+    cut_off = f"try_divide({scaled} - try_mod({scaled}, {divisor}), {divisor})"
+    return f"round({cut_off} / {shift}, {places})"

@@ -21,8 +21,15 @@ class FieldType:
 
     def fits(self, value: Column) -> Column:
         """True if the trimmed, non-blank value is of this type."""
-        matches = value.rlike(rf"\A(?:{self.pattern})\z") if self.pattern else F.lit(True)
-        return matches & value.try_cast("date").isNotNull() if self == DATE else matches
+        if self.pattern is None:
+            return F.lit(True)
+        # A look at the first character or the length spares most values the pattern.
+        matches = value.rlike(rf"\A(?:{self.pattern})\z")
+        if self == BOOLEAN:
+            return (F.octet_length(value) <= 3) & matches
+        if self == DATE:
+            return (F.octet_length(value) == 10) & matches & value.try_cast("date").isNotNull()
+        return F.ascii(value).between(ord("-"), ord("9")) & matches
 
 
 STRING = FieldType("string", "string")
@@ -58,21 +65,19 @@ def has_fields(line: Column, patterns: list[str | None], delimiter: str) -> Colu
 
 
 def split_fields(line: Column, delimiter: str) -> Column:
-    """The fields of a soundly quoted line as an array, each still in its quotes."""
-    closed = F.concat(line, F.lit(delimiter))
-    one_field = F.lit(f"({_any_field(delimiter)}){_escaped(delimiter)}")
-    plain_delimiter = delimiter if delimiter.isalnum() else "\\" + delimiter
-    return F.when(line.contains('"'), F.regexp_extract_all(closed, one_field, 1)).otherwise(
-        F.split(line, plain_delimiter)
-    )
+    """The fields of a soundly quoted line as an array. Their inner quotes are still doubled."""
+    content = rf'(?<=")(?:[^"]++|"")*+|[^"{_escaped(delimiter)}]*+'
+    one_field = F.lit(f'"?+({content})"?{_escaped(delimiter)}')
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), one_field, 1)
+    plain = F.split(line, delimiter if delimiter.isalnum() else "\\" + delimiter)
+    return F.when(line.contains('"'), quoted).otherwise(plain)
 
 
-def unquote(field: Column) -> Column:
-    """The field without its outer quotes and with doubled inner quotes made single."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def unescape(field: str) -> Column:
+    """The text of a field, given as an SQL expression, with its doubled quotes made single."""
+    return F.expr(f"""replace({field}, '""', '"')""")
 
 
-def yes_no(text: Column) -> Column:
-    """True for yes and false for no, in any case; null for anything else."""
-    return F.when(BOOLEAN.fits(text), text.try_cast("boolean"))
+def yes_no(text: str) -> Column:
+    """For an SQL expression, true for yes and false for no, in any case; otherwise null."""
+    return F.expr(f"case lower(trim({text})) when 'yes' then true when 'no' then false end")

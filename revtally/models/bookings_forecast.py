@@ -23,6 +23,7 @@ def next_month(
     span = in_span("booking_date", first_of_month(month, -history_months), first_of_month(month, 1))
     age, value = F.col("age"), F.col("won_value")
     past = F.when(age > 0, age)
+    past_total = F.when(age > 0, F.greatest(value, F.lit(0)).cast("double"))
     reps = (
         monthly_wins(bookings.where(span))
         .withColumn("age", F.months_between(F.lit(month), "month_start").cast("int"))
@@ -33,7 +34,7 @@ def next_month(
             F.min(past).alias("newest"),
             F.max(past).alias("months"),
             # At most one total per month of history.
-            F.collect_list(F.when(age > 0, F.greatest(value, F.lit(0)).cast("double"))).alias("won"),
+            F.collect_list(past_total).alias("won"),
         )
         .where(F.col("newest") <= active_months)
     )

@@ -47,7 +47,8 @@ def win_scores(bookings: DataFrame, trained_before: date) -> DataFrame:
         described = _with_track_record(described, deals, name, key, seen["win_rate"])
     described = materialize(described.select("deal_id", "label", *inputs))
     probability = fit_probability(described.dropna(subset="label"), inputs)
-    return described.where(F.isnull("label")).select("deal_id", probability.alias("win_probability"))
+    undecided = described.where(F.isnull("label"))
+    return undecided.select("deal_id", probability.alias("win_probability"))
 
 
 def _with_track_record(

@@ -25,7 +25,7 @@ def fit_probability(training: DataFrame, inputs: list[str]) -> Column:
     if positives in (0, size):
         return F.lit((positives + 1) / (size + 2))
     examples = VectorAssembler(inputCols=inputs, outputCol="features").transform(training)
-    model = LogisticRegression(regParam=REGULARISATION).fit(
+    model = LogisticRegression(regParam=REGULARISATION, tol=1e-4).fit(
         examples.select("features", F.col("label").cast("double"))
     )
     log_odds = F.lit(round(model.intercept, COEFFICIENT_PLACES))

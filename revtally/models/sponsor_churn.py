@@ -43,7 +43,7 @@ def churn_scores(sponsorships: DataFrame, log: DataFrame, year: int, folds: int
 def _contract_features(sponsorships: DataFrame, year: int) -> DataFrame:
     event = F.trim("event_name")
     this_year, next_year = event.endswith(str(year)), event.endswith(str(year + 1))
-    speaks = yes_no(F.trim("speaking_session")).cast("int")
+    speaks = yes_no("speaking_session").cast("int")
     return (
         sponsorships.where(F.isnotnull("account_id") & (this_year | next_year))
         .groupBy("account_id")

@@ -24,7 +24,7 @@ def segments(activity: DataFrame, count: int = 4) -> DataFrame:
     """Each rep's mean weekly counters and their k-means `segment`, numbered by ascending calls.
 
     Rows with a missing or implausible counter are left out, and the means are standardised so that
-    calls do not outweigh the rest.
+    calls do not outweigh the rest. There are fewer segments only if fewer reps differ.
     """
     plausible = activity.dropna(subset="rep_id")
     for counter in AVERAGES.values():
@@ -35,7 +35,8 @@ def segments(activity: DataFrame, count: int = 4) -> DataFrame:
         **{f"mean_{name}": F.avg(name) for name in AVERAGES},
         **{f"spread_{name}": F.stddev_pop(name) for name in AVERAGES},
     )
-    if not seen["reps"]:
+    count = len(reps.select(*AVERAGES).distinct().take(count))
+    if count < 2:
         return reps.withColumn("segment", F.lit(1))
     point = [
         (F.col(name) - seen[f"mean_{name}"]) / (seen[f"spread_{name}"] or 1) for name in AVERAGES
@@ -55,10 +56,9 @@ def segments(activity: DataFrame, count: int = 4) -> DataFrame:
 
 
 def _cluster(points: DataFrame, count: int) -> KMeansModel:
-    """Fit k-means, starting over in the rare case that it leaves a segment needlessly empty."""
+    """Fit k-means, starting over in the rare case that it leaves a segment empty."""
     for seed in SEEDS:
         model = KMeans(k=count, seed=seed, maxIter=100, tol=0.005).fit(points)
-        used = sum(size > 0 for size in model.summary.clusterSizes)
-        if used == count or used == points.select(*AVERAGES).distinct().count():
+        if all(model.summary.clusterSizes):
             break
     return model

@@ -1,8 +1,8 @@
 """Chains of links in which every node has at most one parent: redirects and reporting lines.
 
-Both operators double the length of their jumps with each pass. A chain of n links takes about
-log2(n) passes with one row per node, and no (ancestor, descendant) pairs are ever listed. There is
-no depth limit; loops are recognised by the passes ceasing to make progress.
+Both operators at least double the length of their jumps with each pass. A chain of n links takes
+about log2(n) passes with one row per node, and no (ancestor, descendant) pairs are ever listed.
+There is no depth limit; loops are recognised by the passes ceasing to make progress.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,9 @@ from revtally.functions.arithmetic import or_zero
 from revtally.operators.joins import lookup
 from revtally.storage.scratch import materialize, materialize_measured
 
+# Jumps along the same known stretches share one shuffle of them, and one write.
+JUMPS_PER_PASS = 3
+
 
 def follow_chains(links: DataFrame) -> DataFrame:
     """For links (`node`, `parent`), each node's `root` and the `hops` that lead there.
@@ -28,17 +31,10 @@ def follow_chains(links: DataFrame) -> DataFrame:
     )
     settled = known.limit(0)
     while True:
-        onward = known.toDF("root", "next_root", "next_hops", "next_ended")
-        jumped, seen = materialize_measured(
-            lookup(pending, onward, ["root"]).select(
-                "node",
-                F.coalesce("next_root", "root").alias("root"),
-                (F.col("hops") + or_zero("next_hops")).alias("hops"),
-                F.coalesce("next_ended", F.lit(True)).alias("ended"),
-            ),
-            rows=F.count("*"),
-            ended=F.count_if("ended"),
-        )
+        jumped = pending
+        for _ in range(JUMPS_PER_PASS):
+            jumped = _jump(jumped, known)
+        jumped, seen = materialize_measured(jumped, rows=F.count("*"), ended=F.count_if("ended"))
         known = settled.union(jumped)
         # Any unfinished chain that does end has a node that this pass finishes.
         if seen["ended"] in (0, seen["rows"]):
@@ -47,6 +43,17 @@ def follow_chains(links: DataFrame) -> DataFrame:
         settled, pending = settled.union(jumped.where("ended")), jumped.where("not ended")
 
 
+def _jump(chains: DataFrame, known: DataFrame) -> DataFrame:
+    """Extend each chain by the stretch that is known to follow its present end."""
+    onward = known.toDF("root", "next_root", "next_hops", "next_ended")
+    return lookup(chains, onward, ["root"]).selectExpr(
+        "node",
+        "coalesce(next_root, root) as root",
+        "hops + coalesce(next_hops, 0) as hops",
+        "coalesce(next_ended, true) as ended",
+    )
+
+
 def roll_up(nodes: DataFrame, measures: list[str]) -> DataFrame:
     """Sum non-null measures over each node and everything below it.
 
@@ -54,28 +61,27 @@ def roll_up(nodes: DataFrame, measures: list[str]) -> DataFrame:
     node's `root` and `depth`, both null if its chain runs into a loop. Every member of a loop has
     the whole loop, and all that hangs from it, below itself, each node counted once.
     """
-    state = _double_until_stable(nodes, measures)
+    with_own = nodes.withColumns({f"_own_{name}": F.col(name) for name in measures})
+    state = _double_until_stable(with_own, measures)
     ended = F.isnull("ahead")
-    looping = state.where(~ended)
-    loop_names = looping.where("reached").select(
-        F.col("node").alias("ahead"), F.col("least").alias("loop")
-    )
+    state = state.withColumn("loop", F.when(F.col("reached") & ~ended, F.col("least")))
+    # The sums inside a loop have gone around it many times, so they are taken afresh.
+    loop_ahead = state.dropna(subset="loop").select(F.col("node").alias("ahead"), "loop")
     loop_sums = (
-        lookup(looping, loop_names, ["ahead"])
-        .groupBy(F.col("loop").alias("least"), F.lit(True).alias("reached"))
-        .agg(*[F.sum(name).alias(f"loop_{name}") for name in measures])
+        lookup(state.drop("loop"), loop_ahead, ["ahead"], "inner")
+        .groupBy("loop")
+        .agg(*[F.sum(f"_own_{name}").alias(f"_loop_{name}") for name in measures])
     )
-    members = state.withColumn("reached", F.col("reached") & ~ended)
-    return lookup(members, loop_sums, ["least", "reached"]).select(
+    return lookup(state, loop_sums, ["loop"]).select(
         *nodes.drop("parent", *measures).columns,
         F.when(ended, F.col("last")).alias("root"),
         F.when(ended, F.col("length") - 1).alias("depth"),
-        *[F.coalesce(f"loop_{name}", name).alias(name) for name in measures],
+        *[F.coalesce(f"_loop_{name}", name).alias(name) for name in measures],
     )
 
 
 def _double_until_stable(nodes: DataFrame, measures: list[str]) -> DataFrame:
-    """Double each node's stretch of its chain until all chains have ended or gone round a loop.
+    """Double each node's stretch of its chain until all chains have ended or circled a loop.
 
     After k passes a row describes the first 2^k nodes of its chain: their `length`, the `last` and
     the `least` of them, and the node `ahead`. Its measures cover the 2^k levels from itself down.

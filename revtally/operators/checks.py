@@ -1,12 +1,16 @@
 """Data quality checks. They report on rows and never remove or correct one."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revtally import policy
-from revtally.functions.arithmetic import percent
+from revtally.functions.arithmetic import growth_percent
+from revtally.operators.joins import lookup
+from revtally.storage.scratch import materialize
 
 Range = tuple[float | None, float | None]
 
@@ -14,19 +18,21 @@ Range = tuple[float | None, float | None]
 def outside(name: str, allowed: Range) -> Column:
     """True if the column's value lies outside the range. None is an open end, and null passes."""
     low, high = allowed
-    return F.coalesce((F.col(name) < F.lit(low)) | (F.col(name) > F.lit(high)), F.lit(False))
+    too_low = "false" if low is None else f"`{name}` < {low}"
+    too_high = "false" if high is None else f"`{name}` > {high}"
+    return F.expr(f"({too_low} or {too_high}) is true")
 
 
 def flag_ranges(rows: DataFrame, ranges: Mapping[str, Range]) -> DataFrame:
     """Add `failed_checks` (the columns that are out of range), `null_fields` and `flagged`."""
     failures = {name: outside(name, allowed) for name, allowed in ranges.items()}
-    nothing = F.array().cast("array<string>")
-    named = [F.when(bad, F.array(F.lit(name))).otherwise(nothing) for name, bad in failures.items()]
+    flagged = reduce(or_, failures.values())
+    names = F.split(F.concat_ws(",", *[F.when(bad, name) for name, bad in failures.items()]), ",")
     return rows.withColumns(
         {
-            "failed_checks": F.concat(*named),
+            "failed_checks": F.when(flagged, names).otherwise(F.array()),
             "null_fields": sum(F.isnull(name).cast("int") for name in ranges),
-            "flagged": F.greatest(F.lit(False), *failures.values()),
+            "flagged": flagged,
         }
     )
 
@@ -34,17 +40,27 @@ def flag_ranges(rows: DataFrame, ranges: Mapping[str, Range]) -> DataFrame:
 def repeated_keys(rows: DataFrame, key: list[str]) -> DataFrame:
     """The keys that would multiply rows in a join, with `row_count`, `versions` and `kind`.
 
-    A key is 'repeated' if all of its rows are equal and 'conflicting' if they are not.
+    A key is 'repeated' if all of its rows are equal and 'conflicting' if they are not. The keys are
+    counted on their own first, so that whole rows are compared only where a key repeats.
     """
-    versions = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
     return (
-        versions.groupBy(key)
+        lookup(rows, materialize(repeated), key, "left_semi", match_nulls=True)
+        .groupBy(rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .groupBy(key)
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("versions"))
-        .where(F.col("row_count") > 1)
         .withColumn("kind", F.when(F.col("versions") == 1, "repeated").otherwise("conflicting"))
     )
 
 
+def count_stages(stages: Mapping[str, DataFrame]) -> DataFrame:
+    """One row with the number of rows in each named frame, as `compare_stages` takes it."""
+    tagged = [rows.select(F.lit(name).alias("stage")) for name, rows in stages.items()]
+    counts = [F.count_if(F.col("stage") == name).alias(name) for name in stages]
+    return reduce(DataFrame.union, tagged).agg(*counts)
+
+
 def compare_stages(counts: DataFrame, *, strict: bool = False) -> DataFrame:
     """One row per stage of a flow, judged by how far its row count is from the stage before.
 
@@ -68,7 +84,7 @@ def compare_stages(counts: DataFrame, *, strict: bool = False) -> DataFrame:
     return counts.select(F.inline(F.array(stages))).withColumns(
         {
             "rows_delta": delta,
-            "delta_pct": percent(delta, "prev_count"),
+            "delta_pct": growth_percent("row_count", "prev_count"),
             "validation_status": status.otherwise(
                 policy.ROW_CHANGE.of_percent(F.abs(delta), "prev_count")
             ),

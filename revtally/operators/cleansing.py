@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import StringType
 
 from revtally.functions.csv_text import yes_no
 
@@ -19,29 +19,20 @@ def select_standard(
 
     A value that cannot be converted becomes null. The columns in `keep` pass through unchanged.
     """
-
-    def converted(name: str, spark_type: str) -> Column:
-        if spark_type == "string":
-            return F.col(name)
-        text = F.trim(name)
-        return yes_no(text) if spark_type == "boolean" else text.try_cast(spark_type)
-
-    renames = renames or {}
-    return rows.select(
-        *keep, *[converted(name, to).alias(renames.get(name, name)) for name, to in types.items()]
-    )
+    converted = {
+        name: yes_no(f"`{name}`") if to == "boolean" else F.expr(f"try_cast(`{name}` as {to})")
+        for name, to in types.items()
+        if to != "string"
+    }
+    return rows.select(*keep, *types).withColumns(converted).withColumnsRenamed(dict(renames or {}))
 
 
 def cleanse(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Trim text, make blank text null and make null numbers 0, by default in all columns."""
-    fields = [rows.schema[name] for name in (rows.columns if columns is None else columns)]
-    texts = [field.name for field in fields if isinstance(field.dataType, StringType)]
-    numbers = [field.name for field in fields if isinstance(field.dataType, NumericType)]
-    blank, zero = F.lit(""), F.lit(0)
-    return rows.withColumns(
-        {name: F.nullif(F.trim(name), blank) for name in texts}
-        | {name: F.coalesce(name, zero.cast(rows.schema[name].dataType)) for name in numbers}
-    )
+    columns = rows.columns if columns is None else columns
+    texts = [name for name in columns if isinstance(rows.schema[name].dataType, StringType)]
+    trimmed = {name: F.expr(f"nullif(trim(`{name}`), '')") for name in texts}
+    return rows.withColumns(trimmed).fillna(0, columns)
 
 
 def split(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:

@@ -28,6 +28,9 @@ class HotKeys:
         heavy = sampled.groupBy("hash").count().where(F.col("count") > limit * fraction)
         self._hashes = [row.hash for row in heavy.take(_MAX_LISTED_KEYS + 1)]
 
+    def __bool__(self) -> bool:
+        return bool(self._hashes)
+
     def apply(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
         """Run `hot` on the rows of hot keys and `ordinary` on the rest.
 

@@ -24,16 +24,14 @@ def lookup(
     sides a shuffle of their own, so the split applies whatever precedes or follows the join.
     """
     entry_names = {name: f"_entry_{name}" for name in on}
-    entry_key = [F.col(name).try_cast(rows.schema[name].dataType) for name in on]
-    left = rows.withColumn("_hash", F.xxhash64(*on))
-    right = entries.withColumn("_entry_hash", F.xxhash64(*entry_key))
-    same_key = [
-        F.col(name).eqNullSafe(F.col(other)) if match_nulls else F.col(name) == F.col(other)
-        for name, other in entry_names.items()
-    ]
-    same_hash = F.col("_hash") == F.col("_entry_hash")
-    joined = left.join(right.withColumnsRenamed(entry_names), [same_hash, *same_key], how)
-    return joined.drop("_hash", "_entry_hash", *entry_names.values())
+    types = dict(rows.dtypes)
+    key = ", ".join(f"`{name}`" for name in on)
+    entry_key = ", ".join(f"try_cast(`{entry_names[name]}` as {types[name]})" for name in on)
+    equals = "<=>" if match_nulls else "="
+    conditions = [f"xxhash64({key}) = xxhash64({entry_key})"]
+    conditions += [f"`{name}` {equals} `{other}`" for name, other in entry_names.items()]
+    renamed = entries.withColumnsRenamed(entry_names)
+    return rows.join(renamed, F.expr(" and ".join(conditions)), how).drop(*entry_names.values())
 
 
 def match_totals(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:

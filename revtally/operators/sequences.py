@@ -25,6 +25,16 @@ class Sequences:
         self._order = order
         self._hot_keys = HotKeys(source, key)
 
+    def gather(self, rows: DataFrame, *, sorted_keys: bool = False) -> DataFrame:
+        """Bring each key's rows together ahead of an aggregation that hardly shrinks them.
+
+        That one shuffle then serves the aggregation and the windows, and with `sorted_keys` a final
+        sort by the key as well. If any key is hot, the rows stay put and are pre-aggregated.
+        """
+        if self._hot_keys:
+            return rows
+        return rows.repartitionByRange(*self._key) if sorted_keys else rows.repartition(*self._key)
+
     def with_previous(self, rows: DataFrame, **columns: str | tuple[str, int]) -> DataFrame:
         """Add `name="column"` from the row before, or `name=("column", n)` from n rows before."""
         lags = {name: (of, 1) if isinstance(of, str) else of for name, of in columns.items()}

@@ -7,7 +7,7 @@ cut and blocked in the same way. The open text halves with every pass.
 """
 
 from functools import reduce
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,14 +45,17 @@ def near_matches(left: DataFrame, right: DataFrame) -> DataFrame:
     return pairs.where(F.col("distance") >= 0).distinct()
 
 
-def _cuts(shifts: list[tuple[int, int]]) -> str:
-    """An array of all choices of two open parts, each with the given changes of their lengths.
+def _cuts(growths: list[tuple[int, int]]) -> str:
+    """An SQL array of every way to open two parts, each grown by one of the given amounts.
 
-    Between neighbouring parts only the combined change matters, so it is put on the second.
+    A cut is the four part boundaries around the two open stretches, then the growth of each.
+    Neighbouring parts form one stretch, so the other one is left empty.
     """
     cuts = {
-        (first, second, 0, one + two) if second == first + 1 else (first, second, one, two)
-        for (first, second), (one, two) in product(combinations(range(PARTS), 2), shifts)
+        (first, first, first, second + 1, 0, one + two)
+        if second == first + 1
+        else (first, first + 1, second, second + 1, one, two)
+        for (first, second), (one, two) in product(combinations(range(PARTS), 2), growths)
     }
     return f"array({', '.join(f'struct{cut}' for cut in sorted(cuts))})"
 
@@ -64,26 +67,27 @@ def _refine(members: DataFrame) -> DataFrame:
     have grown or shrunk by one, and so each length that its left partner may have.
     """
     left_cuts, right_cuts = _cuts([(0, 0)]), _cuts(list(product((-1, 0, 1), repeat=2)))
-    cut = F.inline(F.expr(f"if(is_left, {left_cuts}, {right_cuts})"))
-    first, second, one, two = (F.col(name) for name in ("first", "second", "one", "two"))
-    size = F.length("open") - one - two
-    points = [(first, 0), (first + 1, one), (second, one), (second + 1, one + two)]
-    bounds = {
-        f"bound_{index}": (size * part / PARTS).cast("int") + shift
-        for index, (part, shift) in enumerate(points)
+    cuts = F.inline(F.expr(f"if(is_left, {left_cuts}, {right_cuts})"))
+    one, two = F.col("growth_one"), F.col("growth_two")
+    left_length = F.length("open") - one - two
+    shifts = {"start_one": 0, "end_one": one, "start_two": one, "end_two": one + two}
+    positions = {
+        f"at_{boundary}": (left_length * F.col(boundary) / PARTS).cast("int") + shift
+        for boundary, shift in shifts.items()
     }
-    edges = [F.lit(0), *map(F.col, bounds), F.length("open")]
     before, open_one, between, open_two, after = (
-        F.substring("open", start + 1, end - start) for start, end in zip(edges, edges[1:])
+        F.substring("open", start + 1, end - start)
+        for start, end in pairwise([F.lit(0), *map(F.col, positions), F.length("open")])
     )
     return (
-        members.select("*", cut.alias("first", "second", "one", "two"))
-        .withColumns(bounds)
-        .where((size >= 0) & (edges[1] <= edges[2]) & (edges[3] <= edges[4]))
+        members.select("*", cuts.alias(*shifts, "growth_one", "growth_two"))
+        .withColumns(positions)
+        .where(left_length >= 0)
+        .where("at_start_one <= at_end_one and at_start_two <= at_end_two")
         .select(
             "text",
             "is_left",
-            F.xxhash64("block", size, first, second, before, between, after).alias("block"),
+            F.xxhash64("block", left_length, *shifts, before, between, after).alias("block"),
             F.concat(open_one, open_two).alias("open"),
         )
     )

@@ -24,9 +24,13 @@ def _current_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.current_account_ids(read_table(spark, data_dir, "account_redirects"))
 
 
-def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts that one revenue system lacks, or on whose revenue the two differ materially."""
-    return reconciliation.reconcile(*read_tables(spark, data_dir, *REVENUE_SYSTEMS))
+def reconcile_sources(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+    """Accounts that one revenue system lacks, or on whose revenue the two differ materially.
+
+    They should be cleared up before revenue is reported. `strict` adds the accounts for which one
+    system has rows but no amount.
+    """
+    return reconciliation.reconcile(*read_tables(spark, data_dir, *REVENUE_SYSTEMS), strict=strict)
 
 
 def reconcile_sources_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +47,11 @@ def reconcile_matched(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_deprecated_accounts(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """The id in use today for each retired account id. Ids caught in a loop are also logged."""
+    """The id in use today for each retired account id.
+
+    A successor may be retired in turn, so redirects are followed to their end, however far. Ids
+    caught in a loop get no answer and are logged for correction.
+    """
     resolved = _current_ids(spark, data_dir)
     loops = resolved.where(F.col("status") == "loop").select("old_account_id")
     Outputs(spark, out_dir).log_exceptions("redirect_loops", loops)
@@ -53,7 +61,11 @@ def resolve_deprecated_accounts(
 def reconcile_resolved_accounts(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """The reconciliation with retired ids replaced. Rows with a null or looping id are logged."""
+    """Every account's reconciliation status after retired ids are replaced by current ones.
+
+    Revenue booked under an old id then no longer shows as two missing accounts. Rows with a null or
+    looping id are logged.
+    """
     entries, resolved = _revenue_entries(spark, data_dir), _current_ids(spark, data_dir)
     unresolvable = reconciliation.unresolvable_entries(entries, resolved)
     Outputs(spark, out_dir).log_exceptions("unresolvable_revenue", unresolvable)
@@ -89,34 +101,53 @@ def inner_join_loss_audit(
 def explain_discrepancies(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """Each account's revenue variance split into its likely causes and an unexplained rest."""
+    """Each account's revenue variance split into its likely causes and an unexplained rest.
+
+    The causes are repeated rows, retired ids, credit notes, mistyped amounts, timing and missing
+    amounts. They add up to the variance, so only the rest needs to be investigated by hand.
+    """
     tables = read_tables(spark, data_dir, *REVENUE_SYSTEMS, "revenue_bookings")
     return discrepancies.explain_variances(*tables, _current_ids(spark, data_dir), as_of)
 
 
 def duplicate_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account ids grouped by customer, through redirects and shared names."""
+    """Account ids grouped by customer, through redirects and shared names.
+
+    A cluster of several ids is a candidate for merging. It is named after its smallest id.
+    """
     redirects = read_table(spark, data_dir, "account_redirects")
     return identities.account_clusters(_revenue_entries(spark, data_dir), redirects)
 
 
 def match_orphan_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely counterparts, by nearly the same name, of accounts that only one system knows."""
+    """Likely counterparts, by nearly the same name, of accounts that only one system knows.
+
+    Every pair of names at most two edits apart is listed, as a suggestion for a person to confirm.
+    """
     return identities.orphan_matches(_revenue_entries(spark, data_dir))
 
 
 def account_quarter_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New, retained, reactivated and lapsed accounts per quarter, with the revenue behind them."""
+    """New, retained, reactivated and lapsed accounts per quarter, with the revenue behind them.
+
+    It tells growth from new accounts apart from keeping the old ones.
+    """
     return accounts.quarter_movements(read_table(spark, data_dir, "revenue_bookings"))
 
 
 def sponsor_renewals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sponsor renewal and revenue retention from year to year for each event series."""
+    """Sponsor renewal and revenue retention from year to year for each event series.
+
+    It shows which events keep their sponsors. A year is listed once the next one has contracts.
+    """
     return accounts.renewals(read_table(spark, data_dir, "sponsorship_export"))
 
 
 def account_revenue_concentration(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """All accounts ranked by this year's won revenue, with the cumulative share."""
+    """All accounts ranked by this year's won revenue, with the cumulative share.
+
+    The faster that share approaches 1, the more the revenue depends on a few accounts.
+    """
     return accounts.revenue_concentration(read_table(spark, data_dir, "revenue_bookings"), as_of)

@@ -17,37 +17,49 @@ FIRST_RANKING_DATE = date(2023, 1, 30)
 
 
 def kpi_weekly_rollup(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_REPORT_DATE
+    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_REPORT_DATE, weeks: int = 4
 ) -> DataFrame:
-    """Totals, conversion rates and performance band per rep for each of the last four weeks."""
-    return activity.weekly_kpis(read_table(spark, data_dir, "rep_activity"), as_of)
+    """Totals, conversion rates and performance band per rep for each of the last weeks.
+
+    The band follows the share of calls that end in a closed deal, and shows who needs support.
+    """
+    return activity.weekly_kpis(read_table(spark, data_dir, "rep_activity"), as_of, weeks)
 
 
 def kpi_weekly_short(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_REPORT_DATE
+    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_REPORT_DATE, weeks: int = 4
 ) -> DataFrame:
     """The weekly KPIs in brief: the four counters and the close rate."""
     counters = ("total_calls", "total_meetings", "total_proposals", "total_closed")
-    return kpi_weekly_rollup(spark, data_dir, as_of=as_of).select(
+    return kpi_weekly_rollup(spark, data_dir, as_of=as_of, weeks=weeks).select(
         *activity.REP, *counters, "call_to_close_pct", "week_start_date"
     )
 
 
 def kpi_team_rank(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_REPORT_DATE
+    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_REPORT_DATE, weeks: int = 4
 ) -> DataFrame:
-    """Reps ranked by the last four weeks' booking value in their team and in the organisation."""
-    return activity.team_ranking(read_table(spark, data_dir, "rep_activity"), as_of)
+    """Reps ranked by the last weeks' booking value in their team and in the organisation.
+
+    Ties share a rank. The share of the team's bookings shows how much a team rests on one rep.
+    """
+    return activity.team_ranking(read_table(spark, data_dir, "rep_activity"), as_of, weeks)
 
 
 def kpi_wow_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rep's calls, closes and value against the previous week, with sharp drops flagged."""
+    """Each rep's calls, closes and value against their previous reported week.
+
+    A week with under 70% of the calls before it is flagged, since bookings follow calls.
+    """
     return activity.week_over_week(read_table(spark, data_dir, "rep_activity"))
 
 
-def declining_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reps whose calls fell over three reported weeks in a row."""
-    return activity.declining_reps(read_table(spark, data_dir, "rep_activity"))
+def declining_activity(spark: SparkSession, data_dir: str, *, weeks: int = 3) -> DataFrame:
+    """Reps whose calls fell over several reported weeks in a row.
+
+    It catches a slow slide, in which no single week drops enough to be flagged.
+    """
+    return activity.declining_reps(read_table(spark, data_dir, "rep_activity"), weeks)
 
 
 def kpi_rank_backfill(
@@ -59,15 +71,21 @@ def kpi_rank_backfill(
     periods: list[date] | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Rebuild the stored four-week ranking of every past Monday, or only of those in `periods`."""
+    """Rebuild the stored four-week ranking of every past Monday, or only of those in `periods`.
+
+    Each ranking uses only the weeks before it, and shows how far every rep has risen since the
+    last. Rebuild single Mondays after late or corrected counters; the others stay as they are.
+    """
     mondays = [first_run + timedelta(weeks=n) for n in range((as_of - first_run).days // 7 + 1)]
     runs = periods or mondays
     if first_run.weekday() or not runs or not set(runs) <= set(mondays):
         raise ValueError(f"rankings exist only for the Mondays from {first_run} to {as_of}")
     # The run before the first rebuilt one is ranked too, for the movement since then.
     since = max(first_run, min(runs) - timedelta(weeks=1))
-    rankings = activity.ranking_history(read_table(spark, data_dir, "rep_activity"), since, max(runs))
-    table = PartitionedTable(Outputs(spark, out_dir).tables / "rankings", rankings.schema, "run_date")
+    counters = read_table(spark, data_dir, "rep_activity")
+    rankings = activity.ranking_history(counters, since, max(runs))
+    folder = Outputs(spark, out_dir).tables / "rankings"
+    table = PartitionedTable(folder, rankings.schema, "run_date")
     table.replace(rankings, runs)
     return table.read()
 
@@ -91,12 +109,19 @@ def weekly_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tracking_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly counts per kind of contact, with an alert where a kind went largely unrecorded."""
+    """Weekly counts per kind of contact, with an alert where a kind went largely unrecorded.
+
+    A count under 70% of the four weeks before points to a broken feed, which would otherwise
+    surface as a false drop in the KPIs.
+    """
     return contacts.tracking_failures(read_table(spark, data_dir, "activity_log"))
 
 
 def missing_activity_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weeks for which a rep filed no counters, and how many contacts the log has in them."""
+    """The weeks for which a rep filed no counters, and how many contacts the log has in them.
+
+    A gap with logged contacts is a missing report; one without is more likely an absence.
+    """
     return contacts.reporting_gaps(*read_tables(spark, data_dir, "rep_activity", "activity_log"))
 
 
@@ -112,7 +137,8 @@ def approx_account_coverage(
     The monthly sketches are stored. Given `periods`, only those months of the log are read again.
     """
     months = [first_of_month(day) for day in periods] if periods else None
-    sketches = contacts.monthly_coverage_sketches(read_table(spark, data_dir, "activity_log"), months)
+    log = read_table(spark, data_dir, "activity_log")
+    sketches = contacts.monthly_coverage_sketches(log, months)
     folder = Outputs(spark, out_dir).tables / "coverage_sketches"
     table = PartitionedTable(folder, sketches.schema, "month")
     table.replace(sketches, months)
@@ -120,5 +146,8 @@ def approx_account_coverage(
 
 
 def approx_busiest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that take up a twentieth or more of a team's contacts."""
+    """The accounts that take up a twentieth or more of a team's contacts.
+
+    It shows where a team's effort is concentrated. Counts are estimates within 1% of the team's.
+    """
     return contacts.busiest_accounts(*read_tables(spark, data_dir, "activity_log", "reps"))

@@ -12,26 +12,35 @@ BOOKINGS_AND_QUOTA = ("revenue_bookings", "commission_quota")
 
 
 def bookings_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Won bookings per rep and month with year-to-date total, quota attainment and growth."""
+    """Won bookings per rep and month with year-to-date total, quota attainment and growth.
+
+    The band tells who is on target. A month without a quota counts as below it.
+    """
     return bookings.monthly_bookings(*read_tables(spark, data_dir, *BOOKINGS_AND_QUOTA))
 
 
 def bookings_team_share(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """Each rep's share of this year's won bookings in the team and in the organisation."""
+    """Each rep's share of this year's won bookings in the team and in the organisation.
+
+    A rep who changed manager appears in each team with what they won there.
+    """
     return bookings.team_shares(read_table(spark, data_dir, "revenue_bookings"), as_of)
 
 
 def bookings_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deals by month of creation: wins within 30, 60 and 90 days, days to close and win rate."""
+    """Deals by month of creation: wins within 30, 60 and 90 days, days to close and win rate.
+
+    Comparing cohorts shows whether deals are closing faster or more often than they used to.
+    """
     return bookings.creation_cohorts(read_table(spark, data_dir, "revenue_bookings"))
 
 
 def quiet_reps(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """Reps who won a deal last quarter but none in this one."""
+    """Reps who won a deal last quarter but none in this one, for a performance review."""
     return bookings.gone_quiet(*read_tables(spark, data_dir, "revenue_bookings", "reps"), as_of)
 
 
@@ -41,25 +50,37 @@ def rollup_region_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_deal_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate percentiles of won deal size and days to close per region and product."""
+    """Approximate percentiles of won deal size and days to close per region and product.
+
+    Unlike the mean, they describe the typical deal even where a few amounts are mistyped.
+    """
     return bookings.deal_size_quantiles(read_table(spark, data_dir, "revenue_bookings"))
 
 
 def consistent_performers(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """Reps who reached quota in every month with bookings this year, over three months or more."""
+    """Reps who reached quota in every month with bookings this year, over three months or more.
+
+    This is the recognition list. Months without a win or without a quota row are not judged.
+    """
     tables = read_tables(spark, data_dir, "revenue_bookings", "reps", "commission_quota")
     return quota.consistent_reps(*tables, as_of)
 
 
 def quota_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run of three or more consecutive months in which a rep reached quota."""
+    """Every run of three or more consecutive months in which a rep reached quota.
+
+    A streak carries over the year end. A month without a quota breaks it.
+    """
     return quota.streaks(*read_tables(spark, data_dir, *BOOKINGS_AND_QUOTA))
 
 
 def commission_tiered_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tiered commission per rep and month with year-to-date total, share of payout and team rank."""
+    """Tiered commission per rep and month with year-to-date total, share of payout and rank.
+
+    The month's won value picks the tier, whose rate then applies to the whole amount.
+    """
     return commission.tiered_register(read_table(spark, data_dir, "revenue_bookings"))
 
 
@@ -72,11 +93,17 @@ def commission_from_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def commission_rule_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the volume tiers and each rep's flat rate would pay on the same monthly bookings."""
+    """What the volume tiers and each rep's flat rate would pay on the same monthly bookings.
+
+    The gap is what moving from flat rates to tiers would cost, per month and for the year so far.
+    """
     return commission.rule_gap(*read_tables(spark, data_dir, *BOOKINGS_AND_QUOTA))
 
 
 def bookings_three_way_tieout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rep months on whose bookings the deal, forecast and commission systems disagree."""
+    """The rep months on whose bookings the deal, forecast and commission systems disagree.
+
+    Run it before commissions are paid. Where two systems agree, the third is named.
+    """
     names = ("revenue_bookings", "forecasting_data", "commission_quota")
     return commission.three_way_tieout(*read_tables(spark, data_dir, *names))

@@ -16,15 +16,20 @@ MERGED_DEALS_SCHEMA = """
     deal_id bigint, account_id string, rep_id string, booking_date date,
     booking_value decimal(18,2), booking_status string, stage string, updated_at timestamp_ntz,
     origin string, update_id bigint, in_extract boolean"""
+MERGE_EFFECTS = ("inserted", "updated", "deleted", "stale")
 MONTHLY_TOTALS_SCHEMA = "rep_id string, booking_month date, deals bigint, value decimal(28,2)"
 
 
 def stale_open_deals(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_REPORT_DATE
+    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_REPORT_DATE, strict: bool = False
 ) -> DataFrame:
-    """Open deals whose account has had no contact for over 30 days, or none at all."""
+    """Open deals whose account has had no contact for over 30 days, or none at all.
+
+    They are the ones to follow up or write off. `strict` adds deals without a status, and those
+    whose account has only undated contacts.
+    """
     bookings, log = read_tables(spark, data_dir, "revenue_bookings", "activity_log")
-    return deals.open_deal_health(bookings, log, as_of)
+    return deals.open_deal_health(bookings, log, as_of, strict=strict)
 
 
 def open_deal_health(
@@ -38,29 +43,45 @@ def open_deal_health(
 def open_deal_snapshots(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_REPORT_DATE, months: int = 23
 ) -> DataFrame:
-    """The open deals at each past month end per region, with their value and age."""
+    """The open deals at each past month end per region, with their value and age.
+
+    The extract holds only today's state, so the past is rebuilt from creation and closing dates.
+    """
     return deals.month_end_snapshots(read_table(spark, data_dir, "revenue_bookings"), as_of, months)
 
 
 def deal_touch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every closed deal, the contacts with its account between creation and close."""
+    """For every closed deal, the contacts with its account between creation and close.
+
+    Grouped by status, it compares the effort behind wins and losses.
+    """
     return contacts.deal_touches(*read_tables(spark, data_dir, "revenue_bookings", "activity_log"))
 
 
 def deal_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deals whose value is far outside the usual range of their product."""
+    """Deals whose value is far outside the usual range of their product.
+
+    It finds mistyped amounts without fixed limits. The range rests on medians, which the outliers
+    themselves cannot stretch.
+    """
     return deals.value_outliers(read_table(spark, data_dir, "revenue_bookings"))
 
 
 def quarter_outlook_by_manager(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """Each team's wins this quarter plus its open deals weighted by past win rates."""
+    """Each team's wins this quarter plus its open deals weighted by past win rates.
+
+    It is a second opinion on the managers' own forecasts. Open deals over 90 days old are left out.
+    """
     return deals.quarter_outlook(read_table(spark, data_dir, "revenue_bookings"), as_of)
 
 
 def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often deals move from one stage to another, and how long they stay before."""
+    """How often deals move from one stage to another, and how long they stay before.
+
+    It shows where deals stall or fall back. Updates that leave the stage as it is are no move.
+    """
     return deal_changes.transition_summary(read_table(spark, data_dir, "deal_updates"))
 
 
@@ -81,7 +102,7 @@ def merge_deal_updates(
     effect = F.col("effect")
     changes, counts = materialize_measured(
         deal_changes.with_effect(deal_changes.latest_changes(updates), table.read()),
-        **{name: F.count_if(effect == name) for name in ("inserted", "updated", "deleted", "stale")},
+        **{name: F.count_if(effect == name) for name in MERGE_EFFECTS},
     )
     applied = changes.where(effect != "stale")
     table.upsert(applied.withColumnsRenamed({"changed_at": "updated_at", "effect": "origin"}))

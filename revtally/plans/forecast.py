@@ -9,7 +9,10 @@ from revtally.sources.tables import read_table
 
 
 def forecast_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actual bookings against both forecasts with an accuracy band, newest and worst first."""
+    """Actual bookings against both forecasts with an accuracy band, newest and worst first.
+
+    A miss of the CY forecast by more than 15% calls for a review of how it was made.
+    """
     variances = forecast.variances(read_table(spark, data_dir, "forecasting_data"))
     return variances.orderBy(F.desc("forecast_month"), F.abs("cy_variance_pct").desc())
 
@@ -17,8 +20,8 @@ def forecast_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_variance_short(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast variances in brief: percents only, newest month first and then by name."""
     variances = forecast.variances(read_table(spark, data_dir, "forecasting_data"))
-    brief = variances.drop("manager_name", "cy_variance_abs", "fb_variance_abs", "forecast_accuracy")
-    return brief.orderBy(F.desc("forecast_month"), "rep_name")
+    details = ("manager_name", "cy_variance_abs", "fb_variance_abs", "forecast_accuracy")
+    return variances.drop(*details).orderBy(F.desc("forecast_month"), "rep_name")
 
 
 def forecast_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +40,7 @@ def actuals_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_manager_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leadership rollup of CY forecast, actual bookings and mean attainment per manager and month."""
+    """Leadership rollup of CY forecast, actuals and mean attainment per manager and month."""
     forecasts = read_table(spark, data_dir, "forecasting_data")
     return forecast.with_outcome(forecast.monthly_sums(forecasts, "manager_name")).select(
         "manager_name", "forecast_month", "cy_forecast", "actual_bookings", "avg_attainment"
@@ -45,5 +48,8 @@ def rollup_manager_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per manager, the factor by which actual bookings follow each forecast."""
+    """Per manager, the factor by which actual bookings follow each forecast.
+
+    A factor below 1 exposes optimistic forecasts, and multiplying by it corrects them.
+    """
     return forecast.bias_fit(read_table(spark, data_dir, "forecasting_data"))

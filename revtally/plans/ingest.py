@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 
 from revtally.operators.cleansing import split
 from revtally.operators.versions import greatest_per_key
+from revtally.policy import DEFAULT_REPORT_DATE
 from revtally.reports import deliveries, formulas, recurring
-from revtally.sources import layouts
+from revtally.sources import landing, layouts
 from revtally.sources.exports import Exports
 from revtally.sources.loading import file_counts, load_sources
-from revtally.sources.tables import read_table
+from revtally.sources.tables import CSV_NAMES, read_table
 from revtally.storage.outputs import Outputs
 from revtally.storage.scratch import materialize
 from revtally.storage.tables import KeyedTable
 
+DELIVERY_KEY = ["source_name", "period_start"]
 QUOTA_KEY = ["rep_id", "quota_month"]
 QUOTA_VALUES = ["monthly_quota", "actual_bookings", "commission_rate"]
 QUOTA_SCHEMA = """
@@ -28,6 +30,16 @@ QUOTA_SCHEMA = """
     commission_rate decimal(6,4), origin string"""
 
 
+def land_csv_files(
+    spark: SparkSession, data_dir: str, *, landing_dir: str, as_of: date = DEFAULT_REPORT_DATE
+) -> DataFrame:
+    """Register newly dropped CSV files and copy their lines into the data folder.
+
+    Run it before the other jobs on delivered files. Overdue files are registered as missing.
+    """
+    return landing.land_files(spark, landing_dir, data_dir, as_of)
+
+
 def _ingest(
     spark: SparkSession,
     data_dir: str,
@@ -74,6 +86,17 @@ def ingest_revenue_bookings(
     return formulas.with_deal_age(deals)
 
 
+def ingest_forecasting_data(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    periods: Collection[date] = (),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Load the monthly forecast files as typed, cleansed records, with bad lines quarantined."""
+    return _ingest(spark, data_dir, layouts.FORECASTING_DATA, periods, out_dir)
+
+
 def upsert_commission_quota(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -90,7 +113,7 @@ def upsert_commission_quota(
         table.overwrite(greatest.withColumn("origin", F.lit("kept")))
 
     (source,) = load_sources(Exports.read(spark, data_dir), outputs, layouts.COMMISSION_QUOTA)
-    records = source.records().withColumnsRenamed({"month": "quota_month", "quota": "monthly_quota"})
+    records = source.records().withColumnsRenamed(CSV_NAMES["commission_quota"])
     keyed, keyless = split(records, F.isnotnull("rep_id") & F.isnotnull("quota_month"))
     outputs.log_exceptions("quotas_without_key", keyless, ["line_id"])
 
@@ -104,12 +127,18 @@ def upsert_commission_quota(
 
 
 def exception_log(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Every rejected or flagged line of the current files, with its reason and original text."""
+    """Every rejected or flagged line of the current files, with its reason and original text.
+
+    It is the audit trail for lines that a report leaves out or takes with a doubt. The stored log
+    only grows, and a rerun adds no entry twice.
+    """
     sources = load_sources(Exports.read(spark, data_dir), Outputs(spark, out_dir), *layouts.LAYOUTS)
     return reduce(DataFrame.union, [source.logged_lines() for source in sources])
 
 
-def validation_gate(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def validation_gate(
+    spark: SparkSession, data_dir: str, *, minimum_lines: int = 1, out_dir: str | None = None
+) -> DataFrame:
     """Decide for each delivery whether to hold, flag or pass it, and store the verdicts.
 
     Incomplete and late deliveries are held and raise an alert. Out-of-range records, and sponsors
@@ -125,19 +154,32 @@ def validation_gate(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     varying = materialize(revenue.where(F.col("flag") == "variance"))
     outputs.log_exceptions("revenue_flags", varying)
 
-    checked = deliveries.with_completeness(exports.deliveries, file_counts(sources))
+    checked = deliveries.with_completeness(exports.deliveries, file_counts(sources), minimum_lines)
     verdicts = deliveries.verdicts(checked, sponsorships, varying)
-    table = KeyedTable(outputs.tables / "verdicts", verdicts.schema, ["source_name", "period_start"])
+    table = KeyedTable(outputs.tables / "verdicts", verdicts.schema, DELIVERY_KEY)
     table.overwrite(verdicts)
     outputs.alert("held_deliveries", table.read().where(F.col("verdict") == "hold"))
     return table.read()
 
 
+def delivery_scorecard(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
+    """On-time delivery and error rates per source, to show which system holds the reports up."""
+    exports = Exports.read(spark, data_dir)
+    sources = load_sources(exports, Outputs(spark, out_dir), *layouts.LAYOUTS)
+    checked = deliveries.with_completeness(exports.deliveries, file_counts(sources))
+    return deliveries.source_reliability(checked)
+
+
 def infer_export_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of each CSV column as inferred from all delivered lines, with the misfits counted."""
+    """The type of each CSV column as inferred from all delivered lines, and its misfits.
+
+    A type that differs from the declared one shows that a source system has changed its format.
+    """
     return deliveries.inferred_schemas(Exports.read(spark, data_dir))
 
 
 def resent_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each re-sent file changed against the delivery that it replaced."""
+    """What each re-sent file changed against the one it replaced, to explain restated reports."""
     return deliveries.resent_changes(Exports.read(spark, data_dir))

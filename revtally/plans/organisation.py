@@ -14,7 +14,10 @@ from revtally.storage.tables import KeyedTable
 def rep_scorecard(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """One row per rep with this year's calls, wins, quota attainment and forecast error."""
+    """One row per rep with this year's calls, wins, quota attainment and forecast error.
+
+    It is the basis for a yearly review, so reps without any result are listed too.
+    """
     names = ("reps", "rep_activity", "revenue_bookings", "commission_quota", "forecasting_data")
     return organisation.scorecards(*read_tables(spark, data_dir, *names), as_of)
 
@@ -22,7 +25,10 @@ def rep_scorecard(
 def rep_team_history(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the stored history of which manager each rep worked under, and when."""
+    """Rebuild the stored history of which manager each rep worked under, and when.
+
+    Joined by date, it credits a result to the manager of the time instead of today's.
+    """
     spells = organisation.team_spells(read_table(spark, data_dir, "rep_activity"))
     folder = Outputs(spark, out_dir).tables / "team_history"
     table = KeyedTable(folder, spells.schema, ["rep_id", "valid_from"])
@@ -31,13 +37,19 @@ def rep_team_history(
 
 
 def org_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarterly won bookings with subtotals for rep, manager, region and organisation."""
+    """Quarterly won bookings with subtotals for rep, manager, region and organisation.
+
+    Each row carries its share of the level above, for drilling down from the total to a rep.
+    """
     return organisation.quarterly_subtotals(read_table(spark, data_dir, "revenue_bookings"))
 
 
 def management_chain_rollup(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """This year's won bookings rolled up every reporting line, however deep."""
+    """This year's won bookings rolled up every reporting line, however deep.
+
+    Every leader sees the size and the bookings of the whole organisation below them.
+    """
     reps, bookings = read_tables(spark, data_dir, "reps", "revenue_bookings")
     return organisation.chain_rollup(reps, bookings, as_of)

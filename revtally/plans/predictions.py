@@ -13,7 +13,10 @@ from revtally.sources.tables import read_table, read_tables
 def deal_win_scores(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """A win probability for open and recent deals, learned from those closed before last quarter."""
+    """A win probability for open and recent deals, to decide which ones to work on first.
+
+    It is learned from the deals closed before last quarter, so that later ones can test it.
+    """
     bookings = read_table(spark, data_dir, "revenue_bookings")
     return deal_wins.win_scores(bookings, trained_before=first_of_quarter(as_of, -1))
 
@@ -21,7 +24,11 @@ def deal_win_scores(
 def rep_bookings_forecast(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """Each rep's last full month as forecast from the months before it, beside the outcome."""
+    """Each rep's last full month as forecast from the months before it, beside the outcome.
+
+    It is a yardstick for the hand-made forecasts. A report date in the month after next gives the
+    forecast for next month.
+    """
     bookings = read_table(spark, data_dir, "revenue_bookings")
     return bookings_forecast.next_month(bookings, first_of_month(as_of, -1))
 
@@ -29,11 +36,14 @@ def rep_bookings_forecast(
 def sponsor_churn_scores(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """Each of last year's sponsors with its risk of not returning, beside what happened."""
+    """Each of last year's sponsors with its risk of not returning, beside what happened.
+
+    The risk is judged from contracts and contacts alone, to show whom to call before renewals.
+    """
     sponsorships, log = read_tables(spark, data_dir, "sponsorship_export", "activity_log")
     return sponsor_churn.churn_scores(sponsorships, log, as_of.year - 1)
 
 
 def rep_work_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reps grouped into four working styles by their weekly counters."""
+    """Reps grouped into four working styles by their weekly counters, for coaching."""
     return work_styles.segments(read_table(spark, data_dir, "rep_activity"))

@@ -1,7 +1,7 @@
-"""Jobs that check the typed tables, and joins that route unmatched records instead of losing them."""
+"""Jobs that check the typed tables, and joins that set unmatched records aside to be seen."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +34,12 @@ def check_ranges(
     ranges: Mapping[str, checks.Range] = policy.ACTIVITY_RANGES,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Every activity row with the range checks it fails. Failures are logged and counted."""
-    numbers = read_table(spark, data_dir, "rep_activity").select("rep_id", "week_start_date", *ranges)
-    checked = checks.flag_ranges(numbers, ranges)
+    """Every activity row with the range checks that it fails.
+
+    No row is removed or corrected. Flagged ones are logged, and the failures are counted per check.
+    """
+    counters = read_table(spark, data_dir, "rep_activity")
+    checked = checks.flag_ranges(counters.select("rep_id", "week_start_date", *ranges), ranges)
     flagged, failures = materialize_measured(
         checked.where("flagged"),
         **{name: F.count_if(F.array_contains("failed_checks", name)) for name in ranges},
@@ -48,7 +51,10 @@ def check_ranges(
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated keys that would multiply rows in a join, as exact repeats or conflicting versions."""
+    """Repeated keys that would multiply rows in a join.
+
+    Exact repeats can simply be dropped, while conflicting versions need a decision.
+    """
 
     def repeated(table: str, key: list[str]) -> DataFrame:
         key_date = F.col(key[1]) if len(key) > 1 else F.lit(None).cast("date")
@@ -61,15 +67,19 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
             "kind",
         )
 
-    return reduce(DataFrame.union, [repeated(table, key) for table, key in TABLE_KEYS.items()])
+    tables = [partial(repeated, table, key) for table, key in TABLE_KEYS.items()]
+    return reduce(DataFrame.union, concurrently(spark, *tables))
 
 
 def stage_row_counts(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, strict: bool = False, out_dir: str | None = None
 ) -> DataFrame:
-    """The row count after each stage of the bookings flow. Changes above 5% raise an alert."""
+    """The row count after each stage of the bookings flow, to catch lost or multiplied rows.
+
+    A change above 5% raises an alert. With `strict`, so does growth from no rows at all.
+    """
     tables = read_tables(spark, data_dir, "revenue_bookings", "commission_quota")
-    stages = materialize(checks.compare_stages(quota.bookings_flow_sizes(*tables)))
+    stages = materialize(checks.compare_stages(quota.bookings_flow_sizes(*tables), strict=strict))
     in_alert = stages.where(F.col("validation_status") == policy.ROW_CHANGE_ALERT)
     Outputs(spark, out_dir).alert("stage_row_counts", in_alert)
     return stages.orderBy("stage_order")

@@ -4,13 +4,15 @@ Every step is checked to account for all rows of the step before, and whatever a
 or doubts goes to the exception log.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtally import policy
+from revtally.functions.periods import in_span
 from revtally.functions.sales import is_won
 from revtally.operators.checks import outside
 from revtally.operators.cleansing import split
@@ -28,25 +30,38 @@ from revtally.storage.scratch import materialize
 class Report:
     """A recurring report. `steps` takes the outputs, an audit and the records of each source.
 
-    The audit follows the records of the first source. `date_column` places a row in its period.
+    The audit follows the records of the first source, which also sets the report's rhythm.
+    `date_column` places a row in its week or month. A report `looks_back` if its rows depend on
+    records of earlier periods, as changes and running totals do.
     """
 
     name: str
     sources: tuple[layouts.Layout, ...]
     steps: Callable[..., DataFrame]
     date_column: str | None = None
+    looks_back: bool = True
 
-    def build(self, outputs: Outputs, loaded: list[SourceTable]) -> DataFrame:
-        """The report's rows over all periods, from tables that include its sources."""
+    def period(self) -> Column:
+        """The first day of each row's week or month."""
+        return F.trunc(self.date_column, self.sources[0].period)
+
+    def build(
+        self, outputs: Outputs, loaded: list[SourceTable], periods: Collection[date] = ()
+    ) -> DataFrame:
+        """The report's rows for at least the given periods, by default for all."""
         tables = {table.layout.name: table for table in loaded}
-        records = [tables[source.name].records() for source in self.sources]
-        with RowAudit(outputs, self.name, records[0].count()) as audit:
-            return self.steps(outputs, audit, *records)
+        records, *others = [tables[source.name].records() for source in self.sources]
+        if periods and not self.looks_back:
+            end = self.sources[0].period_after(max(periods))
+            wanted = in_span(self.date_column, min(periods), end)
+            records = records.where(wanted | F.isnull(self.date_column))
+        with RowAudit(outputs, self.name, records.count()) as audit:
+            return self.steps(outputs, audit, records, *others)
 
     def write(self, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
         """Load what is new, build the report and overwrite its last edition."""
-        outputs = Outputs(spark, out_dir)
-        rows = self.build(outputs, load_sources(Exports.read(spark, data_dir), outputs, *self.sources))
+        exports, outputs = Exports.read(spark, data_dir), Outputs(spark, out_dir)
+        rows = self.build(outputs, load_sources(exports, outputs, *self.sources))
         outputs.write_report(self.name, rows)
         return rows
 
@@ -106,72 +121,108 @@ def _revenue_view(
     won = materialize(recurring.won_totals(deals))
     rows = audit.unchanged("bookings join", recurring.revenue_view(sponsors, won))
     outputs.log_exceptions("revenue_flags", rows.where(F.col("flag") != "ok"))
-    outputs.log_exceptions("wins_without_sponsorship", won.join(sponsors, "account_id", "left_anti"))
+    unsponsored = won.join(sponsors, "account_id", "left_anti")
+    outputs.log_exceptions("wins_without_sponsorship", unsponsored)
     return rows
 
 
 DASHBOARD = Report(
-    "weekly_rep_activity_dashboard",
-    (layouts.REP_ACTIVITY, layouts.COMMISSION_QUOTA),
-    _dashboard,
-    "week_start_date",
+    name="weekly_rep_activity_dashboard",
+    sources=(layouts.REP_ACTIVITY, layouts.COMMISSION_QUOTA),
+    steps=_dashboard,
+    date_column="week_start_date",
+    looks_back=False,
 )
 TRACKER = Report(
-    "weekly_sales_progression_tracker", (layouts.REP_ACTIVITY,), _tracker, "week_start_date"
+    name="weekly_sales_progression_tracker",
+    sources=(layouts.REP_ACTIVITY,),
+    steps=_tracker,
+    date_column="week_start_date",
 )
 BOOKINGS_FILE = Report(
-    "monthly_bookings_file", (layouts.REVENUE_BOOKINGS,), _bookings, "booking_month"
+    name="monthly_bookings_file",
+    sources=(layouts.REVENUE_BOOKINGS,),
+    steps=_bookings,
+    date_column="booking_month",
 )
 FORECASTING_FILE = Report(
-    "monthly_forecasting_file", (layouts.FORECASTING_DATA,), _forecasting, "forecast_month"
+    name="monthly_forecasting_file",
+    sources=(layouts.FORECASTING_DATA,),
+    steps=_forecasting,
+    date_column="forecast_month",
+    looks_back=False,
 )
 COMMISSION_REGISTER = Report(
-    "monthly_commission_register", (layouts.COMMISSION_QUOTA,), _commissions, "month"
+    name="monthly_commission_register",
+    sources=(layouts.COMMISSION_QUOTA,),
+    steps=_commissions,
+    date_column="month",
 )
 REVENUE_VIEW = Report(
-    "sponsorship_reconciliation_report",
-    (layouts.SPONSORSHIP_EXPORT, layouts.REVENUE_BOOKINGS),
-    _revenue_view,
+    name="sponsorship_reconciliation_report",
+    sources=(layouts.SPONSORSHIP_EXPORT, layouts.REVENUE_BOOKINGS),
+    steps=_revenue_view,
 )
 
 
 def weekly_rep_activity_dashboard(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Write each rep's weekly activity, close rate and revenue against quota."""
+    """Write each rep's weekly activity, close rate and revenue against quota.
+
+    The quota is the rep's largest for the month in which the week starts. Weeks without one stay
+    in the report and are logged, so that a missing quota never hides a rep's revenue.
+    """
     return DASHBOARD.write(spark, data_dir, out_dir)
 
 
 def weekly_sales_progression_tracker(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Write each rep's weekly totals with their movement since the previous reported week."""
+    """Write each rep's weekly totals with their movement since the previous reported week.
+
+    A week with under 70% of the previous one's calls is flagged for the manager to review.
+    """
     return TRACKER.write(spark, data_dir, out_dir)
 
 
 def monthly_bookings_file(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the won amount per rep and month with deal age, change and year-to-date total."""
+    """Write the won amount per rep and month with deal age, change and year-to-date total.
+
+    A deal counts in the month it closed. Wins without a close date are logged instead.
+    """
     return BOOKINGS_FILE.write(spark, data_dir, out_dir)
 
 
 def monthly_forecasting_file(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Write both forecasts against actual bookings, by rep and by manager."""
+    """Write both forecasts against actual bookings, by rep and by manager.
+
+    `level` tells the two kinds of row apart; a manager's sums equal those of their reps.
+    """
     return FORECASTING_FILE.write(spark, data_dir, out_dir)
 
 
 def monthly_commission_register(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Write attainment and commission at each rep's own rate, from one record per rep and month."""
+    """Write attainment and commission at each rep's own rate.
+
+    Only the last record of a rep and month counts, so that nobody is paid twice. The records it
+    replaces, those without a rep or month, and implausible rates are logged.
+    """
     return COMMISSION_REGISTER.write(spark, data_dir, out_dir)
 
 
 def sponsorship_reconciliation_report(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Write every sponsor's revenue against its won bookings, with variances flagged."""
+    """Write every sponsor's revenue against its won bookings, with variances flagged.
+
+    Flagged accounts stay in the view, so its total is that of the export. They are also logged,
+    as are accounts with won bookings but no sponsorship.
+    """
     return REVENUE_VIEW.write(spark, data_dir, out_dir)

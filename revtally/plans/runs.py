@@ -12,6 +12,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revtally.functions.membership import is_among
 from revtally.plans import recurring
 from revtally.plans.recurring import Report
 from revtally.reports import deliveries
@@ -23,7 +24,7 @@ from revtally.storage.folder import VersionedNote
 from revtally.storage.outputs import Outputs
 from revtally.storage.scratch import materialize
 
-WEEKLY_SOURCES = [layouts.REP_ACTIVITY, layouts.SPONSORSHIP_EXPORT]
+WEEKLY_SOURCES = (layouts.REP_ACTIVITY, layouts.SPONSORSHIP_EXPORT)
 WEEKLY_REPORTS = (recurring.DASHBOARD, recurring.TRACKER)
 MONTHLY_REPORTS = (
     recurring.BOOKINGS_FILE,
@@ -41,32 +42,55 @@ class _Run:
         outputs: Outputs,
         reports: Collection[Report],
         periods: Collection[date],
+        minimum_lines: int,
     ):
         sources = {source.name: source for report in reports for source in report.sources}
         self.outputs = outputs
         self.loaded = load_sources(exports, outputs, *sources.values())
-        checked = deliveries.with_completeness(exports.deliveries, file_counts(self.loaded))
+        counts = file_counts(self.loaded)
+        checked = deliveries.with_completeness(exports.deliveries, counts, minimum_lines)
         if periods:
-            checked = checked.where(F.col("period_start").isin(list(periods)))
+            checked = checked.where(is_among("period_start", periods))
         self._checked = materialize(checked)
 
-    def decide(self, name: str, sources: list[layouts.Layout]) -> DataFrame:
+    def decide(self, name: str, sources: Collection[layouts.Layout]) -> DataFrame:
         """The outcome of each period for reports that need these sources. Holds raise an alert."""
         outcomes = deliveries.period_outcomes(self._checked, sources)
         self.outputs.alert(f"held_periods/{name}", outcomes.where(F.col("outcome") == "held"))
         return outcomes
 
-    def publish(self, report: Report, outcomes: DataFrame, unit: str) -> None:
-        """Write the report's rows for each 'week' or 'month' that is cleared and out of date."""
-        cleared = outcomes.where(F.col("outcome") == "published").select("period_start").collect()
-        inputs = [sorted(table.file_ids()) for table in self.loaded if table.layout in report.sources]
-        edition = sha256(repr(inputs).encode()).hexdigest()
-        published = VersionedNote(self.outputs.progress / "published" / report.name, {})
-        due = [period for (period,) in cleared if published.content.get(str(period)) != edition]
+    def publish(self, report: Report, outcomes: DataFrame) -> None:
+        """Write the cleared periods that are out of date, and withdraw those that are now held.
+
+        The note of what is published changes last, so a stopped run is simply done again.
+        """
+        note = VersionedNote(self.outputs.progress / "published" / report.name, {})
+        published = {date.fromisoformat(period): of for period, of in note.content.items()}
+        decided = dict(outcomes.select("period_start", "outcome").collect())
+        held = {period for period, outcome in decided.items() if outcome == "held"}
+        edition = self._edition(report)
+        due = [period for period in decided.keys() - held if published.get(period) != edition]
+        withdrawn = held & published.keys()
         if due:
-            rows = report.build(self.outputs, self.loaded)
-            self.outputs.publish_periods(report.name, rows, F.trunc(report.date_column, unit), due)
-            published.save(published.content | dict.fromkeys(map(str, due), edition))
+            self._write(report, due)
+        self.outputs.withdraw_periods(report.name, withdrawn)
+        if due or withdrawn:
+            published |= dict.fromkeys(due, edition)
+            note.save({str(period): published[period] for period in published.keys() - held})
+
+    def _edition(self, report: Report) -> str:
+        """A fingerprint of the files behind a report. A late row in any can change any period."""
+        tables = [table for table in self.loaded if table.layout in report.sources]
+        return sha256(repr([sorted(table.file_ids()) for table in tables]).encode()).hexdigest()
+
+    def _write(self, report: Report, periods: list[date]) -> None:
+        rows = report.build(self.outputs, self.loaded, periods)
+        undated = rows.where(report.period().isNull())
+        concurrently(
+            self.outputs.spark,
+            partial(self.outputs.publish_periods, report.name, rows, report.period(), periods),
+            partial(self.outputs.log_exceptions, f"rows_without_period/{report.name}", undated),
+        )
 
 
 def weekly_report_run(
@@ -74,20 +98,22 @@ def weekly_report_run(
     data_dir: str,
     *,
     periods: Collection[date] = (),
+    minimum_lines: int = 1,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Publish both weekly reports for each week whose two files came on time and complete.
 
-    Other weeks are held with an alert. Faulty lines and revenue variances are logged beside the
-    reports and hold nothing. Returns the outcome of each week.
+    Other weeks are held with an alert, so that a cut-off file never reaches leadership as a bad
+    week. Faulty lines and revenue variances are logged beside the reports and hold nothing.
+    Returns the outcome of each week.
     """
     exports, outputs = Exports.read(spark, data_dir), Outputs(spark, out_dir)
-    run = _Run(exports, outputs, (*WEEKLY_REPORTS, recurring.REVENUE_VIEW), periods)
+    run = _Run(exports, outputs, (*WEEKLY_REPORTS, recurring.REVENUE_VIEW), periods, minimum_lines)
     outcomes = run.decide("weekly_reports", WEEKLY_SOURCES)
     concurrently(
         spark,
         partial(recurring.REVENUE_VIEW.build, outputs, run.loaded),
-        *[partial(run.publish, report, outcomes, "week") for report in WEEKLY_REPORTS],
+        *[partial(run.publish, report, outcomes) for report in WEEKLY_REPORTS],
     )
     return outcomes
 
@@ -97,18 +123,20 @@ def monthly_report_run(
     data_dir: str,
     *,
     periods: Collection[date] = (),
+    minimum_lines: int = 1,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Publish each monthly report for each month whose file came on time and complete.
 
-    Other months are held with an alert, for that report only. Returns the outcome of each report
-    and month.
+    Other months are held with an alert, for that report only: a late forecast does not delay the
+    commissions. Returns the outcome of each report and month.
     """
-    run = _Run(Exports.read(spark, data_dir), Outputs(spark, out_dir), MONTHLY_REPORTS, periods)
+    exports, outputs = Exports.read(spark, data_dir), Outputs(spark, out_dir)
+    run = _Run(exports, outputs, MONTHLY_REPORTS, periods, minimum_lines)
 
     def publish_or_hold(report: Report) -> DataFrame:
-        outcomes = run.decide(report.name, list(report.sources))
-        run.publish(report, outcomes, "month")
+        outcomes = run.decide(report.name, report.sources)
+        run.publish(report, outcomes)
         return outcomes.select(
             F.lit(report.name).alias("report"),
             "period_start",

@@ -92,10 +92,11 @@ deal_records as (
     from lines where is_valid and source_name = 'revenue_bookings'
 ),
 forecast_records as (
-    select f[1] as rep_id, f[3] as manager_name, try_cast(f[4] as date) as forecast_month,
+    select file_id, period_start, f[1] as rep_id, f[2] as rep_name, f[3] as manager_name,
+        try_cast(f[4] as date) as forecast_month,
         coalesce(try_cast(f[5] as decimal(18, 2)), 0) as cy,
         coalesce(try_cast(f[6] as decimal(18, 2)), 0) as fb,
-        coalesce(try_cast(f[7] as decimal(18, 2)), 0) as actual
+        coalesce(try_cast(f[7] as decimal(18, 2)), 0) as actual, f[8] as product_type, f[9] as region
     from lines where is_valid and source_name = 'forecasting_data'
 ),
 quota_records as (

@@ -23,7 +23,10 @@ def stream_ingest_drops(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Load newly delivered lines exactly once, and describe what is loaded per source and period."""
+    """Load newly delivered lines exactly once, with re-sent files replacing earlier ones.
+
+    Returns the counts and a control total of what is loaded, per source and period.
+    """
     exports = Exports(
         read_table(spark, data_dir, "export_files"),
         stream_table(spark, data_dir, "export_lines", files_per_batch),
@@ -86,7 +89,10 @@ def stream_reconciliation(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep every account's reconciliation status current as both revenue systems deliver rows."""
+    """Keep every account's reconciliation status current as both revenue systems deliver rows.
+
+    An account that one system lacks clears by itself when that system's rows arrive, however late.
+    """
     return reconciliation.update_statuses(
         stream_table(spark, data_dir, "sponsorship_export", files_per_batch),
         stream_table(spark, data_dir, "booked_accounts", files_per_batch),
@@ -101,6 +107,9 @@ def stream_activity_drop_alerts(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Raise and withdraw alerts for sharp drops in calls as weekly counters arrive."""
+    """Raise and withdraw alerts for sharp drops in calls as weekly counters arrive.
+
+    A late or supplementary row revises the alerts of its own week and of the next reported one.
+    """
     activity = stream_table(spark, data_dir, "rep_activity", files_per_batch)
     return drop_alerts.update_drop_alerts(activity, Outputs(spark, out_dir))

@@ -1,6 +1,6 @@
 """Business rules: statuses, thresholds and the labels that readers of the reports rely on."""
 
-from datetime import date
+from datetime import date, time
 from decimal import Decimal
 from operator import ge, gt, le
 
@@ -9,6 +9,12 @@ from revtally.functions.bands import Bands
 # Report date of a job that is given none. No job reads the clock, so every run can be repeated.
 DEFAULT_REPORT_DATE = date(2024, 12, 2)
 
+# When the recurring reports run, in UTC, and so when their files are due.
+REPORT_TIME = time(6)
+
+# A file with fewer lines than this share of the previous period's is taken to be cut off.
+MIN_SHARE_OF_PREVIOUS_FILE = 0.5
+
 # Statuses of closed deals; any other status is open.
 WON = "Closed Won"
 LOST = "Closed Lost"

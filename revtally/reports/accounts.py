@@ -11,9 +11,6 @@ from revtally.functions.sales import is_won
 from revtally.operators.ranking import with_standing
 from revtally.storage.scratch import materialize, materialize_measured
 
-# An event's name is its series, a space and its year.
-EVENT_NAME = r"(?s)\A(.+) ([0-9]{4})\z"
-
 
 def quarter_movements(bookings: DataFrame) -> DataFrame:
     """Per quarter, the new, retained, reactivated and lapsed accounts and their won value.
@@ -42,7 +39,8 @@ def quarter_movements(bookings: DataFrame) -> DataFrame:
         return F.struct(*[value.alias(name) for name, value in zip(names, values)])
 
     retained = F.col("last_active") == F.add_months(quarter, -3)
-    kind = F.when(F.isnull("last_active"), "new").when(retained, "retained").otherwise("reactivated")
+    returning = F.when(retained, "retained").otherwise("reactivated")
+    kind = F.when(F.isnull("last_active"), "new").otherwise(returning)
     arrival = movement(quarter, kind, F.col("value"), F.when(retained, F.col("last_value")))
     lapse = movement(F.add_months(quarter, 3), F.lit("lapsed"), F.lit(None), F.col("value"))
     stays = F.col("next_active") == F.add_months(quarter, 3)
@@ -65,12 +63,14 @@ def renewals(sponsorships: DataFrame) -> DataFrame:
     Each contract is entered under its own year and, as a follower, under the year before. That
     brings an account's two years together without joining the table to itself.
     """
+    # An event's name is its series, a space and its year.
     event = F.trim("event_name")
+    ends_in_year = F.substring(event, -6, 6).rlike("(?s). [0-9]{4}")
     follows, amount = F.col("follows"), F.col("sponsorship_revenue")
     accounts = (
-        sponsorships.where(F.isnotnull("account_id") & event.rlike(EVENT_NAME))
-        .withColumn("series", F.regexp_extract(event, EVENT_NAME, 1))
-        .withColumn("event_year", F.regexp_extract(event, EVENT_NAME, 2).try_cast("int"))
+        sponsorships.where(F.isnotnull("account_id") & ends_in_year)
+        .withColumn("series", F.left(event, F.length(event) - 5))
+        .withColumn("event_year", F.substring(event, -4, 4).try_cast("int"))
         .withColumn("follows", F.explode(F.lit([False, True])))
         .groupBy("series", (F.col("event_year") - follows.cast("int")).alias("yr"), "account_id")
         .agg(

@@ -70,11 +70,12 @@ def team_shares(bookings: DataFrame, as_of: date) -> DataFrame:
     )
     return (
         with_standing(totals, "total_bookings", ["manager_name"], "team")
+        .withColumn("org_total", F.lit(org["total"]).cast(MONEY_TOTAL))
         .select(
             *totals.columns,
             F.col("team_total").cast(MONEY_TOTAL),
             percent("total_bookings", "team_total").alias("pct_of_team"),
-            percent("total_bookings", F.lit(org["total"]).cast(MONEY_TOTAL)).alias("pct_of_org"),
+            percent("total_bookings", "org_total").alias("pct_of_org"),
             "team_rank",
         )
         .orderBy("manager_name", "team_rank")
@@ -84,9 +85,10 @@ def team_shares(bookings: DataFrame, as_of: date) -> DataFrame:
 def creation_cohorts(bookings: DataFrame, horizons: tuple[int, ...] = (30, 60, 90)) -> DataFrame:
     """Deals by month of creation: how many were won within each number of days, and in all."""
     days_to_win = F.when(is_won(), F.datediff("booking_date", "created_date"))
-    mean_days = rounded_quotient(F.sum(days_to_win), F.count(days_to_win), 1)
+    mean_days = rounded_quotient("sum(days_to_win)", "count(days_to_win)", 1)
     return (
-        bookings.groupBy(
+        bookings.withColumn("days_to_win", days_to_win)
+        .groupBy(
             F.year("created_date").alias("cohort_yr"), F.month("created_date").alias("cohort_mn")
         )
         .agg(
@@ -138,11 +140,10 @@ def deal_size_quantiles(bookings: DataFrame, accuracy: int = 10_000) -> DataFram
     """
     days = F.datediff("booking_date", "created_date")
     percentiles = {"value": (F.col("booking_value"), (50, 90, 99)), "days": (days, (50, 90))}
-    estimates = [
-        F.percentile_approx(of, [p / 100 for p in points], accuracy)[index].alias(f"{name}_p{point}")
-        for name, (of, points) in percentiles.items()
-        for index, point in enumerate(points)
-    ]
+    estimates = []
+    for name, (measure, points) in percentiles.items():
+        sketched = F.percentile_approx(measure, [point / 100 for point in points], accuracy)
+        estimates += [sketched[n].alias(f"{name}_p{point}") for n, point in enumerate(points)]
     return (
         bookings.where(is_won())
         .dropna(subset=["booking_value", "created_date", "booking_date"])

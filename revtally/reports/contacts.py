@@ -1,4 +1,4 @@
-"""The log of contacts with accounts: effort per deal, gaps in reporting, reach and concentration."""
+"""The log of contacts with accounts: effort per deal, gaps in reporting, and reach."""
 
 from datetime import date
 from decimal import Decimal
@@ -13,6 +13,7 @@ from revtally.functions.sales import count_contacts, has_dropped, is_closed
 from revtally.operators.joins import lookup
 from revtally.storage.scratch import materialize, materialize_measured
 
+REP_WEEK = ["rep_id", "week_start_date"]
 # A coverage sketch keeps 2^14 hashes: exact up to that many accounts, within 1% or so beyond.
 COVERAGE_SKETCH_BITS = 14
 # A frequent-items sketch that tracks this many accounts errs by under 0.4% of its rows.
@@ -25,11 +26,30 @@ def _once_each(log: DataFrame, *columns: str) -> DataFrame:
     return dated.select("activity_id", "activity_date", *columns).distinct()
 
 
+def weekly_counters(contacts: DataFrame) -> DataFrame:
+    """Per rep and `week_start_date`, the distinct contacts by type and the accounts reached."""
+    counts = {
+        "activities": F.count("*"),
+        "calls": count_contacts("call"),
+        "meetings": count_contacts("meeting"),
+        "proposals": count_contacts("proposal_sent"),
+    }
+    return (
+        contacts.select(*REP_WEEK, "account_id", "activity_id", "activity_type")
+        .distinct()
+        .groupBy(*REP_WEEK, "account_id")
+        .agg(*[count.alias(name) for name, count in counts.items()])
+        .groupBy(REP_WEEK)
+        .agg(*[F.sum(name).alias(name) for name in counts], F.count("account_id").alias("accounts"))
+    )
+
+
 def deal_touches(bookings: DataFrame, log: DataFrame) -> DataFrame:
     """For each closed deal, the contacts with its account from creation to close.
 
     Pairing deals with contacts would be quadratic in a busy account. Instead each account gets
     running totals by day, and a deal subtracts those before its first day from those on its last.
+    However busy the account, its window sees one row per calendar day.
     """
     closed = bookings.where(is_closed()).select(
         "deal_id", "account_id", "booking_status", "created_date", "booking_date"
@@ -44,7 +64,7 @@ def deal_touches(bookings: DataFrame, log: DataFrame) -> DataFrame:
         "proposals": count_contacts("proposal_sent"),
     }
     day = F.col("activity_date")
-    so_far = Window.partitionBy("account_id").orderBy(day)
+    so_far = Window.partitionBy("account_id").orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
     days = materialize(
         _once_each(log, "account_id", "activity_type")
         .unionByName(asked_days, allowMissingColumns=True)
@@ -66,13 +86,11 @@ def deal_touches(bookings: DataFrame, log: DataFrame) -> DataFrame:
     at_close = days.drop("asked", *counts).withColumnRenamed("activity_date", "booking_date")
     spans = lookup(closed, at_creation, ["account_id", "created_date"])
     spans = lookup(spans, at_close, ["account_id", "booking_date"])
+    in_span = {name: F.col(f"{name}_through") - F.col(f"{name}_before") for name in counts}
     last_touch = F.col("last_touch_date")
     return spans.select(
         *closed.columns,
-        *[
-            or_zero(F.when(has_span, F.col(f"{name}_through") - F.col(f"{name}_before"))).alias(name)
-            for name in counts
-        ],
+        *[or_zero(F.when(has_span, count)).alias(name) for name, count in in_span.items()],
         F.when(last_touch >= F.col("created_date"), last_touch).alias("last_touch_date"),
     )
 
@@ -120,33 +138,33 @@ def tracking_failures(
 def reporting_gaps(activity: DataFrame, log: DataFrame) -> DataFrame:
     """The runs of weeks that a rep skipped between two reports, with the contacts logged in them.
 
-    Reported and logged weeks are merged into one timeline per rep, so no range join is needed.
+    A gap is spelled out week by week, so that the log meets it in an equi-join and only the few
+    contacts inside a gap have their repeats removed.
     """
-    week, reported = F.col("week"), F.col("reported")
-    reports = activity.select("rep_id", week_start("week_start_date"), F.lit(True))
-    contacts = _once_each(log, "rep_id").select("rep_id", week_start("activity_date"), F.lit(False))
-    timeline = (
-        reports.union(contacts)
-        .toDF("rep_id", "week", "reported")
+    week = F.col("week")
+    last_report = F.lag(week).over(Window.partitionBy("rep_id").orderBy(week))
+    gaps = materialize(
+        activity.select("rep_id", week_start("week_start_date").alias("week"))
         .dropna()
-        .groupBy("rep_id", "week")
-        .agg(F.bool_or(reported).alias("reported"), F.count_if(~reported).alias("contacts"))
-    )
-    weeks = Window.partitionBy("rep_id").orderBy(week)
-    unreported_so_far = F.sum(F.when(reported, 0).otherwise(F.col("contacts"))).over(weeks)
-    last_report = F.lag(week).over(weeks)
-    return (
-        timeline.withColumn("unreported", unreported_so_far)
-        .where(reported)
+        .distinct()
         .select(
             "rep_id",
             F.date_add(last_report, 7).alias("first_week"),
             F.date_sub(week, 7).alias("last_week"),
             (F.datediff(week, last_report) / 7 - 1).cast("int").alias("weeks_missing"),
-            (F.col("unreported") - F.lag("unreported").over(weeks)).alias("logged_activities"),
         )
         .where(F.col("weeks_missing") > 0)
     )
+    gap = ["rep_id", "first_week"]
+    mondays = F.sequence("first_week", "last_week", F.expr("interval 7 days"))
+    skipped_weeks = gaps.select(*gap, F.explode(mondays).alias("week"))
+    contacts = log.select("rep_id", week_start("activity_date").alias("week"), "activity_id")
+    logged = (
+        lookup(contacts, materialize(skipped_weeks), ["rep_id", "week"], "inner")
+        .groupBy(gap)
+        .agg(F.count_distinct("activity_id").alias("logged_activities"))
+    )
+    return gaps.join(logged, gap, "left").fillna({"logged_activities": 0})
 
 
 def monthly_coverage_sketches(log: DataFrame, months: list[date] | None = None) -> DataFrame:
@@ -195,13 +213,11 @@ def busiest_accounts(log: DataFrame, reps: DataFrame, share: float = 0.05) -> Da
     if share <= 2 * margin:
         raise ValueError("the share must be above the sketch's margin of error of 1%")
     tracked, most_listed = F.lit(TRACKED_ACCOUNTS), F.lit(int(1 / (share - 2 * margin)) + 1)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("account_id"), tracked)
     per_rep = (
         log.dropna(subset=["account_id", "rep_id"])
         .groupBy("rep_id")
-        .agg(
-            F.count("*").alias("contacts"),
-            F.call_function("approx_top_k_accumulate", F.col("account_id"), tracked).alias("sketch"),
-        )
+        .agg(F.count("*").alias("contacts"), sketch.alias("sketch"))
     )
     per_team = (
         per_rep.join(reps.dropna(subset="manager_id"), "rep_id")

@@ -58,11 +58,11 @@ def with_effect(changes: DataFrame, stored: DataFrame) -> DataFrame:
 def monthly_wins_before_and_after(deals: DataFrame) -> DataFrame:
     """Won deals and value per rep and month in two states, given as structs `old` and `new`."""
     state, is_new = F.col("state"), F.col("position") == 1
-    value = state.booking_value
+    value, month = state.booking_value, month_start(state.booking_date)
     return (
         deals.select(F.posexplode(F.array("old", "new")).alias("position", "state"))
         .where((state.booking_status == policy.WON) & state.booking_date.isNotNull())
-        .groupBy(state.rep_id.alias("rep_id"), month_start(state.booking_date).alias("booking_month"))
+        .groupBy(state.rep_id.alias("rep_id"), month.alias("booking_month"))
         .agg(
             F.count_if(~is_new).alias("old_deals"),
             F.count_if(is_new).alias("new_deals"),
@@ -101,7 +101,7 @@ def stage_moves(updates: DataFrame) -> DataFrame:
     """Every move of a deal from one stage to another, with the `seconds` spent in the first."""
     staged = updates.where(~F.col("is_delete") & F.isnotnull("stage"))
     history = Sequences(staged, ["deal_id"], ["changed_at", "update_id"])
-    steps = staged.select("deal_id", "changed_at", "update_id", "stage").distinct()
+    steps = history.gather(staged.select("deal_id", "changed_at", "update_id", "stage")).distinct()
     stays = history.with_previous(steps, from_stage="stage").where(
         ~F.col("stage").eqNullSafe(F.col("from_stage"))
     )

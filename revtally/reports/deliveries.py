@@ -1,16 +1,18 @@
 """Judging the delivered files: are they complete, on time and of the expected shape?"""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revtally import policy
 from revtally.functions import csv_text
+from revtally.functions.arithmetic import percent
 from revtally.operators.joins import lookup
 from revtally.sources.exports import Exports, per_source
 from revtally.sources.inference import infer_types
 from revtally.sources.layouts import Layout
 
-MIN_SHARE_OF_PREVIOUS = 0.5
-
 
 def with_counts(deliveries: DataFrame, file_counts: DataFrame) -> DataFrame:
     """Add the current file's counts to each delivery, zeros if it has no data line."""
@@ -26,7 +28,7 @@ def with_completeness(
     period, so that a file that was cut off in transit is not taken for a quiet week.
     """
     periods = Window.partitionBy("source_name").orderBy("period_start")
-    baseline = F.lag("data_lines").over(periods) * MIN_SHARE_OF_PREVIOUS
+    baseline = F.lag("data_lines").over(periods) * policy.MIN_SHARE_OF_PREVIOUS_FILE
     complete = F.col("data_lines") >= F.greatest(F.lit(minimum_lines), baseline)
     return with_counts(deliveries, file_counts).withColumn("complete", complete)
 
@@ -60,7 +62,7 @@ def verdicts(checked: DataFrame, sponsorships: DataFrame, varying_accounts: Data
     )
 
 
-def period_outcomes(checked: DataFrame, sources: list[Layout]) -> DataFrame:
+def period_outcomes(checked: DataFrame, sources: Collection[Layout]) -> DataFrame:
     """Per period, whether reports that need all of `sources` are 'published' or 'held'.
 
     A source with no file listed for the period is both late and short.
@@ -83,6 +85,19 @@ def period_outcomes(checked: DataFrame, sources: list[Layout]) -> DataFrame:
     )
 
 
+def source_reliability(checked: DataFrame) -> DataFrame:
+    """Per source, how often its file came on time and complete, and how many lines were faulty."""
+    return checked.groupBy("source_name").agg(
+        F.count("*").alias("periods"),
+        F.count_if("resent").alias("resent_periods"),
+        percent("count_if(on_time)", "count(*)").alias("on_time_pct"),
+        percent("count_if(complete)", "count(*)").alias("complete_pct"),
+        F.sum("data_lines").alias("total_lines"),
+        percent("sum(malformed_lines)", "sum(data_lines)").alias("malformed_pct"),
+        percent("sum(out_of_range)", "sum(data_lines)").alias("out_of_range_pct"),
+    )
+
+
 def inferred_schemas(exports: Exports) -> DataFrame:
     """The type that each column of each source has in its current files, declared types aside."""
     line = F.col("line_text")

@@ -15,15 +15,15 @@ from revtally.functions.sales import is_closed, is_won
 from revtally.operators.joins import lookup
 from revtally.storage.scratch import materialize
 
-CAUSES = (
+KNOWN_CAUSES = (
     "repeated_rows",
     "retired_ids",
     "credit_notes",
     "mistyped_amounts",
     "timing",
     "missing_amounts",
-    "unexplained",
 )
+CAUSES = (*KNOWN_CAUSES, "unexplained")
 # What a mistyped amount must be multiplied by to put its decimal point back.
 DECIMAL_SLIPS = ("0.01", "0.1", "10", "100")
 
@@ -41,7 +41,8 @@ def explain_variances(
     - `repeated_rows`: surplus copies of identical rows, if dropping them narrows the gap.
     - `retired_ids`: a retired id's balance, which moves to the id that replaced it. That account
       is listed too if the move leaves it with a material gap.
-    - `credit_notes`: negative rows, if leaving them out narrows the gap.
+    - `credit_notes`: negative rows, if leaving them out narrows the gap, and one won deal of
+      negative value that only the bookings system has taken off, if that closes it.
     - `mistyped_amounts`: one amount whose decimal point, moved one or two places, closes the gap.
     - `timing`: one deal of the gap's size that is still open, or was won in the last
       `posting_days` days, so that only one system has it yet.
@@ -52,14 +53,19 @@ def explain_variances(
             _distinct_entries(booked, "booked_revenue", -1)
         )
     )
-    accounts = _take_if_narrowing(_balances(entries), "repeated_rows")
+    accounts = _balances(entries).withColumns(dict.fromkeys(KNOWN_CAUSES, F.lit(0)))
+    accounts = _take_if_narrowing(accounts, "repeated_rows", F.col("surplus_copies"))
     accounts = _move_retired_balances(accounts, resolved)
     accounts = accounts.where(_is_material(F.col("variance")) | _is_material(F.col("gap")))
-    accounts = materialize(_take_if_narrowing(accounts, "credit_notes"))
+    accounts = materialize(_take_if_narrowing(accounts, "credit_notes", F.col("negative_rows")))
 
-    corrections = _decimal_slips(entries).union(_deals_in_transit(deals, as_of, posting_days))
+    corrections = (
+        _decimal_slips(entries)
+        .union(_credited_deals(deals))
+        .union(_deals_in_transit(deals, as_of, posting_days))
+    )
     accounts = accounts.join(_closest_correction(corrections, accounts), "account_id", "left")
-    for cause in ("mistyped_amounts", "timing"):
+    for cause in ("credit_notes", "mistyped_amounts", "timing"):
         accounts = _take(accounts, cause, F.when(F.col("cause") == cause, F.col("effect")))
 
     gap = F.col("gap")
@@ -85,12 +91,13 @@ def _is_material(amount: Column) -> Column:
 
 def _take(accounts: DataFrame, cause: str, effect: Column) -> DataFrame:
     """Attribute `effect` to a cause and reduce the remaining `gap` by it."""
-    attributed = accounts.withColumn(cause, or_zero(effect).cast(MONEY_TOTAL))
-    return attributed.withColumn("gap", money_difference("gap", cause))
+    effect = or_zero(effect)
+    attributed = (F.col(cause) + effect).cast(MONEY_TOTAL)
+    return accounts.withColumns({cause: attributed, "gap": money_difference("gap", effect)})
 
 
-def _take_if_narrowing(accounts: DataFrame, cause: str) -> DataFrame:
-    gap, effect = F.col("gap"), F.col(cause)
+def _take_if_narrowing(accounts: DataFrame, cause: str, effect: Column) -> DataFrame:
+    gap = F.col("gap")
     return _take(accounts, cause, F.when(F.abs(gap - effect) < F.abs(gap), effect))
 
 
@@ -100,9 +107,8 @@ def _distinct_entries(rows: DataFrame, amount: str, sign: int) -> DataFrame:
         rows.dropna(subset="account_id")
         .groupBy(rows.columns)
         .agg(F.count("*").alias("copies"))
-        .select(
-            "account_id", F.lit(sign).alias("sign"), (F.col(amount) * sign).alias("effect"), "copies"
-        )
+        .withColumns({"sign": F.lit(sign), "effect": F.col(amount) * sign})
+        .select("account_id", "sign", "effect", "copies")
     )
 
 
@@ -112,8 +118,8 @@ def _balances(entries: DataFrame) -> DataFrame:
         money_total(F.when(sign > 0, effect * copies)).alias("revenue_in_sponsorship"),
         money_total(F.when(sign < 0, -effect * copies)).alias("revenue_in_bookings"),
         money_total(effect * copies).alias("variance"),
-        money_total(effect * (copies - 1)).alias("repeated_rows"),
-        money_total(F.when(effect * sign < 0, effect)).alias("credit_notes"),
+        money_total(effect * (copies - 1)).alias("surplus_copies"),
+        money_total(F.when(effect * sign < 0, effect)).alias("negative_rows"),
         F.count_if((sign > 0) & effect.isNull()).alias("blank_sponsored"),
         F.count_if((sign < 0) & effect.isNull()).alias("blank_booked"),
     )
@@ -146,6 +152,13 @@ def _decimal_slips(entries: DataFrame) -> DataFrame:
     )
 
 
+def _credited_deals(deals: DataFrame) -> DataFrame:
+    value = F.col("booking_value").cast(MONEY_TOTAL)
+    return deals.where(is_won() & (value < 0)).select(
+        "account_id", F.lit("credit_notes").alias("cause"), (-value).alias("effect")
+    )
+
+
 def _deals_in_transit(deals: DataFrame, as_of: date, posting_days: int) -> DataFrame:
     """An open deal can be in the export already; a fresh win can be in either system first."""
     just_won = is_won() & (F.col("booking_date") >= F.lit(as_of - timedelta(days=posting_days)))

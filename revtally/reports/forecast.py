@@ -17,11 +17,10 @@ def variances(forecasts: DataFrame) -> DataFrame:
     The band divides the absolute error by the forecast as it stands, so a negative forecast counts
     as accurate and a zero or missing one as inaccurate.
     """
-    actual = F.col("actual_bookings")
     columns = {}
     for kind in FORECASTS:
-        columns[f"{kind}_variance_abs"] = actual - F.col(f"{kind}_forecast")
-        columns[f"{kind}_variance_pct"] = growth_percent(actual, f"{kind}_forecast")
+        columns[f"{kind}_variance_abs"] = F.col("actual_bookings") - F.col(f"{kind}_forecast")
+        columns[f"{kind}_variance_pct"] = growth_percent("actual_bookings", f"{kind}_forecast")
     accuracy = policy.FORECAST_ACCURACY.of_percent(F.abs("cy_variance_abs"), "cy_forecast")
     return (
         forecasts.select("rep_id", "rep_name", "manager_name", "forecast_month", *AMOUNTS)

@@ -44,7 +44,8 @@ def account_clusters(entries: DataFrame, redirects: DataFrame) -> DataFrame:
         .agg(F.min("account_id").alias("first_holder"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    name_links = lookup(named, first_holders, ["name"], "inner").select("account_id", "first_holder")
+    namesakes = lookup(named, first_holders, ["name"], "inner")
+    name_links = namesakes.select("account_id", "first_holder")
     redirect_links = redirects.select("old_account_id", "new_account_id")
     members = connected_components(name_links.union(redirect_links)).toDF("account_id", "root")
     sizes = members.groupBy(F.col("root").alias("cluster_id")).agg(

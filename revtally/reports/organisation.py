@@ -67,7 +67,7 @@ def scorecards(
         "won_deals",
         "lost_deals",
         "won_value",
-        percent("won_deals", F.col("won_deals") + F.col("lost_deals")).alias("win_rate_pct"),
+        percent("won_deals", "won_deals + lost_deals").alias("win_rate_pct"),
         "quota",
         percent("won_value", "quota").alias("attainment_pct"),
         percent("forecast_error", "forecast_size").alias("forecast_error_pct"),

@@ -89,20 +89,20 @@ def reconcile(
         _account_totals(booked, "booked_revenue", "bookings"),
         ["account_id"],
     )
-    sponsored, billed = F.col("revenue_in_sponsorship"), F.col("revenue_in_bookings")
+    sponsored, billed = "revenue_in_sponsorship", "revenue_in_bookings"
     discrepancy = F.abs(money_difference(or_zero(sponsored), or_zero(billed)))
     status = reconciliation_status(
         in_sponsorship=~side_is(RIGHT_ONLY) & F.isnotnull("account_id"),
         in_bookings=~side_is(LEFT_ONLY),
         variance=variance,
     )
-    classified = accounts.select(
+    classified = accounts.withColumn("discrepancy_amount", discrepancy).select(
         "account_id",
         F.coalesce("name_in_sponsorship", "name_in_bookings").alias("account_name"),
         sponsored,
         billed,
-        discrepancy.alias("discrepancy_amount"),
-        percent(discrepancy, F.coalesce(billed, sponsored)).alias("discrepancy_pct"),
+        "discrepancy_amount",
+        percent("discrepancy_amount", f"coalesce({billed}, {sponsored})").alias("discrepancy_pct"),
         status.alias("reconciliation_status"),
     )
     if exceptions_only:

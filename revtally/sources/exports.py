@@ -1,26 +1,26 @@
 """The delivered CSV files: a register with one row per file, and a table of their lines.
 
-The register grows with the calendar, not with the data: more records make longer files. Lists of
-file ids are therefore small, and they are pushed into the scan of the lines as a filter.
+The register grows with the calendar, not with the data: about 150 rows a year, however long the
+files get. Lists of file ids are therefore small, and are pushed into the scan of the lines.
 """
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revtally.functions.membership import is_among
 from revtally.sources.layouts import LAYOUTS, Layout
-from revtally.sources.parsing import is_data_line
 from revtally.sources.tables import read_tables
 
 
 def per_source(value: Callable[[Layout], Column | str]) -> Column:
     """For each row, `value` of the layout named in its `source_name`."""
-    return F.coalesce(
-        *[F.when(F.col("source_name") == layout.name, value(layout)) for layout in LAYOUTS]
-    )
+    source = F.col("source_name")
+    return F.coalesce(*[F.when(source == layout.name, value(layout)) for layout in LAYOUTS])
 
 
 @dataclass(frozen=True)
@@ -35,12 +35,13 @@ class Exports:
         """The tables `export_files` and `export_lines` of a data folder."""
         return cls(*read_tables(spark, data_dir, "export_files", "export_lines"))
 
-    @property
+    @cached_property
     def files(self) -> DataFrame:
-        """The register rows of the known sources."""
-        return self.register.where(F.col("source_name").isin([layout.name for layout in LAYOUTS]))
+        """The register rows of the known sources, each with its source's `header`."""
+        headers = per_source(lambda layout: layout.header)
+        return self.register.withColumn("header", headers).dropna(subset="header")
 
-    @property
+    @cached_property
     def deliveries(self) -> DataFrame:
         """Per source and period, the current `file_id` and whether any file came `on_time`.
 
@@ -48,7 +49,8 @@ class Exports:
         """
         return self.files.groupBy("source_name", "period_start").agg(
             F.max("file_id").alias("file_id"),
-            (F.count_if(F.col("arrived_at") <= F.col("due_at")) > 0).alias("on_time"),
+            F.expr("count_if(arrived_at <= due_at) > 0").alias("on_time"),
+            F.expr("count(arrived_at) > 1").alias("resent"),
         )
 
     def current_files(self) -> dict[str, dict[int, date]]:
@@ -59,12 +61,16 @@ class Exports:
         return current
 
     def data_lines(self, file_ids: Iterable[int]) -> DataFrame:
-        """The data lines of the given files, with their `source_name` and `period_start`."""
-        wanted = F.col("file_id").isin(list(file_ids))
-        # One register row for each id in the caller's list.
-        files = self.files.where(wanted).select("file_id", "source_name", "period_start")
+        """The lines of the given files with their `source_name` and `period_start`.
+
+        Empty lines are left out, and so is the header, wherever in a file it stands.
+        """
+        wanted = is_among("file_id", file_ids)
+        # At most one register row for each id in the caller's list, so it is safe to broadcast.
+        files = self.files.where(wanted).select("file_id", "source_name", "period_start", "header")
         return (
             self.lines.where(wanted)
             .join(F.broadcast(files), "file_id")
-            .where(is_data_line(per_source(lambda layout: layout.header)))
+            .where("line_text not in ('', header)")
+            .drop("header")
         )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revtally.functions.csv_text import BOOLEAN, DATE, INT, MONEY, RATE, STRING, unquote
+from revtally.functions.csv_text import BOOLEAN, DATE, INT, MONEY, RATE, STRING, unescape
 
 CANDIDATE_TYPES = (INT, MONEY, RATE, DATE, BOOLEAN)
 MIN_FIT_PERCENT = 95
@@ -17,7 +17,7 @@ def infer_types(lines: DataFrame, fields: Column, per: list[str]) -> DataFrame:
     value, filled = F.col("value"), F.col("filled_values")
     fitting = (
         lines.select(*per, F.posexplode(fields))
-        .select(*per, (F.col("pos") + 1).alias("position"), F.trim(unquote(F.col("col"))).alias("value"))
+        .withColumns({"position": F.col("pos") + 1, "value": F.trim(unescape("col"))})
         .groupBy(*per, "position")
         .agg(
             F.count_if(value != "").alias("filled_values"),

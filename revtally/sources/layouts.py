@@ -1,18 +1,22 @@
 """The declared schemas of the CSV files that the five source systems deliver."""
 
 from dataclasses import dataclass, field
+from datetime import date, timedelta
 
 from revtally.functions.csv_text import BOOLEAN, DATE, INT, MONEY, RATE, STRING, FieldType
+from revtally.functions.periods import first_of_month
 
 
 @dataclass(frozen=True)
 class Layout:
     """The fields of one source's files and the columns they become.
 
-    Fields without an entry in `types` are text. `amount` names the column that control totals sum.
+    One file is due per `period`, a 'week' or a 'month'. Fields without an entry in `types` are
+    text. `amount` names the column that control totals sum.
     """
 
     name: str
+    period: str
     header: str
     types: dict[str, FieldType]
     amount: str
@@ -36,9 +40,15 @@ class Layout:
         """The columns of a record, under their standard names."""
         return {self.renames.get(name, name): kind for name, kind in self.kept_fields.items()}
 
+    def period_after(self, period_start: date) -> date:
+        """The first day of the source's following week or month."""
+        weekly = self.period == "week"
+        return period_start + timedelta(weeks=1) if weekly else first_of_month(period_start, 1)
+
 
 REP_ACTIVITY = Layout(
     name="rep_activity",
+    period="week",
     header="rep_id,rep_name,manager_name,week_start_date,calls_made,meetings_booked,"
     "proposals_sent,deals_closed,revenue,record_status",
     types={
@@ -53,6 +63,7 @@ REP_ACTIVITY = Layout(
 )
 SPONSORSHIP_EXPORT = Layout(
     name="sponsorship_export",
+    period="week",
     header="account_id,account_name,sponsorship_level,event_name,sponsorship_revenue,"
     "booth_size_sqft,speaking_session,region,consecutive_years,record_status",
     types={
@@ -65,6 +76,7 @@ SPONSORSHIP_EXPORT = Layout(
 )
 REVENUE_BOOKINGS = Layout(
     name="revenue_bookings",
+    period="month",
     header="deal_id,account_id,rep_id,rep_name,manager_name,region,create_date,close_date,"
     "Opp_Amt,booking_status,Opp_Note,record_status",
     types={"create_date": DATE, "close_date": DATE, "Opp_Amt": MONEY},
@@ -74,6 +86,7 @@ REVENUE_BOOKINGS = Layout(
 )
 FORECASTING_DATA = Layout(
     name="forecasting_data",
+    period="month",
     header="rep_id,rep_name,manager_name,forecast_month,cy_forecast,fb_forecast,actual_bookings,"
     "product_type,region,record_status",
     types={
@@ -86,6 +99,7 @@ FORECASTING_DATA = Layout(
 )
 COMMISSION_QUOTA = Layout(
     name="commission_quota",
+    period="month",
     header="rep_id,rep_name,manager_name,month,quota,actual_bookings,commission_rate,record_status",
     types={"month": DATE, "quota": MONEY, "actual_bookings": MONEY, "commission_rate": RATE},
     amount="actual_bookings",

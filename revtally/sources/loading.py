@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from revtally.functions.arithmetic import money_total
+from revtally.functions.membership import is_among
 from revtally.session import concurrently
 from revtally.sources import parsing
 from revtally.sources.exports import Exports
@@ -38,7 +39,7 @@ class SourceTable:
 
     def file_ids(self) -> set[int]:
         """The files that have lines in the table."""
-        return set(map(int, self._table.partitions()))
+        return self._table.partitions()
 
     def records(self) -> DataFrame:
         """The typed, cleansed records, flagged ones included."""
@@ -47,10 +48,8 @@ class SourceTable:
 
     def logged_lines(self) -> DataFrame:
         """The exception log's rejected and flagged lines of the files now in the table."""
-        log = self._outputs.exceptions / self._log_name
-        reader = self._outputs.spark.read.schema(LINE_LOG_SCHEMA)
-        entries = reader.parquet(log.path) if log.exists() else reader.parquet()
-        return entries.where(F.col("file_id").isin(self.file_ids()))
+        entries = (self._outputs.exceptions / self._log_name).read_parquet(LINE_LOG_SCHEMA)
+        return entries.where(is_among("file_id", self.file_ids()))
 
     def file_counts(self) -> DataFrame:
         """Per file with data lines, how many met which fate, and a control total."""
@@ -88,14 +87,16 @@ class SourceTable:
         read = Observation()
         counted = lines.observe(read, F.count("*").alias("lines"))
         segment = self._table.stage(parsing.parse_lines(counted, self.layout))
-        written = segment.rows.agg(
+        tally = segment.rows.agg(
             F.count_if(~parsing.is_rejected()).alias("loaded"),
             F.count_if(parsing.is_rejected()).alias("quarantined"),
             F.collect_set("file_id").alias("file_ids"),
-        ).first()
+        )
+        faults = self._faults(segment.rows)
+        quarantine = partial(self._outputs.log_exceptions, self._log_name, faults, ["line_id"])
+        written, _ = concurrently(self._outputs.spark, tally.first, quarantine)
         with RowAudit(self._outputs, f"load_{self.layout.name}") as audit:
             audit.expect("parse", read.get["lines"], written.loaded + written.quarantined)
-        self._outputs.log_exceptions(self._log_name, self._faults(segment.rows), ["line_id"])
         self._table.publish(segment, written.file_ids, clear=clear, batch_id=batch_id)
 
     def _faults(self, parsed: DataFrame) -> DataFrame:

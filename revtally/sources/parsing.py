@@ -1,8 +1,11 @@
-"""From lines of CSV text to typed, cleansed records, with a reason for every line that has a fault.
+"""From lines of CSV text to typed, cleansed records, with a reason for every faulty line.
 
 Parsing is a projection: it neither shuffles nor filters, so each line gives exactly one row.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +29,9 @@ RANGES = {
 }
 
 
-def is_data_line(header: Column | str) -> Column:
-    """False for empty lines and for the header, wherever in a file it stands."""
-    return (F.col("line_text") != "") & (F.col("line_text") != header)
-
-
 def is_rejected() -> Column:
     """True for parsed lines that give no record."""
-    return F.isnotnull("reason") & F.col("reason").isin(MALFORMED, TEST_OR_DELETED)
+    return F.expr(f"reason is not null and reason in ('{MALFORMED}', '{TEST_OR_DELETED}')")
 
 
 def is_out_of_range(layout: Layout) -> Column:
@@ -47,14 +45,11 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     Text is trimmed, blank text and dates are null and blank numbers are 0. `line_text` is kept only
     where there is a reason. The columns of a rejected line mean nothing.
     """
-    # An unreadable yes/no field becomes null and does not make its line malformed.
-    patterns = [None if kind == csv_text.BOOLEAN else kind.pattern for kind in layout.fields.values()]
     line = F.col("line_text")
-    well_formed = csv_text.has_fields(line, patterns, layout.delimiter)
-    split = F.when(well_formed, csv_text.split_fields(line, layout.delimiter))
-    fields = F.col("_fields")
-    texts = lines.withColumn("_fields", split).withColumns(
-        {name: csv_text.unquote(fields[index]) for index, name in enumerate(layout.fields)}
+    well_formed = csv_text.has_fields(line, _required_patterns(layout), layout.delimiter)
+    fields = F.when(well_formed, csv_text.split_fields(line, layout.delimiter))
+    texts = lines.withColumn("_fields", fields).withColumns(
+        {name: csv_text.unescape(f"_fields[{index}]") for index, name in enumerate(layout.fields)}
     )
     typed = select_standard(
         texts.withColumn("reason", _rejection(layout)),
@@ -71,9 +66,14 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def _required_patterns(layout: Layout) -> list[str | None]:
+    """An unreadable yes/no field becomes null and does not make its line malformed."""
+    return [None if kind == csv_text.BOOLEAN else kind.pattern for kind in layout.fields.values()]
+
+
 def _rejection(layout: Layout) -> Column:
     impossible_dates = [
-        (F.trim(name) != "") & F.trim(name).try_cast("date").isNull()
+        F.expr(f"trim(`{name}`) != '' and try_cast(`{name}` as date) is null")
         for name, kind in layout.fields.items()
         if kind == csv_text.DATE
     ]
@@ -85,7 +85,4 @@ def _rejection(layout: Layout) -> Column:
 
 
 def _any(conditions: list[Column]) -> Column:
-    result = F.lit(False)
-    for condition in conditions:
-        result |= condition
-    return result
+    return reduce(or_, conditions, F.lit(False))

@@ -1,7 +1,10 @@
-"""The input tables, each stored as `<name>.parquet` (a file or a folder) in one data folder."""
+"""The input tables, each a file or folder `<name>.parquet` or `<name>.csv` in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revtally.sources.csv_files import read_csv
+from revtally.storage.folder import Folder
+
 SCHEMAS = {
     "reps": "rep_id string, rep_name string, manager_id string, manager_name string, region string",
     "rep_activity": """
@@ -38,10 +41,24 @@ SCHEMAS = {
     "export_lines": "line_id bigint, file_id bigint, line_text string",
 }
 
+# What the source systems call some columns in their CSV headers.
+CSV_NAMES = {
+    "rep_activity": {"revenue": "booking_value"},
+    "revenue_bookings": {
+        "create_date": "created_date",
+        "close_date": "booking_date",
+        "Opp_Amt": "booking_value",
+    },
+    "commission_quota": {"month": "quota_month", "quota": "monthly_quota"},
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One table under its declared schema, from Parquet or, failing that, from CSV."""
+    parquet, csv = (Folder(spark, data_dir) / f"{name}.{kind}" for kind in ("parquet", "csv"))
+    if not parquet.exists() and csv.exists():
+        return read_csv(spark, csv.path, SCHEMAS[name], renames=CSV_NAMES.get(name))
+    return spark.read.schema(SCHEMAS[name]).parquet(parquet.path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

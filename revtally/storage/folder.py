@@ -1,10 +1,14 @@
-"""Small control files on whatever file system Spark writes to."""
+"""Folders and small control files on whatever file system Spark writes to."""
 
 import json
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+EPOCH = datetime(1970, 1, 1)
 
 
 @dataclass(frozen=True)
@@ -15,7 +19,7 @@ class Folder:
     path: str
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Folder(self.spark, f"{str(self.path).rstrip('/')}/{name}")
 
     def _locate(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -26,6 +30,15 @@ class Folder:
         files, path = self._locate()
         return files.exists(path)
 
+    def modification_times(self) -> dict[str, datetime]:
+        """The names of the files directly in this folder, with when they last changed, in UTC."""
+        files, path = self._locate()
+        return {
+            status.getPath().getName(): EPOCH + timedelta(milliseconds=status.getModificationTime())
+            for status in files.listStatus(path)
+            if status.isFile()
+        }
+
     def new_temporary_child(self, prefix: str) -> "Folder":
         """Create a subfolder with an unused name that is removed when the application ends."""
         child = self / f"{prefix}-{uuid4().hex}"
@@ -34,22 +47,27 @@ class Folder:
         files.deleteOnExit(path)
         return child
 
-    def read_json(self, name: str):
-        """The content of a JSON file in this folder."""
+    def read_parquet(self, schema: StructType | str) -> DataFrame:
+        """The rows in this folder; none if it does not exist yet."""
+        paths = [self.path] if self.exists() else []
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file in this folder."""
         files, path = (self / name)._locate()
         stream = files.open(path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def create_json(self, name: str, content) -> None:
-        """Add a JSON file. It appears whole or not at all, and never replaces another."""
+    def create_text(self, name: str, text: str) -> None:
+        """Add a small file. It appears whole or not at all, and never replaces another."""
         files, target = (self / name)._locate()
         _, draft = (self / f"_draft-{uuid4().hex}")._locate()
         stream = files.create(draft, False)
         try:
-            stream.write(json.dumps(content, default=str).encode())
+            stream.write(text.encode())
         finally:
             stream.close()
         if files.exists(target) or not files.rename(draft, target):
@@ -66,7 +84,9 @@ class VersionedNote:
     def __init__(self, folder: Folder, initial):
         self._folder = folder
         self.version = self._newest_version()
-        self.content = folder.read_json(self._name(self.version)) if self.version else initial
+        self.content = initial
+        if self.version:
+            self.content = json.loads(folder.read_text(self._name(self.version)))
 
     @staticmethod
     def _name(version: int) -> str:
@@ -83,6 +103,7 @@ class VersionedNote:
         return newest
 
     def save(self, content) -> None:
-        """Make `content` the next version."""
-        self._folder.create_json(self._name(self.version + 1), content)
-        self.version, self.content = self.version + 1, content
+        """Make `content` the next version. Dates and decimals in it become text."""
+        text = json.dumps(content, default=str)
+        self._folder.create_text(self._name(self.version + 1), text)
+        self.version, self.content = self.version + 1, json.loads(text)

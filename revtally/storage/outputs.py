@@ -1,11 +1,13 @@
 """The output folder of the jobs: reports, stored tables, exception and alert logs, run figures."""
 
+from collections.abc import Collection
 from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from revtally.functions.membership import is_among
 from revtally.operators.joins import lookup
 from revtally.storage.folder import Folder, VersionedNote
 from revtally.storage.scratch import shared_folder
@@ -47,7 +49,7 @@ class Outputs:
         return self.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
     def publish_periods(
-        self, name: str, rows: DataFrame, period: Column, periods: list[date]
+        self, name: str, rows: DataFrame, period: Column, periods: Collection[date]
     ) -> None:
         """Overwrite the given periods of a report that has one CSV folder per period.
 
@@ -58,7 +60,7 @@ class Outputs:
         written = Observation()
         (
             rows.withColumn("period_start", period)
-            .where(F.col("period_start").isin(periods))
+            .where(is_among("period_start", periods))
             .hint("rebalance", "period_start")
             .observe(written, F.collect_set("period_start").alias("periods"))
             .write.mode("overwrite")
@@ -67,31 +69,38 @@ class Outputs:
             .csv(folder.path)
         )
         for empty in set(periods).difference(written.get["periods"]):
-            _overwrite_csv(folder / f"period_start={empty}", rows.limit(0))
+            _overwrite_csv(_period_folder(folder, empty), rows.limit(0))
 
-    def log_exceptions(self, name: str, rows: DataFrame, key: list[str] | None = None) -> DataFrame:
-        """Add records that need a person's attention to an exception log, and return the log."""
-        return _append_unseen(self.exceptions / name, rows, key)
+    def withdraw_periods(self, name: str, periods: Collection[date]) -> None:
+        """Leave the given periods of a report without any rows."""
+        for period in periods:
+            nothing = self.spark.range(0).select(F.lit(""))
+            nothing.write.mode("overwrite").text(_period_folder(self.published / name, period).path)
 
-    def alert(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add failures that hold back a report to an alert log, and return the log."""
-        return _append_unseen(self.alerts / name, rows, None)
+    def log_exceptions(self, name: str, rows: DataFrame, key: list[str] | None = None) -> None:
+        """Add records that need a person's attention to an exception log, unless it has them."""
+        _append_unseen(self.exceptions / name, rows, key or rows.columns)
+
+    def alert(self, name: str, rows: DataFrame) -> None:
+        """Add failures that hold back a report to an alert log, unless it has them."""
+        _append_unseen(self.alerts / name, rows, rows.columns)
 
     def record(self, name: str, figures) -> None:
         """Keep a few figures about this run, as JSON next to those of earlier runs."""
         VersionedNote(self.figures / name, None).save(figures)
 
 
+def _period_folder(report: Folder, period: date) -> Folder:
+    return report / f"period_start={period}"
+
+
 def _overwrite_csv(folder: Folder, rows: DataFrame) -> None:
     rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(folder.path)
 
 
-def _append_unseen(log: Folder, rows: DataFrame, key: list[str] | None) -> DataFrame:
-    """Append the rows whose key (by default the whole row) is not in the Parquet log yet."""
-    reader = log.spark.read.schema(rows.schema)
+def _append_unseen(log: Folder, rows: DataFrame, key: list[str]) -> None:
+    """Append the rows whose key is not in the Parquet log yet, so that a rerun adds nothing."""
     if log.exists():
-        key = key or rows.columns
-        logged = reader.parquet(log.path).select(key).distinct()
+        logged = log.read_parquet(rows.schema).select(key).distinct()
         rows = lookup(rows, logged, key, "left_anti", match_nulls=True)
     rows.write.mode("append").parquet(log.path)
-    return reader.parquet(log.path)

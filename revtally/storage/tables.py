@@ -5,21 +5,25 @@ is changed or deleted in place, so readers always see a whole version. A table h
 a time. With a transactional table format at hand, these two classes are the place to switch to it.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
+from revtally.functions.membership import is_among
 from revtally.operators.versions import greatest_per_key
 from revtally.storage.folder import Folder, VersionedNote
 from revtally.storage.scratch import write_and_reread
 
 MAX_CHANGE_SEGMENTS = 8
 
+Partition = int | date
+
 
 @dataclass(frozen=True)
 class Segment:
@@ -30,9 +34,10 @@ class Segment:
 
 
 class _StoredTable:
-    def __init__(self, folder: Folder, schema: StructType | str):
+    def __init__(self, folder: Folder, schema: StructType | str, **shape):
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._definition = {"schema": self.schema.toNullable().toDDL(), **shape}
         self._note = VersionedNote(folder / "_versions", {"segments": {}, "batch_id": -1})
 
     @property
@@ -47,48 +52,46 @@ class _StoredTable:
         """Whether this micro-batch of the stream that feeds the table is already in it."""
         return batch_id <= self._note.content["batch_id"]
 
-    def live_folders(self) -> list[str]:
-        """The segments of the present version. A retention job may remove the others."""
-        return [(self.folder / name).path for name in self._segments]
-
-    def _write(self, rows: DataFrame, *extra: Column) -> Segment:
+    def _write(self, rows: DataFrame, *extra: str) -> Segment:
         name = f"segment-{uuid4().hex}"
-        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        return Segment(name, write_and_reread(rows.select(*typed, *extra), self.folder / name))
+        typed = [f"cast(`{f.name}` as {f.dataType.simpleString()})" for f in self.schema]
+        return Segment(name, write_and_reread(rows.selectExpr(*typed, *extra), self.folder / name))
 
-    def _scan(self, names: Iterable[str], schema: StructType | str | None = None) -> DataFrame:
-        reader = self.folder.spark.read.schema(schema or self.schema)
+    def _scan(self, names: Iterable[str], *extra: str) -> DataFrame:
+        reader = self.folder.spark.read.schema(", ".join([self._definition["schema"], *extra]))
         return reader.parquet(*[(self.folder / name).path for name in names])
 
     def _commit(self, segments: dict, batch_id: int | None = None) -> None:
         batch_id = self._note.content["batch_id"] if batch_id is None else batch_id
-        self._note.save({"segments": segments, "batch_id": batch_id})
+        self._note.save({"table": self._definition, "segments": segments, "batch_id": batch_id})
 
 
 class PartitionedTable(_StoredTable):
-    """A table that is replaced piecewise, by the values of one column such as a month or a file.
+    """A table that is added to and replaced piecewise, by a column of dates or file ids.
 
     The note lists the values that each segment still answers for, so replacing some of them writes
-    only their new rows, and a value with no new rows is cleared.
+    only their new rows, and a value with no new rows is cleared. The calendar bounds those lists.
     """
 
     def __init__(self, folder: Folder, schema: StructType | str, partition_by: str):
-        super().__init__(folder, schema)
+        super().__init__(folder, schema, partition_by=partition_by)
         self.partition_by = partition_by
 
-    def partitions(self) -> set[str]:
-        """The stored partition values, as text."""
-        return {value for segment in self._segments.values() for value in segment["live"]}
-
-    def read(self) -> DataFrame:
-        """The present rows."""
-        whole = [name for name, segment in self._segments.items() if segment["whole"]]
-        partial = [
-            self._scan([name]).where(self._among(segment["live"]))
-            for name, segment in self._segments.items()
-            if not segment["whole"]
-        ]
-        return reduce(DataFrame.union, partial, self._scan(whole))
+    def partitions(self) -> set[Partition]:
+        """The stored partitions."""
+        return set().union(*map(self._live, self._segments))
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The present rows of the given partitions, by default of all."""
+        wanted = self.partitions() if partitions is None else set(partitions)
+        whole, filtered = [], []
+        for name, segment in self._segments.items():
+            live = self._live(name)
+            if segment["whole"] and live <= wanted:
+                whole.append(name)
+            elif live & wanted:
+                filtered.append(self._only(self._scan([name]), live & wanted))
+        return reduce(DataFrame.union, filtered, self._scan(whole))
 
     def stage(self, rows: DataFrame) -> Segment:
         """Write rows without publishing them."""
@@ -97,60 +100,61 @@ class PartitionedTable(_StoredTable):
     def publish(
         self,
         segment: Segment,
-        partitions: Iterable,
+        partitions: Collection[Partition],
         *,
-        clear: Iterable = (),
+        clear: Iterable[Partition] = (),
         batch_id: int | None = None,
     ) -> None:
-        """In one step, clear the partitions in `clear` and add a segment that holds `partitions`."""
-        live = sorted(map(str, partitions))
-        added = {segment.name: {"live": live, "whole": True}} if live else {}
-        self._commit(self._without(clear) | added, batch_id)
+        """In one step, clear the partitions in `clear` and add a segment holding `partitions`."""
+        added = {segment.name: {"live": sorted(partitions), "whole": True}} if partitions else {}
+        self._commit(self._without(set(clear)) | added, batch_id)
 
-    def clear(self, partitions: Iterable) -> None:
+    def clear(self, partitions: Iterable[Partition]) -> None:
         """Remove the rows of the given partitions."""
-        self._commit(self._without(partitions))
+        self._commit(self._without(set(partitions)))
 
-    def replace(self, rows: DataFrame, partitions: list | None = None) -> None:
+    def replace(self, rows: DataFrame, partitions: list[Partition] | None = None) -> None:
         """Replace the given partitions, by default all, by their share of `rows`."""
         if partitions == []:
             return
-        chosen = rows if partitions is None else rows.where(self._among(partitions))
+        chosen = rows if partitions is None else self._only(rows, partitions)
         segment = self.stage(chosen.sortWithinPartitions(self.partition_by))
-        held = partitions or self._values_in(segment.rows)
+        held = partitions or self.partitions_in(segment.rows)
         self.publish(segment, held, clear=partitions or self.partitions())
 
-    def partitions_differing_from(self, rows: DataFrame) -> list:
+    def partitions_in(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that the rows belong to."""
+        return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
+
+    def partitions_differing_from(self, rows: DataFrame) -> list[Partition]:
         """The partitions to replace so that the table equals `rows`. Neither may repeat a row."""
         both = self.read().unionByName(rows).groupBy(self.schema.names).count()
-        return self._values_in(both.where(F.col("count") == 1))
+        return self.partitions_in(both.where(F.col("count") == 1))
 
-    def _values_in(self, rows: DataFrame) -> list:
-        return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
+    def _live(self, name: str) -> set[Partition]:
+        dated = isinstance(self.schema[self.partition_by].dataType, DateType)
+        return set(map(date.fromisoformat if dated else int, self._segments[name]["live"]))
 
-    def _without(self, partitions: Iterable) -> dict:
-        cleared = set(map(str, partitions))
+    def _without(self, cleared: set[Partition]) -> dict:
         return {
-            name: {"live": live, "whole": segment["whole"] and live == segment["live"]}
+            name: {"live": sorted(left), "whole": segment["whole"] and left == self._live(name)}
             for name, segment in self._segments.items()
-            if (live := [value for value in segment["live"] if value not in cleared])
+            if (left := self._live(name) - cleared)
         }
 
-    def _among(self, partitions: Iterable) -> Column:
-        value_type = self.schema[self.partition_by].dataType
-        values = [F.lit(str(value)).cast(value_type) for value in partitions]
-        return F.col(self.partition_by).isin(values)
+    def _only(self, rows: DataFrame, partitions: Iterable[Partition]) -> DataFrame:
+        return rows.where(is_among(self.partition_by, partitions))
 
 
 class KeyedTable(_StoredTable):
     """A table with one row per non-null key that takes upserts and deletes.
 
     An upsert writes only the changed rows, and reading lays them over the first segment. After
-    `MAX_CHANGE_SEGMENTS` upserts the table is folded into one segment again.
+    `MAX_CHANGE_SEGMENTS` upserts the table is written out as one segment again.
     """
 
     def __init__(self, folder: Folder, schema: StructType | str, key: list[str]):
-        super().__init__(folder, schema)
+        super().__init__(folder, schema, key=key)
         self.key = key
 
     def read(self) -> DataFrame:
@@ -159,10 +163,10 @@ class KeyedTable(_StoredTable):
         base = self._scan(names[:1])
         if len(names) < 2:
             return base
-        changes = self._scan(names[1:], f"{self.schema.toDDL()}, _version bigint, _deleted boolean")
+        changes = self._scan(names[1:], "_version int", "_deleted boolean")
         newest = greatest_per_key(changes, self.key, ["_version"]) if len(names) > 2 else changes
         unchanged = base.join(changes, self.key, "left_anti").select(self.schema.names)
-        return unchanged.union(newest.where(~F.col("_deleted")).select(self.schema.names))
+        return unchanged.union(newest.where("not _deleted").select(self.schema.names))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
@@ -175,13 +179,23 @@ class KeyedTable(_StoredTable):
 
         A change for which `delete` holds removes its key.
         """
-        deleted = F.lit(False) if delete is None else delete
+        deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
+        marked = changes.withColumns({"_version": F.lit(self._note.version), "_deleted": deleted})
         if self.exists():
-            version = F.lit(self._note.version).cast("bigint")
-            segment = self._write(changes, version.alias("_version"), deleted.alias("_deleted"))
+            segment = self._write(marked, "_version", "_deleted")
         else:
-            segment = self._write(changes.where(~deleted))
+            segment = self._write(marked.where("not _deleted"))
         self._commit(self._segments | {segment.name: {}}, batch_id)
         if len(self._segments) > MAX_CHANGE_SEGMENTS:
             self.overwrite(self.read())
         return segment.rows
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The present rows of a table that a job has stored, such as `<out_dir>/tables/deals`."""
+    folder = Folder(spark, path)
+    note = VersionedNote(folder / "_versions", None).content
+    if note is None:
+        raise FileNotFoundError(f"no table is stored in {path}")
+    kind = KeyedTable if "key" in note["table"] else PartitionedTable
+    return kind(folder, **note["table"]).read()

@@ -43,7 +43,7 @@ def update_monthly_wins(updates: DataFrame, outputs: Outputs) -> DataFrame:
 
 
 def with_attainment(wins: DataFrame, quota: DataFrame) -> DataFrame:
-    """Add quota, attainment and band. They are joined on reading, so a revised quota shows at once."""
+    """Add quota, attainment and band. Joined on reading, a revised quota shows at once."""
     return (
         wins.join(monthly_quotas(quota), REP_MONTH, "left")
         .withColumn("attainment_pct", percent("won_value", "quota"))

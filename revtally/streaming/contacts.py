@@ -7,42 +7,50 @@ from pyspark.sql import functions as F
 
 from revtally import policy
 from revtally.functions.periods import week_start
-from revtally.functions.sales import count_contacts
 from revtally.operators.cleansing import split
+from revtally.operators.joins import lookup
+from revtally.reports.contacts import REP_WEEK, weekly_counters
 from revtally.storage.outputs import Outputs
-from revtally.storage.tables import KeyedTable
-from revtally.streaming.runner import catch_up, quarantine, upserts
+from revtally.storage.tables import KeyedTable, PartitionedTable
+from revtally.streaming.runner import catch_up, each_batch, quarantine, upserts
+
+RECEIVED_SCHEMA = """
+    rep_id string, week_start_date date, activity_id bigint, account_id string,
+    activity_type string"""
+COUNTERS_SCHEMA = """
+    rep_id string, week_start_date date, activities bigint, calls bigint, meetings bigint,
+    proposals bigint, accounts bigint"""
 
 
 def update_weekly_counters(contacts: DataFrame, outputs: Outputs) -> DataFrame:
     """Count each contact once, in the week it took place, and return the stored counters.
 
-    A stream cannot count distinct accounts directly, and a set per rep would grow without bound.
-    So the first sighting of each account in a rep's week is counted as an event of its own.
+    A repeat may come at any time, so every id must be remembered. That is too much for a state
+    store; the contacts are kept as Parquet by week instead. A micro-batch recounts only the rep
+    weeks that it touches, which is also why a replayed batch counts nothing twice.
     """
+    received = PartitionedTable(outputs.tables / "contacts", RECEIVED_SCHEMA, "week_start_date")
+    counters = KeyedTable(outputs.tables / "weekly_contacts", COUNTERS_SCHEMA, REP_WEEK)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if received.has_batch(batch_id):
+            return
+        arrived = received.stage(batch.sortWithinPartitions("week_start_date"))
+        weeks = received.partitions_in(arrived.rows)
+        touched = arrived.rows.select(REP_WEEK).distinct()
+        earlier = lookup(received.read(weeks), touched, REP_WEEK, "left_semi")
+        known = arrived.rows.union(earlier) if received.exists() else arrived.rows
+        counters.upsert(weekly_counters(known))
+        received.publish(arrived, weeks, batch_id=batch_id)
+
     usable, unusable = split(contacts, F.isnotnull("rep_id") & F.isnotnull("activity_date"))
-    key = ["rep_id", "week_start_date"]
     dated = usable.withColumn("week_start_date", week_start("activity_date"))
-    new_contacts = dated.select(*key, "activity_id", "activity_type").dropDuplicates(["activity_id"])
-    new_accounts = dated.select(*key, "account_id").dropna().dropDuplicates()
-    counters = (
-        new_contacts.unionByName(new_accounts, allowMissingColumns=True)
-        .groupBy(key)
-        .agg(
-            F.count("activity_id").alias("activities"),
-            count_contacts("call").alias("calls"),
-            count_contacts("meeting").alias("meetings"),
-            count_contacts("proposal_sent").alias("proposals"),
-            F.count("account_id").alias("accounts"),
-        )
-    )
-    table = KeyedTable(outputs.tables / "weekly_contacts", counters.schema, key)
     catch_up(
         outputs,
-        weekly_contacts=upserts(counters, table),
+        weekly_contacts=each_batch(dated.select(received.schema.names), apply),
         unusable_contacts=quarantine(unusable, outputs, "contacts_without_rep_or_date"),
     )
-    return table.read()
+    return counters.read()
 
 
 def update_last_contacts(contacts: DataFrame, outputs: Outputs) -> DataFrame:

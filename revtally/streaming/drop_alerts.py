@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revtally.functions.sales import has_dropped
+from revtally.reports.contacts import REP_WEEK
 from revtally.storage.outputs import Outputs
 from revtally.storage.tables import KeyedTable
 from revtally.streaming.runner import catch_up, each_batch
 
-REP_WEEK = ["rep_id", "week_start_date"]
 CALLS_SCHEMA = "rep_id string, week_start_date date, calls bigint"
 ALERTS_SCHEMA = f"{CALLS_SCHEMA}, prev_week date, prev_calls bigint"
 
@@ -23,7 +23,8 @@ def update_drop_alerts(activity: DataFrame, outputs: Outputs) -> DataFrame:
     alerts = KeyedTable(outputs.tables / "activity_drop_alerts", ALERTS_SCHEMA, REP_WEEK)
 
     def apply(sums: DataFrame, batch_id: int) -> None:
-        changed = calls.upsert(sums, batch_id=batch_id).select(*REP_WEEK, F.lit(True).alias("changed"))
+        stored = calls.upsert(sums, batch_id=batch_id)
+        changed = stored.select(*REP_WEEK, F.lit(True).alias("changed"))
         weeks = Window.partitionBy("rep_id").orderBy("week_start_date")
         affected = (
             calls.read()

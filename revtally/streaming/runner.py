@@ -16,6 +16,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _settings_lock = Lock()
 
@@ -52,7 +54,7 @@ def catch_up(outputs: Outputs, **sinks: DataStreamWriter) -> None:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Lend the session the state settings it has not chosen itself; a stream copies them at start."""
+    """Lend the session the state settings that it lacks; a stream copies them when it starts."""
     with _settings_lock:
         lent = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
         for key in lent:
