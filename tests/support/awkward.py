@@ -17,12 +17,13 @@ NAMES = ["Ada", "Ada", "Ada", "ADA", " Ada ", "Émile", "Ｚoe", "𝒵oe", "", N
 MANAGERS = ["Mo", "Mo", "Mo ", "MO", "Nia", "Östen", " ", None]
 ACCOUNTS = ["A0"] * 8 + [f"A{n}" for n in range(1, 22)] + ["a1", "A1 ", "", None]
 COMPANIES = [
-    *["Acme", "ACME, Inc.", "acme inc", " Acne ", "Ácme", "Brölt GmbH", "Brolt GmbH", "Bolt GmbH"],
+    *["Acme", "ACME, Inc.", "acme inc", " Acne ", "Ácme", "Brölt AG", "Brolt AG", "Bolt AG"],
     *["Ox", "O", "Kestrel 7", "Kestrel 77", "𝒵eta", "Zeta", "...", " ", "", None, None],
 ]
 REGIONS = ["NA", "NA", "EMEA", "na", None]
 PRODUCTS = ["Stand", "Stand", "Dinner", "stand", None]
-STATUSES = ["Closed Won"] * 6 + ["Closed Lost"] * 2 + ["Open", "closed won", "Closed Won ", "", None]
+ODD_STATUSES = ["closed won", "Closed Won ", "", None]
+STATUSES = ["Closed Won"] * 6 + ["Closed Lost"] * 2 + ["Open", *ODD_STATUSES]
 STAGES = ["Prospecting", "Qualified", "Signed", "signed", None]
 KINDS = ["call", "call", "meeting", "proposal_sent", "Meeting", " call ", "  ", None]
 EVENTS = [
@@ -66,7 +67,7 @@ TEXT_FIELDS = {
     "booking_status": ["Closed Won", " Closed Won", "Closed Won", "closed won", "Open", ""],
     "record_status": ["Active"] * 8 + ["", "test", "Test", " Deleted ", '"Test"'],
 }
-OTHER_TEXT = ["Ada", "Ada", "NA", "null", '"Acme, ""the"" Inc."', '""""', "#1\\", "\tÉ ", "", '","']
+OTHER_TEXT = ["Ada", "Ada", "NA", "null", '"Acme, ""A"" Inc."', '""""', "#1\\", "\tÉ ", "", '","']
 
 
 def write_awkward_tables(root: Path, seed: int = 0) -> DataFolder:
@@ -153,7 +154,8 @@ def _deliver_files(folder: DataFolder, random: Random) -> None:
         for period in random.sample(weeks if weekly else months, 6):
             lines = []
             for _ in range(random.choice([1, 1, 2, 3])):
-                fresh = [_csv_line(layout, random) for _ in range(random.choice([0, 6, 25, 25, 30]))]
+                size = random.choice([0, 6, 25, 25, 30])
+                fresh = [_csv_line(layout, random) for _ in range(size)]
                 lines = fresh and fresh + fresh[:2] + lines[:10]
                 folder.deliver(layout, period, lines, random.choice([-5, -5, 0, 0, 1, None]))
     folder.deliver("payroll", "2024-01-01", ["a,b"])

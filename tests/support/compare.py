@@ -45,6 +45,11 @@ def assert_same_rows(found: DataFrame | Iterable, expected: DataFrame | Iterable
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
 
 
+def values(rows: DataFrame, key: str, column: str) -> dict:
+    """One column's values by those of another."""
+    return dict(rows.select(key, column).collect())
+
+
 def assert_matches_sql(result: DataFrame, job: str, data_dir: str) -> None:
     """The job's result has the columns and rows of its plain SQL."""
     columns, rows = run_sql(data_dir, plain_sql(job))

@@ -32,7 +32,7 @@ def arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     """Rows under a DDL schema or that of a named table. A dict's missing columns are null."""
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
     named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
-    typed = [{key: _converted(v, fields.field(key).type) for key, v in row.items()} for row in named]
+    typed = [{k: _converted(v, fields.field(k).type) for k, v in row.items()} for row in named]
     return pa.Table.from_pylist(typed, fields)
 
 
