@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from datetime import date
 
 from revtally.plans.catalog import JOBS
@@ -55,6 +56,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     """Run one job, then save its result or show the first rows."""
     arguments = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("revtally").setLevel(logging.INFO)
     job, save_to, file_format = (arguments.pop(name) for name in ("job", "save_to", "format"))
     result = JOBS[job](build_session(), **arguments)
     if save_to:

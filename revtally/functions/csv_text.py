@@ -80,4 +80,5 @@ def unescape(field: str) -> Column:
 
 def yes_no(text: str) -> Column:
     """For an SQL expression, true for yes and false for no, in any case; otherwise null."""
-    return F.expr(f"case lower(trim({text})) when 'yes' then true when 'no' then false end")
+    fits = rf"trim({text}) rlike r'\A{BOOLEAN.pattern}\z'"
+    return F.expr(f"case when {fits} then try_cast({text} as boolean) end")

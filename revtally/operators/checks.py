@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from revtally import policy
 from revtally.functions.arithmetic import growth_percent
-from revtally.operators.joins import lookup
+from revtally.operators.joins import salted_lookup
 from revtally.storage.scratch import materialize
 
 Range = tuple[float | None, float | None]
@@ -45,7 +45,7 @@ def repeated_keys(rows: DataFrame, key: list[str]) -> DataFrame:
     """
     repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
     return (
-        lookup(rows, materialize(repeated), key, "left_semi", match_nulls=True)
+        salted_lookup(rows, materialize(repeated), key, "left_semi", match_nulls=True)
         .groupBy(rows.columns)
         .agg(F.count("*").alias("_copies"))
         .groupBy(key)

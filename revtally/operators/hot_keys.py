@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.revtally.hotKeyRows"
@@ -23,14 +23,19 @@ class HotKeys:
     def __init__(self, source: DataFrame, key: list[str]):
         limit = int(source.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-        self._hash = F.xxhash64(*key)
-        sampled = source.select(self._hash.alias("hash")).sample(fraction, seed=0)
+        self._key = [F.col(name).try_cast(source.schema[name].dataType) for name in key]
+        sampled = source.select(F.xxhash64(*key).alias("hash")).sample(fraction, seed=0)
         heavy = sampled.groupBy("hash").count().where(F.col("count") > limit * fraction)
-        self._hashes = [row.hash for row in heavy.take(_MAX_LISTED_KEYS + 1)]
+        heaviest = heavy.orderBy(F.desc("count")).take(_MAX_LISTED_KEYS + 1)
+        self._hashes = [row.hash for row in heaviest]
 
     def __bool__(self) -> bool:
         return bool(self._hashes)
 
+    def is_listed(self) -> Column:
+        """True for the hot keys, or for the hottest if there are too many to list."""
+        return F.xxhash64(*self._key).isin(self._hashes)
+
     def apply(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
         """Run `hot` on the rows of hot keys and `ordinary` on the rest.
 
@@ -40,5 +45,5 @@ class HotKeys:
             return ordinary(rows)
         if len(self._hashes) > _MAX_LISTED_KEYS:
             return hot(rows)
-        is_hot = self._hash.isin(self._hashes)
+        is_hot = self.is_listed()
         return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))

@@ -3,6 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revtally.operators.hot_keys import HotKeys
+
+# The number of groups that a hot key's rows are dealt into.
+SALTS = 1024
+
 MATCHED = "matched"
 LEFT_ONLY = "left_only"
 RIGHT_ONLY = "right_only"
@@ -34,6 +39,31 @@ def lookup(
     return rows.join(renamed, F.expr(" and ".join(conditions)), how).drop(*entry_names.values())
 
 
+def salted_lookup(
+    rows: DataFrame,
+    entries: DataFrame,
+    on: list[str],
+    how: str = "left",
+    *,
+    match_nulls: bool = False,
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """`lookup` for rows that have not been aggregated, and so may be copies of each other.
+
+    Adaptive execution judges skew by compressed bytes, and copies compress to almost nothing. So
+    hot keys are found by their number of rows in `source`, by default `rows`. Their rows are salted
+    with the partition that they come from, which a retried task repeats, and only their entries
+    are copied once per salt.
+    """
+    hot_keys = HotKeys(rows if source is None else source, on)
+    if not hot_keys:
+        return lookup(rows, entries, on, how, match_nulls=match_nulls)
+    salts = F.when(hot_keys.is_listed(), SALTS).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, copied, [*on, "_salt"], how, match_nulls=match_nulls).drop("_salt")
+
+
 def match_totals(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     """Full outer join of two frames with one row per key; `side` tells where each key was found.
 
@@ -52,7 +82,8 @@ def match_rows(rows: DataFrame, entries: DataFrame, on: list[str]) -> DataFrame:
     Spark can neither broadcast nor split a full outer join. So the rows look their entries up,
     and the unused entries are found from the rows' distinct keys.
     """
-    found = lookup(rows, entries.withColumn("side", F.lit(MATCHED)), on).fillna({"side": LEFT_ONLY})
+    marked = entries.withColumn("side", F.lit(MATCHED))
+    found = salted_lookup(rows, marked, on).fillna({"side": LEFT_ONLY})
     unused = entries.join(rows.select(on).distinct(), on, "left_anti")
     return found.unionByName(unused.withColumn("side", F.lit(RIGHT_ONLY)), allowMissingColumns=True)
 

@@ -1,15 +1,20 @@
 """Exact ranks, shares and medians in groups of any size, up to the whole table.
 
-Large groups are reduced to their distinct values first, so that a crowd of ties is one row, and
-those values are counted off in parallel slices.
+A large group is never sorted by one task. It is cut into ranges of values that are counted off in
+parallel, and each range is told how much lies above it.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, LongType
 
 from revtally.operators.hot_keys import HotKeys
 from revtally.operators.joins import lookup
 from revtally.operators.sequences import sliced_sums
+from revtally.storage.scratch import materialize
 
 
 def with_standing(
@@ -19,8 +24,8 @@ def with_standing(
 
     The new columns are `<prefix>_rank` (ties leave gaps), `<prefix>_dense_rank` (they leave none),
     `<prefix>_cumulative` (the sum of all values down to this one, ties included) and
-    `<prefix>_total`. Null keys form a group; without keys, all rows do. The rows are read more
-    than once, so materialize them first. Hot groups are looked for in `source`, by default `rows`.
+    `<prefix>_total`. Null keys form a group. The rows are read more than once, so materialize them
+    first. Hot groups are looked for in `source`, by default `rows`.
     """
     rank, dense_rank, cumulative, total = (
         f"{prefix}_{name}" for name in ("rank", "dense_rank", "cumulative", "total")
@@ -39,6 +44,7 @@ def with_standing(
         )
 
     def sliced(part: DataFrame) -> DataFrame:
+        """Only distinct values are ranked, so that a crowd of ties is one row."""
         levels = part.groupBy(*within, value).agg(
             F.count("*").alias("_ties"), F.sum(value).alias("_amount")
         )
@@ -50,14 +56,72 @@ def with_standing(
         )
         return lookup(part, standings, [*within, value], match_nulls=True)
 
-    if not within:
-        return sliced(rows)
     return HotKeys(rows if source is None else source, within).apply(rows, windowed, sliced)
 
 
+def with_overall_standing(rows: DataFrame, value: str, prefix: str) -> DataFrame:
+    """Add `<prefix>_rank`, `<prefix>_cumulative` and `<prefix>_total` over all rows.
+
+    They mean what they do in `with_standing`. The rows are read three times and shuffled once.
+    """
+    ranged, ranges = _in_ranges(rows, value)
+    sums = ranged.groupBy("_range").agg(F.count("*").alias("rows"), F.sum(value).alias("amount"))
+    sizes, amounts = [0] * ranges, [0] * ranges
+    for number, size, amount in sums.collect():
+        sizes[number], amounts[number] = size, amount or 0
+    rows_above = _numbers(accumulate(sizes, initial=0), LongType())
+    amount_above = _numbers(accumulate(amounts, initial=0), sums.schema["amount"].dataType)
+
+    # Rows that all tie need not meet to be ranked, so they stay spread over the tasks.
+    number, all_tie = F.col("_range"), F.col("_range") % 2 == 1
+    inside = Window.partitionBy(number, "_spread").orderBy(F.desc(value))
+    cumulative = F.when(all_tie, amount_above[number + 1]).otherwise(
+        amount_above[number] + F.sum(value).over(inside)
+    )
+    return (
+        ranged.withColumn("_spread", F.when(all_tie, F.spark_partition_id()))
+        .withColumns(
+            {
+                f"{prefix}_rank": rows_above[number] + F.rank().over(inside),
+                f"{prefix}_cumulative": cumulative,
+                f"{prefix}_total": amount_above[ranges],
+            }
+        )
+        .drop("_range", "_spread")
+    )
+
+
+def _in_ranges(rows: DataFrame, value: str) -> tuple[DataFrame, int]:
+    """Number each row's `_range`, from the greatest values down, and tell how many there are.
+
+    The ranges lie between estimated quantiles, about one per shuffle partition. Each quantile is an
+    odd-numbered range by itself, as is null, so every frequent value has a range of its own.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    steps = [2**power for power in reversed(range(partitions.bit_length()))]
+    count = sum(steps)
+    fractions = ", ".join(f"{n / (count + 1)}d" for n in range(count, 0, -1))
+    (found,) = rows.selectExpr(f"percentile_approx(`{value}`, array({fractions}))").first()
+    quantiles = _numbers(found or [0] * count, rows.schema[value].dataType)
+
+    # A binary search for the number of quantiles above the value.
+    above = F.col("_above")
+    rows = rows.withColumn("_above", F.lit(0))
+    for step in steps:
+        stop = F.col(value) >= quantiles[above + (step - 1)]
+        rows = rows.withColumn("_above", F.when(stop, above).otherwise(above + step))
+    on_quantile = F.col(value).eqNullSafe(F.get(quantiles, above)).cast("int")
+    return rows.withColumn("_range", 2 * above + on_quantile).drop("_above"), 2 * count + 2
+
+
+def _numbers(values: Iterable, data_type: DataType) -> Column:
+    """A constant array, which goes to the JVM as one text."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(ArrayType(data_type))
+
+
 def with_total(rows: DataFrame, value: str, within: list[str], name: str) -> DataFrame:
     """Add the sum of `value` over each row's group, without gathering or sorting any group."""
-    totals = rows.groupBy(within).agg(F.sum(value).alias(name))
+    totals = materialize(rows.groupBy(within).agg(F.sum(value).alias(name)))
     return lookup(rows, totals, within, match_nulls=True)
 
 

@@ -64,13 +64,12 @@ def sliced_sums(
     running: dict[str, Column | str],
     totals: dict[str, Column | str] | None = None,
 ) -> DataFrame:
-    """Add running sums and totals per key, or over all rows if `key` is empty, slice by slice.
+    """Add running sums and totals per key, slice by slice.
 
     The only window that spans a whole key sees one row per slice.
     """
     totals = totals or {}
-    key = ["_all", *key]
-    sliced = _slices(rows.withColumn("_all", F.lit(0)), key, order)
+    sliced = _slices(rows, key, order)
     across = Window.partitionBy(key)
     earlier = across.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -89,9 +88,9 @@ def sliced_sums(
         before, here = F.col(name), F.sum(of).over(inside)
         return F.coalesce(before + here, before, here)
 
-    joined = lookup(sliced, carried, [*key, "_slice"], match_nulls=True)
+    joined = lookup(sliced, materialize(carried), [*key, "_slice"], match_nulls=True)
     summed = joined.withColumns({name: continued(name, of) for name, of in running.items()})
-    return summed.drop("_all", "_slice")
+    return summed.drop("_slice")
 
 
 def _sliced_lags(

@@ -90,8 +90,8 @@ def inner_join_loss_audit(
     outputs = Outputs(spark, out_dir)
 
     def log_unmatched(name: str) -> None:
-        rows = reconciliation.with_join_fate(tables[name], known_ids)
-        outputs.log_exceptions(f"unmatched_accounts/{name}", rows.where(F.col("fate") != "matched"))
+        lost = reconciliation.lost_rows(tables[name], known_ids)
+        outputs.log_exceptions(f"unmatched_accounts/{name}", lost)
 
     concurrently(spark, *[partial(log_unmatched, name) for name in tables])
     valued = {name: rows.withColumn("amount", amounts[name]) for name, rows in tables.items()}

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtally.functions.arithmetic import money_total
+from revtally.operators.sorting import sort_with_copies
 from revtally.reports import forecast, formulas
 from revtally.sources.tables import read_table
 
@@ -14,14 +15,14 @@ def forecast_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     A miss of the CY forecast by more than 15% calls for a review of how it was made.
     """
     variances = forecast.variances(read_table(spark, data_dir, "forecasting_data"))
-    return variances.orderBy(F.desc("forecast_month"), F.abs("cy_variance_pct").desc())
+    return sort_with_copies(variances, F.desc("forecast_month"), F.abs("cy_variance_pct").desc())
 
 
 def forecast_variance_short(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast variances in brief: percents only, newest month first and then by name."""
     variances = forecast.variances(read_table(spark, data_dir, "forecasting_data"))
     details = ("manager_name", "cy_variance_abs", "fb_variance_abs", "forecast_accuracy")
-    return variances.drop(*details).orderBy(F.desc("forecast_month"), "rep_name")
+    return sort_with_copies(variances.drop(*details), F.desc("forecast_month"), "rep_name")
 
 
 def forecast_ratios(spark: SparkSession, data_dir: str) -> DataFrame:

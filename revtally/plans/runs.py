@@ -1,9 +1,11 @@
 """The Monday and month-start entry points: load, validate, then publish or hold each period.
 
 A run can be stopped anywhere and started again. Files that are loaded are not read again, and
-periods that are already published from the same files are not written again.
+periods that are already published from the same files are not written again. If a bad re-sent
+file holds a period that was published before, its last good edition stays in place.
 """
 
+import logging
 from collections.abc import Collection
 from datetime import date
 from functools import partial, reduce
@@ -32,6 +34,8 @@ MONTHLY_REPORTS = (
     recurring.COMMISSION_REGISTER,
 )
 
+log = logging.getLogger(__name__)
+
 
 class _Run:
     """One run over the chosen periods, or all listed ones, with the reports' sources loaded."""
@@ -60,23 +64,21 @@ class _Run:
         return outcomes
 
     def publish(self, report: Report, outcomes: DataFrame) -> None:
-        """Write the cleared periods that are out of date, and withdraw those that are now held.
+        """Write the cleared periods that are out of date. A held period is not touched.
 
         The note of what is published changes last, so a stopped run is simply done again.
         """
-        note = VersionedNote(self.outputs.progress / "published" / report.name, {})
-        published = {date.fromisoformat(period): of for period, of in note.content.items()}
-        decided = dict(outcomes.select("period_start", "outcome").collect())
-        held = {period for period, outcome in decided.items() if outcome == "held"}
-        edition = self._edition(report)
-        due = [period for period in decided.keys() - held if published.get(period) != edition]
-        withdrawn = held & published.keys()
+        published = VersionedNote(self.outputs.progress / "published" / report.name, {})
+        edition, due = self._edition(report), []
+        for period, outcome in sorted(outcomes.select("period_start", "outcome").collect()):
+            if outcome == "held":
+                log.info("%s is held for %s", report.name, period)
+            elif published.content.get(str(period)) != edition:
+                due.append(period)
         if due:
             self._write(report, due)
-        self.outputs.withdraw_periods(report.name, withdrawn)
-        if due or withdrawn:
-            published |= dict.fromkeys(due, edition)
-            note.save({str(period): published[period] for period in published.keys() - held})
+            published.save(published.content | dict.fromkeys(map(str, due), edition))
+        log.info("%s: %d periods written", report.name, len(due))
 
     def _edition(self, report: Report) -> str:
         """A fingerprint of the files behind a report. A late row in any can change any period."""

@@ -78,8 +78,8 @@ def stream_quota_attainment(
 ) -> DataFrame:
     """Keep quota attainment current, withdrawing deals that are reopened, moved or deleted."""
     updates = stream_table(spark, data_dir, "deal_updates", files_per_batch)
-    wins = attainment.update_monthly_wins(updates, Outputs(spark, out_dir))
-    return attainment.with_attainment(wins, read_table(spark, data_dir, "commission_quota"))
+    quota = read_table(spark, data_dir, "commission_quota")
+    return attainment.update_attainment(updates, quota, Outputs(spark, out_dir))
 
 
 def stream_reconciliation(

@@ -6,7 +6,7 @@ from operator import ge, gt, le
 
 from revtally.functions.bands import Bands
 
-# Report date of a job that is given none. No job reads the clock, so every run can be repeated.
+# Report date of a job that is given none. No result depends on the clock, so runs are repeatable.
 DEFAULT_REPORT_DATE = date(2024, 12, 2)
 
 # When the recurring reports run, in UTC, and so when their files are due.

@@ -1,5 +1,6 @@
 """The reports, as functions from DataFrames to DataFrames. They name no paths and read no clock.
 
 Unless a function says otherwise, repeated rows count, text compares exactly, nulls form a group of
-their own, and null keys match nothing in a join.
+their own, and null keys match nothing in a join. Final sorts end in the report's key, because a
+sort sends all rows that tie to the same task.
 """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revtally.functions.arithmetic import MONEY_TOTAL, money_total, percent, ratio
 from revtally.functions.periods import in_year, quarter_start
 from revtally.functions.sales import is_won
-from revtally.operators.ranking import with_standing
+from revtally.operators.ranking import with_overall_standing
 from revtally.storage.scratch import materialize, materialize_measured
 
 
@@ -105,7 +105,7 @@ def revenue_concentration(bookings: DataFrame, as_of: date) -> DataFrame:
         .agg(money_total("booking_value").alias("won_value"))
         .where(F.col("won_value") > 0)
     )
-    return with_standing(accounts, "won_value", [], "org").select(
+    return with_overall_standing(accounts, "won_value", "org").select(
         "account_id",
         "won_value",
         "org_rank",

@@ -13,7 +13,7 @@ from revtally import policy
 from revtally.functions.arithmetic import growth_percent, money_total, or_zero, percent
 from revtally.functions.periods import in_last_weeks, in_span, week_start
 from revtally.functions.sales import activity_flag
-from revtally.operators.ranking import with_standing
+from revtally.operators.ranking import with_overall_standing, with_standing
 from revtally.operators.sequences import Sequences
 from revtally.storage.scratch import materialize
 
@@ -46,7 +46,7 @@ def weekly_kpis(activity: DataFrame, as_of: date, weeks: int = 4) -> DataFrame:
             }
         )
         .withColumn("performance_band", policy.PERFORMANCE.of("call_to_close_pct"))
-        .orderBy(F.desc("week_start_date"), F.desc("total_closed"))
+        .orderBy(F.desc("week_start_date"), F.desc("total_closed"), *REP)
     )
 
 
@@ -61,7 +61,7 @@ def team_ranking(activity: DataFrame, as_of: date, weeks: int = 4) -> DataFrame:
             F.sum("booking_value").alias("total_value"),
         )
     )
-    in_org = with_standing(totals, "total_value", [], "org")
+    in_org = with_overall_standing(totals, "total_value", "org")
     return (
         with_standing(in_org, "total_value", ["manager_name"], "team", source=totals)
         .select(
@@ -73,7 +73,7 @@ def team_ranking(activity: DataFrame, as_of: date, weeks: int = 4) -> DataFrame:
             "org_rank",
             percent("total_value", "team_total").alias("pct_of_team_bookings"),
         )
-        .orderBy("manager_name", "team_rank")
+        .orderBy("manager_name", "team_rank", "rep_id", "rep_name")
     )
 
 
@@ -102,7 +102,7 @@ def week_over_week(activity: DataFrame, drop_fraction: Decimal = policy.DROP_FRA
                 "activity_flag": activity_flag("calls", "prev_calls", drop_fraction),
             }
         )
-        .orderBy("rep_id", F.desc("week_start_date"))
+        .orderBy("rep_id", F.desc("week_start_date"), "rep_name")
     )
 
 
@@ -119,7 +119,7 @@ def declining_reps(activity: DataFrame, weeks: int = 3) -> DataFrame:
         .select("rep_id", "rep_name")
         .distinct()
         .withColumn("flag", F.lit(policy.DECLINING.format(weeks=weeks)))
-        .orderBy("rep_id")
+        .orderBy("rep_id", "rep_name")
     )
 
 

@@ -56,7 +56,7 @@ def monthly_bookings(bookings: DataFrame, quota: DataFrame) -> DataFrame:
             growth_percent("monthly_value", "prev_value").alias("mom_growth_pct"),
         )
         .withColumn("attainment_band", policy.ATTAINMENT.of("quota_attainment_pct"))
-        .orderBy("yr", "mn", F.desc("monthly_value"))
+        .orderBy("yr", "mn", F.desc("monthly_value"), *labels)
     )
 
 
@@ -78,7 +78,7 @@ def team_shares(bookings: DataFrame, as_of: date) -> DataFrame:
             percent("total_bookings", "org_total").alias("pct_of_org"),
             "team_rank",
         )
-        .orderBy("manager_name", "team_rank")
+        .orderBy("manager_name", "team_rank", "rep_id", "rep_name")
     )
 
 
@@ -114,7 +114,7 @@ def gone_quiet(bookings: DataFrame, reps: DataFrame, as_of: date) -> DataFrame:
     return (
         reps.join(quiet, "rep_id", "left_semi")
         .select("rep_id", "rep_name", "manager_name", F.lit(policy.GONE_QUIET).alias("status"))
-        .orderBy("manager_name")
+        .orderBy("manager_name", "rep_id")
     )
 
 

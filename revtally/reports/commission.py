@@ -60,7 +60,7 @@ def tiered_register(bookings: DataFrame, tiers: Bands = policy.COMMISSION_TIERS)
             percent("earned", "payout").alias("pct_of_monthly_commission"),
             F.col("team_dense_rank").alias("team_commission_rank"),
         )
-        .orderBy("yr", "mn", F.desc("commission_earned"))
+        .orderBy("yr", "mn", F.desc("commission_earned"), "rep_id", "rep_name", "manager_name")
     )
 
 

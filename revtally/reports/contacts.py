@@ -10,7 +10,7 @@ from revtally import policy
 from revtally.functions.arithmetic import or_zero
 from revtally.functions.periods import month_start, quarter_start, week_start
 from revtally.functions.sales import count_contacts, has_dropped, is_closed
-from revtally.operators.joins import lookup
+from revtally.operators.joins import salted_lookup
 from revtally.storage.scratch import materialize, materialize_measured
 
 REP_WEEK = ["rep_id", "week_start_date"]
@@ -84,8 +84,8 @@ def deal_touches(bookings: DataFrame, log: DataFrame) -> DataFrame:
         *[(F.col(f"{name}_through") - F.col(name)).alias(f"{name}_before") for name in counts],
     )
     at_close = days.drop("asked", *counts).withColumnRenamed("activity_date", "booking_date")
-    spans = lookup(closed, at_creation, ["account_id", "created_date"])
-    spans = lookup(spans, at_close, ["account_id", "booking_date"])
+    spans = salted_lookup(closed, at_creation, ["account_id", "created_date"])
+    spans = salted_lookup(spans, at_close, ["account_id", "booking_date"], source=closed)
     in_span = {name: F.col(f"{name}_through") - F.col(f"{name}_before") for name in counts}
     last_touch = F.col("last_touch_date")
     return spans.select(
@@ -160,7 +160,7 @@ def reporting_gaps(activity: DataFrame, log: DataFrame) -> DataFrame:
     skipped_weeks = gaps.select(*gap, F.explode(mondays).alias("week"))
     contacts = log.select("rep_id", week_start("activity_date").alias("week"), "activity_id")
     logged = (
-        lookup(contacts, materialize(skipped_weeks), ["rep_id", "week"], "inner")
+        salted_lookup(contacts, materialize(skipped_weeks), ["rep_id", "week"], "inner")
         .groupBy(gap)
         .agg(F.count_distinct("activity_id").alias("logged_activities"))
     )

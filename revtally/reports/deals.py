@@ -9,8 +9,9 @@ from revtally import policy
 from revtally.functions.arithmetic import money_total, or_zero, ratio
 from revtally.functions.periods import first_of_month, in_quarter, month_start
 from revtally.functions.sales import count_contacts, is_closed, is_won
-from revtally.operators.joins import lookup
+from revtally.operators.joins import lookup, salted_lookup
 from revtally.operators.ranking import middle_values
+from revtally.operators.sorting import sort_with_copies
 from revtally.storage.scratch import materialize
 
 
@@ -39,12 +40,12 @@ def open_deal_health(
     )
     no_activity = F.isnull("last_activity_date" if strict else "meetings_held")
     staleness = policy.STALENESS.of("days_since_activity")
-    labelled = lookup(deals, contacts, ["account_id"]).withColumn(
+    labelled = salted_lookup(deals, contacts, ["account_id"]).withColumn(
         "deal_health", F.when(no_activity, policy.NO_ACTIVITY).otherwise(staleness)
     )
     if exceptions_only:
         labelled = labelled.where(F.col("deal_health") != policy.STALENESS.otherwise)
-    return labelled.orderBy(F.desc("days_since_activity"))
+    return sort_with_copies(labelled, F.desc("days_since_activity"), "deal_id")
 
 
 def month_end_snapshots(
@@ -105,7 +106,7 @@ def value_outliers(bookings: DataFrame, deviations: int = 8) -> DataFrame:
     )
     side = F.when(F.col("booking_value") > F.col("median_value"), "high").otherwise("low")
     return (
-        lookup(deals, materialize(usual), product, match_nulls=True)
+        salted_lookup(deals, materialize(usual), product, match_nulls=True)
         .where(distance > deviations * F.col("median_deviation"))
         .withColumn("side", side)
     )

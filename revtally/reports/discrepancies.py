@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from revtally import policy
 from revtally.functions.arithmetic import MONEY_TOTAL, money_difference, money_total, or_zero
 from revtally.functions.sales import is_closed, is_won
-from revtally.operators.joins import lookup
+from revtally.operators.joins import salted_lookup
 from revtally.storage.scratch import materialize
 
 KNOWN_CAUSES = (
@@ -174,7 +174,7 @@ def _closest_correction(corrections: DataFrame, accounts: DataFrame) -> DataFram
     gaps = accounts.where(_is_material(F.col("gap"))).select("account_id", "gap")
     left_over = F.col("gap") - F.col("effect")
     return (
-        lookup(corrections, gaps, ["account_id"], "inner")
+        salted_lookup(corrections, gaps, ["account_id"], "inner")
         .where(~_is_material(left_over))
         .groupBy("account_id")
         .agg(F.min(F.struct(F.abs(left_over), "cause", "effect")).alias("best"))

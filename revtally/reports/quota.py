@@ -63,7 +63,7 @@ def consistent_reps(
             "avg_attainment_pct",
             F.lit(policy.CONSISTENT).alias("recognition_flag"),
         )
-        .orderBy(F.desc("avg_attainment_pct"))
+        .orderBy(F.desc("avg_attainment_pct"), "rep_id")
     )
 
 

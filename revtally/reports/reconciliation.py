@@ -18,7 +18,7 @@ from revtally.functions.arithmetic import (
     percent,
 )
 from revtally.functions.bands import Bands
-from revtally.operators.joins import LEFT_ONLY, RIGHT_ONLY, lookup, match_totals, side_is
+from revtally.operators.joins import LEFT_ONLY, RIGHT_ONLY, match_totals, salted_lookup, side_is
 from revtally.storage.scratch import materialize
 
 
@@ -108,7 +108,7 @@ def reconcile(
     if exceptions_only:
         unlisted = [variance.otherwise] if strict else [variance.otherwise, policy.REVENUE_MISSING]
         classified = classified.where(~F.col("reconciliation_status").isin(unlisted))
-    return classified.orderBy(F.desc("discrepancy_amount"))
+    return classified.orderBy(F.desc("discrepancy_amount"), "account_id")
 
 
 def matched_discrepancies(
@@ -127,7 +127,7 @@ def matched_discrepancies(
             F.abs(money_difference(*revenues)).alias("discrepancy"),
         )
         .where(F.col("discrepancy") > tolerance)
-        .orderBy(F.desc("discrepancy"))
+        .orderBy(F.desc("discrepancy"), "account_id")
     )
 
 
@@ -150,8 +150,8 @@ def unresolvable_entries(entries: DataFrame, resolved: DataFrame) -> DataFrame:
         F.col("old_account_id").alias("account_id"), F.lit("redirect_loop").alias("reason")
     )
     reason = F.when(F.isnull("account_id"), "null_id").otherwise(F.col("reason"))
-    marked = lookup(entries, materialize(loops), ["account_id"]).withColumn("reason", reason)
-    return marked.dropna(subset="reason")
+    marked = salted_lookup(entries, materialize(loops), ["account_id"])
+    return marked.withColumn("reason", reason).dropna(subset="reason")
 
 
 def known_account_ids(booked: DataFrame, redirects: DataFrame) -> DataFrame:
@@ -164,15 +164,19 @@ def known_account_ids(booked: DataFrame, redirects: DataFrame) -> DataFrame:
     )
 
 
-def with_join_fate(rows: DataFrame, known_ids: DataFrame) -> DataFrame:
-    """Add each row's `fate` in an inner join to the bookings system: 'matched', or why not."""
-    fate = (
+def _join_fate() -> Column:
+    return (
         F.when(F.isnull("account_id"), "null_id")
         .when(F.col("is_booked"), "matched")
         .when(F.isnotnull("is_booked"), "deprecated_id")
         .otherwise("unknown_id")
     )
-    return lookup(rows, known_ids, ["account_id"]).withColumn("fate", fate).drop("is_booked")
+
+
+def lost_rows(rows: DataFrame, known_ids: DataFrame) -> DataFrame:
+    """The rows that an inner join to the bookings system would drop, with their `fate`."""
+    looked_up = salted_lookup(rows, known_ids, ["account_id"]).withColumn("fate", _join_fate())
+    return looked_up.where(F.col("fate") != "matched").drop("is_booked")
 
 
 def join_losses(tables: dict[str, DataFrame], known_ids: DataFrame) -> DataFrame:
@@ -185,8 +189,9 @@ def join_losses(tables: dict[str, DataFrame], known_ids: DataFrame) -> DataFrame
     ]
     table_size = F.sum("row_count").over(Window.partitionBy("table_name"))
     return (
-        with_join_fate(reduce(DataFrame.union, per_account), known_ids)
-        .groupBy("table_name", "fate")
+        reduce(DataFrame.union, per_account)
+        .join(known_ids, "account_id", "left")
+        .groupBy("table_name", _join_fate().alias("fate"))
         .agg(
             F.sum("row_count").alias("row_count"),
             F.count("account_id").alias("accounts"),

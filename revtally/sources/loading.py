@@ -1,5 +1,6 @@
 """Loading delivered files into one stored table per source, each file parsed only once."""
 
+import logging
 from collections.abc import Collection, Iterable
 from datetime import date
 from functools import partial, reduce
@@ -22,6 +23,8 @@ LINE_LOG_SCHEMA = """
     line_id bigint, file_id bigint, source_name string, period_start date, reason string,
     action string, line_text string"""
 
+log = logging.getLogger(__name__)
+
 
 class SourceTable:
     """The parsed lines of one source's current files, partitioned by file.
@@ -98,6 +101,7 @@ class SourceTable:
         with RowAudit(self._outputs, f"load_{self.layout.name}") as audit:
             audit.expect("parse", read.get["lines"], written.loaded + written.quarantined)
         self._table.publish(segment, written.file_ids, clear=clear, batch_id=batch_id)
+        log.info("%s: %d loaded, %d rejected", self._log_name, written.loaded, written.quarantined)
 
     def _faults(self, parsed: DataFrame) -> DataFrame:
         return parsed.dropna(subset="reason").select(

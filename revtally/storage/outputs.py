@@ -69,13 +69,7 @@ class Outputs:
             .csv(folder.path)
         )
         for empty in set(periods).difference(written.get["periods"]):
-            _overwrite_csv(_period_folder(folder, empty), rows.limit(0))
-
-    def withdraw_periods(self, name: str, periods: Collection[date]) -> None:
-        """Leave the given periods of a report without any rows."""
-        for period in periods:
-            nothing = self.spark.range(0).select(F.lit(""))
-            nothing.write.mode("overwrite").text(_period_folder(self.published / name, period).path)
+            _overwrite_csv(folder / f"period_start={empty}", rows.limit(0))
 
     def log_exceptions(self, name: str, rows: DataFrame, key: list[str] | None = None) -> None:
         """Add records that need a person's attention to an exception log, unless it has them."""
@@ -90,10 +84,6 @@ class Outputs:
         VersionedNote(self.figures / name, None).save(figures)
 
 
-def _period_folder(report: Folder, period: date) -> Folder:
-    return report / f"period_start={period}"
-
-
 def _overwrite_csv(folder: Folder, rows: DataFrame) -> None:
     rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(folder.path)
 
@@ -103,4 +93,4 @@ def _append_unseen(log: Folder, rows: DataFrame, key: list[str]) -> None:
     if log.exists():
         logged = log.read_parquet(rows.schema).select(key).distinct()
         rows = lookup(rows, logged, key, "left_anti", match_nulls=True)
-    rows.write.mode("append").parquet(log.path)
+    rows.withColumn("first_seen_at", F.current_timestamp()).write.mode("append").parquet(log.path)

@@ -16,11 +16,13 @@ DEALS_SCHEMA = """
     deal_id bigint, version struct<changed_at timestamp_ntz, update_id bigint>,
     booking struct<
         rep_id string, booking_date date, booking_value decimal(18,2), booking_status string>"""
-WINS_SCHEMA = "rep_id string, month_start date, won_deals bigint, won_value decimal(28,2)"
+ATTAINMENT_SCHEMA = """
+    rep_id string, month_start date, won_deals bigint, won_value decimal(28,2),
+    quota decimal(18,2), attainment_pct double, attainment_band string"""
 
 
-def update_monthly_wins(updates: DataFrame, outputs: Outputs) -> DataFrame:
-    """Keep the number and value of won deals per rep and month, and return the stored rows.
+def update_attainment(updates: DataFrame, quota: DataFrame, outputs: Outputs) -> DataFrame:
+    """Keep the won deals and quota attainment per rep and month, and return the stored rows.
 
     A change withdraws what its deal counted for until now and adds what it counts for from now on,
     which a streaming aggregate cannot do. So each deal's latest state is stored as well. The totals
@@ -28,29 +30,39 @@ def update_monthly_wins(updates: DataFrame, outputs: Outputs) -> DataFrame:
     the deals as they were, or finds itself counted already.
     """
     deals = KeyedTable(outputs.tables / "feed_deals", DEALS_SCHEMA, ["deal_id"])
-    wins = KeyedTable(outputs.tables / "quota_attainment", WINS_SCHEMA, REP_MONTH)
+    months = KeyedTable(outputs.tables / "quota_attainment", ATTAINMENT_SCHEMA, REP_MONTH)
+    quotas = monthly_quotas(quota)
+    if months.exists():
+        _apply_revised_quotas(months, quotas)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         latest = deal_changes.latest_changes(batch, deal_changes.BOOKING_VALUES)
         changes = materialize(_newer_than_stored(materialize(latest, outputs.spark), deals.read()))
-        if not wins.has_batch(batch_id):
-            emptied = F.col("won_deals") == 0
-            wins.upsert(_new_totals(changes, wins.read()), delete=emptied, batch_id=batch_id)
+        if not months.has_batch(batch_id):
+            totals = _against_quota(_new_totals(changes, months.read()), quotas)
+            months.upsert(totals, delete=F.col("won_deals") == 0, batch_id=batch_id)
         deals.upsert(changes.withColumnRenamed("new", "booking"), batch_id=batch_id)
 
     catch_up(outputs, quota_attainment=each_batch(updates, apply))
-    return wins.read()
+    return months.read()
 
 
-def with_attainment(wins: DataFrame, quota: DataFrame) -> DataFrame:
-    """Add quota, attainment and band. Joined on reading, a revised quota shows at once."""
+def _against_quota(wins: DataFrame, quotas: DataFrame) -> DataFrame:
     return (
-        wins.join(monthly_quotas(quota), REP_MONTH, "left")
+        wins.join(quotas, REP_MONTH, "left")
         .withColumn("attainment_pct", percent("won_value", "quota"))
         .withColumn("attainment_band", policy.ATTAINMENT.of("attainment_pct"))
     )
 
 
+def _apply_revised_quotas(months: KeyedTable, quotas: DataFrame) -> None:
+    """Bring the stored months up to date whose quota has changed since they were written."""
+    current = _against_quota(months.read().withColumnRenamed("quota", "stored_quota"), quotas)
+    revised = materialize(current.where(~F.col("quota").eqNullSafe(F.col("stored_quota"))))
+    if not revised.isEmpty():
+        months.upsert(revised)
+
+
 def _newer_than_stored(latest: DataFrame, deals: DataFrame) -> DataFrame:
     """The changes that advance their deal, with its state before (`old`) and after (`new`)."""
     stored = deals.join(latest, "deal_id", "left_semi").toDF("deal_id", "stored_version", "old")
@@ -66,6 +78,7 @@ def _newer_than_stored(latest: DataFrame, deals: DataFrame) -> DataFrame:
 
 
 def _new_totals(changes: DataFrame, wins: DataFrame) -> DataFrame:
+    """The stored wins of each rep month that the changes affect, plus their net effect."""
     deltas = (
         deal_changes.monthly_wins_before_and_after(changes)
         .where(F.isnotnull("rep_id") & deal_changes.is_restated())

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from revtally import policy
 from revtally.operators import checks, hot_keys
 from revtally.operators.cleansing import cleanse, select_standard, split
-from revtally.operators.joins import lookup, match_rows
-from revtally.operators.ranking import middle_values, with_standing
+from revtally.operators.joins import lookup, match_rows, salted_lookup
+from revtally.operators.ranking import middle_values, with_overall_standing, with_standing
 from revtally.operators.sequences import Sequences
+from revtally.operators.sorting import sort_with_copies
 from revtally.operators.versions import greatest_per_key
 from tests.support.compare import assert_same_rows, values
 from tests.support.tables import frame
@@ -63,18 +64,34 @@ def test_previous_values_and_running_sums(session, rows, monkeypatch, listed_key
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize("within", [["team"], []])
-def test_standing(session, rows, within):
-    ranked = with_standing(frame(session, SCHEMA, rows), "value", within, "its")
+def standing(value: int | None, group: list[tuple]) -> tuple:
+    """Rank, cumulative sum, total and dense rank of a value among rows."""
+    others = [row[2] for row in group if row[2] is not None]
+    above = [other for other in others if value is None or other > value]
+    reached = above + [other for other in others if other == value]
+    return len(above) + 1, total(reached), total(others), len(set(above)) + 1
 
-    expected = []
-    for team, step, value in rows:
-        group = [row[2] for row in rows if row[2] is not None and (row[0] == team or not within)]
-        above = [other for other in group if value is None or other > value]
-        reached = above + [other for other in group if other == value]
-        expected.append((step, len(above) + 1, len(set(above)) + 1, total(reached), total(group)))
-    columns = ["step", "its_rank", "its_dense_rank", "its_cumulative", "its_total"]
-    assert_same_rows(ranked.select(columns), expected)
+
+def test_standing_in_a_group(session, rows):
+    ranked = with_standing(frame(session, SCHEMA, rows), "value", ["team"], "its")
+
+    assert_same_rows(
+        ranked.select("step", "its_rank", "its_cumulative", "its_total", "its_dense_rank"),
+        [(n, *standing(value, [row for row in rows if row[0] == team])) for team, n, value in rows],
+    )
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 8, 8000])
+def test_standing_among_all_rows(spark, rows, partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+
+    ranked = with_overall_standing(frame(session, SCHEMA, rows), "value", "its")
+
+    assert_same_rows(
+        ranked.select("step", "its_rank", "its_cumulative", "its_total"),
+        [(step, *standing(value, rows)[:3]) for _, step, value in rows],
+    )
 
 
 def test_middle_values(cramped, rows):
@@ -100,6 +117,31 @@ def test_lookup_matches_null_keys_only_on_request(session):
     assert_same_rows(with_nulls, [(1, "one"), (1, "one"), (None, "none")])
 
 
+def largest_partition(rows) -> int:
+    return max(map(len, rows.rdd.glom().collect()))
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_changes_no_row(cramped, rows, how):
+    facts = frame(cramped, SCHEMA, rows)
+    entries = frame(cramped, "team string, label int", [("big", 1), (None, 2), ("a", 3)])
+
+    salted = salted_lookup(facts, entries, ["team"], how, match_nulls=True)
+    assert_same_rows(salted, lookup(facts, entries, ["team"], how, match_nulls=True))
+
+
+def test_copies_of_one_row_are_joined_sorted_and_ranked_by_several_tasks(cramped):
+    copies = cramped.range(0, 3000, 1, 30).selectExpr("sign(id + 1) as key")
+    entries = frame(cramped, "key int, label string", [(1, "one")])
+
+    joined = salted_lookup(copies, entries, ["key"], "inner")
+
+    assert joined.count() == 3000
+    assert largest_partition(joined) < 2000
+    assert largest_partition(sort_with_copies(copies, "key")) < 2000
+    assert largest_partition(with_overall_standing(copies, "key", "its")) < 2000
+
+
 def test_matching_accounts_for_both_sides(spark):
     facts = frame(spark, "key int, fact string", [(1, "a"), (1, "a"), (2, "b"), (None, "c")])
     entries = frame(spark, "key int, entry string", [(1, "x"), (3, "y"), (None, "z")])

@@ -100,7 +100,8 @@ def test_a_stopped_run_resumes_and_resent_files_revise_it(spark, weekly, out_dir
     weekly.deliver(layouts.SPONSORSHIP_EXPORT, WEEKS[1], [], hours_late=9)
     revised = runs.weekly_report_run(spark, weekly.path, periods=WEEKS[1::2], out_dir=out_dir)
     assert values(revised, "period_start", "outcome") == {WEEKS[1]: "held", WEEKS[3]: "published"}
-    assert set(published(out_dir, DASHBOARD)) == {WEEKS[0], WEEKS[3]}
+    assert set(published(out_dir, DASHBOARD)) == {*WEEKS[:2], WEEKS[3]}
+    assert data_files(Path(out_dir, "published", DASHBOARD)) > finished
     assert [row["calls_wow_delta"] for row in published(out_dir, TRACKER)[WEEKS[3]]] == ["20"] * 4
 
 

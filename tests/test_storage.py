@@ -69,7 +69,9 @@ def test_logging_again_adds_only_new_entries(spark, out_dir):
     outputs.log_exceptions("doubts", frame(spark, SCHEMA, first))
     outputs.log_exceptions("doubts", frame(spark, SCHEMA, [*first, (3, None)]))
 
-    assert_same_rows(spark.read.parquet(f"{out_dir}/exceptions/doubts"), [*first, (3, None)])
+    logged = spark.read.parquet(f"{out_dir}/exceptions/doubts")
+    assert_same_rows(logged.drop("first_seen_at"), [*first, (3, None)])
+    assert logged.orderBy(F.desc("first_seen_at")).first().id == 3
 
 
 def test_a_join_that_multiplies_rows_raises_an_alert(spark, out_dir):
@@ -79,7 +81,7 @@ def test_a_join_that_multiplies_rows_raises_an_alert(spark, out_dir):
         audit.unchanged("join", rows.join(rows.select("id"), "id"))
 
     alerts = spark.read.parquet(f"{out_dir}/alerts/row_counts/flow")
-    assert_same_rows(alerts, [("flow", "join", "2", "4")])
+    assert_same_rows(alerts.drop("first_seen_at"), [("flow", "join", "2", "4")])
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -135,7 +135,7 @@ def test_reps_that_lack_activity_or_quota_are_logged(spark, data, out_dir):
     quality.activity_quota_join(spark, data.path, out_dir=out_dir)
 
     logged = spark.read.parquet(f"{out_dir}/exceptions/unmatched_reps")
-    assert_same_rows(logged, [("R1", "no_quota"), ("R3", "no_activity")])
+    assert values(logged, "rep_id", "reason") == {"R1": "no_quota", "R3": "no_activity"}
 
 
 def test_revenue_under_a_null_or_looping_id_is_logged(spark, data, out_dir):

@@ -103,6 +103,22 @@ def test_a_late_row_withdraws_one_alert_and_raises_the_next(cramped, data, out_d
     assert_same_rows(alerts(), [(22, 60, 100)])
 
 
+def test_attainment_follows_reopened_deals_and_revised_quotas(spark, data, out_dir):
+    def change(number: int, deal: int, rep: str, status: str) -> tuple:
+        return number, deal, False, "A1", rep, "2024-01-09", 90, status, "", "2024-02-01"
+
+    def attainment():
+        months = streams.stream_quota_attainment(spark, data.path, out_dir=out_dir)
+        return months.select("rep_id", "attainment_pct", "attainment_band")
+
+    data.add("deal_updates", [change(1, 1, "R1", "Closed Won"), change(2, 2, "R2", "Closed Won")])
+    assert_same_rows(attainment(), [("R1", None, "Below Target"), ("R2", None, "Below Target")])
+
+    data.add("deal_updates", [change(3, 2, "R2", "Open")])
+    data.add("commission_quota", [("R1", "", "", "2024-01-31", 100)])
+    assert_same_rows(attainment(), [("R1", 90.0, "At Risk")])
+
+
 def test_a_resent_file_removes_what_the_stream_loaded_before(spark, data, out_dir):
     def loaded():
         periods = streams.stream_ingest_drops(spark, data.path, out_dir=out_dir)
