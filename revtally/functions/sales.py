@@ -1,5 +1,6 @@
 """Conditions and labels that several reports share, so that batch and stream cannot disagree."""
 
+from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -24,6 +25,12 @@ def is_closed() -> Column:
     return F.col("booking_status").isin(policy.WON, policy.LOST)
 
 
+def is_live(as_of: date) -> Column:
+    """True for an open deal that is still young enough to be counted on."""
+    oldest = as_of - timedelta(days=policy.LIVE_DAYS)
+    return ~is_closed() & (F.col("created_date") >= F.lit(oldest))
+
+
 def count_contacts(activity_type: str) -> Column:
     """Aggregate: the number of logged contacts of one type."""
     return F.count_if(F.col("activity_type") == activity_type)

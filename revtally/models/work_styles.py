@@ -2,7 +2,7 @@
 
 from math import ceil
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,18 +47,20 @@ def segments(activity: DataFrame, count: int = 4) -> DataFrame:
         .sortWithinPartitions("rep_id")
         .withColumn("features", array_to_vector(F.array(point)))
     )
-    model = _cluster(points, count)
-    centres = model.clusterCenters()
-    used = [cluster for cluster, size in enumerate(model.summary.clusterSizes) if size]
-    by_calls = sorted(used, key=lambda cluster: tuple(centres[cluster]))
+    clustered, by_calls = _cluster(points, count)
     segment = F.array_position(F.lit(by_calls), F.col("prediction")).cast("int")
-    return model.transform(points).select(*reps.columns, segment.alias("segment"))
+    return clustered.select(*reps.columns, segment.alias("segment"))
 
 
-def _cluster(points: DataFrame, count: int) -> KMeansModel:
-    """Fit k-means, starting over in the rare case that it leaves a segment empty."""
+def _cluster(points: DataFrame, count: int) -> tuple[DataFrame, list[int]]:
+    """The points with their cluster as `prediction`, and the clusters by their members' mean calls.
+
+    k-means is started over in the rare case that it leaves a cluster empty.
+    """
     for seed in SEEDS:
         model = KMeans(k=count, seed=seed, maxIter=100, tol=0.005).fit(points)
-        if all(model.summary.clusterSizes):
+        clustered = model.transform(points)
+        means = clustered.groupBy("prediction").avg(*AVERAGES).collect()
+        if len(means) == count:
             break
-    return model
+    return clustered, [row.prediction for row in sorted(means, key=lambda row: row[1:])]

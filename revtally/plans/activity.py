@@ -125,6 +125,15 @@ def missing_activity_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return contacts.reporting_gaps(*read_tables(spark, data_dir, "rep_activity", "activity_log"))
 
 
+def underreported_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weeks whose counters are lower than what the contact log proves.
+
+    Not every contact is logged, but every logged one took place, so these weeks understate the
+    rep's KPIs.
+    """
+    return contacts.underreported(*read_tables(spark, data_dir, "rep_activity", "activity_log"))
+
+
 def approx_account_coverage(
     spark: SparkSession,
     data_dir: str,

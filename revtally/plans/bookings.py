@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from revtally.policy import DEFAULT_REPORT_DATE
-from revtally.reports import bookings, commission, quota
+from revtally.reports import bookings, commission, deal_changes, quota
 from revtally.sources.tables import read_table, read_tables
 
 BOOKINGS_AND_QUOTA = ("revenue_bookings", "commission_quota")
@@ -76,6 +76,17 @@ def quota_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quota.streaks(*read_tables(spark, data_dir, *BOOKINGS_AND_QUOTA))
 
 
+def quota_coverage(
+    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_REPORT_DATE
+) -> DataFrame:
+    """What each rep still has to book this quarter, and whether their open deals could cover it.
+
+    Not every deal is won, so it takes three times the gap to be well covered. It shows a missed
+    quota while there is still time to act.
+    """
+    return quota.quarter_coverage(*read_tables(spark, data_dir, *BOOKINGS_AND_QUOTA), as_of)
+
+
 def commission_tiered_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tiered commission per rep and month with year-to-date total, share of payout and rank.
 
@@ -100,6 +111,15 @@ def commission_rule_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return commission.rule_gap(*read_tables(spark, data_dir, *BOOKINGS_AND_QUOTA))
 
 
+def commission_true_ups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What payroll must add or claw back because deals changed after the extract was taken.
+
+    The tier's rate applies to the whole month, so one reopened deal can cost more than its share.
+    """
+    tables = read_tables(spark, data_dir, "revenue_bookings", "deal_updates")
+    return commission.true_ups(deal_changes.restated_months(*tables))
+
+
 def bookings_three_way_tieout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rep months on whose bookings the deal, forecast and commission systems disagree.
 

@@ -77,6 +77,14 @@ def quarter_outlook_by_manager(
     return deals.quarter_outlook(read_table(spark, data_dir, "revenue_bookings"), as_of)
 
 
+def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel of closed deals per product: how many reach each stage and get past it.
+
+    The stage with the lowest conversion or the most lost value is where coaching pays most.
+    """
+    return deals.funnel(read_table(spark, data_dir, "revenue_bookings"))
+
+
 def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often deals move from one stage to another, and how long they stay before.
 

@@ -36,6 +36,16 @@ def rep_team_history(
     return table.read()
 
 
+def credited_team_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly won bookings credited to the manager that the rep had on the day of each win.
+
+    The manager comes from the team history, not from the name copied onto the deal, so a rep's
+    move never takes past results to the new team.
+    """
+    bookings, activity = read_tables(spark, data_dir, "revenue_bookings", "rep_activity")
+    return organisation.credited_wins(bookings, organisation.team_spells(activity))
+
+
 def org_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly won bookings with subtotals for rep, manager, region and organisation.
 

@@ -19,6 +19,12 @@ MIN_SHARE_OF_PREVIOUS_FILE = 0.5
 WON = "Closed Won"
 LOST = "Closed Lost"
 
+# The stages of a deal, in the order in which it passes them.
+STAGES = ("Prospecting", "Qualified", "Proposal", "Negotiation", "Contract", "Signed")
+
+# An open deal counts towards the quarter for this many days after it was created.
+LIVE_DAYS = 90
+
 # Values of record_status that keep a delivered record out of every report.
 INVALID_RECORD_STATUSES = ("Test", "Deleted")
 
@@ -28,6 +34,10 @@ PERFORMANCE = Bands(ge, {15: "High Performer", 8: "On Track"}, "Needs Support")
 # Percent of quota booked.
 ATTAINMENT = Bands(ge, {100: "On Target", 80: "At Risk"}, "Below Target")
 
+# Value of live deals in percent of the quota that is still to be booked.
+COVERAGE = Bands(ge, {300: "Well covered", 100: "Thinly covered"}, "Not covered")
+QUOTA_MET = "Quota met"
+
 # Percent of quota booked, as the commission register words it.
 COMMISSION_STATUS = Bands(ge, {106: "Overachieved", 95: "On Track"}, "Below Quota")
 

@@ -6,13 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from revtally import policy
-from revtally.functions.arithmetic import (
-    MONEY_TOTAL,
-    column,
-    money_difference,
-    or_zero,
-    percent,
-)
+from revtally.functions.arithmetic import MONEY_TOTAL, column, money_difference, or_zero, percent
 from revtally.functions.bands import Bands
 from revtally.functions.periods import month_start
 from revtally.functions.sales import is_won
@@ -114,6 +108,25 @@ def rule_gap(
     )
 
 
+def true_ups(restated: DataFrame, tiers: Bands = policy.COMMISSION_TIERS) -> DataFrame:
+    """The rep months whose tiered commission differs between `old_value` and `new_value`."""
+    old, new = F.col("old_value"), F.col("new_value")
+    return (
+        restated.dropna(subset="rep_id")
+        .select(
+            "rep_id",
+            "booking_month",
+            old,
+            new,
+            _to_cents(old * tiers.of(old)).alias("old_commission"),
+            _to_cents(new * tiers.of(new)).alias("new_commission"),
+            (tiers.of(old) != tiers.of(new)).alias("tier_changed"),
+        )
+        .withColumn("adjustment", money_difference("new_commission", "old_commission"))
+        .where(F.col("adjustment") != 0)
+    )
+
+
 def three_way_tieout(bookings: DataFrame, forecasts: DataFrame, quota: DataFrame) -> DataFrame:
     """The rep months on which the deal, forecast and commission systems disagree.
 

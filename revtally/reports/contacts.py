@@ -167,6 +167,29 @@ def reporting_gaps(activity: DataFrame, log: DataFrame) -> DataFrame:
     return gaps.join(logged, gap, "left").fillna({"logged_activities": 0})
 
 
+def underreported(activity: DataFrame, log: DataFrame) -> DataFrame:
+    """The reported weeks in which a rep's log has more calls, meetings or proposals than reported.
+
+    A missing or negative counter means unknown and is not compared.
+    """
+    kinds = {"calls_made": "call", "meetings_booked": "meeting", "proposals_sent": "proposal_sent"}
+    reported = activity.groupBy("rep_id", week_start("week_start_date").alias("week_start")).agg(
+        *[F.sum(F.when(F.col(name) >= 0, F.col(name))).alias(name) for name in kinds]
+    )
+    counted = log.where(F.col("activity_type").isin(*kinds.values()))
+    logged = (
+        _once_each(counted, "rep_id", "activity_type")
+        .groupBy("rep_id", week_start("activity_date").alias("week_start"))
+        .agg(*[count_contacts(kind).alias(f"{name}_in_log") for name, kind in kinds.items()])
+    )
+    shortfall = sum(F.greatest(F.col(f"{name}_in_log") - F.col(name), F.lit(0)) for name in kinds)
+    return (
+        reported.join(logged, ["rep_id", "week_start"])
+        .withColumn("unreported_contacts", shortfall)
+        .where(F.col("unreported_contacts") > 0)
+    )
+
+
 def monthly_coverage_sketches(log: DataFrame, months: list[date] | None = None) -> DataFrame:
     """Per kind of contact and month, the number of rows and a sketch of the accounts reached.
 

@@ -1,14 +1,14 @@
 """The book of deals: which open ones are at risk, how it aged, and what it is likely to yield."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revtally import policy
-from revtally.functions.arithmetic import money_total, or_zero, ratio
+from revtally.functions.arithmetic import money_total, or_zero, percent, ratio
 from revtally.functions.periods import first_of_month, in_quarter, month_start
-from revtally.functions.sales import count_contacts, is_closed, is_won
+from revtally.functions.sales import count_contacts, is_closed, is_live, is_won
 from revtally.operators.joins import lookup, salted_lookup
 from revtally.operators.ranking import middle_values
 from revtally.operators.sorting import sort_with_copies
@@ -112,14 +112,13 @@ def value_outliers(bookings: DataFrame, deviations: int = 8) -> DataFrame:
     )
 
 
-def quarter_outlook(bookings: DataFrame, as_of: date, live_days: int = 90) -> DataFrame:
+def quarter_outlook(bookings: DataFrame, as_of: date) -> DataFrame:
     """Per manager, this quarter's wins plus young open deals weighted by their product's win rate.
 
     The win rates and the teams' figures come from the same scan.
     """
     won_this_quarter = is_won() & in_quarter("booking_date", as_of)
-    live = ~is_closed() & (F.col("created_date") >= F.lit(as_of - timedelta(days=live_days)))
-    value = F.col("booking_value")
+    live, value = is_live(as_of), F.col("booking_value")
     cells = materialize(
         bookings.groupBy("manager_name", "product_type").agg(
             F.count_if(is_won()).alias("won"),
@@ -144,3 +143,30 @@ def quarter_outlook(bookings: DataFrame, as_of: date, live_days: int = 90) -> Da
         )
         .withColumn("outlook", F.col("won_value") + F.col("weighted_value"))
     )
+
+
+def funnel(bookings: DataFrame, stages: tuple[str, ...] = policy.STAGES) -> DataFrame:
+    """Per product and stage, how many closed deals reached it and how many were lost there.
+
+    A won deal has passed every stage. Lost deals without a known stage cannot be placed and are
+    left out, as are open deals, which may yet move on.
+    """
+    names = F.lit(list(stages))
+    ended_at = F.when(is_won(), len(stages) + 1).otherwise(F.array_position(names, F.col("stage")))
+    endings = (
+        bookings.where(is_closed() & (ended_at > 0))
+        .groupBy("product_type", ended_at.alias("ended_at"))
+        .agg(F.count("*").alias("deals"), F.sum("booking_value").alias("value"))
+    )
+    order, ended, deals = F.col("stage_order"), F.col("ended_at"), F.col("deals")
+    return (
+        endings.select("*", F.posexplode(names).alias("position", "stage"))
+        .withColumn("stage_order", F.col("position") + 1)
+        .groupBy("product_type", "stage_order", "stage")
+        .agg(
+            F.sum(F.when(ended >= order, deals).otherwise(0)).alias("reached"),
+            F.sum(F.when(ended == order, deals).otherwise(0)).alias("lost"),
+            money_total(F.when(ended == order, F.col("value"))).alias("lost_value"),
+        )
+        .withColumn("conversion_pct", percent("reached - lost", "reached"))
+    )

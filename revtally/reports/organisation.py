@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revtally.functions.arithmetic import MONEY_TOTAL, money_total, percent
-from revtally.functions.periods import in_year, quarter_start
+from revtally.functions.periods import in_year, month_start, quarter_start
 from revtally.functions.sales import is_closed, is_lost, is_won
 from revtally.operators.chains import roll_up
 from revtally.operators.joins import lookup
@@ -108,6 +108,30 @@ def team_spells(activity: DataFrame) -> DataFrame:
     )
 
 
+def credited_wins(bookings: DataFrame, spells: DataFrame) -> DataFrame:
+    """Won deals per month and the manager whom their rep worked under on the day of booking.
+
+    Wins before a rep's first spell go to a null manager. Instead of a range join, each rep's daily
+    totals and changes of manager share one timeline, which has at most two rows a day.
+    """
+    days = (
+        bookings.where(is_won())
+        .dropna(subset="booking_date")
+        .groupBy("rep_id", F.col("booking_date").alias("day"))
+        .agg(F.count("*").alias("deals"), F.sum("booking_value").alias("value"))
+    )
+    changes = spells.select("rep_id", F.col("valid_from").alias("day"), "manager_name")
+    # A change has no deals, so it comes before the wins of its own day.
+    timeline = Window.partitionBy("rep_id").orderBy("day", F.asc_nulls_first("deals"))
+    return (
+        days.unionByName(changes, allowMissingColumns=True)
+        .withColumn("manager_name", F.last("manager_name", ignorenulls=True).over(timeline))
+        .dropna(subset="deals")
+        .groupBy("manager_name", month_start("day").alias("month_start"))
+        .agg(F.sum("deals").alias("won_deals"), money_total("value").alias("won_value"))
+    )
+
+
 def quarterly_subtotals(bookings: DataFrame) -> DataFrame:
     """Won bookings per quarter for each rep, manager, region and the organisation.
 

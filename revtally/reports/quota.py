@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revtally import policy
-from revtally.functions.arithmetic import money_sum, or_zero
-from revtally.functions.periods import in_year, month_start
-from revtally.functions.sales import is_won
+from revtally.functions.arithmetic import money_difference, money_sum, or_zero, percent
+from revtally.functions.periods import in_quarter, in_year, month_start
+from revtally.functions.sales import is_live, is_won
 from revtally.operators.joins import LEFT_ONLY, MATCHED, match_rows, match_totals, side_is
 
 REP_MONTH = ["rep_id", "month_start"]
@@ -91,6 +91,34 @@ def streaks(bookings: DataFrame, quota: DataFrame, min_months: int = 3) -> DataF
     )
 
 
+def quarter_coverage(bookings: DataFrame, quota: DataFrame, as_of: date) -> DataFrame:
+    """Per rep with a quota this quarter, what is left of it and how well live deals cover that."""
+    targets = (
+        monthly_quotas(quota.where(in_quarter("quota_month", as_of)))
+        .dropna()
+        .groupBy("rep_id")
+        .agg(F.sum("quota").alias("quota"))
+    )
+    won, live = is_won() & in_quarter("booking_date", as_of), is_live(as_of)
+    results = (
+        bookings.where(won | live)
+        .groupBy("rep_id")
+        .agg(
+            F.sum(F.when(won, F.col("booking_value"))).alias("won_value"),
+            F.sum(F.when(live, F.col("booking_value"))).alias("live_value"),
+        )
+    )
+    remaining = F.greatest(money_difference("quota", "won_value"), F.lit(0))
+    met = F.when(remaining == 0, policy.QUOTA_MET)
+    return (
+        targets.join(results, "rep_id", "left")
+        .fillna(0)
+        .withColumn("remaining", remaining)
+        .withColumn("coverage_pct", percent("live_value", "remaining"))
+        .withColumn("coverage", met.otherwise(policy.COVERAGE.of("coverage_pct")))
+    )
+
+
 def activity_against_quota(activity: DataFrame, quota: DataFrame) -> DataFrame:
     """Total activity and total quota per rep; `side` shows the reps that only one table knows."""
     worked = activity.groupBy("rep_id").agg(
