@@ -17,7 +17,7 @@ def next_month(
 
     It is the median of the rep's monthly totals, empty months included, since their first win in
     the last `history_months`. A median minimises the absolute error and is not moved by one huge or
-    mistyped deal. `naive`, the month before, and `actual` are there to judge it by.
+    mistyped deal. `naive`, the month before, and `actual` are there to compare it with.
     """
     month = first_of_month(month)
     span = in_span("booking_date", first_of_month(month, -history_months), first_of_month(month, 1))

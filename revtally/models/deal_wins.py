@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revtally.functions.arithmetic import or_zero
 from revtally.functions.sales import is_closed, is_won
 from revtally.models.logistic import fit_probability, log_size
-from revtally.operators.joins import lookup
+from revtally.operators.joins import salted_lookup
 from revtally.operators.versions import greatest_per_key
 from revtally.storage.scratch import materialize, materialize_measured
 
@@ -63,4 +63,5 @@ def _with_track_record(
     others = F.col("decided") - F.isnotnull("label").cast("int")
     others_won = F.col("won") - or_zero(F.col("label").cast("int"))
     record = (others_won - others * win_rate) / (others + PRIOR_DEALS)
-    return lookup(rows, records, key).withColumn(name, or_zero(record)).drop("decided", "won")
+    with_records = salted_lookup(rows, materialize(records), key, source=deals)
+    return with_records.withColumn(name, or_zero(record)).drop("decided", "won")

@@ -3,7 +3,6 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revtally.functions.periods import first_of_month
 from revtally.operators.cleansing import cleanse

@@ -1,4 +1,4 @@
-"""Jobs that load the delivered CSV files and judge the deliveries.
+"""Jobs that load the delivered CSV files and validate the deliveries.
 
 Files are loaded into the tables of `out_dir` once. `periods` names those to load again anyway.
 """

@@ -24,7 +24,7 @@ from revtally.sources.exports import Exports
 from revtally.sources.loading import file_counts, load_sources
 from revtally.storage.folder import VersionedNote
 from revtally.storage.outputs import Outputs
-from revtally.storage.scratch import materialize
+from revtally.storage.scratch import materialize_measured
 
 WEEKLY_SOURCES = (layouts.REP_ACTIVITY, layouts.SPONSORSHIP_EXPORT)
 WEEKLY_REPORTS = (recurring.DASHBOARD, recurring.TRACKER)
@@ -55,7 +55,9 @@ class _Run:
         checked = deliveries.with_completeness(exports.deliveries, counts, minimum_lines)
         if periods:
             checked = checked.where(is_among("period_start", periods))
-        self._checked = materialize(checked)
+        self._checked, seen = materialize_measured(checked, periods=F.collect_set("period_start"))
+        if unlisted := set(periods).difference(seen["periods"]):
+            raise ValueError(f"no file is listed for a period that starts on {min(unlisted)}")
 
     def decide(self, name: str, sources: Collection[layouts.Layout]) -> DataFrame:
         """The outcome of each period for reports that need these sources. Holds raise an alert."""

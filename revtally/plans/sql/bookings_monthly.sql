@@ -2,7 +2,9 @@ with ${parts/wins_and_quotas},
 months as (
     select rep_id, rep_name, manager_name, region, year(month_start)::int as yr,
         month(month_start)::int as mn, sum(booking_value) as monthly_value, count(*) as deal_count,
-        round(avg(booking_value)::decimal(38, 6), 2) as avg_deal_size, any_value(quota) as quota
+        round(((sum(booking_value) * 1000)::hugeint // count(booking_value))::decimal(30, 0) * 0.001, 2)
+            as avg_deal_size,
+        any_value(quota) as quota
     from wins left join quotas using (rep_id, month_start)
     group by all
 ),

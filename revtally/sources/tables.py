@@ -75,5 +75,6 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default a file is skipped if its timestamp is a week older than the newest file's.
     reader = reader.option("maxFileAge", "36500d")
+    table = Folder(spark, data_dir) / f"{name}.parquet"
     # A stream accepts a single file only as the match of a pattern, hence the braces.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}" if table.is_file() else table.path)

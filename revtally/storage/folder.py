@@ -30,6 +30,11 @@ class Folder:
         files, path = self._locate()
         return files.exists(path)
 
+    def is_file(self) -> bool:
+        """Whether this path is a single file rather than a folder."""
+        files, path = self._locate()
+        return files.isFile(path)
+
     def modification_times(self) -> dict[str, datetime]:
         """The names of the files directly in this folder, with when they last changed, in UTC."""
         files, path = self._locate()

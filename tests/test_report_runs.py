@@ -105,6 +105,11 @@ def test_a_stopped_run_resumes_and_resent_files_revise_it(spark, weekly, out_dir
     assert [row["calls_wow_delta"] for row in published(out_dir, TRACKER)[WEEKS[3]]] == ["20"] * 4
 
 
+def test_a_period_that_the_register_does_not_know_is_refused(spark, data):
+    with pytest.raises(ValueError, match="2024-01-02"):
+        runs.monthly_report_run(spark, data.path, periods=[date(2024, 1, 2)])
+
+
 def test_one_monthly_hold_does_not_stop_the_other_reports(spark, data, out_dir):
     deals = ["1,A1,R1,,,,,2024-01-05,900,Closed Won,,", "2,A1,R1,,,,,,50,Closed Won,,"]
     terms = ["R1,,,2024-01-15,1,1,0.1,", "R1,,,2024-01-31,100,200,8,", ",,,2024-01-31,1,1,0.1,"]

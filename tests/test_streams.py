@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from revtally.plans import streams
 from revtally.plans.catalog import JOBS
 from revtally.sources import layouts
+from revtally.sources.tables import read_table
 from revtally.storage import tables
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
 
@@ -103,6 +104,15 @@ def test_a_late_row_withdraws_one_alert_and_raises_the_next(cramped, data, out_d
     assert_same_rows(alerts(), [(22, 60, 100)])
 
 
+def test_a_table_partitioned_by_date_can_be_streamed(cramped, awkward, tmp_path):
+    log = read_table(cramped, awkward.path, "activity_log")
+    log.write.partitionBy("activity_date").parquet(str(tmp_path / "activity_log.parquet"))
+
+    accounts = streams.stream_account_staleness(cramped, str(tmp_path))
+
+    assert_matches_sql(accounts, "stream_account_staleness", awkward.path)
+
+
 def test_attainment_follows_reopened_deals_and_revised_quotas(spark, data, out_dir):
     def change(number: int, deal: int, rep: str, status: str) -> tuple:
         return number, deal, False, "A1", rep, "2024-01-09", 90, status, "", "2024-02-01"
