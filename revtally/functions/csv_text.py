@@ -48,6 +48,12 @@ def _any_field(delimiter: str) -> str:
     return rf'(?:"(?:[^"]++|"")*+"|[^"{_escaped(delimiter)}]*+)'
 
 
+def is_soundly_quoted(line: Column, delimiter: str) -> Column:
+    """True if quotes only wrap whole fields, and those inside a field are doubled."""
+    field = _any_field(delimiter)
+    return ~line.contains('"') | line.rlike(rf"\A{field}(?:{_escaped(delimiter)}{field})*+\z")
+
+
 def has_fields(line: Column, patterns: list[str | None], delimiter: str) -> Column:
     """True if the line is soundly quoted and has one field per pattern.
 

@@ -104,11 +104,13 @@ def inferred_schemas(exports: Exports) -> DataFrame:
     file_ids = [file_id for files in exports.current_files().values() for file_id in files]
 
     def fields(layout: Layout) -> Column:
-        sound = csv_text.has_fields(line, [None] * len(layout.fields), layout.delimiter)
+        sound = csv_text.is_soundly_quoted(line, layout.delimiter)
         return F.when(sound, csv_text.split_fields(line, layout.delimiter))
 
+    lines = exports.data_lines(file_ids).withColumn("fields", per_source(fields))
+    whole = F.size("fields") == per_source(lambda layout: F.lit(len(layout.fields)))
     names = per_source(lambda layout: F.lit(list(layout.fields)))
-    return infer_types(exports.data_lines(file_ids), per_source(fields), ["source_name"]).select(
+    return infer_types(lines, F.when(whole, F.col("fields")), ["source_name"]).select(
         "source_name",
         "position",
         F.element_at(names, F.col("position")).alias("column_name"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from revtally.functions.sales import has_dropped
 from revtally.reports.contacts import REP_WEEK
 from revtally.storage.outputs import Outputs
+from revtally.storage.scratch import materialize
 from revtally.storage.tables import KeyedTable
 from revtally.streaming.runner import catch_up, each_batch
 
@@ -16,36 +17,42 @@ ALERTS_SCHEMA = f"{CALLS_SCHEMA}, prev_week date, prev_calls bigint"
 def update_drop_alerts(activity: DataFrame, outputs: Outputs) -> DataFrame:
     """Keep the weekly sums of calls and the alerts they imply, and return the standing alerts.
 
-    A changed sum can affect the alert of its own week and of the rep's next reported week. Only
-    those two are judged again.
+    An alert depends on a neighbouring week, which a streaming aggregate cannot look up, so the
+    sums are kept in a table. They are committed last, with the batch id: a batch that is replayed
+    after a stop either works out the same alerts again or finds itself counted already.
     """
     calls = KeyedTable(outputs.tables / "weekly_calls", CALLS_SCHEMA, REP_WEEK)
     alerts = KeyedTable(outputs.tables / "activity_drop_alerts", ALERTS_SCHEMA, REP_WEEK)
 
-    def apply(sums: DataFrame, batch_id: int) -> None:
-        stored = calls.upsert(sums, batch_id=batch_id)
-        changed = stored.select(*REP_WEEK, F.lit(True).alias("changed"))
-        weeks = Window.partitionBy("rep_id").orderBy("week_start_date")
-        affected = (
-            calls.read()
-            .join(changed, "rep_id", "left_semi")
-            .join(changed, REP_WEEK, "left")
-            .withColumns(
-                {
-                    "prev_week": F.lag("week_start_date").over(weeks),
-                    "prev_calls": F.lag("calls").over(weeks),
-                    "prev_changed": F.lag("changed").over(weeks),
-                }
-            )
-            .where(F.col("changed") | F.col("prev_changed"))
-        )
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if calls.has_batch(batch_id):
+            return
+        sums = batch.groupBy(REP_WEEK).agg(F.sum("calls_made").alias("calls"))
+        affected = materialize(_affected_weeks(materialize(sums, outputs.spark), calls.read()))
         stands = has_dropped("calls", "prev_calls").eqNullSafe(True)
-        alerts.upsert(affected, delete=~stands, batch_id=batch_id)
+        alerts.upsert(affected, delete=~stands)
+        calls.upsert(affected.where("changed"), batch_id=batch_id)
+
+    usable = activity.select(*REP_WEEK, "calls_made").dropna()
+    catch_up(outputs, activity_drop_alerts=each_batch(usable, apply))
+    return alerts.read()
 
-    sums = (
-        activity.dropna(subset=[*REP_WEEK, "calls_made"])
+
+def _affected_weeks(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The weeks that new calls have `changed`, and the next reported week after each of them."""
+    history = stored.join(arrived.select("rep_id").distinct(), "rep_id", "left_semi")
+    weeks = Window.partitionBy("rep_id").orderBy("week_start_date")
+    return (
+        history.withColumn("changed", F.lit(False))
+        .unionByName(arrived.withColumn("changed", F.lit(True)))
         .groupBy(REP_WEEK)
-        .agg(F.sum("calls_made").alias("calls"))
+        .agg(F.sum("calls").alias("calls"), F.bool_or("changed").alias("changed"))
+        .withColumns(
+            {
+                "prev_week": F.lag("week_start_date").over(weeks),
+                "prev_calls": F.lag("calls").over(weeks),
+                "prev_changed": F.lag("changed").over(weeks),
+            }
+        )
+        .where("changed or prev_changed")
     )
-    catch_up(outputs, activity_drop_alerts=each_batch(sums, apply))
-    return alerts.read()
