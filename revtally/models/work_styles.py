@@ -16,6 +16,7 @@ AVERAGES = {
     "avg_proposals": "proposals_sent",
     "avg_closed": "deals_closed",
 }
+MIN_PARTITIONS = 8
 REPS_PER_PARTITION = 500_000
 SEEDS = (1, 2, 3, 4, 5)
 
@@ -42,8 +43,9 @@ def segments(activity: DataFrame, count: int = 4) -> DataFrame:
         (F.col(name) - seen[f"mean_{name}"]) / (seen[f"spread_{name}"] or 1) for name in AVERAGES
     ]
     # The starting centres are drawn per partition, so a repeatable result needs a fixed layout.
+    partitions = max(MIN_PARTITIONS, ceil(seen["reps"] / REPS_PER_PARTITION))
     points = (
-        reps.repartition(ceil(seen["reps"] / REPS_PER_PARTITION), "rep_id")
+        reps.repartition(partitions, "rep_id")
         .sortWithinPartitions("rep_id")
         .withColumn("features", array_to_vector(F.array(point)))
     )
