@@ -9,7 +9,6 @@ import logging
 from collections.abc import Collection
 from datetime import date
 from functools import partial, reduce
-from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,7 +84,7 @@ class _Run:
     def _edition(self, report: Report) -> str:
         """A fingerprint of the files behind a report. A late row in any can change any period."""
         tables = [table for table in self.loaded if table.layout in report.sources]
-        return sha256(repr([sorted(table.file_ids()) for table in tables]).encode()).hexdigest()
+        return "-".join(table.fingerprint() for table in tables)
 
     def _write(self, report: Report, periods: list[date]) -> None:
         rows = report.build(self.outputs, self.loaded, periods)

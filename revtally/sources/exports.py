@@ -53,6 +53,10 @@ class Exports:
             F.expr("count(arrived_at) > 1").alias("resent"),
         )
 
+    def listed_ids(self) -> set[int]:
+        """The ids of all files in the register, whatever their source."""
+        return {file_id for (file_id,) in self.register.select("file_id").collect()}
+
     def current_files(self) -> dict[str, dict[int, date]]:
         """For each source, the ids of its current files with their periods."""
         current = {layout.name: {} for layout in LAYOUTS}

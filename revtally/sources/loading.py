@@ -44,6 +44,10 @@ class SourceTable:
         """The files that have lines in the table."""
         return self._table.partitions()
 
+    def fingerprint(self) -> str:
+        """A short text that changes whenever a file is loaded, loaded again or removed."""
+        return self._table.fingerprint()
+
     def records(self) -> DataFrame:
         """The typed, cleansed records, flagged ones included."""
         accepted = self._table.read().where(~parsing.is_rejected())

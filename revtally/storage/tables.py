@@ -9,6 +9,7 @@ from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,6 +53,10 @@ class _StoredTable:
         """Whether this micro-batch of the stream that feeds the table is already in it."""
         return batch_id <= self._note.content["batch_id"]
 
+    def fingerprint(self) -> str:
+        """A short text that changes whenever rows are added, replaced or removed."""
+        return sha256(repr(self._segments).encode()).hexdigest()[:16]
+
     def _write(self, rows: DataFrame, *extra: str) -> Segment:
         name = f"segment-{uuid4().hex}"
         typed = [f"cast(`{f.name}` as {f.dataType.simpleString()})" for f in self.schema]

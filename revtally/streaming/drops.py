@@ -4,32 +4,48 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from revtally.functions.membership import is_among
 from revtally.session import concurrently
 from revtally.sources.exports import Exports
 from revtally.sources.layouts import LAYOUTS
 from revtally.sources.loading import SourceTable
 from revtally.storage.outputs import Outputs
+from revtally.storage.tables import PartitionedTable
 from revtally.streaming.runner import catch_up, each_batch
 
 
 def load_drops(exports: Exports, outputs: Outputs) -> list[SourceTable]:
     """Append newly arrived lines to one table per source, and return the tables.
 
-    The register is read at the start of each run, so a file must be listed before its lines arrive.
-    Lines of replaced files are skipped, and those that earlier runs loaded are removed.
+    Lines of replaced files are skipped, and those that earlier runs loaded are removed. A file
+    whose first lines come before the register lists it waits in a table of its own, with all its
+    later lines, and is loaded from there at the end of the first run that finds it listed.
     """
-    current = exports.current_files()
+    listed, current = exports.listed_ids(), exports.current_files()
     tables = [SourceTable(outputs, layout, area="drops") for layout in LAYOUTS]
+    waiting = PartitionedTable(outputs.tables / "waiting_lines", exports.lines.schema, "file_id")
     for table in tables:
         table.remove(table.file_ids() - current[table.layout.name].keys())
 
     def apply(lines: DataFrame, batch_id: int) -> None:
+        if not waiting.has_batch(batch_id):
+            early = waiting.stage(lines.where(~is_among("file_id", listed - waiting.partitions())))
+            waiting.publish(early, waiting.partitions_in(early.rows), batch_id=batch_id)
+        arrived, direct = Exports(exports.register, lines), listed - waiting.partitions()
+
         def load(table: SourceTable) -> None:
-            arrived = Exports(exports.register, lines).data_lines(current[table.layout.name])
-            table.load(arrived, batch_id=batch_id)
+            file_ids = direct & current[table.layout.name].keys()
+            table.load(arrived.data_lines(file_ids), batch_id=batch_id)
 
         behind = [table for table in tables if not table.has_batch(batch_id)]
         concurrently(outputs.spark, *[partial(load, table) for table in behind])
 
     catch_up(outputs, drops=each_batch(exports.lines, apply))
+
+    if released := waiting.partitions() & listed:
+        waited = Exports(exports.register, waiting.read(released))
+        for table in tables:
+            if file_ids := released & current[table.layout.name].keys():
+                table.load(waited.data_lines(file_ids), clear=file_ids)
+        waiting.clear(released)
     return tables

@@ -134,6 +134,19 @@ def test_one_monthly_hold_does_not_stop_the_other_reports(spark, data, out_dir):
     )
 
 
+def test_a_period_that_was_loaded_again_is_published_again(spark, data, out_dir):
+    won = "1,A1,R1,,,,,2024-01-05,900,Closed Won,,"
+    file_id = data.deliver(layouts.REVENUE_BOOKINGS, JANUARY, [won])
+    runs.monthly_report_run(spark, data.path, out_dir=out_dir)
+
+    data.add_lines(file_id, [won])
+    ingest.ingest_revenue_bookings(spark, data.path, periods=[JANUARY], out_dir=out_dir)
+    runs.monthly_report_run(spark, data.path, out_dir=out_dir)
+
+    (month,) = published(out_dir, recurring.BOOKINGS_FILE.name)[JANUARY]
+    assert month["amount"] == "1800.00"
+
+
 def test_a_report_overwrites_its_last_edition_unless_a_count_is_off(
     spark, data, out_dir, monkeypatch
 ):

@@ -141,3 +141,24 @@ def test_a_resent_file_removes_what_the_stream_loaded_before(spark, data, out_di
     second = data.deliver(layouts.REP_ACTIVITY, "2024-01-01", ["R1,,,,1,1,1,1,25,"])
     data.add_lines(first, ["R2,,,,1,1,1,1,99,"])
     assert_same_rows(loaded(), [(second, 1, 0, 25)])
+
+
+def test_lines_that_come_before_their_file_is_listed_are_not_lost(
+    spark, data, out_dir, monkeypatch
+):
+    def loaded():
+        periods = streams.stream_ingest_drops(spark, data.path, out_dir=out_dir)
+        return periods.select("valid_records", "amount_total")
+
+    # The lines are made up for the test.
+    data.add_lines(1, ["R1,,,,1,1,1,1,10,"])
+    assert loaded().isEmpty()
+    data.add_lines(1, ["R2,,,,1,1,1,1,200,"])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        stop_once_after_each_table(patch)
+        loaded()
+
+    assert data.deliver(layouts.REP_ACTIVITY, "2024-01-01", ["R3,,,,1,1,1,1,3000,"]) == 1
+    assert_same_rows(loaded(), [(3, 3210)])
+    data.add_lines(1, ["R4,,,,1,1,1,1,40000,"])
+    assert_same_rows(loaded(), [(4, 43_210)])
