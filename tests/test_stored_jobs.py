@@ -88,6 +88,16 @@ def test_rebuilding_one_ranking_leaves_the_others(spark, data, out_dir):
         activity.kpi_rank_backfill(spark, data.path, periods=[date(2024, 1, 16)])
 
 
+@pytest.mark.parametrize(
+    ("job", "table"), [("validation_gate", "verdicts"), ("rep_team_history", "team_history")]
+)
+def test_a_rebuilt_table_replaces_the_last_one(spark, awkward, data, out_dir, job, table):
+    for data_dir in (awkward.path, data.path):
+        JOBS[job](spark, data_dir, out_dir=out_dir)
+
+        assert_matches_sql(read_stored(spark, f"{out_dir}/tables/{table}"), job, data_dir)
+
+
 def test_each_route_has_its_own_folder(spark, awkward, out_dir):
     routed = quality.route_unmatched_deals(spark, awkward.path, out_dir=out_dir)
 
@@ -110,6 +120,9 @@ def test_range_failures_are_counted_per_check(spark, data, out_dir):
 @pytest.mark.parametrize(
     ("job", "log", "entries"),
     [
+        ("exception_log", "exceptions/files/*", "count(distinct line_id)"),
+        ("validation_gate", "alerts/held_deliveries", "count_if(verdict = 'hold')"),
+        ("sponsorship_reconciliation_report", "exceptions/revenue_flags", "count_if(flag != 'ok')"),
         ("check_ranges", "exceptions/activity_out_of_range", "count_if(flagged)"),
         ("resolve_deprecated_accounts", "exceptions/redirect_loops", "count_if(hops is null)"),
         ("stage_row_counts", "alerts/stage_row_counts", "count_if(abs(delta_pct) > 5)"),
