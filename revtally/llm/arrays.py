@@ -42,7 +42,7 @@ def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
 
 
 def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The offsets and bytes of an Arrow column of strings or binaries, without copying the bytes."""
+    """The offsets and bytes of an Arrow column of strings or binaries, the bytes not copied."""
     strings = strings.cast(pa.large_binary())
     _, offsets, data = strings.buffers()
     offsets = np.frombuffer(offsets, np.int64)[strings.offset : strings.offset + len(strings) + 1]

@@ -109,7 +109,8 @@ def _intersection_sizes(left: pa.Table, right: pa.Table) -> np.ndarray:
     for side, values in zip((left, right), shingles):
         shared = np.isin(values, common)
         rows = row_numbers(side["n_shingles"].to_numpy())[shared]
-        cells.append((rows, *divmod(np.searchsorted(common, values[shared]), _SHINGLES_PER_PRODUCT)))
+        columns = np.searchsorted(common, values[shared])
+        cells.append((rows, *divmod(columns, _SHINGLES_PER_PRODUCT)))
     sizes = np.zeros((len(left), len(right)))
     for product in range(-(-len(common) // _SHINGLES_PER_PRODUCT)):
         factors = [np.zeros((count, _SHINGLES_PER_PRODUCT), np.float32) for count in sizes.shape]

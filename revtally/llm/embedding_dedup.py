@@ -89,19 +89,17 @@ def _meetings(points: DataFrame, count: int, distance: float, shard_size: int) -
                 yield pairs.filter(left <= right) if one is other else pairs
 
     shards, n_shards = stored_and_counted(_planted(points, count, shard_size))
-    if count <= shard_size or n_shards == count and _all_lengths_differ(shards, count):
+    if count <= shard_size:
         return shards.selectExpr("tree as one", "tree as other")
-    pairs = _meetings(shards.drop("tree"), n_shards, distance, shard_size)
+    # Vectors of many lengths may give nearly a shard each; larger shards then end the tiers.
+    upper_size = shard_size if 2 * n_shards <= count else 2 * shard_size
+    pairs = _meetings(shards.drop("tree"), n_shards, distance, upper_size)
     pairs = pairs.mapInArrow(close_shards, "left long, right long")
     for end, name in (("left", "one"), ("right", "other")):
         pairs = lookup(pairs, shards.select("id", "tree").toDF(end, name).hint("merge"), [end])
     return pairs.select("one", "other")
 
 
-def _all_lengths_differ(shards: DataFrame, count: int) -> bool:
-    return shards.select(F.size("vector")).distinct().count() == count
-
-
 def _planted(points: DataFrame, count: int, shard_size: int) -> DataFrame:
     """One row per shard: its root as a point of the next tier, and its `tree`."""
 
@@ -130,11 +128,11 @@ def _shards_of(points: pa.Table) -> Iterator[pa.RecordBatch]:
         # A power of two changes no cosine, and keeps squares from overflowing or vanishing.
         vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
         order, levels = arrange(unit_vectors(vectors))
-        ids, copies, extents = (alike[name].to_numpy()[order] for name in ("id", "copies", "extent"))
-        vectors = vectors[order]
+        alike, vectors = alike.take(order), vectors[order]
+        ids, copies, extents = (alike[name].to_numpy() for name in ("id", "copies", "extent"))
         tree = CoverTree(unit_vectors(vectors), levels, extents)
-        parts = dict(ids=ids, copies=copies, vectors=vectors.ravel(), levels=levels, extents=extents)
-        fields = [lists([0, len(part)], part) for part in parts.values()]
+        parts = dict(ids=ids, copies=copies, vectors=vectors, levels=levels, extents=extents)
+        fields = [lists([0, part.size], part.ravel()) for part in parts.values()]
         yield pa.record_batch(
             {
                 "id": ids[:1],
@@ -163,7 +161,7 @@ def _shard_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[_Shard, _S
 
 
 def _tally(one: _Shard, other: _Shard, distance: float, min_cosine: float) -> pa.RecordBatch:
-    """For each linked point, its number of `links` across the two shards and a `root` it reaches."""
+    """Per linked point, its number of `links` across the two shards and a `root` it reaches."""
     shift = 0 if one is other else len(one.ids)
     ids = one.ids if one is other else np.concatenate([one.ids, other.ids])
     links, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revtally.operators.joins import lookup
 from revtally.storage.scratch import materialize_measured
 
-# Rows of one id each, which come to about 32 MB.
+# So many ids make a hash table of about 100 MB.
 MAX_BROADCAST_IDS = 2_000_000
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -24,6 +24,15 @@ def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/embeddings.parquet")
 
 
+def texts_of(docs: DataFrame, *labels: str) -> DataFrame:
+    """`doc_id`, `text` and some columns of labels, in the types that tasks expect.
+
+    Bytes that are not UTF-8 become the replacement character.
+    """
+    strings = [f"make_valid_utf8(cast({name} as string)) as {name}" for name in (*labels, "text")]
+    return docs.selectExpr("cast(doc_id as long)", *strings)
+
+
 def stored_and_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Write the rows to the shared scratch folder; return them from there, and their number.
 
@@ -51,7 +60,10 @@ def among(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     Up to `MAX_BROADCAST_IDS` ids go to the rows, so that no text moves. More are joined by shuffle.
     """
     ids, count = stored_and_counted(ids)
-    return lookup(rows, F.broadcast(ids) if count <= MAX_BROADCAST_IDS else ids, ids.columns, how)
+    if count > MAX_BROADCAST_IDS:
+        return lookup(rows, ids, ids.columns, how)
+    (key,) = ids.columns
+    return rows.join(F.broadcast(ids), rows[key] == ids[key], how)
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -63,7 +75,8 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     repeated, count = stored_and_counted(counts.where(F.col("count") > 1).select(key))
     if not count:
         return rows
-    greatest = among(rows, repeated).groupBy(key).agg(F.max(F.struct("*")).alias("row"))
+    order = F.struct([rows[n] for n, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind])
+    greatest = among(rows, repeated).groupBy(key).agg(F.max_by(F.struct("*"), order).alias("row"))
     return among(rows, repeated, "left_anti").union(stored(greatest.select("row.*")))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revtally.llm.arrays import row_numbers, text_chunks
-from revtally.llm.frames import stored
+from revtally.llm.frames import stored, texts_of
 from revtally.llm.piece_automaton import Lattice, Matches, PieceAutomaton, PieceTrie
 from revtally.llm.vocabulary import PieceVocabulary
 from revtally.llm.words import Words, words_of
@@ -55,8 +55,8 @@ def fit_languages(
     n_pieces = len(vocabulary.surfaces)
     trie = PieceTrie(vocabulary.ordinary | vocabulary.fallback, n_pieces)
     usable = (
-        labelled.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
-        .select("lang", "text")
+        texts_of(labelled, "lang")
+        .where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
         .withColumn("luck", F.xxhash64("text"))
     )
     cutoffs = _sample_cutoffs(usable, documents_per_language)
@@ -111,14 +111,14 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 }
             )
 
-    texts = docs.selectExpr("cast(doc_id as long)", "text")
-    return texts.mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return texts_of(docs).mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
 def _sample_cutoffs(usable: DataFrame, size: int) -> dict[str, int]:
     """The greatest `luck` in each language's sample. Each task passes on only its own lowest."""
     place = F.row_number().over(Window.partitionBy("lang").orderBy("luck"))
-    sampled = usable.select("lang", "luck", place.alias("place")).where(F.col("place") <= size)
+    texts = usable.select("lang", "luck").distinct()
+    sampled = texts.withColumn("place", place).where(F.col("place") <= size)
     cutoffs = dict(sampled.groupBy("lang").max("luck").orderBy("lang").take(MAX_LANGUAGES + 1))
     if len(cutoffs) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revtally.llm.arrays import offsets_of, text_chunks
+from revtally.llm.frames import texts_of
 from revtally.llm.license_templates import TEMPLATES, Template
 from revtally.llm.patience import Pair, align
 
@@ -55,10 +56,9 @@ def scan_licenses(
             yield pa.record_batch({"doc_id": chunk["doc_id"], "notices": notices})
 
     schema = "array<struct<license string, coverage double, start long, end long>>"
-    texts = docs.selectExpr("cast(doc_id as long)", "text")
     coverage = F.array_max("notices.coverage")
     best = F.try_element_at("notices", F.array_position("notices.coverage", coverage).cast("int"))
-    return texts.mapInArrow(scan, f"doc_id long, notices {schema}").select(
+    return texts_of(docs).mapInArrow(scan, f"doc_id long, notices {schema}").select(
         "doc_id",
         best["license"].alias("license"),
         F.coalesce(coverage, F.lit(0.0)).alias("coverage"),

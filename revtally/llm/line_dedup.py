@@ -133,8 +133,10 @@ def _shortened(text: Column, positions: Column) -> Column:
         rest = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
         return F.struct(rest.alias("text"), numbers.alias("numbers"))
 
+    def chosen(worded: Column) -> Column:
+        return F.transform(positions, lambda position: worded[position])
+
     def shorten(lines: Column) -> Column:
-        numbers = let(_worded_numbers(lines), lambda all_: F.transform(positions, lambda n: all_[n]))
-        return let(numbers, lambda these: without(lines, these))
+        return let(let(_worded_numbers(lines), chosen), lambda numbers: without(lines, numbers))
 
     return let(F.split(text, "\n"), shorten)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_128_digest
 
 from revtally.llm.arrays import lists, offsets_of, starts_run, text_chunks
+from revtally.llm.frames import texts_of
 from revtally.llm.words import Words, gram_hashes
 
 # A signature keeps the low bytes of each minimum.
@@ -32,7 +33,7 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
             shingles = lists(offsets_of([len(each) for each in sets]), flat)
             yield pa.record_batch({"doc_id": chunk["doc_id"], "shingles": shingles})
 
-    return _texts(docs).mapInArrow(shingle, "doc_id long, shingles array<long>")
+    return texts_of(docs).mapInArrow(shingle, "doc_id long, shingles array<long>")
 
 
 def signatures(docs: DataFrame, width: int, digits: int) -> DataFrame:
@@ -59,11 +60,7 @@ def signatures(docs: DataFrame, width: int, digits: int) -> DataFrame:
             )
 
     schema = "doc_id long, n_shingles long, set_hash binary, signature binary"
-    return _texts(docs).mapInArrow(sign, schema)
-
-
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.selectExpr("cast(doc_id as long)", "text")
+    return texts_of(docs).mapInArrow(sign, schema)
 
 
 def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:

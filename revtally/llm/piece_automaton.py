@@ -47,7 +47,8 @@ class PieceAutomaton:
         self._longest = np.full(count, _NONE)
         self._shorter = np.full(len(trie.lengths), _NONE)
         for first, end in pairwise(trie.depths[1:]):
-            edges, pieces = (trie.parents[first:end], trie.labels[first:end]), trie.pieces[first:end]
+            edges = trie.parents[first:end], trie.labels[first:end]
+            pieces = trie.pieces[first:end]
             # Until its own edges are set, a state has the steps of the state that it fails to.
             failures = self._steps[edges]
             self._steps[edges] = np.arange(first, end)

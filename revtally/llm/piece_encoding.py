@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from revtally.llm.arrays import bytes_of, lists, offsets_of, ranges, text_chunks
+from revtally.llm.frames import texts_of
 from revtally.llm.piece_automaton import Lattice, PieceAutomaton, PieceTrie
 from revtally.llm.piece_merges import Merges
 from revtally.llm.vocabulary import SPACE_MARK, PieceVocabulary
@@ -53,7 +54,7 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None) -> DataFrame:
             )
 
     schema = "doc_id long, token_ids array<int>, n_tokens long, round_trip boolean"
-    return docs.selectExpr("cast(doc_id as long)", "text").mapInArrow(encode, schema)
+    return texts_of(docs).mapInArrow(encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str | None = None) -> DataFrame:

@@ -38,7 +38,10 @@ class Merges:
             if history[-1][0] == text:
                 self.reachable[text.encode()] = piece
                 unknown = vocabulary.unknown
-                histories[piece] = [(ids.get(a, unknown), ids.get(z, unknown), s) for a, z, s in history]
+                histories[piece] = [
+                    (ids.get(head, unknown), ids.get(tail, unknown), score)
+                    for head, tail, score in history
+                ]
         self._first_stage = offsets_of([len(history) for history in histories])
         heads, tails, following = zip(*(stage for history in histories for stage in history))
         self._heads, self._tails = np.array(heads, np.int32), np.array(tails, np.int32)
@@ -61,8 +64,8 @@ class Merges:
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Replay the merges of both pieces, and see whether one across the border comes first."""
-        apart = np.ones(len(left), bool)
-        pending, left, right = np.arange(len(left)), self._first_stage[left], self._first_stage[right]
+        apart, pending = np.ones(len(left), bool), np.arange(len(left))
+        left, right = self._first_stage[left], self._first_stage[right]
         while len(pending):
             keys = self._tails[left].astype(np.int64) * self._size + self._heads[right]
             at = np.searchsorted(self._join_keys, keys)

@@ -200,7 +200,8 @@ def _character_counts(text: Column) -> Column:
         named = F.array(letters, blanks + n_spaces, *rarer).cast("array<double>")
         return let(named, lambda these: F.array_append(these, F.length(text) - _total(these)))
 
-    return let(F.regexp_replace(text, "[a-z ]+", ""), lambda rest: let(spaces, partial(counts, rest)))
+    unusual = F.regexp_replace(text, "[a-z ]+", "")
+    return let(unusual, lambda rest: let(spaces, partial(counts, rest)))
 
 
 def _word_shares(words: Column, common: Column) -> Column:

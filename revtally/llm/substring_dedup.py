@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revtally.llm.arrays import lists, offsets_of, ranges, row_numbers, starts_run, text_chunks
+from revtally.llm.arrays import lists, ranges, row_numbers, starts_run, text_chunks
 from revtally.llm.fm_index import END, FMIndex
-from revtally.llm.frames import one_row_per_id, stored
+from revtally.llm.frames import one_row_per_id, stored, texts_of
 from revtally.llm.words import Words, gram_hashes
 from revtally.operators.joins import lookup
 
@@ -53,7 +53,7 @@ def remove_repeated_passages(
     A null text has no words. Rows that share an id are one document, with the greatest of their
     texts. A row without an id loses nothing and takes nothing away. Other columns are not read.
     """
-    docs = one_row_per_id(docs.selectExpr("cast(doc_id as long)", "text"))
+    docs = one_row_per_id(texts_of(docs))
     identified = docs.where(F.isnotnull("doc_id"))
     seeds = stored(_seeded_passages(identified, min_words))
     routes = stored(_routes(seeds, salt_passages))

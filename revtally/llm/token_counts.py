@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtally.llm.arrays import text_chunks
+from revtally.llm.frames import texts_of
 from revtally.llm.vocabulary import tokenizer_file
 from revtally.storage.folder import Folder, VersionedNote
 
@@ -51,7 +52,7 @@ def count_tokens(
             yield chunk.drop_columns("text").append_column("n_tokens", pa.array(sizes, pa.int64()))
 
     return (
-        docs.selectExpr("cast(doc_id as long)", "source", "lang", "text")
+        texts_of(docs, "source", "lang")
         .mapInArrow(count, "doc_id long, source string, lang string, n_tokens long")
         .withColumn("tokenizer_version", F.lit(version))
     )

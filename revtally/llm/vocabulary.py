@@ -17,7 +17,7 @@ def tokenizer_file(path: str | None, default_name: str) -> Path:
     if path:
         return Path(path)
     if "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"give the path of a tokenizer, or set TOKENIZER_DIR to find {default_name}")
+        raise ValueError(f"give a tokenizer's path, or set TOKENIZER_DIR to find {default_name}")
     return Path(os.environ["TOKENIZER_DIR"], default_name)
 
 

@@ -42,7 +42,8 @@ def test_the_score_sums_over_all_segmentations(spark, model):
 def test_odd_rows(spark, model):
     long = f"{prose(1, 500)} {prose(2, 100_000, 'de')}"
     spanish = prose(3, 10, "es").upper()
-    rows = [(1, None), (2, ""), (3, "12 + 3 😀"), (4, long, "en"), *[(5, spanish)] * 2, (None, "the")]
+    rows = [(1, None), (2, ""), (3, "12 + 3 😀"), (4, long, "en"), (None, "the")]
+    rows += [(5, spanish)] * 2
 
     result = predict_languages(with_clashing_columns(documents(spark, rows)), model)
 

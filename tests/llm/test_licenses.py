@@ -79,7 +79,8 @@ def test_a_template_must_require_its_own_words():
 def test_odd_rows(spark):
     two = "é — All rights reserved. Licensed under CC BY-NC 4.0."
     long = f"{prose(1, 100_000)} Released under the MIT License."
-    rows = [(1, None), (2, ""), (3, two), (3, two), (None, long), (4, "All rights reserved. " * 500)]
+    rows = [(1, None), (2, ""), (3, two), (3, two), (None, long)]
+    rows += [(4, "All rights reserved. " * 500)]
 
     result = scan_licenses(with_clashing_columns(documents(spark, rows)))
 
@@ -89,7 +90,7 @@ def test_odd_rows(spark):
         [(1, None, 0.0, 0), (2, None, 0.0, 0), (None, "MIT", 1.0, 1), (4, reserved, 1.0, 500)]
         + [(3, reserved, 1.0, 2)] * 2,
     )
-    spans = [two[notice.start : notice.end] for notice in result.where("doc_id = 3").first().notices]
+    spans = [two[start:end] for *_, start, end in result.where("doc_id = 3").first().notices]
     assert spans == ["All rights reserved", "Licensed under CC BY-NC 4.0"]
 
 

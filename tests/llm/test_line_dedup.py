@@ -17,7 +17,7 @@ LONG_LINE = "a line that is long enough to count as a run by itself"
 
 def brute_force(texts: dict[int, str], rules: RunRules) -> list[tuple]:
     lines = {doc_id: text.split("\n") for doc_id, text in texts.items()}
-    worded = {doc: [n for n, line in enumerate(all_) if line.strip()] for doc, all_ in lines.items()}
+    worded = {doc: [n for n, line in enumerate(lines[doc]) if line.strip()] for doc in lines}
     suffixes = {
         (doc, at): [lines[doc][n] for n in numbers[at:]]
         for doc, numbers in worded.items()
@@ -75,8 +75,8 @@ def test_runs_equal_those_of_all_pairs(cramped, rules):
 def test_odd_rows(spark):
     long = "\n".join(f"row {n}" for n in range(30_000))
     tail = "\n".join(f"row {n}" for n in range(29_600, 30_000))
-    rows = [(1, None), (2, ""), (3, "a\nb"), (3, "a\nb"), (None, "a\nb"), (4, "a\n\nb\nc"), (5, "a")]
-    rows += [(6, long), (7, f"{tail}\nend")]
+    rows = [(1, None), (2, ""), (3, "a\nb"), (3, "a\nb"), (None, "a\nb"), (4, "a\n\nb\nc")]
+    rows += [(5, "a"), (6, long), (7, f"{tail}\nend")]
 
     result = remove_repeated_lines(with_clashing_columns(documents(spark, rows)))
 
