@@ -22,8 +22,11 @@ KNOWN_CAUSES = (
     "mistyped_amounts",
     "timing",
     "missing_amounts",
+    "missing_rows",
 )
 CAUSES = (*KNOWN_CAUSES, "unexplained")
+# Of corrections that close a gap equally well, the earlier cause has the better evidence.
+PREFERENCE = ("credit_notes", "timing", "missing_rows", "mistyped_amounts")
 # What a mistyped amount must be multiplied by to put its decimal point back.
 DECIMAL_SLIPS = ("0.01", "0.1", "10", "100")
 
@@ -44,9 +47,12 @@ def explain_variances(
     - `credit_notes`: negative rows, if leaving them out narrows the gap, and one won deal of
       negative value that only the bookings system has taken off, if that closes it.
     - `mistyped_amounts`: one amount whose decimal point, moved one or two places, closes the gap.
+      It must close it exactly if leaving the row out would do nearly as well.
     - `timing`: one deal of the gap's size that is still open, or was won in the last
       `posting_days` days, so that only one system has it yet.
     - `missing_amounts`: the gap, if the system that is short has a row without an amount.
+    - `missing_rows`: the gap, if one system has no row of the account, or else one row without
+      which the gap closes.
     """
     entries = materialize(
         _distinct_entries(sponsorships, "sponsorship_revenue", 1).union(
@@ -60,9 +66,10 @@ def explain_variances(
     accounts = materialize(_take_if_narrowing(accounts, "credit_notes", F.col("negative_rows")))
 
     corrections = (
-        _decimal_slips(entries)
+        entries.select("account_id", F.lit("missing_rows").alias("cause"), "effect")
         .union(_credited_deals(deals))
         .union(_deals_in_transit(deals, as_of, posting_days))
+        .unionByName(_decimal_slips(entries), allowMissingColumns=True)
     )
     accounts = accounts.join(_closest_correction(corrections, accounts), "account_id", "left")
     for cause in ("credit_notes", "mistyped_amounts", "timing"):
@@ -71,6 +78,9 @@ def explain_variances(
     gap = F.col("gap")
     blanks = F.when(gap < 0, F.col("blank_sponsored")).otherwise(F.col("blank_booked"))
     accounts = _take(accounts, "missing_amounts", F.when(_is_material(gap) & (blanks > 0), gap))
+    one_row = F.when(F.col("cause") == "missing_rows", F.col("effect"))
+    lacking = F.when(_is_one_sided(), gap).otherwise(one_row)
+    accounts = _take(accounts, "missing_rows", F.when(_is_material(gap), lacking))
 
     largest = F.greatest(*[F.abs(cause) for cause in CAUSES])
     main_cause = F.coalesce(*[F.when(F.abs(cause) == largest, cause) for cause in CAUSES])
@@ -89,6 +99,10 @@ def _is_material(amount: Column) -> Column:
     return F.abs(amount) > policy.VARIANCE_TOLERANCE
 
 
+def _is_one_sided() -> Column:
+    return (F.col("systems") == 1) & (F.col("retired_ids") == 0)
+
+
 def _take(accounts: DataFrame, cause: str, effect: Column) -> DataFrame:
     """Attribute `effect` to a cause and reduce the remaining `gap` by it."""
     effect = or_zero(effect)
@@ -122,6 +136,7 @@ def _balances(entries: DataFrame) -> DataFrame:
         money_total(F.when(effect * sign < 0, effect)).alias("negative_rows"),
         F.count_if((sign > 0) & effect.isNull()).alias("blank_sponsored"),
         F.count_if((sign < 0) & effect.isNull()).alias("blank_booked"),
+        F.when(F.min(sign) == F.max(sign), 1).otherwise(2).alias("systems"),
     )
     return balances.withColumn("gap", F.col("variance"))
 
@@ -149,6 +164,7 @@ def _decimal_slips(entries: DataFrame) -> DataFrame:
         "account_id",
         F.lit("mistyped_amounts").alias("cause"),
         (F.col("effect") * (1 - F.col("slip"))).cast(MONEY_TOTAL).alias("effect"),
+        F.col("effect").alias("whole_row"),
     )
 
 
@@ -171,12 +187,18 @@ def _deals_in_transit(deals: DataFrame, as_of: date, posting_days: int) -> DataF
 
 def _closest_correction(corrections: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per account with a material gap, the single correction that best closes it, if one does."""
-    gaps = accounts.where(_is_material(F.col("gap"))).select("account_id", "gap")
-    left_over = F.col("gap") - F.col("effect")
+    gap, cause = F.col("gap"), F.col("cause")
+    has_both = (F.col("revenue_in_sponsorship") != 0) & (F.col("revenue_in_bookings") != 0)
+    comparable = (has_both | (F.col("retired_ids") != 0)).alias("comparable")
+    gaps = accounts.where(_is_material(gap)).select("account_id", "gap", comparable)
+    left_over = gap - F.col("effect")
+    beats_removal = (left_over == 0) | _is_material(gap - F.col("whole_row"))
+    preference = F.array_position(F.lit(list(PREFERENCE)), cause)
     return (
         salted_lookup(corrections, gaps, ["account_id"], "inner")
         .where(~_is_material(left_over))
+        .where((cause != "mistyped_amounts") | (F.col("comparable") & beats_removal))
         .groupBy("account_id")
-        .agg(F.min(F.struct(F.abs(left_over), "cause", "effect")).alias("best"))
+        .agg(F.min(F.struct(F.abs(left_over), preference, "cause", "effect")).alias("best"))
         .select("account_id", "best.cause", "best.effect")
     )
