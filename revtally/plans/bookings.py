@@ -82,9 +82,11 @@ def quota_coverage(
     """What each rep still has to book this quarter, and whether their open deals could cover it.
 
     Not every deal is won, so it takes three times the gap to be well covered. It shows a missed
-    quota while there is still time to act.
+    quota while there is still time to act. Each deal counts once, by its newest row.
     """
-    return quota.quarter_coverage(*read_tables(spark, data_dir, *BOOKINGS_AND_QUOTA), as_of)
+    extract, quotas = read_tables(spark, data_dir, *BOOKINGS_AND_QUOTA)
+    deals = deal_changes.extracted_deals(extract, (*deal_changes.BOOKING_VALUES, "created_date"))
+    return quota.quarter_coverage(deals, quotas, as_of)
 
 
 def commission_tiered_register(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,12 +114,13 @@ def commission_rule_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def commission_true_ups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What payroll must add or claw back because deals changed after the extract was taken.
+    """What payroll must add to or claw back from the payments of the tiered register.
 
-    The tier's rate applies to the whole month, so one reopened deal can cost more than its share.
+    Repeated rows that the register paid for are shown apart from deals that changed afterwards. The
+    tier's rate applies to the whole month, so one reopened deal can cost more than its share.
     """
-    tables = read_tables(spark, data_dir, "revenue_bookings", "deal_updates")
-    return commission.true_ups(deal_changes.restated_months(*tables))
+    extract, updates = read_tables(spark, data_dir, "revenue_bookings", "deal_updates")
+    return commission.true_ups(extract, deal_changes.restated_months(extract, updates))
 
 
 def bookings_three_way_tieout(spark: SparkSession, data_dir: str) -> DataFrame:

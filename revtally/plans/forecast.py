@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revtally.functions.arithmetic import money_total
+from revtally.functions.arithmetic import MONEY_TOTAL, or_zero
+from revtally.operators.cleansing import split
 from revtally.operators.sorting import sort_with_copies
 from revtally.reports import forecast, formulas
 from revtally.sources.tables import read_table
+from revtally.storage.outputs import Outputs
 
 
 def forecast_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,12 +32,19 @@ def forecast_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return formulas.with_forecast_ratios(read_table(spark, data_dir, "forecasting_data"))
 
 
-def actuals_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bookings that finance recorded per rep and month, with their change and running total."""
-    months = (
-        read_table(spark, data_dir, "forecasting_data")
-        .groupBy("rep_id", "forecast_month")
-        .agg(money_total("actual_bookings").alias("amount"))
+def actuals_month_over_month(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
+    """The bookings that finance recorded per rep and month, with their change and running total.
+
+    Finance has one figure per rep and month, so of several rows the largest counts, as in the
+    tie-out. Rows without a rep or a month are logged instead.
+    """
+    forecasts = read_table(spark, data_dir, "forecasting_data")
+    placed, unplaced = split(forecasts, F.isnotnull("rep_id") & F.isnotnull("forecast_month"))
+    Outputs(spark, out_dir).log_exceptions("actuals_without_rep_or_month", unplaced)
+    months = placed.groupBy("rep_id", F.last_day("forecast_month").alias("forecast_month")).agg(
+        or_zero(F.max("actual_bookings")).cast(MONEY_TOTAL).alias("amount")
     )
     return formulas.with_monthly_movement(months, "forecast_month")
 

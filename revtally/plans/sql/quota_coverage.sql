@@ -1,4 +1,9 @@
 with ${parts/wins_and_quotas},
+deals as (
+    select * from revenue_bookings
+    qualify 1 = row_number() over (partition by deal_id order by updated_at desc, rep_id desc,
+        booking_date desc, booking_value desc, booking_status desc, created_date desc)
+),
 targets as (
     select rep_id, sum(quota) as quota
     from quotas
@@ -7,9 +12,10 @@ targets as (
 ),
 standing as (
     select *,
-        (select coalesce(sum(booking_value), 0) from wins w
-            where w.rep_id = t.rep_id and booking_date between '2024-10-01' and '2024-12-31') as won_value,
-        (select coalesce(sum(booking_value), 0) from revenue_bookings b
+        (select coalesce(sum(booking_value), 0) from deals w
+            where w.rep_id = t.rep_id and booking_status = 'Closed Won'
+                and booking_date between '2024-10-01' and '2024-12-31') as won_value,
+        (select coalesce(sum(booking_value), 0) from deals b
             where b.rep_id = t.rep_id and created_date >= '2024-09-03'
                 and booking_status not in ('Closed Won', 'Closed Lost')) as live_value
     from targets t

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from revtally import policy
-from revtally.functions.arithmetic import MONEY_TOTAL, column, money_difference, or_zero, percent
+from revtally.functions.arithmetic import (
+    MONEY_TOTAL,
+    column,
+    money_difference,
+    money_total,
+    or_zero,
+    percent,
+)
 from revtally.functions.bands import Bands
 from revtally.functions.periods import month_start
 from revtally.functions.sales import is_won
@@ -25,22 +32,19 @@ def _year_to_date(month: str) -> WindowSpec:
     return Window.partitionBy("rep_id", F.year(month)).orderBy(month)
 
 
+def _register_lines(bookings: DataFrame) -> DataFrame:
+    """The won value behind each line of the tiered register."""
+    month = (F.year("booking_date").alias("yr"), F.month("booking_date").alias("mn"))
+    lines = bookings.where(is_won()).groupBy("rep_id", "rep_name", "manager_name", *month)
+    return lines.agg(F.sum("booking_value").alias("monthly_bookings"))
+
+
 def tiered_register(bookings: DataFrame, tiers: Bands = policy.COMMISSION_TIERS) -> DataFrame:
     """Tiered commission per rep and month, with year-to-date total, share of payout and team rank.
 
     Sums, shares and ranks use the unrounded commissions; amounts are rounded to cents last.
     """
-    months = materialize(
-        bookings.where(is_won())
-        .groupBy(
-            "rep_id",
-            "rep_name",
-            "manager_name",
-            F.year("booking_date").alias("yr"),
-            F.month("booking_date").alias("mn"),
-        )
-        .agg(F.sum("booking_value").alias("monthly_bookings"))
-    )
+    months = materialize(_register_lines(bookings))
     earned = months.withColumn("earned", F.col("monthly_bookings") * tiers.of("monthly_bookings"))
     earned = with_total(earned, "earned", ["yr", "mn"], "payout")
     history = Sequences(months, ["rep_id"], ["mn", "manager_name", "rep_name"])
@@ -108,22 +112,42 @@ def rule_gap(
     )
 
 
-def true_ups(restated: DataFrame, tiers: Bands = policy.COMMISSION_TIERS) -> DataFrame:
-    """The rep months whose tiered commission differs between `old_value` and `new_value`."""
-    old, new = F.col("old_value"), F.col("new_value")
+def true_ups(
+    bookings: DataFrame, restated: DataFrame, tiers: Bands = policy.COMMISSION_TIERS
+) -> DataFrame:
+    """The rep months whose commission is not what the tiered register paid on `bookings`.
+
+    `register_correction` comes from counting each deal once, and each rep once whatever the name
+    and manager on the rows. `feed_effect` comes from the step from `old_value` to `new_value`. The
+    payment plus their sum, the `adjustment`, is the `restated_commission`.
+    """
+
+    def commission(value: str) -> Column:
+        return _to_cents(F.col(value) * tiers.of(value))
+
+    paid = (
+        _register_lines(bookings.dropna(subset=["rep_id", "booking_date"]))
+        .groupBy("rep_id", F.make_date("yr", "mn", F.lit(1)).alias("booking_month"))
+        .agg(money_total(commission("monthly_bookings")).alias("paid_commission"))
+    )
+    before, after = commission("old_value"), commission("new_value")
     return (
         restated.dropna(subset="rep_id")
+        .join(paid, ["rep_id", "booking_month"], "full")
+        .fillna(0)
         .select(
             "rep_id",
             "booking_month",
-            old,
-            new,
-            _to_cents(old * tiers.of(old)).alias("old_commission"),
-            _to_cents(new * tiers.of(new)).alias("new_commission"),
-            (tiers.of(old) != tiers.of(new)).alias("tier_changed"),
+            "old_value",
+            "new_value",
+            (tiers.of("old_value") != tiers.of("new_value")).alias("tier_changed"),
+            "paid_commission",
+            money_difference(before, "paid_commission").alias("register_correction"),
+            money_difference(after, before).alias("feed_effect"),
+            money_difference(after, "paid_commission").alias("adjustment"),
+            after.alias("restated_commission"),
         )
-        .withColumn("adjustment", money_difference("new_commission", "old_commission"))
-        .where(F.col("adjustment") != 0)
+        .where("register_correction != 0 or feed_effect != 0")
     )
 
 
