@@ -2,39 +2,59 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.revtally.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 250_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _MAX_LISTED_KEYS = 1000
+_STORED_BYTES_PER_ROW = 16
 
 Step = Callable[[DataFrame], DataFrame]
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows from which a key is too large for one task."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def planned_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner gives the rows, from that of their files. Nothing is read."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 class HotKeys:
     """The keys of `source` that have more rows than `spark.revtally.hotKeyRows`, roughly.
 
-    They are estimated from a thin sample of the key columns. The estimate only chooses between two
-    ways to the same result, so a wrong guess costs time and never changes a row.
+    They are estimated from a thin sample of the key columns, unless the whole source is about as
+    small as that. The estimate only chooses between two ways to the same result, so a wrong guess
+    costs time and never changes a row.
     """
 
     def __init__(self, source: DataFrame, key: list[str]):
-        limit = int(source.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-        self._key = [F.col(name).try_cast(source.schema[name].dataType) for name in key]
-        sampled = source.select(F.xxhash64(*key).alias("hash")).sample(fraction, seed=0)
-        heavy = sampled.groupBy("hash").count().where(F.col("count") > limit * fraction)
-        heaviest = heavy.orderBy(F.desc("count")).take(_MAX_LISTED_KEYS + 1)
-        self._hashes = [row.hash for row in heaviest]
+        limit = hot_key_rows(source.sparkSession)
+        typed_key = [F.col(name).try_cast(source.schema[name].dataType) for name in key]
+        self.hash = F.xxhash64(*typed_key)
+        self._hashes = []
+        if planned_bytes(source) > limit * _STORED_BYTES_PER_ROW:
+            fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
+            sampled = source.select(self.hash.alias("hash")).sample(fraction, seed=0)
+            heavy = sampled.groupBy("hash").count().where(F.col("count") > limit * fraction)
+            self._table = heavy.select("hash")
+            first = self._table.orderBy("hash").take(_MAX_LISTED_KEYS + 1)
+            self._hashes = [row.hash for row in first]
 
     def __bool__(self) -> bool:
         return bool(self._hashes)
 
+    def unlisted(self) -> DataFrame | None:
+        """The `hash` of every hot key if there are too many to list, and else None."""
+        return self._table if len(self._hashes) > _MAX_LISTED_KEYS else None
+
     def is_listed(self) -> Column:
-        """True for the hot keys, or for the hottest if there are too many to list."""
-        return F.xxhash64(*self._key).isin(self._hashes)
+        """True for the hot keys, provided that they are few enough to list."""
+        return self.hash.isin(self._hashes)
 
     def apply(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
         """Run `hot` on the rows of hot keys and `ordinary` on the rest.
@@ -43,7 +63,7 @@ class HotKeys:
         """
         if not self._hashes:
             return ordinary(rows)
-        if len(self._hashes) > _MAX_LISTED_KEYS:
+        if self.unlisted() is not None:
             return hot(rows)
         is_hot = self.is_listed()
         return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revtally.operators.hot_keys import HotKeys
+from revtally.operators.hot_keys import HotKeys, hot_key_rows, planned_bytes
+from revtally.session import shuffle_partitions
+from revtally.storage.scratch import materialize
 
 # The number of groups that a hot key's rows are dealt into.
 SALTS = 1024
@@ -53,15 +55,53 @@ def salted_lookup(
     Adaptive execution judges skew by compressed bytes, and copies compress to almost nothing. So
     hot keys are found by their number of rows in `source`, by default `rows`. Their rows are salted
     with the partition that they come from, which a retried task repeats, and only their entries
-    are copied once per salt.
+    are copied once per salt. Entries small enough for Spark to broadcast need none of this.
     """
+    broadcast_limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if planned_bytes(entries) <= broadcast_limit:
+        return lookup(rows, entries, on, how, match_nulls=match_nulls)
     hot_keys = HotKeys(rows if source is None else source, on)
     if not hot_keys:
         return lookup(rows, entries, on, how, match_nulls=match_nulls)
-    salts = F.when(hot_keys.is_listed(), SALTS).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copied = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(salted, copied, [*on, "_salt"], how, match_nulls=match_nulls).drop("_salt")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    table = hot_keys.unlisted()
+    if table is not None:
+        table = materialize(table.toDF("_hash")).withColumn("_salts", F.lit(SALTS))
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        if table is None:
+            return side.withColumn("_salts", F.when(hot_keys.is_listed(), SALTS).otherwise(1))
+        spread = side.withColumns({"_hash": hot_keys.hash, "_salt": F.spark_partition_id() % SALTS})
+        found = lookup(spread, table.withColumn("_salt", every_salt), ["_hash", "_salt"])
+        return found.fillna({"_salts": 1}).drop("_hash", "_salt")
+
+    salted = with_salts(rows.withColumn("_origin", F.spark_partition_id()))
+    salted = salted.withColumn("_salt", F.col("_origin") % F.col("_salts"))
+    copied = with_salts(entries).withColumn("_salt", every_salt).drop("_salts")
+    joined = lookup(salted, copied, [*on, "_salt"], how, match_nulls=match_nulls)
+    return joined.drop("_origin", "_salts", "_salt")
+
+
+def join_groups(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """Inner join of distinct rows where a key may have many on both sides, each read twice.
+
+    Such a key has little input and much output, so Spark would leave it to one task. It is salted
+    by the size of its output instead.
+    """
+    sizes = [side.groupBy(on).count().toDF(*on, name) for side, name in ((left, "l"), (right, "r"))]
+    needed = F.ceil(F.col("l") / hot_key_rows(left.sparkSession) * F.col("r"))
+    both = sizes[0].join(sizes[1], on)
+    salts = materialize(both.select(*on, F.least(needed, "l").alias("_salts")))
+    one_salt = F.pmod(F.xxhash64(*left.columns), "_salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    salted, copied = (
+        lookup(side, salts, on, "inner")
+        .withColumn("_salt", salt)
+        .drop("_salts")
+        .repartition(shuffle_partitions(left.sparkSession), *on, "_salt")
+        for side, salt in ((left, one_salt), (right, every_salt))
+    )
+    return salted.join(copied, [*on, "_salt"]).drop("_salt")
 
 
 def match_totals(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:

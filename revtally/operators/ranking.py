@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, DataType, LongType
 from revtally.operators.hot_keys import HotKeys
 from revtally.operators.joins import lookup
 from revtally.operators.sequences import sliced_sums
+from revtally.session import shuffle_partitions
 from revtally.storage.scratch import materialize
 
 
@@ -97,7 +98,7 @@ def _in_ranges(rows: DataFrame, value: str) -> tuple[DataFrame, int]:
     The ranges lie between estimated quantiles, about one per shuffle partition. Each quantile is an
     odd-numbered range by itself, as is null, so every frequent value has a range of its own.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     steps = [2**power for power in reversed(range(partitions.bit_length()))]
     count = sum(steps)
     fractions = ", ".join(f"{n / (count + 1)}d" for n in range(count, 0, -1))

@@ -77,21 +77,27 @@ def team_ranking(activity: DataFrame, as_of: date, weeks: int = 4) -> DataFrame:
     )
 
 
-def _reported_weeks(activity: DataFrame, *, sorted_reps: bool) -> tuple[DataFrame, Sequences]:
-    """Totals per rep and week, and their order. Weeks that a rep skipped are not filled in."""
-    weeks = Sequences(activity, ["rep_id"], ["week_start_date", "rep_name"])
-    gathered = weeks.gather(activity, sorted_keys=sorted_reps)
-    totals = gathered.groupBy("rep_id", "rep_name", "week_start_date").agg(
+def _reported_weeks(activity: DataFrame) -> DataFrame:
+    """Totals per rep and week. Weeks that a rep skipped are not filled in."""
+    return activity.groupBy("rep_id", "rep_name", "week_start_date").agg(
         F.sum("calls_made").alias("calls"),
         F.sum("deals_closed").alias("closed"),
         F.sum("booking_value").alias("value"),
     )
-    return totals, weeks
+
+
+def _week_order(source: DataFrame) -> Sequences:
+    return Sequences(source, ["rep_id"], ["week_start_date", "rep_name"])
 
 
 def week_over_week(activity: DataFrame, drop_fraction: Decimal = policy.DROP_FRACTION) -> DataFrame:
-    """Each week against the rep's previous reported week, flagging a sharp drop in calls."""
-    totals, weeks = _reported_weeks(activity, sorted_reps=True)
+    """Each week against the rep's previous reported week, flagging a sharp drop in calls.
+
+    The activity is scanned once. Hot reps and the bounds of the sort are found on its totals.
+    """
+    totals = materialize(_reported_weeks(activity))
+    weeks = _week_order(totals)
+    totals = weeks.gather(totals, sorted_keys=True)
     return (
         weeks.with_previous(totals, prev_calls="calls", prev_closed="closed", prev_value="value")
         .withColumns(
@@ -110,7 +116,8 @@ def declining_reps(activity: DataFrame, weeks: int = 3) -> DataFrame:
     """Reps who ever reported `weeks` weeks in a row with fewer calls in each than in the last."""
     if weeks < 2:
         raise ValueError("a decline takes at least two weeks")
-    totals, history = _reported_weeks(activity, sorted_reps=False)
+    history = _week_order(activity)
+    totals = _reported_weeks(history.gather(activity))
     earlier = {f"calls_{steps}_before": ("calls", steps) for steps in range(1, weeks)}
     falls = [F.col(later) < F.col(before) for later, before in pairwise(["calls", *earlier])]
     return (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from revtally.operators.chains import follow_chains
 from revtally.operators.components import connected_components
-from revtally.operators.joins import lookup
+from revtally.operators.joins import join_groups, lookup
 from revtally.operators.similarity import near_matches
 from revtally.operators.versions import greatest_per_key
 from revtally.storage.scratch import materialize
@@ -82,8 +82,6 @@ def orphan_matches(entries: DataFrame) -> DataFrame:
     )
     names = near_matches(sponsored.select("sponsorship_name"), booked.select("booked_name"))
     names = names.toDF("sponsorship_name", "booked_name", "distance")
-    return (
-        names.join(sponsored, "sponsorship_name")
-        .join(booked, "booked_name")
-        .select("sponsorship_account_id", "booked_account_id", *names.columns)
-    )
+    candidates = materialize(names.join(sponsored, "sponsorship_name"))
+    pairs = join_groups(candidates, booked, ["booked_name"])
+    return pairs.select("sponsorship_account_id", "booked_account_id", *names.columns)

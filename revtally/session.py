@@ -38,3 +38,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which a shuffle deals its rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

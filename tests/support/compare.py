@@ -1,7 +1,9 @@
 """Comparing results as bags of rows, and running plain SQL over a data folder."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -45,6 +47,13 @@ def assert_same_rows(found: DataFrame | Iterable, expected: DataFrame | Iterable
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def values(rows: DataFrame, key: str, column: str) -> dict:
     """One column's values by those of another."""
     return dict(rows.select(key, column).collect())

@@ -1,20 +1,14 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from revtally.operators.joins import lookup
+from revtally.operators import hot_keys
+from revtally.operators.joins import lookup, salted_lookup
 from revtally.plans.catalog import JOBS
-
-
-def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+from tests.support.compare import plan_of
 
 
 @pytest.fixture
@@ -73,3 +67,30 @@ def test_a_lookup_spreads_a_hot_key_over_several_tasks(spark):
 
     assert joined.toArrow().num_rows == 100_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_hot_keys_are_all_salted_even_if_too_many_to_list(cramped, monkeypatch):
+    monkeypatch.setattr(hot_keys, "_MAX_LISTED_KEYS", 1)
+    rows = cramped.range(0, 2000, 1, 20).selectExpr("if(id < 1990, id % 5, id) as key", "id")
+    entries = cramped.range(3000).selectExpr("id as key", "-id as entry")
+
+    joined = salted_lookup(rows, entries, ["key"])
+
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 2000 and all(row.entry == -row.key for row in found)
+    assert all(len({row.task for row in found if row.key == key}) > 1 for key in range(5))
+
+
+def test_the_matches_of_a_common_name_come_from_several_tasks(cramped, data):
+    data.add("sponsorship_export", [(f"S{n}", "Acme") for n in range(30)])
+    data.add("booked_accounts", [(f"B{n}", "Acne") for n in range(20)])
+
+    pairs = JOBS["match_orphan_accounts"](cramped, data.path)
+
+    found = pairs.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row[:2] for row in found}) == len(found) == 600
+    assert len({row.task for row in found}) > 1
+
+
+def test_the_weekly_trend_does_not_return_to_its_source(plan):
+    assert "rep_activity" not in plan("kpi_wow_trend")
