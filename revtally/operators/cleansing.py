@@ -27,12 +27,16 @@ def select_standard(
     return rows.select(*keep, *types).withColumns(converted).withColumnsRenamed(dict(renames or {}))
 
 
+def trim_texts(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Trim those of the columns that hold text, and make blank text null."""
+    texts = [name for name in columns if isinstance(rows.schema[name].dataType, StringType)]
+    return rows.withColumns({name: F.expr(f"nullif(trim(`{name}`), '')") for name in texts})
+
+
 def cleanse(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Trim text, make blank text null and make null numbers 0, by default in all columns."""
     columns = rows.columns if columns is None else columns
-    texts = [name for name in columns if isinstance(rows.schema[name].dataType, StringType)]
-    trimmed = {name: F.expr(f"nullif(trim(`{name}`), '')") for name in texts}
-    return rows.withColumns(trimmed).fillna(0, columns)
+    return trim_texts(rows, columns).fillna(0, columns)
 
 
 def split(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revtally.operators.copies import COPIES
 from revtally.policy import DEFAULT_REPORT_DATE
 from revtally.reports import accounts, discrepancies, identities, reconciliation
 from revtally.session import concurrently
@@ -77,7 +78,7 @@ def inner_join_loss_audit(
 ) -> DataFrame:
     """How many rows and how much revenue an inner join on account id would drop, and why.
 
-    The rows themselves go to the exception log with their fate.
+    The rows themselves go to the exception log, whole and in every copy, with their fate.
     """
     booked, redirects = read_tables(spark, data_dir, "booked_accounts", "account_redirects")
     known_ids = materialize(reconciliation.known_account_ids(booked, redirects))
@@ -86,16 +87,17 @@ def inner_join_loss_audit(
         "revenue_bookings": F.col("booking_value"),
         "activity_log": F.lit(0),
     }
-    tables = {name: read_table(spark, data_dir, name).drop("notes") for name in amounts}
     outputs = Outputs(spark, out_dir)
 
-    def log_unmatched(name: str) -> None:
-        lost = reconciliation.lost_rows(tables[name], known_ids)
+    def audit(name: str) -> DataFrame:
+        rows = read_table(spark, data_dir, name)
+        fates = materialize(reconciliation.join_fates(rows, amounts[name], known_ids))
+        lost = fates.dropna(subset="lost").selectExpr("lost.*", "fate", f"row_count as {COPIES}")
         outputs.log_exceptions(f"unmatched_accounts/{name}", lost)
+        return fates
 
-    concurrently(spark, *[partial(log_unmatched, name) for name in tables])
-    valued = {name: rows.withColumn("amount", amounts[name]) for name, rows in tables.items()}
-    return reconciliation.join_losses(valued, known_ids)
+    fates = concurrently(spark, *[partial(audit, name) for name in amounts])
+    return reconciliation.join_losses(dict(zip(amounts, fates)))
 
 
 def explain_discrepancies(
@@ -103,8 +105,9 @@ def explain_discrepancies(
 ) -> DataFrame:
     """Each account's revenue variance split into its likely causes and an unexplained rest.
 
-    The causes are repeated rows, retired ids, credit notes, mistyped amounts, timing and missing
-    amounts. They add up to the variance, so only the rest needs to be investigated by hand.
+    The causes are repeated rows, retired ids, credit notes, mistyped amounts, timing, missing
+    amounts and missing rows. They add up to the variance, so only the rest needs to be investigated
+    by hand.
     """
     tables = read_tables(spark, data_dir, *REVENUE_SYSTEMS, "revenue_bookings")
     return discrepancies.explain_variances(*tables, _current_ids(spark, data_dir), as_of)
@@ -143,6 +146,14 @@ def sponsor_renewals(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.renewals(read_table(spark, data_dir, "sponsorship_export"))
 
 
+def event_inventory_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each event sold per sponsorship level: floor space, speaking sessions and revenue.
+
+    Floor space is limited, so the revenue per square foot shows which levels are underpriced.
+    """
+    return accounts.inventory_yield(read_table(spark, data_dir, "sponsorship_export"))
+
+
 def account_revenue_concentration(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:

@@ -1,12 +1,12 @@
 """Jobs on single deals and their change feed."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtally.policy import DEFAULT_REPORT_DATE
-from revtally.reports import contacts, deal_changes, deals
+from revtally.reports import contacts, deal_changes, deals, waterfall
 from revtally.sources.tables import read_table, read_tables
 from revtally.storage.outputs import Outputs
 from revtally.storage.scratch import materialize, materialize_measured
@@ -35,9 +35,25 @@ def stale_open_deals(
 def open_deal_health(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """Every deal not known to be closed with its health label, the active ones included."""
+    """Every deal whose newest row is not closed, with its health label, active ones included."""
     bookings, log = read_tables(spark, data_dir, "revenue_bookings", "activity_log")
-    return deals.open_deal_health(bookings, log, as_of, exceptions_only=False, strict=True)
+    values = (*deal_changes.BOOKING_VALUES, "account_id", "stage", "created_date")
+    newest = materialize(deal_changes.extracted_deals(bookings, values))
+    return deals.open_deal_health(newest, log, as_of, exceptions_only=False, strict=True)
+
+
+def open_book_waterfall(
+    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_REPORT_DATE, weeks: int = 100
+) -> DataFrame:
+    """Each past week's change in the value of open deals: entered, repriced, won, lost, removed.
+
+    It tells a book that shrinks through wins from one that shrinks through losses and deletions.
+    The past is rebuilt from the extract's dates and the change feed.
+    """
+    this_week = as_of - timedelta(days=as_of.weekday())
+    span = this_week - timedelta(weeks=weeks), this_week - timedelta(weeks=1)
+    tables = read_tables(spark, data_dir, "revenue_bookings", "deal_updates")
+    return waterfall.open_book_waterfall(*tables, *span)
 
 
 def open_deal_snapshots(
@@ -80,9 +96,12 @@ def quarter_outlook_by_manager(
 def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel of closed deals per product: how many reach each stage and get past it.
 
-    The stage with the lowest conversion or the most lost value is where coaching pays most.
+    The stage with the lowest conversion or the most lost value is where coaching pays most. Each
+    deal counts once, by its newest row.
     """
-    return deals.funnel(read_table(spark, data_dir, "revenue_bookings"))
+    bookings = read_table(spark, data_dir, "revenue_bookings")
+    values = (*deal_changes.BOOKING_VALUES, "product_type", "stage")
+    return deals.funnel(deal_changes.extracted_deals(bookings, values))
 
 
 def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

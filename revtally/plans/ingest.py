@@ -1,21 +1,25 @@
 """Jobs that load the delivered CSV files and validate the deliveries.
 
-Files are loaded into the tables of `out_dir` once. `periods` names those to load again anyway.
+Files are loaded into the tables of `out_dir` when they are new or have gained lines. `periods`
+names those to load again anyway.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revtally.operators.checks import Range
 from revtally.operators.cleansing import split
 from revtally.operators.versions import greatest_per_key
-from revtally.policy import DEFAULT_REPORT_DATE
+from revtally.policy import DEFAULT_REPORT_DATE, DELIVERED_RANGES
 from revtally.reports import deliveries, formulas, recurring
-from revtally.sources import landing, layouts
+from revtally.session import concurrently
+from revtally.sources import landing, layouts, parsing
 from revtally.sources.exports import Exports
+from revtally.sources.headers import HeaderTable
 from revtally.sources.loading import file_counts, load_sources
 from revtally.sources.tables import CSV_NAMES, read_table
 from revtally.storage.outputs import Outputs
@@ -97,6 +101,51 @@ def ingest_forecasting_data(
     return _ingest(spark, data_dir, layouts.FORECASTING_DATA, periods, out_dir)
 
 
+def ingest_by_header(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    periods: Collection[date] = (),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Load every source's files by their own header, and return what became of each line.
+
+    Unlike the other loads, it accepts files whose columns are reordered, added or absent, so a
+    source system that changes its export does not lose a whole delivery to the quarantine.
+    """
+    exports, outputs = Exports.read(spark, data_dir), Outputs(spark, out_dir)
+    tables = load_sources(exports, outputs, *layouts.LAYOUTS, reload=periods, kind=HeaderTable)
+    return reduce(DataFrame.union, [deliveries.line_outcomes(t.lines(), t.layout) for t in tables])
+
+
+def check_delivered_ranges(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ranges: Mapping[str, Range] = DELIVERED_RANGES,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Every delivered number that is too low or too high, by line and field.
+
+    It catches absurd values before they reach a dashboard. Their records are logged whole and
+    continue unchanged; nothing is held. `ranges` goes by the names in the files' headers.
+    """
+    exports, outputs = Exports.read(spark, data_dir), Outputs(spark, out_dir)
+    current = exports.current_files()
+
+    def check(layout: layouts.Layout) -> DataFrame:
+        lines = exports.data_lines(current[layout.name])
+        parsed = parsing.parse_lines(lines, layout, keep_blanks=True)
+        offences = materialize(deliveries.range_offences(parsed, layout, ranges))
+        outputs.log_exceptions(f"implausible_numbers/{layout.name}", offences, ["line_id", "field"])
+        return offences.select(
+            "line_id", "field", "file_id", "source_name", "period_start", "value", "side"
+        )
+
+    checks = [partial(check, layout) for layout in layouts.LAYOUTS]
+    return reduce(DataFrame.union, concurrently(spark, *checks))
+
+
 def upsert_commission_quota(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:

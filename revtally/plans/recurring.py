@@ -6,19 +6,22 @@ or doubts goes to the exception log.
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timedelta
+from functools import partial, reduce
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtally import policy
-from revtally.functions.periods import in_span
+from revtally.functions.membership import is_among
 from revtally.functions.sales import is_won
-from revtally.operators.checks import outside
+from revtally.operators.checks import compare_stages, count_stages, outside
 from revtally.operators.cleansing import split
 from revtally.operators.versions import greatest_per_key
 from revtally.reports import activity, commission, forecast, formulas, quota, recurring
-from revtally.sources import layouts
+from revtally.session import concurrently
+from revtally.sources import layouts, parsing
 from revtally.sources.exports import Exports
 from revtally.sources.loading import SourceTable, load_sources
 from revtally.storage.audit import RowAudit
@@ -26,37 +29,67 @@ from revtally.storage.outputs import Outputs
 from revtally.storage.scratch import materialize
 
 
+def _the_beginning(period: date) -> date:
+    return date.min
+
+
+def _new_year(period: date) -> date:
+    return date(period.year, 1, 1)
+
+
+def _the_period(period: date) -> date:
+    return period
+
+
 @dataclass(frozen=True)
 class Report:
     """A recurring report. `steps` takes the outputs, an audit and the records of each source.
 
     The audit follows the records of the first source, which also sets the report's rhythm.
-    `date_column` places a row in its week or month. A report `looks_back` if its rows depend on
-    records of earlier periods, as changes and running totals do.
+    `date_column` places a row in its week or month. Changes and running totals depend on earlier
+    records too: `looks_back_to` gives the first day of those for a period, and `undated_first`
+    says that records without a date count as earlier than all.
     """
 
     name: str
     sources: tuple[layouts.Layout, ...]
     steps: Callable[..., DataFrame]
     date_column: str | None = None
-    looks_back: bool = True
+    looks_back_to: Callable[[date], date] = _the_beginning
+    undated_first: bool = False
 
     def period(self) -> Column:
         """The first day of each row's week or month."""
         return F.trunc(self.date_column, self.sources[0].period)
 
+    def edition(self, loaded: list[SourceTable], period: date) -> str:
+        """A fingerprint of the loads of those files whose records bear on the period's rows."""
+        loads = []
+        for table in self._tables(loaded):
+            span = (self.looks_back_to(period), period)
+            first, last = (table.layout.period_of(day).isoformat() for day in span)
+            for file_id, file in sorted(table.files().items()):
+                in_span = any(first <= start <= last for start in file["periods"])
+                if in_span or (self.undated_first and file["undated"]):
+                    loads.append((file_id, file["edition"]))
+        return sha256(repr(loads).encode()).hexdigest()[:16]
+
     def build(
         self, outputs: Outputs, loaded: list[SourceTable], periods: Collection[date] = ()
     ) -> DataFrame:
-        """The report's rows for at least the given periods, by default for all."""
+        """The report's rows, which are right for the given periods, by default for all."""
+        main, *others = self._tables(loaded)
+        records, count = main.records(), main.total("valid_records")
+        if periods and (first := self.looks_back_to(min(periods))) > date.min:
+            day = F.col(main.layout.dated_by)
+            records = records.where((day >= F.lit(first)) | day.isNull())
+            count = records.count()
+        with RowAudit(outputs, self.name, count) as audit:
+            return self.steps(outputs, audit, records, *[table.records() for table in others])
+
+    def _tables(self, loaded: list[SourceTable]) -> list[SourceTable]:
         tables = {table.layout.name: table for table in loaded}
-        records, *others = [tables[source.name].records() for source in self.sources]
-        if periods and not self.looks_back:
-            end = self.sources[0].period_after(max(periods))
-            wanted = in_span(self.date_column, min(periods), end)
-            records = records.where(wanted | F.isnull(self.date_column))
-        with RowAudit(outputs, self.name, records.count()) as audit:
-            return self.steps(outputs, audit, records, *others)
+        return [tables[source.name] for source in self.sources]
 
     def write(self, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
         """Load what is new, build the report and overwrite its last edition."""
@@ -82,11 +115,24 @@ def _tracker(outputs: Outputs, audit: RowAudit, counters: DataFrame) -> DataFram
     return audit.unchanged("weekly movement", recurring.progression_tracker(weeks))
 
 
+def _dated_wins(outputs: Outputs, audit: RowAudit, deals: DataFrame) -> DataFrame:
+    won, dated = is_won().eqNullSafe(True), F.isnotnull("close_date")
+    undated = deals.where(won & ~dated)
+    wins, _ = concurrently(
+        outputs.spark,
+        partial(audit.filtered, "won and dated", deals, won & dated, won & ~dated, ~won),
+        partial(outputs.log_exceptions, "wins_without_close_date", undated, ["line_id"]),
+    )
+    return wins
+
+
+def _regions(outputs: Outputs, audit: RowAudit, deals: DataFrame) -> DataFrame:
+    quarters = recurring.booked_quarters(_dated_wins(outputs, audit, deals))
+    return audit.grouped("quarterly totals", quarters).withColumnRenamed("records", "deals")
+
+
 def _bookings(outputs: Outputs, audit: RowAudit, deals: DataFrame) -> DataFrame:
-    won, not_won = split(deals, is_won())
-    dated, undated = split(won, F.isnotnull("close_date"))
-    audit.routed("won and dated", dated, undated, not_won)
-    outputs.log_exceptions("wins_without_close_date", undated, ["line_id"])
+    dated = _dated_wins(outputs, audit, deals)
     months = audit.grouped("monthly totals", recurring.booked_months(dated))
     moving = formulas.with_monthly_movement(months, "booking_month")
     return audit.unchanged("monthly movement", moving.withColumnRenamed("records", "deals"))
@@ -131,7 +177,7 @@ DASHBOARD = Report(
     sources=(layouts.REP_ACTIVITY, layouts.COMMISSION_QUOTA),
     steps=_dashboard,
     date_column="week_start_date",
-    looks_back=False,
+    looks_back_to=_the_period,
 )
 TRACKER = Report(
     name="weekly_sales_progression_tracker",
@@ -150,19 +196,28 @@ FORECASTING_FILE = Report(
     sources=(layouts.FORECASTING_DATA,),
     steps=_forecasting,
     date_column="forecast_month",
-    looks_back=False,
+    looks_back_to=_the_period,
 )
 COMMISSION_REGISTER = Report(
     name="monthly_commission_register",
     sources=(layouts.COMMISSION_QUOTA,),
     steps=_commissions,
     date_column="month",
+    looks_back_to=_new_year,
 )
 REVENUE_VIEW = Report(
     name="sponsorship_reconciliation_report",
     sources=(layouts.SPONSORSHIP_EXPORT, layouts.REVENUE_BOOKINGS),
     steps=_revenue_view,
 )
+REGION_FILE = Report(
+    name="quarterly_region_file",
+    sources=(layouts.REVENUE_BOOKINGS,),
+    steps=_regions,
+)
+
+WEEKLY_REPORTS = (DASHBOARD, TRACKER)
+MONTHLY_REPORTS = (BOOKINGS_FILE, FORECASTING_FILE, COMMISSION_REGISTER)
 
 
 def weekly_rep_activity_dashboard(
@@ -226,3 +281,82 @@ def sponsorship_reconciliation_report(
     as are accounts with won bookings but no sponsorship.
     """
     return REVENUE_VIEW.write(spark, data_dir, out_dir)
+
+
+def quarterly_region_file(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
+    """Write won revenue, number of deals and largest deal per region and quarter of closing.
+
+    It takes the same wins as the monthly bookings file, so the two add up to the same totals.
+    """
+    return REGION_FILE.write(spark, data_dir, out_dir)
+
+
+def current_exception_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = policy.DEFAULT_REPORT_DATE,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Write which accounts' revenue is newly flagged, still flagged or cleared since last week.
+
+    Last week's flags are worked out from the files that had arrived by then, not from an earlier
+    output, so a rerun gives the same report. The lines that count for no account are written
+    beside it.
+    """
+    exports, outputs = Exports.read(spark, data_dir), Outputs(spark, out_dir)
+    last_run = datetime.combine(as_of - timedelta(weeks=1), policy.REPORT_TIME)
+    previous_files = exports.as_of(last_run).current_files()
+    tables = load_sources(exports, outputs, *REVENUE_VIEW.sources)
+
+    def both_runs(table: SourceTable) -> DataFrame:
+        layout, current = table.layout, table.files().keys()
+        previous = previous_files[layout.name].keys()
+        replaced = parsing.parse_lines(exports.data_lines(previous - current), layout)
+        records = table.records().union(parsing.accepted_records(materialize(replaced), layout))
+        runs = {"this_run": current, "previous_run": previous}
+        return records.withColumns({run: is_among("file_id", ids) for run, ids in runs.items()})
+
+    def left_out(table: SourceTable) -> DataFrame:
+        reason = F.when(parsing.is_rejected(), F.col("reason")).otherwise("no_account")
+        lines = table.lines().where(parsing.is_rejected() | F.isnull("account_id"))
+        source = F.lit(table.layout.name).alias("source_name")
+        return lines.select("line_id", "file_id", source, reason.alias("reason"), "line_text")
+
+    report = materialize(recurring.exception_changes(*map(both_runs, tables)))
+    outputs.write_report("current_exception_lines", reduce(DataFrame.union, map(left_out, tables)))
+    outputs.write_report("current_exception_report", report)
+    return report
+
+
+def report_stage_counts(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
+    """The row count after each stage of the five recurring reports, from lines to report rows.
+
+    The first three counts are those of the load and the last is that of the report itself. A change
+    above 5% raises an alert.
+    """
+    exports, outputs = Exports.read(spark, data_dir), Outputs(spark, out_dir)
+    reports = (*WEEKLY_REPORTS, *MONTHLY_REPORTS)
+    sources = {source.name: source for report in reports for source in report.sources}
+    tables = dict(zip(sources, load_sources(exports, outputs, *sources.values())))
+
+    def stages_of(report: Report) -> DataFrame:
+        total = tables[report.sources[0].name].total
+        rows = report.build(outputs, list(tables.values()))
+        counts = count_stages({"final_output": rows}).selectExpr(
+            f"{total('data_lines')}L as raw_extract",
+            f"{total('data_lines') - total('malformed_lines')}L as after_parsing",
+            f"{total('valid_records')}L as after_validation",
+            "final_output",
+        )
+        return compare_stages(counts).select(F.lit(report.name).alias("report"), "*")
+
+    flows = concurrently(spark, *[partial(stages_of, report) for report in reports])
+    stages = materialize(reduce(DataFrame.union, flows))
+    in_alert = stages.where(F.col("validation_status") == policy.ROW_CHANGE_ALERT)
+    outputs.alert("report_stage_counts", in_alert)
+    return stages.orderBy("report", "stage_order")

@@ -1,8 +1,8 @@
 """The Monday and month-start entry points: load, validate, then publish or hold each period.
 
-A run can be stopped anywhere and started again. Files that are loaded are not read again, and
-periods that are already published from the same files are not written again. If a bad re-sent
-file holds a period that was published before, its last good edition stays in place.
+A run can be stopped anywhere and started again. Files that have not changed are not read again, and
+a period is only written again if a file with records that bear on it has changed. If a bad re-sent
+file holds a period that was published before, its rows are withdrawn.
 """
 
 import logging
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from revtally.functions.membership import is_among
 from revtally.plans import recurring
-from revtally.plans.recurring import Report
+from revtally.plans.recurring import MONTHLY_REPORTS, WEEKLY_REPORTS, Report
 from revtally.reports import deliveries
 from revtally.session import concurrently
 from revtally.sources import layouts
@@ -26,12 +26,6 @@ from revtally.storage.outputs import Outputs
 from revtally.storage.scratch import materialize_measured
 
 WEEKLY_SOURCES = (layouts.REP_ACTIVITY, layouts.SPONSORSHIP_EXPORT)
-WEEKLY_REPORTS = (recurring.DASHBOARD, recurring.TRACKER)
-MONTHLY_REPORTS = (
-    recurring.BOOKINGS_FILE,
-    recurring.FORECASTING_FILE,
-    recurring.COMMISSION_REGISTER,
-)
 
 log = logging.getLogger(__name__)
 
@@ -65,33 +59,33 @@ class _Run:
         return outcomes
 
     def publish(self, report: Report, outcomes: DataFrame) -> None:
-        """Write the cleared periods that are out of date. A held period is not touched.
+        """Write the cleared periods that are out of date, and withdraw those that are now held.
 
-        The note of what is published changes last, so a stopped run is simply done again.
+        Such periods leave the note before their files change and return to it afterwards, so a
+        stopped run is simply done again.
         """
-        published = VersionedNote(self.outputs.progress / "published" / report.name, {})
-        edition, due = self._edition(report), []
-        for period, outcome in sorted(outcomes.select("period_start", "outcome").collect()):
-            if outcome == "held":
-                log.info("%s is held for %s", report.name, period)
-            elif published.content.get(str(period)) != edition:
-                due.append(period)
+        note = VersionedNote(self.outputs.progress / "published" / report.name, {})
+        due = {
+            period: state
+            for period, outcome in outcomes.select("period_start", "outcome").collect()
+            if (state := {"outcome": outcome, "edition": report.edition(self.loaded, period)})
+            != note.content.get(str(period))
+        }
+        held = {period for period, state in due.items() if state["outcome"] == "held"}
         if due:
-            self._write(report, due)
-            published.save(published.content | dict.fromkeys(map(str, due), edition))
-        log.info("%s: %d periods written", report.name, len(due))
-
-    def _edition(self, report: Report) -> str:
-        """A fingerprint of the files behind a report. A late row in any can change any period."""
-        tables = [table for table in self.loaded if table.layout in report.sources]
-        return "-".join(table.fingerprint() for table in tables)
-
-    def _write(self, report: Report, periods: list[date]) -> None:
-        rows = report.build(self.outputs, self.loaded, periods)
+            settled = {str(period): state for period, state in due.items()}
+            note.save({start: was for start, was in note.content.items() if start not in settled})
+            self._write(report, due.keys() - held, held)
+            note.save(note.content | settled)
+        log.info("%s: %d periods written, %d held", report.name, len(due) - len(held), len(held))
+
+    def _write(self, report: Report, cleared: set[date], held: set[date]) -> None:
+        rows = report.build(self.outputs, self.loaded, cleared | held)
         undated = rows.where(report.period().isNull())
+        self.outputs.withdraw_periods(report.name, rows, held)
         concurrently(
             self.outputs.spark,
-            partial(self.outputs.publish_periods, report.name, rows, report.period(), periods),
+            partial(self.outputs.publish_periods, report.name, rows, report.period(), cleared),
             partial(self.outputs.log_exceptions, f"rows_without_period/{report.name}", undated),
         )
 

@@ -98,3 +98,19 @@ ACTIVITY_RANGES = {
     "deals_closed": COUNTER_RANGE,
     "booking_value": BOOKING_VALUE_RANGE,
 }
+DELIVERED_RANGES = {
+    "calls_made": COUNTER_RANGE,
+    "meetings_booked": COUNTER_RANGE,
+    "proposals_sent": COUNTER_RANGE,
+    "deals_closed": COUNTER_RANGE,
+    "revenue": BOOKING_VALUE_RANGE,
+    "sponsorship_revenue": BOOKING_VALUE_RANGE,
+    "Opp_Amt": BOOKING_VALUE_RANGE,
+    "cy_forecast": BOOKING_VALUE_RANGE,
+    "fb_forecast": BOOKING_VALUE_RANGE,
+    "actual_bookings": BOOKING_VALUE_RANGE,
+    "quota": BOOKING_VALUE_RANGE,
+    "commission_rate": COMMISSION_RATE_RANGE,
+    "booth_size_sqft": (0, None),
+    "consecutive_years": (0, None),
+}

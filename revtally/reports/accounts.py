@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revtally.functions.arithmetic import MONEY_TOTAL, money_total, percent, ratio
+from revtally.functions.arithmetic import MONEY_TOTAL, money_total, or_zero, percent, ratio
+from revtally.functions.csv_text import yes_no
 from revtally.functions.periods import in_year, quarter_start
 from revtally.functions.sales import is_won
-from revtally.operators.ranking import with_overall_standing
+from revtally.operators.cleansing import trim_texts
+from revtally.operators.ranking import with_overall_standing, with_total
 from revtally.storage.scratch import materialize, materialize_measured
 
 
@@ -113,3 +115,30 @@ def revenue_concentration(bookings: DataFrame, as_of: date) -> DataFrame:
         ratio("won_value", "org_total").alias("share"),
         ratio("org_cumulative", "org_total").alias("cumulative_share"),
     )
+
+
+def inventory_yield(sponsorships: DataFrame) -> DataFrame:
+    """Contracts, sessions, floor space and revenue per event and sponsorship level.
+
+    A contract has a booth if its size is positive, and only those count for the revenue per foot.
+    """
+    key, has_booth = ["event_name", "sponsorship_level"], F.col("booth_size_sqft") > 0
+    levels = materialize(
+        trim_texts(sponsorships, key)
+        .groupBy(key)
+        .agg(
+            F.count("*").alias("contracts"),
+            F.count_distinct("account_id").alias("sponsors"),
+            money_total("sponsorship_revenue").alias("revenue"),
+            F.count_if(yes_no("speaking_session")).alias("speaking_sessions"),
+            F.count_if(has_booth).alias("booths"),
+            or_zero(F.sum(F.when(has_booth, F.col("booth_size_sqft")))).alias("booth_sqft"),
+            money_total(F.when(has_booth, F.col("sponsorship_revenue"))).alias("booth_revenue"),
+        )
+    )
+    return (
+        with_total(levels, "revenue", ["event_name"], "event_revenue")
+        .withColumn("revenue_per_sqft", ratio("booth_revenue", "booth_sqft"))
+        .withColumn("share_of_event", ratio("revenue", "event_revenue"))
+        .drop("booth_revenue", "event_revenue")
+    )

@@ -1,6 +1,6 @@
 """Judging the delivered files: are they complete, on time and of the expected shape?"""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from revtally import policy
 from revtally.functions import csv_text
 from revtally.functions.arithmetic import percent
+from revtally.operators.checks import Range, outside
 from revtally.operators.joins import lookup
+from revtally.sources import parsing
 from revtally.sources.exports import Exports, per_source
 from revtally.sources.inference import infer_types
 from revtally.sources.layouts import Layout
@@ -98,6 +100,40 @@ def source_reliability(checked: DataFrame) -> DataFrame:
     )
 
 
+def line_outcomes(parsed: DataFrame, layout: Layout) -> DataFrame:
+    """Lines parsed by header in a shape that all sources share, with values only if loaded."""
+
+    def if_loaded(column: str | None, kind: str) -> Column:
+        value = F.col(column) if column in layout.columns else F.lit(None).cast(kind)
+        return F.when(~parsing.is_rejected(), value)
+
+    return parsed.select(
+        "line_id",
+        "file_id",
+        F.lit(layout.name).alias("source_name"),
+        F.when(parsing.is_rejected(), F.col("reason")).otherwise("loaded").alias("outcome"),
+        "absent_columns",
+        *[if_loaded(key, "string").alias(key) for key in parsing.KEY_COLUMNS],
+        if_loaded(layout.dated_by, "date").alias("record_date"),
+        if_loaded(layout.amount, csv_text.MONEY.spark_type).alias("amount"),
+    )
+
+
+def range_offences(parsed: DataFrame, layout: Layout, ranges: Mapping[str, Range]) -> DataFrame:
+    """Each record once for every `field` whose `value` is out of range, with the `side`."""
+
+    def offence(field: str) -> Column:
+        column, (low, high) = layout.renames.get(field, field), ranges.get(field, (None, None))
+        side = F.when(outside(column, (low, None)), "low").otherwise("high").alias("side")
+        value = F.col(column).cast("decimal(20,4)").alias("value")
+        found = F.struct(F.lit(field).alias("field"), value, side)
+        return F.when(~parsing.is_rejected() & outside(column, (low, high)), found)
+
+    numbers = [field for field, kind in layout.kept_fields.items() if kind in parsing.RANGES]
+    offences = F.array_compact(F.array([offence(field) for field in numbers]))
+    return parsed.select("*", F.inline(offences)).drop("reason", "line_text")
+
+
 def inferred_schemas(exports: Exports) -> DataFrame:
     """The type that each column of each source has in its current files, declared types aside."""
     line = F.col("line_text")

@@ -173,28 +173,30 @@ def _join_fate() -> Column:
     )
 
 
-def lost_rows(rows: DataFrame, known_ids: DataFrame) -> DataFrame:
-    """The rows that an inner join to the bookings system would drop, with their `fate`."""
-    looked_up = salted_lookup(rows, known_ids, ["account_id"]).withColumn("fate", _join_fate())
-    return looked_up.where(F.col("fate") != "matched").drop("is_booked")
-
-
-def join_losses(tables: dict[str, DataFrame], known_ids: DataFrame) -> DataFrame:
-    """Rows, accounts and amount per fate, for named frames of `account_id` and `amount`."""
-    per_account = [
-        rows.groupBy("account_id")
-        .agg(F.count("*").alias("row_count"), money_total("amount").alias("amount"))
-        .withColumn("table_name", F.lit(name))
-        for name, rows in tables.items()
-    ]
+def join_fates(rows: DataFrame, amount: Column, known_ids: DataFrame) -> DataFrame:
+    """In one pass, the `row_count` and `amount` per account with its `fate` in an inner join.
+
+    Where the join would drop them, there is one such count for each distinct `lost` row.
+    """
+    lost = F.when(F.col("fate") != "matched", F.struct(rows.columns))
+    return (
+        salted_lookup(rows, known_ids, ["account_id"])
+        .withColumn("fate", _join_fate())
+        .groupBy("account_id", "fate", lost.alias("lost"))
+        .agg(F.count("*").alias("row_count"), money_total(amount).alias("amount"))
+    )
+
+
+def join_losses(fates: dict[str, DataFrame]) -> DataFrame:
+    """Rows, accounts and amount per table and fate, from the `join_fates` of named tables."""
+    named = [fates[name].drop("lost").withColumn("table_name", F.lit(name)) for name in fates]
     table_size = F.sum("row_count").over(Window.partitionBy("table_name"))
     return (
-        reduce(DataFrame.union, per_account)
-        .join(known_ids, "account_id", "left")
-        .groupBy("table_name", _join_fate().alias("fate"))
+        reduce(DataFrame.union, named)
+        .groupBy("table_name", "fate")
         .agg(
             F.sum("row_count").alias("row_count"),
-            F.count("account_id").alias("accounts"),
+            F.count_distinct("account_id").alias("accounts"),
             money_total("amount").alias("amount"),
         )
         .withColumn("table_size", table_size)

@@ -1,10 +1,10 @@
 """The recurring weekly and monthly reports, from the records of the delivered files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revtally import policy
-from revtally.functions.arithmetic import growth_percent, money_difference, percent
+from revtally.functions.arithmetic import growth_percent, money_difference, money_sum, percent
 from revtally.functions.periods import month_start
 from revtally.functions.sales import activity_flag, is_won
 from revtally.operators.joins import lookup
@@ -68,6 +68,16 @@ def booked_months(won_deals: DataFrame) -> DataFrame:
     )
 
 
+def booked_quarters(won_deals: DataFrame) -> DataFrame:
+    """Revenue, number of `records` and largest deal per region and quarter of closing."""
+    quarter = (F.year("close_date").alias("yr"), F.quarter("close_date").alias("qtr"))
+    return won_deals.groupBy("region", *quarter).agg(
+        F.sum("amount").alias("revenue"),
+        F.count("*").alias("records"),
+        F.max("amount").alias("max_deal_size"),
+    )
+
+
 def sponsor_totals(sponsorships: DataFrame) -> DataFrame:
     """Sponsorship revenue per account, with the number of `records` behind it."""
     return sponsorships.groupBy("account_id").agg(
@@ -95,3 +105,39 @@ def revenue_view(sponsors: DataFrame, won: DataFrame) -> DataFrame:
         .join(won, "account_id", "left")
         .withColumns({"discrepancy": discrepancy, "flag": flag})
     )
+
+
+def exception_changes(sponsorships: DataFrame, deals: DataFrame) -> DataFrame:
+    """The accounts that either of two runs flags, with their `state`: new, standing or cleared.
+
+    Records say in `this_run` and `previous_run` where they count, so one shuffle serves both runs.
+    """
+    shared = ("account_id", "this_run", "previous_run")
+    entries = sponsorships.select(*shared, "sponsorship_revenue").unionByName(
+        deals.where(is_won()).select(*shared, "amount"), allowMissingColumns=True
+    )
+
+    def figures(run: str) -> dict[str, Column]:
+        sponsored, booked = (
+            money_sum(F.when(F.col(run), F.col(name))) for name in ("sponsorship_revenue", "amount")
+        )
+        discrepancy = F.abs(money_difference(sponsored, booked))
+        return {
+            "sponsorship_revenue": sponsored,
+            "booked_revenue": booked,
+            "discrepancy": discrepancy,
+            "flag": F.when(sponsored.isNull() != booked.isNull(), "unmatched")
+            .when(discrepancy > policy.VARIANCE_TOLERANCE, "variance")
+            .otherwise("ok"),
+        }
+
+    now, before = figures("this_run"), figures("previous_run")
+    columns = now | {f"prev_{name}": before[name] for name in ("discrepancy", "flag")}
+    is_ok, was_ok = F.col("flag") == "ok", F.col("prev_flag") == "ok"
+    return (
+        entries.dropna(subset="account_id")
+        .groupBy("account_id")
+        .agg(*[value.alias(name) for name, value in columns.items()])
+        .where(~(is_ok & was_ok))
+        .withColumn("state", F.when(is_ok, "cleared").when(was_ok, "new").otherwise("standing"))
+    )

@@ -6,7 +6,7 @@ files get. Lists of file ids are therefore small, and are pushed into the scan o
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,6 +64,16 @@ class Exports:
             current[delivery.source_name][delivery.file_id] = delivery.period_start
         return current
 
+    def file_sizes(self) -> dict[int, int]:
+        """The number of lines of each listed file that has any. Only their ids are read."""
+        sizes = self.lines.groupBy("file_id").count()
+        return dict(sizes.join(F.broadcast(self.register), "file_id", "left_semi").collect())
+
+    def as_of(self, moment: datetime) -> "Exports":
+        """The files that had arrived by a moment in UTC."""
+        arrived = self.register.where(f"arrived_at <= timestamp_ntz '{moment}'")
+        return Exports(arrived, self.lines)
+
     def data_lines(self, file_ids: Iterable[int]) -> DataFrame:
         """The lines of the given files with their `source_name` and `period_start`.
 

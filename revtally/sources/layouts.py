@@ -12,7 +12,8 @@ class Layout:
     """The fields of one source's files and the columns they become.
 
     One file is due per `period`, a 'week' or a 'month'. Fields without an entry in `types` are
-    text. `amount` names the column that control totals sum.
+    text. `amount` names the column that control totals sum, and `dated_by` the one that places a
+    record in a period. `unused` fields are checked but become no column.
     """
 
     name: str
@@ -20,8 +21,9 @@ class Layout:
     header: str
     types: dict[str, FieldType]
     amount: str
+    dated_by: str | None = None
     renames: dict[str, str] = field(default_factory=dict)
-    unused: tuple[str, ...] = ()
+    unused: tuple[str, ...] = ("record_status",)
     delimiter: str = ","
 
     @property
@@ -32,14 +34,17 @@ class Layout:
     @property
     def kept_fields(self) -> dict[str, FieldType]:
         """The fields that become columns of a record."""
-        dropped = ("record_status", *self.unused)
-        return {name: kind for name, kind in self.fields.items() if name not in dropped}
+        return {name: kind for name, kind in self.fields.items() if name not in self.unused}
 
     @property
     def columns(self) -> dict[str, FieldType]:
         """The columns of a record, under their standard names."""
         return {self.renames.get(name, name): kind for name, kind in self.kept_fields.items()}
 
+    def period_of(self, day: date) -> date:
+        """The first day of the source's week or month in which the day lies."""
+        return day - timedelta(day.weekday()) if self.period == "week" else first_of_month(day)
+
     def period_after(self, period_start: date) -> date:
         """The first day of the source's following week or month."""
         weekly = self.period == "week"
@@ -60,6 +65,7 @@ REP_ACTIVITY = Layout(
         "revenue": MONEY,
     },
     amount="revenue",
+    dated_by="week_start_date",
 )
 SPONSORSHIP_EXPORT = Layout(
     name="sponsorship_export",
@@ -81,8 +87,9 @@ REVENUE_BOOKINGS = Layout(
     "Opp_Amt,booking_status,Opp_Note,record_status",
     types={"create_date": DATE, "close_date": DATE, "Opp_Amt": MONEY},
     amount="amount",
+    dated_by="close_date",
     renames={"Opp_Amt": "amount"},
-    unused=("Opp_Note",),
+    unused=("Opp_Note", "record_status"),
 )
 FORECASTING_DATA = Layout(
     name="forecasting_data",
@@ -96,6 +103,7 @@ FORECASTING_DATA = Layout(
         "actual_bookings": MONEY,
     },
     amount="actual_bookings",
+    dated_by="forecast_month",
 )
 COMMISSION_QUOTA = Layout(
     name="commission_quota",
@@ -103,6 +111,7 @@ COMMISSION_QUOTA = Layout(
     header="rep_id,rep_name,manager_name,month,quota,actual_bookings,commission_rate,record_status",
     types={"month": DATE, "quota": MONEY, "actual_bookings": MONEY, "commission_rate": RATE},
     amount="actual_bookings",
+    dated_by="month",
 )
 
 LAYOUTS = (REP_ACTIVITY, SPONSORSHIP_EXPORT, REVENUE_BOOKINGS, FORECASTING_DATA, COMMISSION_QUOTA)

@@ -1,14 +1,16 @@
 """Loading delivered files into one stored table per source, each file parsed only once."""
 
+import json
 import logging
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from datetime import date
-from functools import partial, reduce
+from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from revtally.functions.arithmetic import money_total
+from revtally.functions.arithmetic import MONEY_TOTAL, money_total
 from revtally.functions.membership import is_among
 from revtally.session import concurrently
 from revtally.sources import parsing
@@ -16,12 +18,13 @@ from revtally.sources.exports import Exports
 from revtally.sources.layouts import Layout
 from revtally.storage.audit import RowAudit
 from revtally.storage.outputs import Outputs
-from revtally.storage.tables import PartitionedTable
+from revtally.storage.tables import PartitionedTable, Segment
 
 LINE_COLUMNS = "line_id bigint, file_id bigint, period_start date, reason string, line_text string"
 LINE_LOG_SCHEMA = """
     line_id bigint, file_id bigint, source_name string, period_start date, reason string,
     action string, line_text string"""
+FILE_COUNTS = ("data_lines", "valid_records", "test_or_deleted", "malformed_lines", "out_of_range")
 
 log = logging.getLogger(__name__)
 
@@ -32,47 +35,41 @@ class SourceTable:
     Batch loads take files whole and a stream takes them in pieces, so each has its own `area`.
     """
 
+    more_columns: tuple[str, ...] = ()
+
     def __init__(self, outputs: Outputs, layout: Layout, area: str = "files"):
         self.layout = layout
-        self._outputs = outputs
+        self.outputs = outputs
         self._log_name = f"{area}/{layout.name}"
         columns = [f"`{name}` {kind.spark_type}" for name, kind in layout.columns.items()]
-        schema = ", ".join([LINE_COLUMNS, *columns])
+        schema = ", ".join([LINE_COLUMNS, *columns, *self.more_columns])
         self._table = PartitionedTable(outputs.tables / area / layout.name, schema, "file_id")
 
-    def file_ids(self) -> set[int]:
-        """The files that have lines in the table."""
-        return self._table.partitions()
+    def files(self) -> dict[int, dict]:
+        """What was noted about each loaded file, so that no run has to scan it again.
+
+        That is its `FILE_COUNTS` and `amount_total`, the `lines` that it had, the `periods` in
+        which its records fall, the number of `undated` ones, which count for the file's own period,
+        and an `edition` that each load changes.
+        """
+        return self._table.facts()
 
-    def fingerprint(self) -> str:
-        """A short text that changes whenever a file is loaded, loaded again or removed."""
-        return self._table.fingerprint()
+    def total(self, count: str) -> int:
+        """One of the `FILE_COUNTS` over all files."""
+        return sum(file[count] for file in self.files().values())
+
+    def lines(self) -> DataFrame:
+        """All data lines as `parsing.parse_lines` returns them."""
+        return self._table.read()
 
     def records(self) -> DataFrame:
         """The typed, cleansed records, flagged ones included."""
-        accepted = self._table.read().where(~parsing.is_rejected())
-        return accepted.select("line_id", "file_id", "period_start", *self.layout.columns)
+        return parsing.accepted_records(self.lines(), self.layout)
 
     def logged_lines(self) -> DataFrame:
         """The exception log's rejected and flagged lines of the files now in the table."""
-        entries = (self._outputs.exceptions / self._log_name).read_parquet(LINE_LOG_SCHEMA)
-        return entries.where(is_among("file_id", self.file_ids()))
-
-    def file_counts(self) -> DataFrame:
-        """Per file with data lines, how many met which fate, and a control total."""
-        accepted = ~parsing.is_rejected()
-        return (
-            self._table.read()
-            .groupBy("file_id")
-            .agg(
-                F.count("*").alias("data_lines"),
-                F.count_if(accepted).alias("valid_records"),
-                F.count_if(F.col("reason") == parsing.TEST_OR_DELETED).alias("test_or_deleted"),
-                F.count_if(F.col("reason") == parsing.MALFORMED).alias("malformed_lines"),
-                F.count_if(accepted & parsing.is_out_of_range(self.layout)).alias("out_of_range"),
-                money_total(F.when(accepted, F.col(self.layout.amount))).alias("amount_total"),
-            )
-        )
+        entries = (self.outputs.exceptions / self._log_name).read_parquet(LINE_LOG_SCHEMA)
+        return entries.where(is_among("file_id", self.files()))
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this micro-batch of a stream of lines is already loaded."""
@@ -84,31 +81,67 @@ class SourceTable:
             self._table.clear(file_ids)
 
     def load(
-        self, lines: DataFrame, *, clear: Iterable[int] = (), batch_id: int | None = None
+        self,
+        exports: Exports,
+        sizes: Mapping[int, int],
+        *,
+        clear: Collection[int] = (),
+        batch_id: int | None = None,
     ) -> None:
-        """Add data lines and remove the files in `clear`, all at once or not at all.
+        """Add the lines of the files in `sizes` and remove those in `clear`, at once or not at all.
 
         The lines are parsed and written in one pass. They become visible after what was written
         has been counted against what was read, and the faulty ones are in the exception log.
         """
         read = Observation()
-        counted = lines.observe(read, F.count("*").alias("lines"))
-        segment = self._table.stage(parsing.parse_lines(counted, self.layout))
-        tally = segment.rows.agg(
-            F.count_if(~parsing.is_rejected()).alias("loaded"),
-            F.count_if(parsing.is_rejected()).alias("quarantined"),
-            F.collect_set("file_id").alias("file_ids"),
+        counted = self._data_lines(exports, set(sizes)).observe(read, F.count("*").alias("lines"))
+        segment = self._table.stage(self._parse(counted))
+        steps = partial(self._tally, segment), partial(self._quarantine, segment, batch_id)
+        files, _ = concurrently(self.outputs.spark, *steps)
+        loaded, *rejected = (
+            sum(file[count] for file in files.values())
+            for count in ("valid_records", "test_or_deleted", "malformed_lines")
         )
-        faults = self._faults(segment.rows)
-        quarantine = partial(self._outputs.log_exceptions, self._log_name, faults, ["line_id"])
-        written, _ = concurrently(self._outputs.spark, tally.first, quarantine)
-        with RowAudit(self._outputs, f"load_{self.layout.name}") as audit:
-            audit.expect("parse", read.get["lines"], written.loaded + written.quarantined)
-        self._table.publish(segment, written.file_ids, clear=clear, batch_id=batch_id)
-        log.info("%s: %d loaded, %d rejected", self._log_name, written.loaded, written.quarantined)
-
-    def _faults(self, parsed: DataFrame) -> DataFrame:
-        return parsed.dropna(subset="reason").select(
+        with RowAudit(self.outputs, f"load_{self.layout.name}") as audit:
+            audit.expect("parse", read.get["lines"], loaded + sum(rejected))
+
+        earlier = {file_id: file for file_id, file in self.files().items() if file_id not in clear}
+        facts = {
+            file_id: _added(earlier.get(file_id), files.get(file_id), {"lines": size})
+            | {"edition": segment.name}
+            for file_id, size in sizes.items()
+        }
+        self._table.publish(segment, clear=clear, batch_id=batch_id, facts=facts)
+        self._table.compact()
+        log.info("%s: %d loaded, %d rejected", self._log_name, loaded, sum(rejected))
+
+    def _data_lines(self, exports: Exports, file_ids: set[int]) -> DataFrame:
+        return exports.data_lines(file_ids)
+
+    def _parse(self, lines: DataFrame) -> DataFrame:
+        return parsing.parse_lines(lines, self.layout)
+
+    def _log_of(self, batch_id: int | None) -> str:
+        return self._log_name
+
+    def _tally(self, segment: Segment) -> dict[int, dict]:
+        accepted, layout = ~parsing.is_rejected(), self.layout
+        period = F.trunc(layout.dated_by or "period_start", layout.period)
+        placed = F.coalesce(period, F.trunc("period_start", layout.period))
+        tallies = segment.rows.groupBy("file_id").agg(
+            F.count("*").alias("data_lines"),
+            F.count_if(accepted).alias("valid_records"),
+            F.count_if(F.col("reason") == parsing.TEST_OR_DELETED).alias("test_or_deleted"),
+            F.count_if(F.col("reason") == parsing.MALFORMED).alias("malformed_lines"),
+            F.count_if(accepted & parsing.is_out_of_range(layout)).alias("out_of_range"),
+            money_total(F.when(accepted, F.col(layout.amount))).alias("amount_total"),
+            F.collect_set(F.when(accepted, placed.cast("string"))).alias("periods"),
+            F.count_if(accepted & period.isNull()).alias("undated"),
+        )
+        return {file.file_id: file.asDict() for file in tallies.collect()}
+
+    def _quarantine(self, segment: Segment, batch_id: int | None) -> None:
+        faults = segment.rows.dropna(subset="reason").select(
             "line_id",
             "file_id",
             F.lit(self.layout.name).alias("source_name"),
@@ -117,30 +150,56 @@ class SourceTable:
             F.when(parsing.is_rejected(), "rejected").otherwise("flagged").alias("action"),
             "line_text",
         )
+        same_files = is_among("file_id", segment.partitions)
+        self.outputs.log_exceptions(self._log_of(batch_id), faults, ["line_id"], within=same_files)
+
+
+def _added(*parts: dict | None) -> dict:
+    """The facts about a file from those about its pieces."""
+    parts = [part for part in parts if part]
+    counts = (*FILE_COUNTS, "lines", "undated")
+    return {count: sum(part.get(count, 0) for part in parts) for count in counts} | {
+        "amount_total": sum(Decimal(part.get("amount_total", 0)) for part in parts),
+        "periods": sorted({period for part in parts for period in part.get("periods", ())}),
+    }
 
 
-def file_counts(tables: Iterable[SourceTable]) -> DataFrame:
-    """The counts of `SourceTable.file_counts` for several sources."""
-    return reduce(DataFrame.union, [table.file_counts() for table in tables])
+def file_counts(tables: list[SourceTable]) -> DataFrame:
+    """Per loaded file, how many data lines met which fate, and a control total."""
+    files = [file | {"file_id": n} for table in tables for n, file in table.files().items()]
+    counts = ", ".join(f"{name} bigint" for name in ("file_id", *FILE_COUNTS))
+    listed = F.lit(json.dumps(files, default=str))
+    rows = F.from_json(listed, f"array<struct<{counts}, amount_total {MONEY_TOTAL}>>")
+    return tables[0].outputs.spark.range(0, 1, 1, 1).select(F.inline(rows))
 
 
 def load_sources(
-    exports: Exports, outputs: Outputs, *layouts: Layout, reload: Collection[date] = ()
+    exports: Exports,
+    outputs: Outputs,
+    *layouts: Layout,
+    reload: Iterable[date] = (),
+    kind: type[SourceTable] = SourceTable,
 ) -> list[SourceTable]:
-    """Bring the sources' tables in step with the register, and return them.
+    """Bring the sources' tables in step with the delivered files, and return them.
 
-    Only current files that are not loaded yet are read, and those of the periods in `reload`.
-    Files that a re-sent one has replaced are removed.
+    A current file is read if it is new, has another number of lines than when it was loaded, or
+    belongs to a period in `reload`. Files that a re-sent one has replaced are removed.
     """
-    current_files = exports.current_files()
+    current_files, sizes = concurrently(outputs.spark, exports.current_files, exports.file_sizes)
 
     def load(layout: Layout) -> SourceTable:
-        table = SourceTable(outputs, layout)
-        current, loaded = current_files[layout.name], table.file_ids()
-        kept = {file_id for file_id in loaded & current.keys() if current[file_id] not in reload}
-        missing, outdated = current.keys() - kept, loaded - kept
-        if missing or outdated:
-            table.load(exports.data_lines(missing), clear=outdated)
+        table, current = kind(outputs, layout), current_files[layout.name]
+        loaded = table.files()
+        kept = {
+            file_id
+            for file_id in loaded.keys() & current.keys()
+            if loaded[file_id]["lines"] == sizes.get(file_id) and current[file_id] not in reload
+        }
+        missing = {file_id: sizes[file_id] for file_id in current.keys() & sizes.keys() - kept}
+        if missing:
+            table.load(exports, missing, clear=loaded.keys() - kept)
+        else:
+            table.remove(loaded.keys() - kept)
         return table
 
     return concurrently(outputs.spark, *[partial(load, layout) for layout in layouts])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from revtally import policy
 from revtally.functions import csv_text
 from revtally.operators.checks import outside
-from revtally.operators.cleansing import cleanse, select_standard
+from revtally.operators.cleansing import cleanse, select_standard, trim_texts
 from revtally.sources.layouts import Layout
 
 # Reasons, by precedence. The first two reject a line; the others flag a record that continues.
@@ -39,15 +39,34 @@ def is_out_of_range(layout: Layout) -> Column:
     return _any([outside(c, RANGES[kind]) for c, kind in layout.columns.items() if kind in RANGES])
 
 
-def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+def accepted_records(parsed: DataFrame, layout: Layout) -> DataFrame:
+    """The records of parsed lines, flagged ones included."""
+    accepted = parsed.where(~is_rejected())
+    return accepted.select("line_id", "file_id", "period_start", *layout.columns)
+
+
+def required_pattern(kind: csv_text.FieldType) -> str | None:
+    """An unreadable yes/no field becomes null and does not make its line malformed."""
+    return None if kind == csv_text.BOOLEAN else kind.pattern
+
+
+def parse_lines(lines: DataFrame, layout: Layout, *, keep_blanks: bool = False) -> DataFrame:
     """Add the layout's columns and a `reason` to data lines in `line_text`.
 
-    Text is trimmed, blank text and dates are null and blank numbers are 0. `line_text` is kept only
-    where there is a reason. The columns of a rejected line mean nothing.
+    Text is trimmed, and blank text and dates are null. Blank numbers are 0, or null with
+    `keep_blanks`. `line_text` is kept only where there is a reason. The columns of a rejected line
+    mean nothing.
     """
-    line = F.col("line_text")
-    well_formed = csv_text.has_fields(line, _required_patterns(layout), layout.delimiter)
+    line, patterns = F.col("line_text"), list(map(required_pattern, layout.fields.values()))
+    well_formed = csv_text.has_fields(line, patterns, layout.delimiter)
     fields = F.when(well_formed, csv_text.split_fields(line, layout.delimiter))
+    return typed_records(lines, fields, layout, keep_blanks=keep_blanks)
+
+
+def typed_records(
+    lines: DataFrame, fields: Column, layout: Layout, *, keep_blanks: bool = False
+) -> DataFrame:
+    """`parse_lines`, given each line's fields in the layout's order, or null if it is malformed."""
     texts = lines.withColumn("_fields", fields).withColumns(
         {name: csv_text.unescape(f"_fields[{index}]") for index, name in enumerate(layout.fields)}
     )
@@ -60,17 +79,12 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     missing_key = _any([F.isnull(name) for name in KEY_COLUMNS if name in layout.columns])
     flag = F.when(missing_key, MISSING_KEY).when(is_out_of_range(layout), OUT_OF_RANGE)
     return (
-        cleanse(typed, list(layout.columns))
+        (trim_texts if keep_blanks else cleanse)(typed, list(layout.columns))
         .withColumn("reason", F.coalesce("reason", flag))
-        .withColumn("line_text", F.when(F.isnotnull("reason"), line))
+        .withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
     )
 
 
-def _required_patterns(layout: Layout) -> list[str | None]:
-    """An unreadable yes/no field becomes null and does not make its line malformed."""
-    return [None if kind == csv_text.BOOLEAN else kind.pattern for kind in layout.fields.values()]
-
-
 def _rejection(layout: Layout) -> Column:
     impossible_dates = [
         F.expr(f"trim(`{name}`) != '' and try_cast(`{name}` as date) is null")

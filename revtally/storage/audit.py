@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revtally.functions.arithmetic import or_zero
@@ -43,8 +43,15 @@ class RowAudit:
             self._outputs.alert(f"row_counts/{self._flow}", alert)
             raise RowCountError(f"{self._flow}, {step}: expected {expected}, found {found}")
 
+    def filtered(self, step: str, rows: DataFrame, continues: Column, *others: Column) -> DataFrame:
+        """The rows that continue. One pass checks that the conditions share all rows among them."""
+        counts = rows.agg(*map(F.count_if, (continues, *others))).first()
+        self.expect(step, self._rows, sum(counts))
+        self._rows = counts[0]
+        return rows.where(continues)
+
     def routed(self, step: str, continuing: DataFrame, *set_aside: DataFrame) -> DataFrame:
-        """After a filter: every row either continues or is in one of the frames set aside."""
+        """After a choice among rows: each either continues or is in one of the frames set aside."""
         tagged = [continuing.select(F.lit(True).alias("continues"))]
         tagged += [rows.select(F.lit(False).alias("continues")) for rows in set_aside]
         counts = reduce(DataFrame.union, tagged).agg(F.count("*"), F.count_if("continues"))

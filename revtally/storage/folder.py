@@ -52,6 +52,14 @@ class Folder:
         files.deleteOnExit(path)
         return child
 
+    def move_to(self, target: "Folder") -> None:
+        """Give this folder a name that is not in use yet."""
+        files, path = self._locate()
+        _, destination = target._locate()
+        files.mkdirs(destination.getParent())
+        if files.exists(destination) or not files.rename(path, destination):
+            raise OSError(f"{self.path} could not be moved to {target.path}")
+
     def read_parquet(self, schema: StructType | str) -> DataFrame:
         """The rows in this folder; none if it does not exist yet."""
         paths = [self.path] if self.exists() else []

@@ -4,11 +4,11 @@ from collections.abc import Collection
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from revtally.functions.membership import is_among
-from revtally.operators.joins import lookup
+from revtally.operators.copies import COPIES, expanded, surplus
 from revtally.storage.folder import Folder, VersionedNote
 from revtally.storage.scratch import shared_folder
 
@@ -30,6 +30,7 @@ class Outputs:
         self.spark = spark
         root = Folder(spark, out_dir) if out_dir else shared_folder(spark) / f"run-{uuid4().hex}"
         self.reports = root / "reports"
+        self.editions = root / "editions"
         self.published = root / "published"
         self.tables = root / "tables"
         self.exceptions = root / "exceptions"
@@ -38,15 +39,22 @@ class Outputs:
         self.progress = root / "progress"
 
     def write_report(self, name: str, rows: DataFrame) -> None:
-        """Write a report as CSV with a header row, overwriting its last edition."""
-        _overwrite_csv(self.reports / name, rows)
+        """Write a report as CSV with a header row, in place of its last edition."""
+        self._swap_in(name, rows.write.format("csv").options(**CSV_OPTIONS))
 
     def write_routes(self, name: str, rows: DataFrame, route: str) -> DataFrame:
         """Write the rows of each `route` to a Parquet folder of their own, and read them back."""
-        path = (self.reports / name).path
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(route).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+        self._swap_in(name, rows.write.format("parquet").partitionBy(route))
+        return (self.reports / name).read_parquet(rows.schema).select(rows.columns)
+
+    def _swap_in(self, name: str, writer: DataFrameWriter) -> None:
+        """Write aside first, so that a failure leaves the last edition where it is."""
+        report, run = self.reports / name, uuid4().hex
+        draft = self.editions / name / f"draft-{run}"
+        writer.save(draft.path)
+        if report.exists():
+            report.move_to(self.editions / name / f"superseded-{run}")
+        draft.move_to(report)
 
     def publish_periods(
         self, name: str, rows: DataFrame, period: Column, periods: Collection[date]
@@ -69,28 +77,47 @@ class Outputs:
             .csv(folder.path)
         )
         for empty in set(periods).difference(written.get["periods"]):
-            _overwrite_csv(folder / f"period_start={empty}", rows.limit(0))
+            _write_header(folder / f"period_start={empty}", rows)
 
-    def log_exceptions(self, name: str, rows: DataFrame, key: list[str] | None = None) -> None:
-        """Add records that need a person's attention to an exception log, unless it has them."""
-        _append_unseen(self.exceptions / name, rows, key or rows.columns)
+    def withdraw_periods(self, name: str, rows: DataFrame, periods: Collection[date]) -> None:
+        """Leave only the header of `rows` in those of the periods that were ever published."""
+        for period in periods:
+            if (folder := self.published / name / f"period_start={period}").exists():
+                _write_header(folder, rows)
+
+    def log_exceptions(
+        self, name: str, rows: DataFrame, key: list[str] | None = None, within: Column | None = None
+    ) -> None:
+        """Add records that need a person's attention to an exception log, unless it has them.
+
+        With a `key`, which must be unique, a row is new if its key is. Without one, the log ends up
+        with at least as many copies of each row as `rows` has, which may come counted in `COPIES`.
+        If all rows meet a condition, give it as `within`: only that part of the log is then read.
+        """
+        _append_unseen(self.exceptions / name, rows, key, within)
 
     def alert(self, name: str, rows: DataFrame) -> None:
         """Add failures that hold back a report to an alert log, unless it has them."""
-        _append_unseen(self.alerts / name, rows, rows.columns)
+        _append_unseen(self.alerts / name, rows)
 
     def record(self, name: str, figures) -> None:
         """Keep a few figures about this run, as JSON next to those of earlier runs."""
         VersionedNote(self.figures / name, None).save(figures)
 
 
-def _overwrite_csv(folder: Folder, rows: DataFrame) -> None:
-    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(folder.path)
+def _write_header(folder: Folder, rows: DataFrame) -> None:
+    rows.limit(0).write.mode("overwrite").options(**CSV_OPTIONS).csv(folder.path)
 
 
-def _append_unseen(log: Folder, rows: DataFrame, key: list[str]) -> None:
-    """Append the rows whose key is not in the Parquet log yet, so that a rerun adds nothing."""
+def _append_unseen(
+    log: Folder, rows: DataFrame, key: list[str] | None = None, within: Column | None = None
+) -> None:
     if log.exists():
-        logged = log.read_parquet(rows.schema).select(key).distinct()
-        rows = lookup(rows, logged, key, "left_anti", match_nulls=True)
-    rows.withColumn("first_seen_at", F.current_timestamp()).write.mode("append").parquet(log.path)
+        logged = log.read_parquet(rows.drop(COPIES).schema)
+        logged = logged if within is None else logged.where(within)
+        if key:
+            rows = rows.join(logged, key, "left_anti").select(rows.columns)
+        else:
+            rows = surplus(rows, logged)
+    entries = expanded(rows).withColumn("first_seen_at", F.current_timestamp())
+    entries.write.mode("append").parquet(log.path)

@@ -1,18 +1,18 @@
 """Parquet tables that change atomically, for jobs that must survive a stop in mid-write.
 
-New rows go to a new folder, a segment, and count once the table's note lists that segment. Nothing
-is changed or deleted in place, so readers always see a whole version. A table has one writer at
-a time. With a transactional table format at hand, these two classes are the place to switch to it.
+New rows go to a new folder, a segment, and count once the table's note lists that segment with the
+partitions that it answers for. Nothing is changed or deleted in place, so readers always see a
+whole version. A table has one writer at a time. With a transactional table format at hand, these
+two classes are the place to switch to it.
 """
 
-from collections.abc import Collection, Iterable
+from collections import Counter
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
-from hashlib import sha256
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -22,6 +22,7 @@ from revtally.storage.folder import Folder, VersionedNote
 from revtally.storage.scratch import write_and_reread
 
 MAX_CHANGE_SEGMENTS = 8
+KEY_BUCKETS = 256
 
 Partition = int | date
 
@@ -32,14 +33,19 @@ class Segment:
 
     name: str
     rows: DataFrame
+    partitions: list[Partition]
 
 
 class _StoredTable:
-    def __init__(self, folder: Folder, schema: StructType | str, **shape):
+    _hidden_columns: tuple[str, ...] = ()
+
+    def __init__(self, folder: Folder, schema: StructType | str, column: str, /, **shape):
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._column = column
         self._definition = {"schema": self.schema.toNullable().toDDL(), **shape}
-        self._note = VersionedNote(folder / "_versions", {"segments": {}, "batch_id": -1})
+        empty = {"segments": {}, "facts": {}, "batch_id": -1}
+        self._note = VersionedNote(folder / "_versions", empty)
 
     @property
     def _segments(self) -> dict:
@@ -53,147 +59,190 @@ class _StoredTable:
         """Whether this micro-batch of the stream that feeds the table is already in it."""
         return batch_id <= self._note.content["batch_id"]
 
-    def fingerprint(self) -> str:
-        """A short text that changes whenever rows are added, replaced or removed."""
-        return sha256(repr(self._segments).encode()).hexdigest()[:16]
-
-    def _write(self, rows: DataFrame, *extra: str) -> Segment:
-        name = f"segment-{uuid4().hex}"
-        typed = [f"cast(`{f.name}` as {f.dataType.simpleString()})" for f in self.schema]
-        return Segment(name, write_and_reread(rows.selectExpr(*typed, *extra), self.folder / name))
+    def partitions(self) -> set[Partition]:
+        """The stored partitions."""
+        return set().union(*map(self._live, self._segments))
 
-    def _scan(self, names: Iterable[str], *extra: str) -> DataFrame:
-        reader = self.folder.spark.read.schema(", ".join([self._definition["schema"], *extra]))
-        return reader.parquet(*[(self.folder / name).path for name in names])
+    def _parse(self, partitions: Iterable[str | int]) -> list[Partition]:
+        dated = any(f.name == self._column and f.dataType == DateType() for f in self.schema)
+        return list(map(date.fromisoformat if dated else int, partitions))
 
-    def _commit(self, segments: dict, batch_id: int | None = None) -> None:
-        batch_id = self._note.content["batch_id"] if batch_id is None else batch_id
-        self._note.save({"table": self._definition, "segments": segments, "batch_id": batch_id})
+    def _live(self, name: str) -> set[Partition]:
+        return set(self._parse(self._segments[name]["live"]))
+
+    def _typed(self, rows: DataFrame, *extra: Column) -> DataFrame:
+        casts = [F.expr(f"cast(`{f.name}` as {f.dataType.simpleString()})") for f in self.schema]
+        return rows.select(*casts, *extra)
+
+    def _write(self, rows: DataFrame) -> Segment:
+        name, seen = f"segment-{uuid4().hex}", Observation()
+        observed = rows.observe(seen, F.collect_set(self._column).alias("partitions"))
+        return Segment(name, write_and_reread(observed, self.folder / name), seen.get["partitions"])
+
+    def _scan(self, names: Iterable[str], wanted: set[Partition]) -> DataFrame:
+        """One scan of those segments that answer for a wanted partition."""
+        live = {name: held for name in names if (held := self._live(name)) & wanted}
+        columns = ", ".join([self._definition["schema"], *self._hidden_columns])
+        paths = [(self.folder / name).path for name in live]
+        rows = self.folder.spark.read.schema(columns).parquet(*paths)
+        for name, held in live.items():
+            if not self._segments[name]["whole"]:
+                elsewhere = ~F.col("_metadata.file_path").contains(name)
+                rows = rows.where(elsewhere | is_among(self._column, held))
+        answered = set().union(*live.values())
+        exact = answered <= wanted and all(self._segments[name]["whole"] for name in live)
+        return rows if exact else rows.where(is_among(self._column, answered & wanted))
+
+    def _without(self, cleared: Iterable[Partition]) -> dict:
+        cleared, remaining = set(cleared), {}
+        for name, entry in self._segments.items():
+            if left := self._live(name) - cleared:
+                whole = entry["whole"] and left == self._live(name)
+                remaining[name] = entry | {"live": sorted(left), "whole": whole}
+        return remaining
+
+    @staticmethod
+    def _entry(segment: Segment, tier: int = 0) -> dict:
+        """A segment as the note lists it. Its `tier` tells how often its rows have been merged."""
+        entry = {"live": sorted(segment.partitions), "whole": True, "tier": tier}
+        return {segment.name: entry} if segment.partitions else {}
+
+    def _commit(self, segments: dict, batch_id: int | None = None, facts: dict | None = None):
+        changes = {"segments": segments, "batch_id": batch_id, "facts": facts}
+        given = {name: value for name, value in changes.items() if value is not None}
+        self._note.save(self._note.content | given | {"table": self._definition})
 
 
 class PartitionedTable(_StoredTable):
     """A table that is added to and replaced piecewise, by a column of dates or file ids.
 
-    The note lists the values that each segment still answers for, so replacing some of them writes
-    only their new rows, and a value with no new rows is cleared. The calendar bounds those lists.
+    Replacing some values writes only their new rows, and a value with no new rows is cleared. The
+    calendar bounds the lists of values in the note.
     """
 
     def __init__(self, folder: Folder, schema: StructType | str, partition_by: str):
-        super().__init__(folder, schema, partition_by=partition_by)
-        self.partition_by = partition_by
-
-    def partitions(self) -> set[Partition]:
-        """The stored partitions."""
-        return set().union(*map(self._live, self._segments))
+        super().__init__(folder, schema, partition_by, partition_by=partition_by)
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The present rows of the given partitions, by default of all."""
         wanted = self.partitions() if partitions is None else set(partitions)
-        whole, filtered = [], []
-        for name, segment in self._segments.items():
-            live = self._live(name)
-            if segment["whole"] and live <= wanted:
-                whole.append(name)
-            elif live & wanted:
-                filtered.append(self._only(self._scan([name]), live & wanted))
-        return reduce(DataFrame.union, filtered, self._scan(whole))
+        return self._scan(self._segments, wanted)
+
+    def facts(self) -> dict[Partition, dict]:
+        """What the writer has noted about partitions, which spares readers a scan."""
+        noted = self._note.content["facts"]
+        return dict(zip(self._parse(noted), noted.values()))
 
     def stage(self, rows: DataFrame) -> Segment:
         """Write rows without publishing them."""
-        return self._write(rows)
+        return self._write(self._typed(rows))
 
     def publish(
         self,
-        segment: Segment,
-        partitions: Collection[Partition],
+        segment: Segment | None,
         *,
-        clear: Iterable[Partition] = (),
+        clear: Collection[Partition] = (),
         batch_id: int | None = None,
+        facts: Mapping[Partition, dict] | None = None,
     ) -> None:
-        """In one step, clear the partitions in `clear` and add a segment holding `partitions`."""
-        added = {segment.name: {"live": sorted(partitions), "whole": True}} if partitions else {}
-        self._commit(self._without(set(clear)) | added, batch_id)
+        """In one step, clear the partitions in `clear` and add a segment and facts about it."""
+        kept = {value: noted for value, noted in self.facts().items() if value not in clear}
+        noted = {str(value): about for value, about in {**kept, **(facts or {})}.items()}
+        added = self._entry(segment) if segment else {}
+        self._commit(self._without(clear) | added, batch_id, noted)
 
-    def clear(self, partitions: Iterable[Partition]) -> None:
+    def clear(self, partitions: Collection[Partition]) -> None:
         """Remove the rows of the given partitions."""
-        self._commit(self._without(set(partitions)))
+        self.publish(None, clear=partitions)
 
     def replace(self, rows: DataFrame, partitions: list[Partition] | None = None) -> None:
         """Replace the given partitions, by default all, by their share of `rows`."""
         if partitions == []:
             return
-        chosen = rows if partitions is None else self._only(rows, partitions)
-        segment = self.stage(chosen.sortWithinPartitions(self.partition_by))
-        held = partitions or self.partitions_in(segment.rows)
-        self.publish(segment, held, clear=partitions or self.partitions())
+        chosen = rows if partitions is None else rows.where(is_among(self._column, partitions))
+        segment = self.stage(chosen.sortWithinPartitions(self._column))
+        self.publish(segment, clear=partitions or self.partitions())
 
-    def partitions_in(self, rows: DataFrame) -> list[Partition]:
-        """The partitions that the rows belong to."""
-        return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
+    def compact(self) -> None:
+        """Merge the segments of any tier that has `MAX_CHANGE_SEGMENTS`, in order of partition.
+
+        After n additions there are about log n segments, and a row was rewritten about log n times.
+        """
+        tiers = Counter(entry["tier"] for entry in self._segments.values())
+        for tier in [tier for tier, count in tiers.items() if count >= MAX_CHANGE_SEGMENTS]:
+            others = {name: its for name, its in self._segments.items() if its["tier"] != tier}
+            rows = self._scan(self._segments.keys() - others, self.partitions())
+            merged = self.stage(rows.orderBy(self._column, F.xxhash64(*rows.columns)))
+            self._commit(others | self._entry(merged, tier + 1))
 
     def partitions_differing_from(self, rows: DataFrame) -> list[Partition]:
         """The partitions to replace so that the table equals `rows`. Neither may repeat a row."""
         both = self.read().unionByName(rows).groupBy(self.schema.names).count()
-        return self.partitions_in(both.where(F.col("count") == 1))
-
-    def _live(self, name: str) -> set[Partition]:
-        dated = isinstance(self.schema[self.partition_by].dataType, DateType)
-        return set(map(date.fromisoformat if dated else int, self._segments[name]["live"]))
-
-    def _without(self, cleared: set[Partition]) -> dict:
-        return {
-            name: {"live": sorted(left), "whole": segment["whole"] and left == self._live(name)}
-            for name, segment in self._segments.items()
-            if (left := self._live(name) - cleared)
-        }
-
-    def _only(self, rows: DataFrame, partitions: Iterable[Partition]) -> DataFrame:
-        return rows.where(is_among(self.partition_by, partitions))
+        differing = both.where(F.col("count") == 1).select(self._column).distinct()
+        return [value for (value,) in differing.collect()]
 
 
 class KeyedTable(_StoredTable):
     """A table with one row per non-null key that takes upserts and deletes.
 
-    An upsert writes only the changed rows, and reading lays them over the first segment. After
-    `MAX_CHANGE_SEGMENTS` upserts the table is written out as one segment again.
+    Rows are bucketed by a hash of the key's first column. An upsert writes only the changed rows,
+    and reading lays them over the bucket's merged ones. A bucket is merged again once it is spread
+    over more than `MAX_CHANGE_SEGMENTS` segments; the other buckets are left alone.
     """
 
+    _hidden_columns = ("_deleted boolean", "_version int", "_bucket int")
+
     def __init__(self, folder: Folder, schema: StructType | str, key: list[str]):
-        super().__init__(folder, schema, key=key)
+        super().__init__(folder, schema, "_bucket", key=key)
         self.key = key
 
-    def read(self) -> DataFrame:
-        """The present rows."""
-        names = list(self._segments)
-        base = self._scan(names[:1])
-        if len(names) < 2:
-            return base
-        changes = self._scan(names[1:], "_version int", "_deleted boolean")
-        newest = greatest_per_key(changes, self.key, ["_version"]) if len(names) > 2 else changes
-        unchanged = base.join(changes, self.key, "left_anti").select(self.schema.names)
-        return unchanged.union(newest.where("not _deleted").select(self.schema.names))
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The present rows, or only those in the buckets of the keys that the frame `near` has."""
+        if near is None or not self._segments:
+            return self._present(self.partitions())
+        return self._present({row[0] for row in near.select(self._bucket()).distinct().collect()})
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
-        self._commit({self._write(rows).name: {}})
+        self._commit(self._entry(self._store(rows), tier=1))
 
     def upsert(
         self, changes: DataFrame, *, delete: Column | None = None, batch_id: int | None = None
-    ) -> DataFrame:
-        """Store at most one change per key, and return the changes as written.
-
-        A change for which `delete` holds removes its key.
-        """
+    ) -> None:
+        """Store at most one change per key. A change for which `delete` holds removes its key."""
         deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
-        marked = changes.withColumns({"_version": F.lit(self._note.version), "_deleted": deleted})
-        if self.exists():
-            segment = self._write(marked, "_version", "_deleted")
+        if self._segments:
+            added = self._entry(self._store(changes, deleted))
         else:
-            segment = self._write(marked.where("not _deleted"))
-        self._commit(self._segments | {segment.name: {}}, batch_id)
-        if len(self._segments) > MAX_CHANGE_SEGMENTS:
-            self.overwrite(self.read())
-        return segment.rows
+            added = self._entry(self._store(changes.where(~deleted)), tier=1)
+        self._commit(self._segments | added, batch_id)
+
+        spread = Counter(bucket for name in self._segments for bucket in self._live(name))
+        if crowded := {bucket for bucket, count in spread.items() if count > MAX_CHANGE_SEGMENTS}:
+            # Buckets that are half-way there go along, or each later upsert would merge a few.
+            crowded |= {bucket for bucket, n in spread.items() if 2 * n > MAX_CHANGE_SEGMENTS}
+            rows = self._present(crowded).withColumn("_bucket", self._bucket())
+            merged = self._store(rows.hint("rebalance", "_bucket"))
+            self._commit(self._without(crowded) | self._entry(merged, tier=1))
+
+    def _bucket(self) -> Column:
+        leading = F.col(self.key[0]).cast(self.schema[self.key[0]].dataType)
+        return F.pmod(F.hash(leading), F.lit(KEY_BUCKETS))
+
+    def _store(self, rows: DataFrame, deleted: Column | bool = False) -> Segment:
+        marks = {"_deleted": deleted, "_version": self._note.version, "_bucket": self._bucket()}
+        marked = self._typed(rows, *[F.lit(mark).alias(name) for name, mark in marks.items()])
+        return self._write(marked.sortWithinPartitions("_bucket"))
+
+    def _present(self, buckets: set[int]) -> DataFrame:
+        unmerged = [name for name, entry in self._segments.items() if not entry["tier"]]
+        base = self._scan(self._segments.keys() - unmerged, buckets).select(self.schema.names)
+        if not unmerged:
+            return base
+        changes = self._scan(unmerged, buckets)
+        newest = greatest_per_key(changes, self.key, ["_version"]) if unmerged[1:] else changes
+        unchanged = base.join(changes, self.key, "left_anti").select(self.schema.names)
+        return unchanged.union(newest.where("not _deleted").select(self.schema.names))
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:

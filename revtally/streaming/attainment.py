@@ -31,15 +31,17 @@ def update_attainment(updates: DataFrame, quota: DataFrame, outputs: Outputs) ->
     """
     deals = KeyedTable(outputs.tables / "feed_deals", DEALS_SCHEMA, ["deal_id"])
     months = KeyedTable(outputs.tables / "quota_attainment", ATTAINMENT_SCHEMA, REP_MONTH)
-    quotas = monthly_quotas(quota)
+    quotas = materialize(monthly_quotas(quota))
     if months.exists():
         _apply_revised_quotas(months, quotas)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         latest = deal_changes.latest_changes(batch, deal_changes.BOOKING_VALUES)
-        changes = materialize(_newer_than_stored(materialize(latest, outputs.spark), deals.read()))
+        latest = materialize(latest, outputs.spark)
+        changes = materialize(_newer_than_stored(latest, deals.read(near=latest)))
         if not months.has_batch(batch_id):
-            totals = _against_quota(_new_totals(changes, months.read()), quotas)
+            reps = changes.select(F.explode(F.array("old.rep_id", "new.rep_id")).alias("rep_id"))
+            totals = _against_quota(_new_totals(changes, months.read(near=reps.dropna())), quotas)
             months.upsert(totals, delete=F.col("won_deals") == 0, batch_id=batch_id)
         deals.upsert(changes.withColumnRenamed("new", "booking"), batch_id=batch_id)
 

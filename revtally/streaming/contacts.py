@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revtally import policy
 from revtally.functions.periods import week_start
 from revtally.operators.cleansing import split
-from revtally.operators.joins import lookup
+from revtally.operators.joins import salted_lookup
 from revtally.reports.contacts import REP_WEEK, weekly_counters
 from revtally.storage.outputs import Outputs
 from revtally.storage.tables import KeyedTable, PartitionedTable
@@ -36,12 +36,14 @@ def update_weekly_counters(contacts: DataFrame, outputs: Outputs) -> DataFrame:
         if received.has_batch(batch_id):
             return
         arrived = received.stage(batch.sortWithinPartitions("week_start_date"))
-        weeks = received.partitions_in(arrived.rows)
-        touched = arrived.rows.select(REP_WEEK).distinct()
-        earlier = lookup(received.read(weeks), touched, REP_WEEK, "left_semi")
-        known = arrived.rows.union(earlier) if received.exists() else arrived.rows
+        known = arrived.rows
+        if received.exists():
+            touched = arrived.rows.select(REP_WEEK).distinct()
+            earlier = received.read(arrived.partitions)
+            known = known.union(salted_lookup(earlier, touched, REP_WEEK, "left_semi"))
         counters.upsert(weekly_counters(known))
-        received.publish(arrived, weeks, batch_id=batch_id)
+        received.publish(arrived, batch_id=batch_id)
+        received.compact()
 
     usable, unusable = split(contacts, F.isnotnull("rep_id") & F.isnotnull("activity_date"))
     dated = usable.withColumn("week_start_date", week_start("activity_date"))

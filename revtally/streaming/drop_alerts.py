@@ -28,7 +28,8 @@ def update_drop_alerts(activity: DataFrame, outputs: Outputs) -> DataFrame:
         if calls.has_batch(batch_id):
             return
         sums = batch.groupBy(REP_WEEK).agg(F.sum("calls_made").alias("calls"))
-        affected = materialize(_affected_weeks(materialize(sums, outputs.spark), calls.read()))
+        sums = materialize(sums, outputs.spark)
+        affected = materialize(_affected_weeks(sums, calls.read(near=sums)))
         stands = has_dropped("calls", "prev_calls").eqNullSafe(True)
         alerts.upsert(affected, delete=~stands)
         calls.upsert(affected.where("changed"), batch_id=batch_id)

@@ -7,13 +7,23 @@ from pyspark.sql import DataFrame
 from revtally.functions.membership import is_among
 from revtally.session import concurrently
 from revtally.sources.exports import Exports
-from revtally.sources.layouts import LAYOUTS
+from revtally.sources.layouts import LAYOUTS, Layout
 from revtally.sources.loading import SourceTable
 from revtally.storage.outputs import Outputs
 from revtally.storage.tables import PartitionedTable
 from revtally.streaming.runner import catch_up, each_batch
 
 
+class DropsTable(SourceTable):
+    """A source's table as a stream fills it. Each micro-batch has its own part of the log."""
+
+    def __init__(self, outputs: Outputs, layout: Layout):
+        super().__init__(outputs, layout, area="drops")
+
+    def _log_of(self, batch_id: int | None) -> str:
+        return f"{super()._log_of(batch_id)}/batch={-1 if batch_id is None else batch_id}"
+
+
 def load_drops(exports: Exports, outputs: Outputs) -> list[SourceTable]:
     """Append newly arrived lines to one table per source, and return the tables.
 
@@ -22,30 +32,35 @@ def load_drops(exports: Exports, outputs: Outputs) -> list[SourceTable]:
     later lines, and is loaded from there at the end of the first run that finds it listed.
     """
     listed, current = exports.listed_ids(), exports.current_files()
-    tables = [SourceTable(outputs, layout, area="drops") for layout in LAYOUTS]
+    tables = [DropsTable(outputs, layout) for layout in LAYOUTS]
     waiting = PartitionedTable(outputs.tables / "waiting_lines", exports.lines.schema, "file_id")
     for table in tables:
-        table.remove(table.file_ids() - current[table.layout.name].keys())
+        table.remove(table.files().keys() - current[table.layout.name].keys())
+
+    def share_of(table: SourceTable, sizes: dict[int, int]) -> dict[int, int]:
+        return {file_id: sizes[file_id] for file_id in sizes.keys() & current[table.layout.name]}
 
     def apply(lines: DataFrame, batch_id: int) -> None:
         if not waiting.has_batch(batch_id):
             early = waiting.stage(lines.where(~is_among("file_id", listed - waiting.partitions())))
-            waiting.publish(early, waiting.partitions_in(early.rows), batch_id=batch_id)
-        arrived, direct = Exports(exports.register, lines), listed - waiting.partitions()
-
-        def load(table: SourceTable) -> None:
-            file_ids = direct & current[table.layout.name].keys()
-            table.load(arrived.data_lines(file_ids), batch_id=batch_id)
-
-        behind = [table for table in tables if not table.has_batch(batch_id)]
-        concurrently(outputs.spark, *[partial(load, table) for table in behind])
+            waiting.publish(early, batch_id=batch_id)
+        direct = lines.where(is_among("file_id", listed - waiting.partitions()))
+        arrived = Exports(exports.register, direct)
+        sizes = arrived.file_sizes()
+        loads = [
+            partial(table.load, arrived, share, batch_id=batch_id)
+            for table in tables
+            if (share := share_of(table, sizes)) and not table.has_batch(batch_id)
+        ]
+        concurrently(outputs.spark, *loads)
 
     catch_up(outputs, drops=each_batch(exports.lines, apply))
 
     if released := waiting.partitions() & listed:
         waited = Exports(exports.register, waiting.read(released))
+        sizes = waited.file_sizes()
         for table in tables:
-            if file_ids := released & current[table.layout.name].keys():
-                table.load(waited.data_lines(file_ids), clear=file_ids)
+            if share := share_of(table, sizes):
+                table.load(waited, share, clear=share)
         waiting.clear(released)
     return tables

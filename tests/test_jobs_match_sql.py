@@ -1,12 +1,12 @@
 """Every job against the plain SQL that states its result, on ordinary, awkward and no data."""
 
-from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 
 import pytest
 
 from revtally.plans.catalog import JOBS, plain_sql
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.side_by_side import start_cases
 from tests.support.tables import DataFolder
 
 # The order in which jobs deliver their rows. A minus means descending; nulls are lowest.
@@ -25,6 +25,7 @@ ORDERS = {
     "reconcile_sources": ["-discrepancy_amount"],
     "reconcile_matched": ["-discrepancy"],
     "stage_row_counts": ["stage_order"],
+    "report_stage_counts": ["report", "stage_order"],
     "stale_open_deals": ["-days_since_activity"],
     "forecast_variance": ["-forecast_month"],
     "forecast_variance_short": ["-forecast_month", "rep_name"],
@@ -35,7 +36,6 @@ CASES = [(tables, job) for tables in ("sample", "awkward", "empty") for job in T
 
 @pytest.fixture(scope="module")
 def started(request, spark, cramped, sample_root, awkward, tmp_path_factory):
-    """The selected cases, running side by side, since one small job leaves most cores idle."""
     settings = {
         "sample": (spark, str(sample_root / "sf0.01")),
         "awkward": (cramped, awkward.path),
@@ -47,10 +47,7 @@ def started(request, spark, cramped, sample_root, awkward, tmp_path_factory):
         result, statement = JOBS[job](session, data_dir), plain_sql(job)
         return result.columns, result.collect(), statement and run_sql(data_dir, statement)
 
-    items = [item for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {item.nodeid: pool.submit(run, **item.callspec.params) for item in items}
-    pool.shutdown(cancel_futures=True)
+    yield from start_cases(request, run)
 
 
 def in_order(row, following, order: list[str]) -> bool:

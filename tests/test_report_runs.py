@@ -12,7 +12,8 @@ from revtally.reports import recurring as recurring_reports
 from revtally.sources import layouts
 from revtally.storage.audit import RowCountError
 from revtally.storage.outputs import Outputs
-from tests.support.compare import assert_same_rows, values
+from revtally.storage.tables import read_stored
+from tests.support.compare import assert_matches_sql, assert_same_rows, values
 
 WEEKS = [date(2024, 1, day) for day in (1, 8, 15, 22)]
 JANUARY = date(2024, 1, 1)
@@ -100,10 +101,40 @@ def test_a_stopped_run_resumes_and_resent_files_revise_it(spark, weekly, out_dir
     weekly.deliver(layouts.SPONSORSHIP_EXPORT, WEEKS[1], [], hours_late=9)
     revised = runs.weekly_report_run(spark, weekly.path, periods=WEEKS[1::2], out_dir=out_dir)
     assert values(revised, "period_start", "outcome") == {WEEKS[1]: "held", WEEKS[3]: "published"}
-    assert set(published(out_dir, DASHBOARD)) == {*WEEKS[:2], WEEKS[3]}
-    assert data_files(Path(out_dir, "published", DASHBOARD)) > finished
+    for report in (DASHBOARD, TRACKER):
+        assert set(published(out_dir, report)) == {WEEKS[0], WEEKS[3]}
+    assert data_files(Path(out_dir, "published", DASHBOARD, f"period_start={WEEKS[0]}")) < finished
     assert [row["calls_wow_delta"] for row in published(out_dir, TRACKER)[WEEKS[3]]] == ["20"] * 4
 
+    weekly.deliver(layouts.SPONSORSHIP_EXPORT, WEEKS[1], [SPONSOR], hours_late=10)
+    runs.weekly_report_run(spark, weekly.path, periods=[WEEKS[1]], out_dir=out_dir)
+    assert len(published(out_dir, DASHBOARD)[WEEKS[1]]) == 4
+
+
+def test_only_the_months_that_a_file_bears_on_are_written_again(spark, data, out_dir):
+    def deliver(month: int, amount: int) -> None:
+        period, day = date(2024, month, 1), date(2024, month, 5)
+        data.deliver(layouts.REVENUE_BOOKINGS, period, [f"1,A1,R1,,,,,{day},{amount},Closed Won,,"])
+        data.deliver(layouts.FORECASTING_DATA, period, [f"R1,,,{day},1,1,{amount},,,"])
+
+    def rewritten() -> set[tuple[str, int]]:
+        before = data_files(f"{out_dir}/published")
+        runs.monthly_report_run(spark, data.path, out_dir=out_dir)
+        new = data_files(f"{out_dir}/published") - before
+        return {(file.parts[-3], int(file.parts[-2][-5:-3])) for file in new}
+
+    bookings, forecasts, _ = (report.name for report in runs.MONTHLY_REPORTS)
+    deliver(1, 100)
+    deliver(2, 20)
+    rewritten()
+
+    deliver(3, 3)
+    assert rewritten() == {(bookings, 3), (forecasts, 3)}
+
+    deliver(2, 50)
+    assert rewritten() == {(bookings, 2), (bookings, 3), (forecasts, 2)}
+    assert published(out_dir, bookings)[date(2024, 3, 1)][0]["running_ytd_bookings"] == "153.00"
+
 
 def test_a_period_that_the_register_does_not_know_is_refused(spark, data):
     with pytest.raises(ValueError, match="2024-01-02"):
@@ -134,13 +165,12 @@ def test_one_monthly_hold_does_not_stop_the_other_reports(spark, data, out_dir):
     )
 
 
-def test_a_period_that_was_loaded_again_is_published_again(spark, data, out_dir):
+def test_a_file_that_gains_lines_is_published_again(spark, data, out_dir):
     won = "1,A1,R1,,,,,2024-01-05,900,Closed Won,,"
     file_id = data.deliver(layouts.REVENUE_BOOKINGS, JANUARY, [won])
     runs.monthly_report_run(spark, data.path, out_dir=out_dir)
 
     data.add_lines(file_id, [won])
-    ingest.ingest_revenue_bookings(spark, data.path, periods=[JANUARY], out_dir=out_dir)
     runs.monthly_report_run(spark, data.path, out_dir=out_dir)
 
     (month,) = published(out_dir, recurring.BOOKINGS_FILE.name)[JANUARY]
@@ -183,3 +213,49 @@ def test_loading_a_period_again_replaces_it(spark, data, out_dir):
     assert calls() == [1, 3]
     log = ingest.exception_log(spark, data.path, out_dir=out_dir)
     assert_same_rows(log.select("line_text", "action"), [("bad", "rejected")])
+
+
+def test_files_are_read_by_their_own_header(spark, data, out_dir):
+    reordered = ["", '" Revenue",extra,REP_ID,rep_id', "12.5,?,R1,R9", ',"a,b", R2 ,']
+    reordered += ["x,,R3,", "1,,R4"]
+    short_header = layouts.REP_ACTIVITY.header.removesuffix(",revenue,record_status")
+    headless = ["rep_id,,,,,,,,7,", "R6,,,,,,,,1, Test"]
+    data.deliver(layouts.REP_ACTIVITY, WEEKS[0], [*reordered, reordered[1]])
+    data.deliver(layouts.REP_ACTIVITY, WEEKS[1], [short_header, f"R5,Ada,Mo,{WEEKS[1]},9,,1,1"])
+    data.deliver(layouts.REP_ACTIVITY, WEEKS[2], [*headless, layouts.REP_ACTIVITY.header])
+
+    lines = ingest.ingest_by_header(spark, data.path, out_dir=out_dir)
+
+    assert_same_rows(
+        lines.selectExpr("outcome", "size(absent_columns)", "rep_id", "record_date", "amount"),
+        [("loaded", 8, "R1", None, 12.5), ("loaded", 8, "R2", None, 0)]
+        + [("malformed", 8, None, None, None)] * 2
+        + [("loaded", 2, "R5", WEEKS[1], None), ("loaded", 0, "rep_id", None, 7)]
+        + [("test_or_deleted", 0, None, None, None)],
+    )
+    assert_matches_sql(lines, "ingest_by_header", data.path)
+    stored = read_stored(spark, f"{out_dir}/tables/by_header/rep_activity").where("rep_id = 'R5'")
+    assert_same_rows(
+        stored.select("calls_made", "meetings_booked", "revenue", "absent_columns"),
+        [(9, 0, None, ["revenue", "record_status"])],
+    )
+    assert spark.read.parquet(f"{out_dir}/exceptions/by_header/rep_activity").count() == 3
+
+
+def test_the_exception_report_lists_the_lines_that_count_for_no_account(spark, data, out_dir):
+    lines = [SPONSOR, *[SPONSOR.removeprefix("A1")] * 2, f"{SPONSOR}Deleted", "broken"]
+    data.deliver(layouts.SPONSORSHIP_EXPORT, WEEKS[0], lines)
+
+    recurring.current_exception_report(spark, data.path, out_dir=out_dir)
+
+    written = csv_rows(Path(out_dir, "reports", "current_exception_lines"))
+    reasons = ["malformed", "no_account", "no_account", "test_or_deleted"]
+    assert sorted(row["reason"] for row in written) == reasons
+
+
+def test_a_blank_number_passes_any_range(spark, data):
+    data.deliver(layouts.REP_ACTIVITY, WEEKS[0], ["R1,,,,0,,,,,", "R1,,,, ,,,,,"])
+
+    offences = ingest.check_delivered_ranges(spark, data.path, ranges={"calls_made": (1, 9)})
+
+    assert_same_rows(offences.select("value", "side"), [(0, "low")])

@@ -1,12 +1,15 @@
 """Report rules on a few rows each, worked out by hand."""
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
 from revtally import policy
 from revtally.plans import accounts, forecast
+from revtally.plans.bookings import commission_tiered_register, commission_true_ups
 from revtally.reports import activity, bookings, commission, deals, quota, reconciliation
 from revtally.reports.discrepancies import CAUSES
+from revtally.reports.waterfall import open_book_waterfall
 from tests.support.compare import assert_same_rows, values
 from tests.support.tables import frame
 
@@ -109,6 +112,10 @@ def test_each_planted_variance_is_traced_to_its_cause(spark, data):
         "slipped": ([7000, 300_000], [10_000], "mistyped_amounts"),
         "fresh": ([7000, 4000], [7000], "timing"),
         "blank": ([7000, None], [9000], "missing_amounts"),
+        "unbooked": ([25_000], [], "missing_rows"),
+        "unsponsored": ([], [3000, 4000], "missing_rows"),
+        "short": ([7000, 4000], [7000], "missing_rows"),
+        "small slip": ([30_000], [300], "mistyped_amounts"),
         "odd": ([7000], [5123], "unexplained"),
     }
     for account, (sponsored, booked, _) in planted.items():
@@ -136,3 +143,47 @@ def test_causes_add_up_to_every_material_variance(cramped, awkward):
         [(row.account_id, abs(row.variance)) for row in explained if abs(row.variance) > 500],
         differing.select("account_id", "discrepancy_amount"),
     )
+
+
+def test_true_ups_start_from_what_the_register_paid(spark, sample_root):
+    data_dir, paid = str(sample_root / "sf0.01"), Counter()
+    for line in commission_tiered_register(spark, data_dir).collect():
+        paid[line.rep_id, line.yr, line.mn] += line.commission_earned or 0
+
+    true_ups = commission_true_ups(spark, data_dir).collect()
+
+    assert true_ups
+    for row in true_ups:
+        payment = paid[row.rep_id, row.booking_month.year, row.booking_month.month]
+        assert payment + row.adjustment == row.restated_commission
+        assert row.register_correction + row.feed_effect == row.adjustment
+
+
+def test_the_waterfall_compares_only_the_states_at_week_ends(spark):
+    def change(number: int, deal: int, at: str, value: int | None, status: str | None) -> dict:
+        state = {"booking_value": value, "booking_status": status, "is_delete": status is None}
+        return {"update_id": number, "deal_id": deal, "changed_at": at, **state}
+
+    still_open = {"booking_value": 50, "booking_status": "Open", "updated_at": "2024-01-08"}
+    extract = [
+        win("R1", "2024-01-08", 100, deal_id=1, created_date="2023-06-01"),
+        win("R1", "2024-01-07", 999, deal_id=2, created_date="2024-01-01"),
+        {"deal_id": 3, "created_date": "2024-01-07", **still_open},
+    ]
+    feed = [
+        change(1, 3, "2024-01-08", 777, "Open"),
+        change(2, 3, "2024-01-15", 60, policy.LOST),
+        change(3, 4, "2024-01-07T23:59", 5, "Open"),
+        change(4, 4, "2024-01-09", 8, "Open"),
+        change(5, 4, "2024-01-21", None, None),
+    ]
+    tables = frame(spark, "revenue_bookings", extract), frame(spark, "deal_updates", feed)
+
+    weeks = open_book_waterfall(*tables, date(2024, 1, 1), date(2024, 1, 22))
+
+    assert [row[1:] for row in sorted(weeks.collect())] == [
+        (100, 55, 0, 0, 0, 0, 155),
+        (155, 0, 3, 100, 0, 0, 58),
+        (58, 0, 0, 0, 50, 8, 0),
+        (0, 0, 0, 0, 0, 0, 0),
+    ]

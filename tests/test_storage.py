@@ -1,5 +1,6 @@
 """Stored tables, logs and row count audits."""
 
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,7 +14,7 @@ from revtally.storage.folder import Folder, VersionedNote
 from revtally.storage.outputs import Outputs
 from revtally.storage.scratch import materialize, shared_folder
 from revtally.storage.tables import KeyedTable, PartitionedTable, read_stored
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, plan_of
 from tests.support.tables import frame
 
 SCHEMA = "id int, value int"
@@ -67,11 +68,64 @@ def test_logging_again_adds_only_new_entries(spark, out_dir):
     outputs, first = Outputs(spark, out_dir), [(1, 1), (1, 1), (None, 2)]
 
     outputs.log_exceptions("doubts", frame(spark, SCHEMA, first))
-    outputs.log_exceptions("doubts", frame(spark, SCHEMA, [*first, (3, None)]))
+    outputs.log_exceptions("doubts", frame(spark, SCHEMA, [*first, (1, 1), (3, None)]))
 
     logged = spark.read.parquet(f"{out_dir}/exceptions/doubts")
-    assert_same_rows(logged.drop("first_seen_at"), [*first, (3, None)])
-    assert logged.orderBy(F.desc("first_seen_at")).first().id == 3
+    assert_same_rows(logged.drop("first_seen_at"), [*first, (1, 1), (3, None)])
+    assert {row.id for row in logged.orderBy(F.desc("first_seen_at")).take(2)} == {1, 3}
+
+
+def test_a_crowd_of_new_copies_is_logged_by_several_tasks(cramped, out_dir):
+    for copies in (1, 50):
+        rows = frame(cramped, SCHEMA, [(1, 1)] * copies)
+        Outputs(cramped, out_dir).log_exceptions("doubts", rows)
+
+    logged = cramped.read.parquet(f"{out_dir}/exceptions/doubts")
+    assert logged.count() == 50
+    assert logged.select(F.input_file_name()).distinct().count() > 2
+
+
+def test_a_failed_write_keeps_the_last_edition_of_a_report(spark, out_dir):
+    outputs = Outputs(spark, out_dir)
+    outputs.write_report("figures", spark.range(3))
+    failing = spark.range(9).where("assert_true(id < 8, 'stopped') is null")
+
+    with pytest.raises(Exception, match="stopped"):
+        outputs.write_report("figures", failing)
+
+    assert spark.read.csv(f"{out_dir}/reports/figures", header=True).count() == 3
+
+
+def test_many_additions_are_read_in_one_scan_of_few_segments(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CHANGE_SEGMENTS", 4)
+    table = PartitionedTable(Folder(spark, out_dir), SCHEMA, "id")
+    for number in range(30):
+        table.publish(table.stage(frame(spark, SCHEMA, [(number % 2, number)])))
+        table.compact()
+
+    odd = table.read([1])
+
+    assert_same_rows(odd, [(1, number) for number in range(1, 30, 2)])
+    assert plan_of(odd).count("ReadSchema") == 1
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 6
+
+
+def test_a_change_of_one_key_reads_and_merges_only_its_bucket(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CHANGE_SEGMENTS", 3)
+    table = KeyedTable(Folder(spark, out_dir), SCHEMA, ["id"])
+    table.overwrite(spark.range(5000).withColumn("value", F.lit(0)))
+    first = set(Path(out_dir).glob("segment-*"))
+    key = frame(spark, SCHEMA, [(7, 0)])
+    assert re.search(r"PushedFilters: .*_bucket", plan_of(table.read(near=key)))
+
+    for value in range(1, 5):
+        table.upsert(frame(spark, SCHEMA, [(7, value)]))
+
+    bucket = table.read(near=key)
+    assert (7, 4) in bucket.collect() and bucket.count() < 50
+    assert not {Path(file).parent.name for file in bucket.inputFiles()} & {s.name for s in first}
+    assert spark.read.parquet(*map(str, set(Path(out_dir).glob("segment-*")) - first)).count() < 50
+    assert_same_rows(table.read(), [(n, 4 * (n == 7)) for n in range(5000)])
 
 
 def test_a_join_that_multiplies_rows_raises_an_alert(spark, out_dir):
