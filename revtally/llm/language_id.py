@@ -3,11 +3,13 @@
 Every language gets its own probabilities for the pieces of one fixed public vocabulary. They are
 fitted by expectation maximisation, with the forward-backward algorithm. A text's likelihood is the
 sum over all ways to spell it in pieces, which the forward algorithm gives. No piece spans two
-words, so both are done per distinct word.
+words, so both are done per distinct word. A word of more than `STRETCH_BYTES`, such as an embedded
+file, is scored whole but in stretches of that length, which keeps its work parallel.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revtally.llm.arrays import row_numbers, text_chunks
+from revtally.llm.arrays import bytes_of, ranges, row_numbers, text_chunks
 from revtally.llm.frames import stored, texts_of
 from revtally.llm.piece_automaton import Lattice, Matches, PieceAutomaton, PieceTrie
 from revtally.llm.vocabulary import PieceVocabulary
@@ -25,6 +27,7 @@ UNDETERMINED = "und"
 
 # The model goes to every task, with a probability for each language and piece.
 MAX_LANGUAGES = 500
+STRETCH_BYTES = 1024
 
 # The share of probability that is spread evenly, so that no piece is impossible.
 _SMOOTHING = 0.01
@@ -94,13 +97,14 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for chunk in text_chunks(batches):
             automaton = automaton or PieceAutomaton(model.trie)
             words = Words(chunk["text"])
-            lattice, lettered = _spelled(words.vocabulary)
+            lattice, word = _spelled(words.vocabulary)
+            per_word = partial(np.bincount, word, minlength=len(words.vocabulary))
             matches, doc = list(automaton.matches(lattice)), row_numbers(words.sizes)
             likelihoods = np.full((len(names), len(chunk)), np.finfo(float).min)
             for row, weights in zip(likelihoods, model.log_probabilities):
-                by_word = _forward(lattice, matches, weights)[lattice.ends] * lettered
+                by_word = per_word(_forward(lattice, matches, weights)[lattice.ends])
                 row[:] = np.bincount(doc, by_word[words.codes], len(chunk))
-            has_letter = np.bincount(doc, lettered[words.codes], len(chunk)) > 0
+            has_letter = np.bincount(doc, per_word()[words.codes], len(chunk)) > 0
             best = np.where(has_letter, likelihoods.argmax(axis=0), len(model.languages))
             posterior = 1 / np.exp(likelihoods - likelihoods.max(axis=0)).sum(axis=0)
             yield pa.record_batch(
@@ -147,12 +151,11 @@ def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:
 
 
 def _usage(words: pa.RecordBatch, automaton: PieceAutomaton, weights: np.ndarray) -> np.ndarray:
-    lattice, lettered = _spelled(words["text"])
+    lattice, word = _spelled(words["text"])
     matches = list(automaton.matches(lattice))
     before = _forward(lattice, matches, weights)
     after = np.full(lattice.size, -np.inf)
-    ends = lattice.ends[lettered]
-    after[ends] = np.log(words["count"].to_numpy()[lettered]) - before[ends]
+    after[lattice.ends] = np.log(words["count"].to_numpy()[word]) - before[lattice.ends]
     usage = np.zeros(len(weights))
     for sources, targets, pieces in reversed(matches):
         onward = after[targets] + weights[pieces]
@@ -176,9 +179,14 @@ def _log_sum(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _spelled(words: pa.Array) -> tuple[Lattice, np.ndarray]:
-    """The words as pieces spell them, after a space, and which of them have a letter."""
-    spaced = pc.binary_join_element_wise("", pc.utf8_lower(words), " ")
-    return Lattice(spaced), pc.match_substring_regex(words, _LETTER).to_numpy(zero_copy_only=False)
+    """The stretches of the words that have a letter, each after a space, and the word of each."""
+    lettered = np.flatnonzero(pc.match_substring_regex(words, _LETTER))
+    spaced = pc.binary_join_element_wise("", pc.utf8_lower(words.take(lettered)), " ")
+    offsets, data = bytes_of(spaced)
+    stretches = -(-np.diff(offsets) // STRETCH_BYTES)
+    word = row_numbers(stretches)
+    starts = offsets[word] + STRETCH_BYTES * ranges(0, stretches)
+    return Lattice(np.append(starts, len(data)), data), lettered[word]
 
 
 def _smoothed(counts: np.ndarray) -> np.ndarray:

@@ -4,9 +4,8 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 
-from revtally.llm.arrays import bytes_of, offsets_of
+from revtally.llm.arrays import offsets_of
 
 _NONE = -1
 
@@ -14,7 +13,10 @@ Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class PieceTrie:
-    """The prefixes of the pieces, shortest first. It is small enough to send with every task."""
+    """The prefixes of the pieces, shortest first. It is small enough to send with every task.
+
+    `adjacent` tells for any two bytes whether some piece has the one right after the other.
+    """
 
     def __init__(self, pieces: dict[bytes, int], n_ids: int):
         prefixes = {text[:end] for text in pieces for end in range(len(text) + 1)}
@@ -25,16 +27,20 @@ class PieceTrie:
         self.depths = offsets_of(np.bincount([len(text) for text in states]))
         self.lengths = np.zeros(n_ids, np.int16)
         self.lengths[list(pieces.values())] = [len(text) for text in pieces]
+        self.adjacent = np.zeros((256, 256), bool)
+        inner = self.parents > 0
+        self.adjacent[self.labels[self.parents[inner]], self.labels[inner]] = True
 
 
 class Lattice:
     """The places between the bytes of some words: word i runs from `starts[i]` to `ends[i]`."""
 
-    def __init__(self, words: pa.Array):
-        self.offsets, self.data = bytes_of(words)
-        self.starts = self.offsets[:-1] + np.arange(len(words))
-        self.ends = self.offsets[1:] + np.arange(len(words))
-        self.size = len(self.data) + len(words)
+    def __init__(self, offsets: np.ndarray, data: np.ndarray):
+        self.offsets, self.data = offsets, data
+        self.sizes = np.diff(offsets)
+        self.starts = offsets[:-1] + np.arange(len(self.sizes))
+        self.ends = self.starts + self.sizes
+        self.size = len(data) + len(self.sizes)
 
 
 class PieceAutomaton:
@@ -63,7 +69,7 @@ class PieceAutomaton:
         After each byte the output links are followed from the longest piece to the shortest, so
         a word's matches come by rising end, and one set of arrays never has two of them.
         """
-        sizes = lattice.ends - lattice.starts
+        sizes = lattice.sizes
         longest_first = np.argsort(-sizes, kind="stable")
         reading, ends = lattice.offsets[longest_first], lattice.starts[longest_first]
         states = np.zeros(len(sizes), np.intp)
@@ -74,3 +80,13 @@ class PieceAutomaton:
                 pieces, targets = pieces[found], targets[found]
                 yield targets - self.lengths[pieces], targets, pieces
                 pieces = self._shorter[pieces]
+
+    def matches_in(self, word: bytes) -> Iterator[tuple[int, int, int]]:
+        """The same for one very long word, on which arrays would only be overhead."""
+        state = 0
+        for end, byte in enumerate(word, 1):
+            state = self._steps.item(state, byte)
+            piece = self._longest.item(state)
+            while piece != _NONE:
+                yield end - self.lengths.item(piece), end, piece
+                piece = self._shorter.item(piece)

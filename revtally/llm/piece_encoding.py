@@ -3,10 +3,11 @@
 For a unigram model the path with the best sum of piece scores wins. The scores of a byte-pair model
 are merge ranks, whose sum means nothing; there, a piece may only follow one that merging would
 leave beside it. Either way the ids are those of the SentencePiece library, which itself only reads
-the model and normalises the text. No piece spans two words, so a task encodes each distinct word of
-a few megabytes of text once. Nothing is shuffled.
+the model and normalises the text. Text is cut into words wherever no piece could span the cut, and
+a task encodes each distinct word of a few megabytes of text once. Nothing is shuffled.
 """
 
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from revtally.llm.arrays import bytes_of, lists, offsets_of, ranges, text_chunks
+from revtally.llm.arrays import bytes_of, lists, offsets_of, text_chunks
 from revtally.llm.frames import texts_of
 from revtally.llm.piece_automaton import Lattice, PieceAutomaton, PieceTrie
 from revtally.llm.piece_merges import Merges
@@ -25,6 +26,9 @@ from revtally.llm.vocabulary import SPACE_MARK, PieceVocabulary
 # A byte scores this much less than the worst piece, so it is only used where no piece fits.
 _FALLBACK_PENALTY = 10
 
+# Longer words are too few to advance in step, and are encoded one by one.
+LONG_WORD_BYTES = 1024
+
 
 def encode_pieces(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Per row of `docs`: `doc_id`, `token_ids`, `n_tokens` and `round_trip`.
@@ -111,20 +115,22 @@ class PieceEncoder:
         """The ids of texts, none of which is null."""
         normal = [self._normalize(text).replace(SPACE_MARK, " ") for text in texts.to_pylist()]
         text_offsets, data = bytes_of(pa.array(normal, pa.string()))
-        is_space = data == ord(" ")
-        starts_word = np.zeros(len(data) + 1, bool)
-        starts_word[1:-1] = is_space[1:] & ~is_space[:-1]
-        starts_word[text_offsets] = True
-        bounds = np.flatnonzero(starts_word)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = ~self._codec.trie.adjacent[data[:-1], data[1:]]
+        is_cut[text_offsets] = True
+        bounds = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
         words = words.dictionary_encode()
+        paths = self._encode_words(words.dictionary).take(words.indices)
+        return lists(paths.offsets.to_numpy()[np.searchsorted(bounds, text_offsets)], paths.values)
 
-        word_offsets, ids = self._best_paths(Lattice(words.dictionary))
-        codes = words.indices.to_numpy()
-        sizes = np.diff(word_offsets)[codes]
-        offsets = offsets_of(sizes)[np.searchsorted(bounds, text_offsets)]
-        return lists(offsets, ids.astype(np.int32)[ranges(word_offsets[codes], sizes)])
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        is_long = pc.binary_length(words).to_numpy() > LONG_WORD_BYTES
+        ordinary = lists(*self._best_paths(Lattice(*bytes_of(words.filter(~is_long)))))
+        long = pa.array(map(self._best_path, words.filter(is_long).to_pylist()), ordinary.type)
+        places = np.where(is_long, len(ordinary) + np.cumsum(is_long), np.cumsum(~is_long)) - 1
+        return pa.concat_arrays([ordinary, long]).take(places)
 
     def _best_paths(self, lattice: Lattice) -> tuple[np.ndarray, np.ndarray]:
         codec = self._codec
@@ -141,7 +147,28 @@ class PieceEncoder:
         while len(places := places[last[places] != codec.unknown]):
             on_path[places] = True
             places = places - self._automaton.lengths[last[places]]
-        return offsets_of(on_path)[np.append(lattice.starts, lattice.size)], last[on_path]
+        offsets = offsets_of(on_path)[np.append(lattice.starts, lattice.size)]
+        return offsets, last[on_path].astype(np.int32)
+
+    def _best_path(self, word: bytes) -> list[int]:
+        codec = self._codec
+
+        @cache
+        def may_adjoin(*pair: int) -> bool:
+            return not codec.merges or codec.merges.may_adjoin(*np.array(pair)[:, None]).item()
+
+        best = array("d", [0]) + array("d", [-np.inf]) * len(word)
+        last = array("i", [codec.unknown]) * len(best)
+        for source, target, piece in self._automaton.matches_in(word):
+            score = best[source] + codec.scores.item(piece)
+            if score > best[target] and may_adjoin(last[source], piece):
+                best[target], last[target] = score, piece
+
+        path, place = [], len(word)
+        while place:
+            path.append(last[place])
+            place -= self._automaton.lengths.item(last[place])
+        return path[::-1]
 
 
 @cache

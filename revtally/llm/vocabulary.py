@@ -47,6 +47,6 @@ class PieceVocabulary:
                 surface = name.replace(SPACE_MARK, " ").encode()
                 self.ordinary[surface] = piece
             self.surfaces.append(surface)
-        if len(single_bytes) < 256 or any(b" " in text.lstrip(b" ") for text in self.ordinary):
-            raise ValueError("the model needs byte fallback, and pieces that do not span words")
+        if len(single_bytes) < 256:
+            raise ValueError("the model needs byte fallback, so that it can spell any text")
         self.fallback = {byte: n for byte, n in single_bytes.items() if byte not in self.ordinary}

@@ -55,8 +55,10 @@ def test_odd_rows(spark, model):
     )
 
 
-def test_letters_that_no_piece_spells_still_get_a_language(spark, model):
-    assert predict_languages(documents(spark, {1: "𐌰𐌱"}), model).first().lang_pred in LANGUAGES
+def test_unknown_letters_and_one_endless_word(spark, model):
+    predicted = by_id(predict_languages(documents(spark, {1: "𐌰𐌱", 2: "schung" * 400_000}), model))
+
+    assert predicted[1].lang_pred in LANGUAGES and predicted[2].lang_pred == "de"
 
 
 def test_no_rows(spark, model):

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from revtally.llm.arrays import bytes_of
 from revtally.llm.frames import read_documents
 from revtally.llm.piece_automaton import Lattice, PieceAutomaton, PieceTrie
 from revtally.llm.piece_encoding import PieceCodec, PieceEncoder, decode_pieces, encode_pieces
@@ -31,9 +32,11 @@ def encoder() -> PieceEncoder:
 def test_the_automaton_finds_every_occurrence(patterns, text):
     pieces = {pattern.encode(): number for number, pattern in enumerate(patterns)}
     automaton = PieceAutomaton(PieceTrie(pieces, len(pieces)))
+    lattice = Lattice(*bytes_of(pa.array([text])))
 
-    found = [match for step in automaton.matches(Lattice(pa.array([text]))) for match in zip(*step)]
+    found = [match for step in automaton.matches(lattice) for match in zip(*step)]
 
+    assert found == list(automaton.matches_in(text.encode()))
     assert sorted(found) == sorted(
         (at, at + len(piece), number)
         for piece, number in pieces.items()
@@ -50,6 +53,7 @@ def test_byte_pair_ids_are_those_of_the_library(library, encoder, texts):
 
 def test_runs_whose_merges_tie(library, encoder):
     texts = [char * n + end for char in " a=-" for n in range(70) for end in ("", "the")]
+    texts += [f"a {part * 1501}the end" for part in (" ", "a", "=", "the", "ana")]
 
     assert encoder.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
@@ -71,7 +75,7 @@ def test_with_unigram_scores_the_best_sum_wins():
 
 
 def test_odd_rows_and_their_round_trip(spark, library):
-    texts = ["", " ", "  two\n\tlines ", "<s> 😀\x00𐌰", "x" * 5000, prose(0, 100_000, "es")]
+    texts = ["", " ", "  two\n\tlines ", "<s> 😀\x00𐌰", "x" * 300_000, prose(0, 100_000, "es")]
     rows = [*enumerate(texts), (2, texts[2]), (None, "no id")]
 
     encoded = encode_pieces(with_clashing_columns(documents(spark, [*rows, (8, None), (9, "a▁b")])))
