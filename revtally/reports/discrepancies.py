@@ -46,8 +46,8 @@ def explain_variances(
       is listed too if the move leaves it with a material gap.
     - `credit_notes`: negative rows, if leaving them out narrows the gap, and one won deal of
       negative value that only the bookings system has taken off, if that closes it.
-    - `mistyped_amounts`: one amount whose decimal point, moved one or two places, closes the gap.
-      It must close it exactly if leaving the row out would do nearly as well.
+    - `mistyped_amounts`: one amount whose decimal point, moved one or two places, closes the gap
+      to the cent. Merely coming close happens by chance, and whenever a row is simply missing.
     - `timing`: one deal of the gap's size that is still open, or was won in the last
       `posting_days` days, so that only one system has it yet.
     - `missing_amounts`: the gap, if the system that is short has a row without an amount.
@@ -69,7 +69,7 @@ def explain_variances(
         entries.select("account_id", F.lit("missing_rows").alias("cause"), "effect")
         .union(_credited_deals(deals))
         .union(_deals_in_transit(deals, as_of, posting_days))
-        .unionByName(_decimal_slips(entries), allowMissingColumns=True)
+        .union(_decimal_slips(entries))
     )
     accounts = accounts.join(_closest_correction(corrections, accounts), "account_id", "left")
     for cause in ("credit_notes", "mistyped_amounts", "timing"):
@@ -164,7 +164,6 @@ def _decimal_slips(entries: DataFrame) -> DataFrame:
         "account_id",
         F.lit("mistyped_amounts").alias("cause"),
         (F.col("effect") * (1 - F.col("slip"))).cast(MONEY_TOTAL).alias("effect"),
-        F.col("effect").alias("whole_row"),
     )
 
 
@@ -188,16 +187,13 @@ def _deals_in_transit(deals: DataFrame, as_of: date, posting_days: int) -> DataF
 def _closest_correction(corrections: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per account with a material gap, the single correction that best closes it, if one does."""
     gap, cause = F.col("gap"), F.col("cause")
-    has_both = (F.col("revenue_in_sponsorship") != 0) & (F.col("revenue_in_bookings") != 0)
-    comparable = (has_both | (F.col("retired_ids") != 0)).alias("comparable")
-    gaps = accounts.where(_is_material(gap)).select("account_id", "gap", comparable)
+    gaps = accounts.where(_is_material(gap)).select("account_id", "gap")
     left_over = gap - F.col("effect")
-    beats_removal = (left_over == 0) | _is_material(gap - F.col("whole_row"))
     preference = F.array_position(F.lit(list(PREFERENCE)), cause)
     return (
         salted_lookup(corrections, gaps, ["account_id"], "inner")
         .where(~_is_material(left_over))
-        .where((cause != "mistyped_amounts") | (F.col("comparable") & beats_removal))
+        .where((cause != "mistyped_amounts") | (left_over == 0))
         .groupBy("account_id")
         .agg(F.min(F.struct(F.abs(left_over), preference, "cause", "effect")).alias("best"))
         .select("account_id", "best.cause", "best.effect")

@@ -116,6 +116,7 @@ def test_each_planted_variance_is_traced_to_its_cause(spark, data):
         "unsponsored": ([], [3000, 4000], "missing_rows"),
         "short": ([7000, 4000], [7000], "missing_rows"),
         "small slip": ([30_000], [300], "mistyped_amounts"),
+        "nearly a slip": ([10_800], [800], "unexplained"),
         "odd": ([7000], [5123], "unexplained"),
     }
     for account, (sponsored, booked, _) in planted.items():
