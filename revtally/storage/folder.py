@@ -1,6 +1,8 @@
 """Folders and small control files on whatever file system Spark writes to."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from uuid import uuid4
@@ -52,6 +54,17 @@ class Folder:
         files.deleteOnExit(path)
         return child
 
+    @contextmanager
+    def brief_child(self) -> Iterator["Folder"]:
+        """Create a subfolder with an unused name, and remove it again when the block ends."""
+        child = self / f"brief-{uuid4().hex}"
+        files, path = child._locate()
+        files.mkdirs(path)
+        try:
+            yield child
+        finally:
+            files.delete(path, True)
+
     def move_to(self, target: "Folder") -> None:
         """Give this folder a name that is not in use yet."""
         files, path = self._locate()

@@ -5,6 +5,8 @@ planner its true size, so Spark broadcasts it when it is small and only then.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -47,6 +49,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return write_and_reread(rows, scratch / uuid4().hex)
 
 
+@contextmanager
+def materialized_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for large rows whose disk is needed again: they last until the block ends."""
+    with _scratch_in(shared_folder(rows.sparkSession)).brief_child() as folder:
+        yield write_and_reread(rows, folder / "rows")
+
+
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Materialize the rows and evaluate aggregates over them in the same pass.
 

@@ -12,7 +12,7 @@ from revtally.storage import tables
 from revtally.storage.audit import RowAudit, RowCountError
 from revtally.storage.folder import Folder, VersionedNote
 from revtally.storage.outputs import Outputs
-from revtally.storage.scratch import materialize, shared_folder
+from revtally.storage.scratch import materialize, materialized_briefly, shared_folder
 from revtally.storage.tables import KeyedTable, PartitionedTable, read_stored
 from tests.support.compare import assert_same_rows, plan_of
 from tests.support.tables import frame
@@ -144,6 +144,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_brief_results_go_when_their_block_ends(spark):
+    with materialized_briefly(spark.range(3)) as rows:
+        lasting = materialize(rows)
+
+    assert not any(Folder(spark, file).exists() for file in rows.inputFiles())
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
 
