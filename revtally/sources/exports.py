@@ -4,12 +4,13 @@ The register grows with the calendar, not with the data: about 150 rows a year,
 files get. Lists of file ids are therefore small, and are pushed into the scan of the lines.
 """
 
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from revtally.functions.membership import is_among
@@ -53,31 +54,39 @@ class Exports:
             F.expr("count(arrived_at) > 1").alias("resent"),
         )
 
+    @cached_property
+    def _listing(self) -> list[Row]:
+        return sorted(self.register.select("file_id", "source_name", "period_start").collect())
+
     def listed_ids(self) -> set[int]:
         """The ids of all files in the register, whatever their source."""
-        return {file_id for (file_id,) in self.register.select("file_id").collect()}
+        return {file.file_id for file in self._listing}
 
     def current_files(self) -> dict[str, dict[int, date]]:
         """For each source, the ids of its current files with their periods."""
+        latest = {(source, period): file_id for file_id, source, period in self._listing}
         current = {layout.name: {} for layout in LAYOUTS}
-        for delivery in self.deliveries.collect():
-            current[delivery.source_name][delivery.file_id] = delivery.period_start
+        for (source, period), file_id in latest.items():
+            if source in current:
+                current[source][file_id] = period
         return current
 
-    def file_sizes(self) -> dict[int, int]:
-        """The number of lines of each listed file that has any. Only their ids are read."""
-        sizes = self.lines.groupBy("file_id").count()
-        return dict(sizes.join(F.broadcast(self.register), "file_id", "left_semi").collect())
+    def file_sizes(self, file_ids: Collection[int]) -> Counter[int]:
+        """The number of lines of the given files. Only the lines' file ids are read."""
+        if not file_ids:
+            return Counter()
+        lines = self.lines.where(is_among("file_id", file_ids))
+        return Counter(dict(lines.groupBy("file_id").count().collect()))
 
     def as_of(self, moment: datetime) -> "Exports":
         """The files that had arrived by a moment in UTC."""
         arrived = self.register.where(f"arrived_at <= timestamp_ntz '{moment}'")
         return Exports(arrived, self.lines)
 
-    def data_lines(self, file_ids: Iterable[int]) -> DataFrame:
-        """The lines of the given files with their `source_name` and `period_start`.
+    def file_lines(self, file_ids: Collection[int]) -> DataFrame:
+        """All lines of the given files with their `source_name`, `period_start` and `is_data`.
 
-        Empty lines are left out, and so is the header, wherever in a file it stands.
+        Empty lines are no data, and nor is the header, wherever in a file it stands.
         """
         wanted = is_among("file_id", file_ids)
         # At most one register row for each id in the caller's list, so it is safe to broadcast.
@@ -85,6 +94,10 @@ class Exports:
         return (
             self.lines.where(wanted)
             .join(F.broadcast(files), "file_id")
-            .where("line_text not in ('', header)")
+            .withColumn("is_data", F.expr("line_text not in ('', header)"))
             .drop("header")
         )
+
+    def data_lines(self, file_ids: Collection[int]) -> DataFrame:
+        """Those of the `file_lines` that are data."""
+        return self.file_lines(file_ids).where("is_data").drop("is_data")

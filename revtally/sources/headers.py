@@ -1,5 +1,6 @@
 """Reading delivered files by their own header, whose columns may be reordered, added or absent."""
 
+from collections.abc import Collection
 from dataclasses import replace
 from string import ascii_lowercase, ascii_uppercase
 
@@ -23,11 +24,11 @@ class HeaderTable(SourceTable):
     def __init__(self, outputs: Outputs, layout: Layout):
         super().__init__(outputs, replace(layout, unused=()), area="by_header")
 
-    def _data_lines(self, exports: Exports, file_ids: set[int]) -> DataFrame:
+    def _lines(self, exports: Exports, file_ids: Collection[int]) -> DataFrame:
         # One row for each of the listed files, so it is safe to broadcast.
         headers = file_headers(exports.lines.where(is_among("file_id", file_ids)), self.layout)
-        lines = exports.data_lines(file_ids).join(F.broadcast(headers), "file_id")
-        return lines.where("line_text != header").drop("header")
+        lines = exports.file_lines(file_ids).join(F.broadcast(headers), "file_id", "left")
+        return lines.withColumn("is_data", F.expr("is_data and line_text != header")).drop("header")
 
     def _parse(self, lines: DataFrame) -> DataFrame:
         return parse_by_header(lines, self.layout)

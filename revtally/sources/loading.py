@@ -2,12 +2,12 @@
 
 import json
 import logging
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection
 from datetime import date
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from revtally.functions.arithmetic import MONEY_TOTAL, money_total
@@ -26,6 +26,9 @@ LINE_LOG_SCHEMA = """
     action string, line_text string"""
 FILE_COUNTS = ("data_lines", "valid_records", "test_or_deleted", "malformed_lines", "out_of_range")
 
+# The reason of headers and empty lines. They are stored so that one pass counts all of a file.
+NO_DATA = "no_data"
+
 log = logging.getLogger(__name__)
 
 
@@ -60,7 +63,7 @@ class SourceTable:
 
     def lines(self) -> DataFrame:
         """All data lines as `parsing.parse_lines` returns them."""
-        return self._table.read()
+        return self._table.read().where(_is_data())
 
     def records(self) -> DataFrame:
         """The typed, cleansed records, flagged ones included."""
@@ -83,19 +86,20 @@ class SourceTable:
     def load(
         self,
         exports: Exports,
-        sizes: Mapping[int, int],
+        file_ids: Collection[int],
         *,
         clear: Collection[int] = (),
         batch_id: int | None = None,
     ) -> None:
-        """Add the lines of the files in `sizes` and remove those in `clear`, at once or not at all.
+        """Add the lines of the given files and remove those in `clear`, at once or not at all.
 
         The lines are parsed and written in one pass. They become visible after what was written
         has been counted against what was read, and the faulty ones are in the exception log.
         """
         read = Observation()
-        counted = self._data_lines(exports, set(sizes)).observe(read, F.count("*").alias("lines"))
-        segment = self._table.stage(self._parse(counted))
+        lines = self._lines(exports, file_ids).observe(read, F.count_if("is_data").alias("lines"))
+        reason = F.when(F.col("is_data"), F.col("reason")).otherwise(NO_DATA)
+        segment = self._table.stage(self._parse(lines).withColumn("reason", reason))
         steps = partial(self._tally, segment), partial(self._quarantine, segment, batch_id)
         files, _ = concurrently(self.outputs.spark, *steps)
         loaded, *rejected = (
@@ -107,16 +111,15 @@ class SourceTable:
 
         earlier = {file_id: file for file_id, file in self.files().items() if file_id not in clear}
         facts = {
-            file_id: _added(earlier.get(file_id), files.get(file_id), {"lines": size})
-            | {"edition": segment.name}
-            for file_id, size in sizes.items()
+            file_id: _added(earlier.get(file_id), files.get(file_id)) | {"edition": segment.name}
+            for file_id in file_ids
         }
         self._table.publish(segment, clear=clear, batch_id=batch_id, facts=facts)
         self._table.compact()
         log.info("%s: %d loaded, %d rejected", self._log_name, loaded, sum(rejected))
 
-    def _data_lines(self, exports: Exports, file_ids: set[int]) -> DataFrame:
-        return exports.data_lines(file_ids)
+    def _lines(self, exports: Exports, file_ids: Collection[int]) -> DataFrame:
+        return exports.file_lines(file_ids)
 
     def _parse(self, lines: DataFrame) -> DataFrame:
         return parsing.parse_lines(lines, self.layout)
@@ -125,11 +128,12 @@ class SourceTable:
         return self._log_name
 
     def _tally(self, segment: Segment) -> dict[int, dict]:
-        accepted, layout = ~parsing.is_rejected(), self.layout
+        accepted, layout = _is_data() & ~parsing.is_rejected(), self.layout
         period = F.trunc(layout.dated_by or "period_start", layout.period)
         placed = F.coalesce(period, F.trunc("period_start", layout.period))
         tallies = segment.rows.groupBy("file_id").agg(
-            F.count("*").alias("data_lines"),
+            F.count("*").alias("lines"),
+            F.count_if(_is_data()).alias("data_lines"),
             F.count_if(accepted).alias("valid_records"),
             F.count_if(F.col("reason") == parsing.TEST_OR_DELETED).alias("test_or_deleted"),
             F.count_if(F.col("reason") == parsing.MALFORMED).alias("malformed_lines"),
@@ -141,7 +145,7 @@ class SourceTable:
         return {file.file_id: file.asDict() for file in tallies.collect()}
 
     def _quarantine(self, segment: Segment, batch_id: int | None) -> None:
-        faults = segment.rows.dropna(subset="reason").select(
+        faults = segment.rows.where(F.col("reason") != NO_DATA).select(
             "line_id",
             "file_id",
             F.lit(self.layout.name).alias("source_name"),
@@ -154,13 +158,17 @@ class SourceTable:
         self.outputs.log_exceptions(self._log_of(batch_id), faults, ["line_id"], within=same_files)
 
 
+def _is_data() -> Column:
+    return ~F.col("reason").eqNullSafe(NO_DATA)
+
+
 def _added(*parts: dict | None) -> dict:
     """The facts about a file from those about its pieces."""
     parts = [part for part in parts if part]
     counts = (*FILE_COUNTS, "lines", "undated")
-    return {count: sum(part.get(count, 0) for part in parts) for count in counts} | {
-        "amount_total": sum(Decimal(part.get("amount_total", 0)) for part in parts),
-        "periods": sorted({period for part in parts for period in part.get("periods", ())}),
+    return {count: sum(part[count] for part in parts) for count in counts} | {
+        "amount_total": sum(Decimal(part["amount_total"]) for part in parts),
+        "periods": sorted({period for part in parts for period in part["periods"]}),
     }
 
 
@@ -177,7 +185,7 @@ def load_sources(
     exports: Exports,
     outputs: Outputs,
     *layouts: Layout,
-    reload: Iterable[date] = (),
+    reload: Collection[date] = (),
     kind: type[SourceTable] = SourceTable,
 ) -> list[SourceTable]:
     """Bring the sources' tables in step with the delivered files, and return them.
@@ -185,18 +193,15 @@ def load_sources(
     A current file is read if it is new, has another number of lines than when it was loaded, or
     belongs to a period in `reload`. Files that a re-sent one has replaced are removed.
     """
-    current_files, sizes = concurrently(outputs.spark, exports.current_files, exports.file_sizes)
+    current_files = exports.current_files()
 
     def load(layout: Layout) -> SourceTable:
         table, current = kind(outputs, layout), current_files[layout.name]
         loaded = table.files()
-        kept = {
-            file_id
-            for file_id in loaded.keys() & current.keys()
-            if loaded[file_id]["lines"] == sizes.get(file_id) and current[file_id] not in reload
-        }
-        missing = {file_id: sizes[file_id] for file_id in current.keys() & sizes.keys() - kept}
-        if missing:
+        known = [file_id for file_id in loaded.keys() & current if current[file_id] not in reload]
+        sizes = exports.file_sizes(known)
+        kept = {file_id for file_id in known if loaded[file_id]["lines"] == sizes[file_id]}
+        if missing := current.keys() - kept:
             table.load(exports, missing, clear=loaded.keys() - kept)
         else:
             table.remove(loaded.keys() - kept)

@@ -37,20 +37,16 @@ def load_drops(exports: Exports, outputs: Outputs) -> list[SourceTable]:
     for table in tables:
         table.remove(table.files().keys() - current[table.layout.name].keys())
 
-    def share_of(table: SourceTable, sizes: dict[int, int]) -> dict[int, int]:
-        return {file_id: sizes[file_id] for file_id in sizes.keys() & current[table.layout.name]}
-
     def apply(lines: DataFrame, batch_id: int) -> None:
         if not waiting.has_batch(batch_id):
             early = waiting.stage(lines.where(~is_among("file_id", listed - waiting.partitions())))
             waiting.publish(early, batch_id=batch_id)
-        direct = lines.where(is_among("file_id", listed - waiting.partitions()))
-        arrived = Exports(exports.register, direct)
-        sizes = arrived.file_sizes()
+        arrived = Exports(exports.register, lines)
+        grown = arrived.file_sizes(listed - waiting.partitions()).keys()
         loads = [
-            partial(table.load, arrived, share, batch_id=batch_id)
+            partial(table.load, arrived, file_ids, batch_id=batch_id)
             for table in tables
-            if (share := share_of(table, sizes)) and not table.has_batch(batch_id)
+            if (file_ids := grown & current[table.layout.name]) and not table.has_batch(batch_id)
         ]
         concurrently(outputs.spark, *loads)
 
@@ -58,9 +54,8 @@ def load_drops(exports: Exports, outputs: Outputs) -> list[SourceTable]:
 
     if released := waiting.partitions() & listed:
         waited = Exports(exports.register, waiting.read(released))
-        sizes = waited.file_sizes()
         for table in tables:
-            if share := share_of(table, sizes):
-                table.load(waited, share, clear=share)
+            if file_ids := released & current[table.layout.name].keys():
+                table.load(waited, file_ids, clear=file_ids)
         waiting.clear(released)
     return tables
