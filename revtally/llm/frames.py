@@ -36,16 +36,17 @@ def texts_of(docs: DataFrame, *labels: str) -> DataFrame:
 def stored_and_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Write the rows to the shared scratch folder; return them from there, and their number.
 
-    Later steps recover from that table, so the shuffle files behind it are freed at once. A job
-    then needs the disk of its largest step rather than that of all its steps.
+    Later steps recover from that table, so the shuffle files behind it are freed at once, unless
+    the session says otherwise. A job then needs the disk of its largest step, not of all its steps.
     """
     conf = rows.sparkSession.conf
-    before = conf.get(_DROP_SHUFFLE_FILES)
-    conf.set(_DROP_SHUFFLE_FILES, "true")
+    if lent := conf.get(_DROP_SHUFFLE_FILES, None) is None:
+        conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
         written, seen = materialize_measured(rows, rows=F.count("*"))
     finally:
-        conf.set(_DROP_SHUFFLE_FILES, before)
+        if lent:
+            conf.unset(_DROP_SHUFFLE_FILES)
     return written, seen["rows"]
 
 
@@ -75,7 +76,7 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     repeated, count = stored_and_counted(counts.where(F.col("count") > 1).select(key))
     if not count:
         return rows
-    order = F.struct([rows[n] for n, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind])
+    order = F.struct([f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind])
     greatest = among(rows, repeated).groupBy(key).agg(F.max_by(F.struct("*"), order).alias("row"))
     return among(rows, repeated, "left_anti").union(stored(greatest.select("row.*")))
 

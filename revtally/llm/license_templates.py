@@ -11,6 +11,16 @@ class Template(NamedTuple):
     text: str
 
 
+# The terms of the Creative Commons licences, abbreviated and in full.
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
 # One-line notices: the ways in which they open, and the names that follow.
 _OPENINGS = ("Licensed under", "Released under", "Distributed under", "Available under")
 _NAMES = (
@@ -26,8 +36,9 @@ _NAMES = (
     Template("AGPL-3.0", "Affero 3", "the GNU Affero General Public License, version 3"),
     Template("CC0-1.0", "CC0", "CC0 1.0"),
     *(
-        Template(f"CC-{terms}-{version}", f"CC {terms} {version}", f"CC {terms} {version}")
-        for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+        Template(f"CC-{terms}-{version}", f"{name} {version}", f"{name} {version}")
+        for terms, spelled in _CREATIVE_COMMONS.items()
+        for name in (f"CC {terms}", f"Creative Commons {spelled}")
         for version in ("3.0", "4.0")
     ),
 )
@@ -97,6 +108,11 @@ _NOTICES = (
     ),
 )
 
-TEMPLATES = _NOTICES + tuple(
-    name._replace(text=f"{opening} {name.text}") for name in _NAMES for opening in _OPENINGS
+TEMPLATES = (
+    *_NOTICES,
+    *(name._replace(text=f"{opening} {name.text}") for name in _NAMES for opening in _OPENINGS),
+    *(
+        Template(identifier, f"SPDX {identifier}", f"SPDX-License-Identifier: {identifier}")
+        for identifier in dict.fromkeys(name.license for name in _NAMES)
+    ),
 )

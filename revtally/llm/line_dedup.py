@@ -114,6 +114,7 @@ def _later_copies(suffixes: DataFrame, min_lines: int) -> DataFrame:
     )
     inside = Window.partitionBy("depth", "slice").orderBy("place")
     interval = (F.col("opened") + F.sum(opens).over(inside)).alias("interval")
+    # Two rows per slice at most.
     numbered = suffixes.join(F.broadcast(opened_before), ["depth", "slice"])
     members = stored(numbered.select("doc_id", "pos", "depth", interval))
     start = F.struct("doc_id", "pos")

@@ -62,7 +62,7 @@ def _tuple(covered: int, fan: int) -> Column:
 
 
 def _with_previous(suffixes: DataFrame) -> DataFrame:
-    """Sort in slices. A slice's first suffix follows the last of the slice before."""
+    """Sort in slices. A slice's first suffix follows the last of the one before, its border."""
     order = ["ranks", "doc_id", "pos"]
     sliced = stored(suffixes.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
     suffix = F.struct(*order, "length")
@@ -71,13 +71,12 @@ def _with_previous(suffixes: DataFrame) -> DataFrame:
         .agg(F.max(suffix).alias("last"))
         .select("slice", F.lag("last").over(Window.orderBy("slice")).alias("border"))
     )
+    # One row per slice, so it is safe to broadcast.
+    bordered = sliced.join(F.broadcast(borders), "slice")
     inside = Window.partitionBy("slice").orderBy(order)
     previous = F.coalesce(F.lag(suffix).over(inside), "border")
-    return stored(
-        sliced.join(F.broadcast(borders), "slice")
-        .withColumns({"place": F.row_number().over(inside), "previous": previous})
-        .drop("border")
-    )
+    placed = bordered.withColumns({"place": F.row_number().over(inside), "previous": previous})
+    return stored(placed.drop("border"))
 
 
 def _with_lcp(ordered: DataFrame, tuples: list[DataFrame], fan: int) -> DataFrame:

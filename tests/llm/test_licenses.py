@@ -71,6 +71,12 @@ def test_scattered_or_missing_words_are_no_notice(text):
     assert SCANNER.notices(text) == []
 
 
+def test_a_notice_may_have_a_few_more_words_than_its_template():
+    text = "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 License."
+
+    assert [notice.license for notice in SCANNER.notices(text)] == ["CC-BY-SA-4.0"]
+
+
 def test_a_template_must_require_its_own_words():
     with pytest.raises(ValueError):
         LicenseScanner([Template("X", "absent", "some other words")], 0.8)

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -9,7 +10,7 @@ from revtally.llm import frames
 from revtally.llm.frames import among, stored
 from revtally.llm.piece_encoding import decode_pieces
 from tests.llm.corpus import by_id, documents, edited, prose, with_clashing_columns
-from tests.support.compare import values
+from tests.support.compare import assert_same_rows, values
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
@@ -46,6 +47,29 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert decoded == {n: row.text for n, row in mixed.items()}
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        ("line_dedup", [3, 5]),
+        ("near_dedup", [1, 2, 3, 5]),
+        ("source_mixing", [1, 2, 3, 4, 5]),
+        ("piece_encoding", [1, 2, 3, 3, 4, 5, None]),
+    ],
+)
+def test_later_stages_take_odd_rows_by_themselves(spark, stage, kept):
+    text = prose(0, 30)
+    rows = [(1, None), (2, ""), (3, text), (3, text), (4, text), (5, "broken"), (None, text)]
+    # One text is made invalid UTF-8 for the test.
+    corrupted = F.when(F.col("doc_id") == 5, F.unhex(F.lit("61FF")).cast("string"))
+    docs = documents(spark, rows).withColumns(
+        {"text": F.coalesce(corrupted, "text"), "meta.data": F.create_map(F.lit("k"), F.lit(1))}
+    )
+
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, "unused")
+
+    assert_same_rows(result.select("doc_id"), [(doc_id,) for doc_id in kept])
+
+
 def test_no_rows(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
 
