@@ -122,6 +122,11 @@ DEAL_FILE = (
     + [deal_line("A", "NA", "", 99), deal_line("A", "NA", "2024-04-01", 99, "closed won")]
     + [deal_line("A", "NA", "2024-04-01", 99) + "Test", "broken"],
 )
+SPONSOR_FILE = (
+    layouts.SPONSORSHIP_EXPORT,
+    "2024-01-01",
+    ['A," Acme, ""A""",,,614,-1, YES,,,', ",,,,,,maybe,,,"],
+)
 
 EXAMPLES = {
     "kpi_weekly_rollup": Example(
@@ -134,6 +139,9 @@ EXAMPLES = {
             ("R3", 64, 3.13, "Needs Support"),
         ],
     ),
+    "kpi_weekly_short": Example(
+        WEEKS, "total_calls call_to_close_pct", [(70, 8.57), (40, 15.0), (0, None), (64, 3.13)]
+    ),
     "kpi_team_rank": Example(
         WEEKS,
         "rep_id team_rank org_rank pct_of_team_bookings",
@@ -343,6 +351,21 @@ EXAMPLES = {
         "*",
         [("A", "B", 2, 1, 1.75, 1.75, 1.0), ("B", "A", 1, 1, 0.5, 0.5, 1.0)],
     ),
+    "merge_deal_updates": Example(
+        VERSIONS
+        | {
+            "deal_updates": table(
+                "update_id deal_id is_delete changed_at booking_value",
+                (1, 1, False, "2024-10-20", 1),
+                (2, 2, True, "2024-10-06"),
+                (3, 3, True, "2024-10-06"),
+                (4, 3, False, "2024-10-06", None),
+                (5, 9, False, "2020-01-01", 5),
+            )
+        },
+        "deal_id booking_value origin",
+        [(1, 400, "kept"), (3, None, "updated"), (4, 70, "kept"), (9, 5, "inserted")],
+    ),
     "commission_from_rate": Example(
         quotas(*[("R1", "2024-01-31", 1000, actual, "0.075") for actual in (949, 950, 1060)]),
         "attainment_pct commission_earned status",
@@ -436,6 +459,20 @@ EXAMPLES = {
         "*",
         [("C", 3, 1000, 1500, "Reconciled"), ("L", 1, 5, None, NOT_BOOKED)],
     ),
+    "resolve_deprecated_accounts": Example(
+        {"account_redirects": [("A", "B"), ("A", "C"), ("C", "D"), ("D",), ("K", "L"), ("L", "L")]},
+        "*",
+        [("A", "D", 2, "resolved"), ("C", "D", 1, "resolved")]
+        + [(account, None, None, "loop") for account in "KL"],
+    ),
+    "match_orphan_accounts": Example(
+        revenues(
+            [("S", 1, " ACME"), ("both", 1, "acme")],
+            [("two", 1, "acme x"), ("three", 1, "acme xy"), ("both", 1, "acme")],
+        ),
+        "*",
+        [("S", "two", "acme", "acme x", 2)],
+    ),
     "inner_join_loss_audit": Example(
         revenues([("A", 1), ("A", 1), ("B", None), ("a", 3), ("a", 4), (None, 9)], [("A",), ("A",)])
         | {"account_redirects": [("A", "Z"), ("B", "Z")]},
@@ -529,6 +566,38 @@ EXAMPLES = {
         "booking_month amount deals mom_revenue_change running_ytd_bookings",
         [("2024-03-01", 20, 2, None, 20), ("2024-04-01", -5, 2, -25, 15)],
     ),
+    "ingest_revenue_bookings": Example(
+        {"files": [(*DEAL_FILE[:2], ['7,,,,,NA,2024-03-01,2024-02-28, ,Open,"a, ""b""",test'])]},
+        "deal_id region amount booking_status deal_age_days",
+        [("7", "NA", 0, "Open", -2)],
+    ),
+    "ingest_sponsorship_export": Example(
+        {"files": [SPONSOR_FILE]},
+        "account_name sponsorship_revenue booth_size_sqft speaking_session",
+        [('Acme, "A"', 614, -1, True), (None, 0, 0, None)],
+    ),
+    "ingest_forecasting_data": Example(
+        {
+            "files": [
+                (layouts.FORECASTING_DATA, "2024-02-01", ["R0,,,2024-02-29,1,1,1,,,"]),
+                (layouts.FORECASTING_DATA, "2024-02-01", ["R1,,,2024-02-29,-0.5,,2,,,"] * 2),
+                (layouts.FORECASTING_DATA, "2023-02-01", ["R2,,,2023-02-29,1,1,1,,,"]),
+            ]
+        },
+        "rep_id forecast_month cy_forecast fb_forecast",
+        [("R1", "2024-02-29", -0.5, 0)] * 2,
+    ),
+    "exception_log": Example(
+        {"files": [DEAL_FILE, SPONSOR_FILE]},
+        "reason action",
+        [("malformed", "rejected"), ("test_or_deleted", "rejected"), ("missing_key", "flagged")]
+        + [("out_of_range", "flagged")] * 2,
+    ),
+    "sponsorship_reconciliation_report": Example(
+        {"files": [DEAL_FILE, SPONSOR_FILE]},
+        "account_id booked_revenue discrepancy flag",
+        [("A", 114, 500, "ok"), (None, None, None, "unmatched")],
+    ),
     "quarterly_region_file": Example(
         {"files": [DEAL_FILE]},
         "*",
