@@ -43,13 +43,14 @@ class Mixture:
 
 
 def tempered_mixture(
-    docs: DataFrame, block_size: int = 4, period: int = 2000, named_sources: int = 200
+    docs: DataFrame, block_size: int = 4, period: int = 5000, named_sources: int = 200
 ) -> Mixture:
     """A mixture that tames large sources and repeats no document.
 
     A source above the mean size gets the geometric mean of the two as its quota, which is sampling
-    at temperature 2; the others are taken whole. Beyond the largest `named_sources`, sources share
-    one weight. Weights are the quotas scaled to about `period` and rounded up.
+    at temperature 2; the quota of the others is their size. Weights are the quotas scaled to about
+    `period` and rounded down, so that every source can fill all its slots. Sources that are too
+    small for a weight, or not among the largest `named_sources`, share one of at least 1.
     """
     sizes = stored(one_row_per_id(docs.select("doc_id", "source")).groupBy("source").count())
     total, sources = sizes.agg(F.sum("count"), F.count("*")).first()
@@ -57,11 +58,16 @@ def tempered_mixture(
         return Mixture({None: 1}, 0, block_size)
     quota = F.least("count", F.sqrt(F.col("count") * (total / sources)))
     quotas = sizes.select("source", F.ceil(quota).alias("quota"))
-    named = dict(quotas.dropna().orderBy(F.desc("quota"), "source").take(named_sources))
-    named[None] = quotas.agg(F.sum("quota")).first()[0] - sum(named.values())
-    blocks = {source: math.ceil(size / block_size) for source, size in named.items()}
-    periods = math.ceil(sum(blocks.values()) / period)
-    weights = {source: math.ceil(count / periods) for source, count in blocks.items()}
+    largest = quotas.dropna().orderBy(F.desc("quota"), "source").take(named_sources)
+    (wanted,) = quotas.agg(F.sum("quota")).first()
+    periods = math.ceil(wanted / block_size / period)
+
+    def weight(size: int) -> int:
+        return math.ceil(size / block_size) // periods
+
+    weights = {source: weight(size) for source, size in largest if weight(size)}
+    if rest := wanted - sum(size for source, size in largest if source in weights):
+        weights[None] = max(weight(rest), 1)
     return Mixture(weights, periods * sum(weights.values()), block_size)
 
 

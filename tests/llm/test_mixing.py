@@ -65,6 +65,16 @@ def test_tempering_trims_a_large_source_and_keeps_the_small_whole(spark):
     assert mixed == sizes | {"large": 450}
 
 
+def test_a_tempered_mix_of_many_periods_has_no_empty_slot(spark):
+    docs = corpus(spark, {"large": 3000, "a": 411, "b": 257, "c": 20, "d": 19})
+
+    mixture = tempered_mixture(docs, block_size=1, period=60)
+    mixed = mix_sources(docs, mixture).where("in_mix").orderBy("slot").collect()
+
+    assert mixture.weights.keys() == {"large", "a", "b", None}
+    assert [row.slot for row in mixed] == list(range(mixture.slots))
+
+
 def test_odd_rows(spark):
     rows = [(1, "", None, "a"), (1, "x" * 10**6, None, "a"), (None, None, None, "a")]
     rows += [(2, None, None, None), (3, None, None, "muted")]
