@@ -23,13 +23,14 @@ from revtally.llm.fm_index import END, FMIndex
 from revtally.llm.frames import one_row_per_id, stored, texts_of
 from revtally.llm.words import Words, gram_hashes
 from revtally.operators.joins import lookup
+from revtally.storage.scratch import materialized_briefly
 
 SEED_WORDS = 5
 SHARD_PASSAGES = 16_384
 SALT_PASSAGES = 512
 
 # A longer run of windows with one seed is cut into several passages.
-_PASSAGE_WINDOWS = 64
+_PASSAGE_WINDOWS = 16
 
 _PASSAGES = "doc_id long, start long, route long, salted boolean, text string"
 _FINDINGS = "doc_id long, start long, size long, unsettled string"
@@ -55,8 +56,8 @@ def remove_repeated_passages(
     """
     docs = one_row_per_id(texts_of(docs))
     identified = docs.where(F.isnotnull("doc_id"))
-    seeds = stored(_seeded_passages(identified, min_words))
-    routes = stored(_routes(seeds, salt_passages))
+    with materialized_briefly(_seeded_passages(identified, min_words)) as seeds:
+        routes = stored(_routes(seeds, salt_passages))
     passages = _cut_out(lookup(identified, routes.hint("shuffle_hash"), ["doc_id"], "inner"))
     findings = stored(_search(passages, min_words, shard_passages))
 
