@@ -57,27 +57,14 @@ def fit_languages(
     vocabulary = PieceVocabulary(model_path)
     n_pieces = len(vocabulary.surfaces)
     trie = PieceTrie(vocabulary.ordinary | vocabulary.fallback, n_pieces)
-    usable = (
-        texts_of(labelled, "lang")
-        .where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
-        .withColumn("luck", F.xxhash64("text"))
-    )
-    cutoffs = _sample_cutoffs(usable, documents_per_language)
-    languages = sorted(cutoffs)
+    usable = texts_of(labelled, "lang").where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
+    sample, languages = _sample(usable, documents_per_language)
     model = LanguageModel(languages, _smoothed(np.ones((len(languages), n_pieces))), trie)
     if not languages:
         return model
 
-    language = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
-    words = stored(
-        usable.withColumn("language", language)
-        .where(F.col("luck") <= F.lit([cutoffs[name] for name in languages])[F.col("language")])
-        .select("language", "text")
-        .distinct()
-        .select("language", F.explode(words_of("text")).alias("text"))
-        .groupBy("language", "text")
-        .count()
-    )
+    each_word = sample.withColumn("text", F.explode(words_of("text")))
+    words = stored(each_word.groupBy("language", "text").count())
     for _ in range(iterations):
         model = LanguageModel(languages, _smoothed(_expected_counts(words, model)), trie)
     return model
@@ -118,15 +105,26 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return texts_of(docs).mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
-def _sample_cutoffs(usable: DataFrame, size: int) -> dict[str, int]:
-    """The greatest `luck` in each language's sample. Each task passes on only its own lowest."""
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("luck"))
-    texts = usable.select("lang", "luck").distinct()
-    sampled = texts.withColumn("place", place).where(F.col("place") <= size)
-    cutoffs = dict(sampled.groupBy("lang").max("luck").orderBy("lang").take(MAX_LANGUAGES + 1))
-    if len(cutoffs) > MAX_LANGUAGES:
+def _sample(usable: DataFrame, size: int) -> tuple[DataFrame, list[str]]:
+    """The sampled texts with the number of their `language`, and the languages.
+
+    Hashes are uniform, so a threshold leaves about twice the sample of each language to be ranked.
+    """
+    luck = F.xxhash64("text")
+    counted = usable.groupBy("lang").agg(F.count_distinct(luck)).orderBy("lang")
+    counts = dict(counted.take(MAX_LANGUAGES + 1))
+    if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    return cutoffs
+    names = F.lit(list(counts)).cast("array<string>")
+    shares = F.lit([(2 * size + 20) / count for count in counts.values()]).cast("array<double>")
+    sample = (
+        usable.select((F.array_position(names, F.col("lang")) - 1).alias("language"), "text")
+        .where(luck / 2.0**64 + 0.5 <= shares[F.col("language").cast("int")])
+        .distinct()
+        .withColumn("place", F.row_number().over(Window.partitionBy("language").orderBy(luck)))
+        .where(F.col("place") <= size)
+    )
+    return sample, list(counts)
 
 
 def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:
