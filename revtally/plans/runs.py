@@ -79,6 +79,13 @@ class _Run:
             note.save(note.content | settled)
         log.info("%s: %d periods written, %d held", report.name, len(due) - len(held), len(held))
 
+    def log_findings(self, report: Report) -> None:
+        """Build a report only for what it logs, unless none of its files has changed since."""
+        note = VersionedNote(self.outputs.progress / "logged" / report.name, None)
+        if (edition := report.edition(self.loaded, date.max)) != note.content:
+            report.build(self.outputs, self.loaded)
+            note.save(edition)
+
     def _write(self, report: Report, cleared: set[date], held: set[date]) -> None:
         rows = report.build(self.outputs, self.loaded, cleared | held)
         undated = rows.where(report.period().isNull())
@@ -109,7 +116,7 @@ def weekly_report_run(
     outcomes = run.decide("weekly_reports", WEEKLY_SOURCES)
     concurrently(
         spark,
-        partial(recurring.REVENUE_VIEW.build, outputs, run.loaded),
+        partial(run.log_findings, recurring.REVENUE_VIEW),
         *[partial(run.publish, report, outcomes) for report in WEEKLY_REPORTS],
     )
     return outcomes
