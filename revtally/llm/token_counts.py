@@ -75,7 +75,7 @@ def revised(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def _signed(counts: DataFrame, sign: int) -> DataFrame:
     return counts.select(
-        *KEY,
+        *[F.col(name).cast("string").alias(name) for name in KEY],
         F.lit(sign).cast("long").alias("n_documents"),
         (sign * F.coalesce("n_tokens", F.lit(0))).cast("long").alias("n_tokens"),
     )
@@ -86,19 +86,24 @@ class TokenTotals:
 
     A commit writes new totals beside the old and then records both the totals and the batch in one
     step. A run that stops anywhere can repeat its commit. Of two at the same time, one fails.
+
+    That record names only the newest batch. The next commit leaves a receipt for it before taking
+    its place, so a commit writes as little after a million batches as after one.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._receipts = self._folder / "_receipts"
 
     def read(self) -> DataFrame:
         """`n_documents` and `n_tokens` per key. Nulls are keys too, and zero totals have no row."""
         return self._totals(self._note())
 
-    def commit(self, batch: str, changes: DataFrame) -> bool:
+    def commit(self, batch: str | int, changes: DataFrame) -> bool:
         """Apply the changes, unless a batch of this name was applied before. Tell which it was."""
         note = self._note()
-        if batch in note.content["batches"]:
+        receipt, newest = sha256(str(batch).encode()).hexdigest(), note.content["receipt"]
+        if receipt == newest or (self._receipts / receipt).exists():
             return False
         edition = f"totals-{uuid4().hex}"
         (
@@ -109,11 +114,13 @@ class TokenTotals:
             .where("n_documents != 0 or n_tokens != 0")
             .write.parquet((self._folder / edition).path)
         )
-        note.save({"edition": edition, "batches": [*note.content["batches"], batch]})
+        if newest and not (self._receipts / newest).exists():
+            self._receipts.create_text(newest, str(note.version))
+        note.save({"edition": edition, "batch": batch, "receipt": receipt})
         return True
 
     def _note(self) -> VersionedNote:
-        return VersionedNote(self._folder / "_versions", {"edition": "none", "batches": []})
+        return VersionedNote(self._folder / "_versions", {"edition": "none", "receipt": None})
 
     def _totals(self, note: VersionedNote) -> DataFrame:
         return (self._folder / note.content["edition"]).read_parquet(TOTALS)

@@ -1,5 +1,8 @@
 """Token counts against a second tokenizer library, and totals against a fresh sum."""
 
+from pathlib import Path
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -7,6 +10,7 @@ from tokenizers import Tokenizer
 
 from revtally.llm.token_counts import TokenTotals, count_tokens, deleted, inserted, revised
 from revtally.llm.vocabulary import tokenizer_file
+from revtally.storage.folder import VersionedNote
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame
@@ -71,6 +75,36 @@ def test_a_failed_commit_changes_nothing_and_can_be_repeated(spark, counts, out_
     assert totals.commit("b", batch)
 
 
+def test_a_stop_just_before_the_record_loses_and_repeats_no_batch(spark, counts, out_dir):
+    totals, batch = TokenTotals(spark, out_dir), inserted(counts(("web", "en", "v1", 3)))
+    totals.commit("2024/01", batch)
+
+    with patch.object(VersionedNote, "save", side_effect=OSError), pytest.raises(OSError):
+        totals.commit("2024/02", batch)
+
+    applied = [totals.commit(name, batch) for name in ("2024/01", "2024/02", "2024/01", "2024/02")]
+    assert applied == [False, True, False, False]
+    assert_same_rows(totals.read(), [("web", "en", "v1", 2, 6)])
+
+
+def test_a_commit_does_not_grow_with_the_history(spark, counts, out_dir):
+    totals, batch = TokenTotals(spark, out_dir), inserted(counts(("web", "en", "v1", 3)))
+
+    assert all(totals.commit(number, batch) for number in range(5))
+
+    assert len({note.stat().st_size for note in Path(out_dir).glob("_versions/*.json")}) == 1
+    assert not any(totals.commit(number, batch) for number in range(5))
+
+
+def test_numbered_and_named_versions_share_a_table(spark, counts, out_dir):
+    totals, named = TokenTotals(spark, out_dir), counts(("web", "en", "v1", 3))
+
+    totals.commit("a", inserted(named))
+    totals.commit("b", inserted(named.withColumn("tokenizer_version", F.lit(2))))
+
+    assert_same_rows(totals.read(), [("web", "en", "v1", 1, 3), ("web", "en", "2", 1, 3)])
+
+
 def test_no_rows(spark, out_dir):
     totals = TokenTotals(spark, out_dir)
 
