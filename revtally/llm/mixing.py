@@ -6,17 +6,21 @@ the earliest deadline. After any t slots a source has then had w t blocks, give
 one. With whole weights the order repeats, so one period of it places every block of the corpus.
 """
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from heapq import heappop, heappush
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtally.llm.frames import let, one_row_per_id, stored
+from revtally.operators.joins import salted_lookup
 from revtally.operators.sequences import sliced_sums
+from revtally.session import shuffle_partitions
 
-# One row for each slot of a period is broadcast.
+# With listed weights, one row for each slot of a period is broadcast.
 MAX_PERIOD = 10_000
 
 
@@ -42,36 +46,31 @@ class Mixture:
         return sum(self.weights.values())
 
 
-def tempered_mixture(
-    docs: DataFrame, block_size: int = 4, period: int = 5000, named_sources: int = 200
-) -> Mixture:
+@dataclass(frozen=True)
+class Quotas:
+    """A mix of `slots` blocks, of which each `source` in the table `weights` fills `weight`."""
+
+    weights: DataFrame
+    slots: int
+    block_size: int = 4
+
+
+def tempered_mixture(docs: DataFrame, block_size: int = 4) -> Quotas:
     """A mixture that tames large sources and repeats no document.
 
     A source above the mean size gets the geometric mean of the two as its quota, which is sampling
-    at temperature 2; the quota of the others is their size. Weights are the quotas scaled to about
-    `period` and rounded down, so that every source can fill all its slots. Sources that are too
-    small for a weight, or not among the largest `named_sources`, share one of at least 1.
+    at temperature 2; the quota of the others is their size. Every source, the null one too, has a
+    weight of its own: its quota, rounded up to whole blocks.
     """
     sizes = stored(one_row_per_id(docs.select("doc_id", "source")).groupBy("source").count())
-    total, sources = sizes.agg(F.sum("count"), F.count("*")).first()
-    if not total:
-        return Mixture({None: 1}, 0, block_size)
-    quota = F.least("count", F.sqrt(F.col("count") * (total / sources)))
-    quotas = sizes.select("source", F.ceil(quota).alias("quota"))
-    largest = quotas.dropna().orderBy(F.desc("quota"), "source").take(named_sources)
-    (wanted,) = quotas.agg(F.sum("quota")).first()
-    periods = math.ceil(wanted / block_size / period)
-
-    def weight(size: int) -> int:
-        return math.ceil(size / block_size) // periods
+    (mean,) = sizes.agg(F.avg("count")).first()
+    quota = F.ceil(F.least("count", F.sqrt(F.col("count") * (mean or 0))))
+    weights = sizes.select("source", F.ceil(quota / block_size).alias("weight"))
+    (slots,) = weights.agg(F.sum("weight")).first()
+    return Quotas(weights, slots or 0, block_size)
 
-    weights = {source: weight(size) for source, size in largest if weight(size)}
-    if rest := wanted - sum(size for source, size in largest if source in weights):
-        weights[None] = max(weight(rest), 1)
-    return Mixture(weights, periods * sum(weights.values()), block_size)
 
-
-def mix_sources(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, mixture: Mixture | Quotas, seed: int = 0) -> DataFrame:
     """Each document's place in the mix: `doc_id`, `source`, `block`, `slot`, `position`, `in_mix`.
 
     `target_share` is its source's weight as a fraction, and its block's slot lies from `release`
@@ -80,37 +79,15 @@ def mix_sources(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
 
     Texts and other columns are not read. Rows that share a `doc_id` are one document, and rows
     without one come first in their source. Equal deadlines go to the source that is listed first.
+    With `Quotas` they go to the greater weight, and sources of equal weight take turns by name.
     """
-    lanes = [source for source, weight in mixture.weights.items() if weight]
-    weights = [mixture.weights[source] for source in lanes]
-    named = F.lit([source for source in mixture.weights if source is not None])
-    is_named = F.array_contains(named.cast("array<string>"), F.col("source"))
-    own_lane = F.array_position(F.lit(lanes).cast("array<string>"), F.col("source")) - 1
-    lane = F.when(is_named, own_lane).otherwise(lanes.index(None) if None in lanes else -1)
-    queued = one_row_per_id(docs.select("doc_id", "source")).withColumns(
-        {"lane": lane.cast("int"), "luck": F.when(F.isnotnull("doc_id"), _luck(seed))}
+    queued = one_row_per_id(docs.select("doc_id", "source")).withColumn(
+        "luck", F.when(F.isnotnull("doc_id"), _luck(seed))
     )
-    counted = sliced_sums(queued, ["lane"], ["luck", "doc_id", "source"], {"reached": F.lit(1)})
-
-    period, size = mixture.period, mixture.block_size
-    turns = F.broadcast(stored(pfair_period(docs.sparkSession, weights)))
-
-    def with_slot(blocks: DataFrame) -> DataFrame:
-        return (
-            blocks.withColumn("weight", F.get(F.lit(weights), F.col("lane")))
-            .withColumn("turn", F.col("block") % F.col("weight"))
-            .join(turns, ["lane", "turn"], "left")
-            .withColumn("slot", F.expr(f"block div weight * {period} + slot"))
-        )
-
-    slots = mixture.slots
-    if slots is None:
-        sizes = queued.where("lane >= 0").groupBy("lane").count()
-        missing = with_slot(sizes.withColumn("block", F.expr(f"(count + {size - 1}) div {size}")))
-        first_gap, stocked = missing.agg(F.min("slot"), F.count("*")).first()
-        slots = first_gap if stocked == len(lanes) else 0
-
-    return with_slot(counted.withColumn("block", F.expr(f"(reached - 1) div {size}"))).selectExpr(
+    schedule = _by_quotas if isinstance(mixture, Quotas) else _by_listed_weights
+    placed, period, slots = schedule(queued, mixture)
+    size = mixture.block_size
+    return placed.selectExpr(
         "doc_id",
         "source",
         f"coalesce(weight / {period}, 0) as target_share",
@@ -123,16 +100,18 @@ def mix_sources(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     )
 
 
-def pfair_period(spark: SparkSession, weights: list[int]) -> DataFrame:
-    """The `slot` of each `turn` of each `lane` in one period, by earliest deadline first."""
-    period, weight_of = sum(weights), F.lit(weights)
+def pfair_period(spark: SparkSession, weights: list[int], stretch: int = 1000) -> DataFrame:
+    """The `slot` of each `turn` of each `lane` in one period, by earliest deadline first.
+
+    Stretches of `stretch` slots are filled side by side. Their length does not affect the result.
+    """
+    period, weight_of = sum(weights), _longs(weights)
 
     def fill(state: Column, slot: Column) -> Column:
         def next_block(turn: Column, lane: Column) -> Column:
-            release = F.floor(turn * period / weight_of[lane])
-            deadline = F.ceil((turn + 1) * period / weight_of[lane]).alias("deadline")
+            deadline = _divide_up((turn + 1) * period, weight_of[lane]).alias("deadline")
             block = F.struct(deadline, lane.alias("lane"), turn.alias("turn"), slot.alias("slot"))
-            return F.when(release <= slot, block)
+            return F.when(turn * period < (slot + 1) * weight_of[lane], block)
 
         def serve(block: Column) -> Column:
             done = F.transform(state["done"], lambda n, at: n + (at == block["lane"]).cast("int"))
@@ -140,11 +119,123 @@ def pfair_period(spark: SparkSession, weights: list[int]) -> DataFrame:
 
         return let(F.array_min(F.transform(state["done"], next_block)), serve)
 
-    no_blocks = F.array().cast("array<struct<deadline long, lane int, turn int, slot int>>")
-    none_done = F.array_repeat(F.lit(0), len(weights)).cast("array<int>")
-    start = F.struct(none_done.alias("done"), no_blocks.alias("plan"))
-    filled = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, fill)
-    return spark.range(1).select(F.inline(filled["plan"])).drop("deadline")
+    no_blocks = F.array().cast("array<struct<deadline long, lane int, turn long, slot long>>")
+    start = F.struct("done", no_blocks.alias("plan"))
+    last = F.least(F.col("first") + stretch, F.lit(period)) - 1
+    filled = F.aggregate(F.sequence("first", last), start, fill)
+    firsts, done = zip(*_starts(spark, weights, stretch))
+    # Unlike a list, an Arrow table reaches the tasks without Python workers.
+    starts = pa.table({"first": firsts, "done": pa.array(done, pa.list_(pa.int64()))})
+    return (
+        spark.createDataFrame(starts)
+        .where(F.col("first") < period)
+        .repartition(shuffle_partitions(spark), "first")
+        .select(F.inline(filled["plan"]))
+        .drop("deadline")
+    )
+
+
+def _starts(spark: SparkSession, weights: list[int], stretch: int) -> list[tuple[int, list[int]]]:
+    """The first slot of each stretch, and how many blocks each lane has had before it.
+
+    Blocks due by the end of a stretch are served by then, which leaves at most one per lane in
+    doubt. These are due last of all, so one is served only when more of them wait than the backlog
+    (blocks released less slots passed) has room for. The backlog follows from the weights alone,
+    and its low points between their releases decide them all: at most one row per lane, plus one.
+    """
+    period, weight_of = sum(weights), _longs(weights)
+    passed = F.col("id")
+    border = _divide_up(passed, F.lit(stretch)) * stretch
+    released = F.transform(weight_of, lambda weight: _divide_up(passed * weight, F.lit(period)))
+    in_doubt = F.filter("released", lambda n, lane: n * period > F.col("end") * weight_of[lane])
+    lows = (
+        spark.range(1, max(period - 1, 0) // stretch * stretch + 1)
+        .select(passed, border.alias("end"), released.alias("released"))
+        .groupBy("end", F.size(in_doubt).alias("opened"))
+        .agg(F.min(F.aggregate("released", -passed, lambda total, n: total + n)))
+    )
+    starts = [(0, [0] * len(weights))]
+    for end, points in groupby(sorted(lows.collect()), lambda low: low.end):
+        due = [end * weight // period for weight in weights]
+        done = list(map(max, starts[-1][1], due))
+        doubtful = sorted(
+            (turn * period // weight, ((turn + 1) * period + weight - 1) // weight, lane)
+            for lane, (turn, weight) in enumerate(zip(due, weights))
+            if end * weight % period
+        )
+        waiting, seen = [], 0
+        for _, opened, backlog in points:
+            for _, deadline, lane in doubtful[seen:opened]:
+                if done[lane] == due[lane]:
+                    heappush(waiting, (deadline, lane))
+            seen = opened
+            while len(waiting) > backlog:
+                done[heappop(waiting)[1]] += 1
+        starts.append((end, done))
+    return starts
+
+
+def _by_quotas(queued: DataFrame, quotas: Quotas) -> tuple[DataFrame, int, int]:
+    """The documents with their slots, the period and the length of the mix, which is one period.
+
+    The k sources of one weight take turns in a lane of k times that weight. Each turn's window lies
+    inside that of its source's block, so the bound holds for every source, and a mix of n slots has
+    fewer than sqrt(2 n) lanes however many sources there are.
+    """
+    one = F.lit(1)
+    seated = sliced_sums(quotas.weights, ["weight"], ["source"], {"seat": one}, {"seats": one})
+    lanes = sorted(quotas.weights.groupBy("weight").count().collect(), reverse=True)
+    lane = F.array_position(_longs([weight for weight, _ in lanes]), F.col("weight")) - 1
+    sources = stored(seated.withColumn("lane", lane.cast("int")))
+    turns = stored(pfair_period(queued.sparkSession, [weight * seats for weight, seats in lanes]))
+    blocks = _in_blocks(queued, "source", ["luck", "doc_id"], quotas.block_size)
+    blocks = salted_lookup(blocks, sources, ["source"], match_nulls=True, source=queued)
+    blocks = blocks.withColumn("turn", F.expr("block % weight * seats + seat - 1"))
+    return _with_slot(blocks, turns, quotas.slots), quotas.slots, quotas.slots
+
+
+def _by_listed_weights(queued: DataFrame, mixture: Mixture) -> tuple[DataFrame, int, int]:
+    """The documents with their slots, the period and the length of the mix."""
+    lanes = [source for source, weight in mixture.weights.items() if weight]
+    weights = [mixture.weights[source] for source in lanes]
+    named = F.lit([source for source in mixture.weights if source is not None])
+    is_named = F.array_contains(named.cast("array<string>"), F.col("source"))
+    own_lane = F.array_position(F.lit(lanes).cast("array<string>"), F.col("source")) - 1
+    lane = F.when(is_named, own_lane).otherwise(lanes.index(None) if None in lanes else -1)
+    queued = queued.withColumn("lane", lane.cast("int"))
+
+    period, size = mixture.period, mixture.block_size
+    turns = F.broadcast(stored(pfair_period(queued.sparkSession, weights)))
+
+    def with_slot(blocks: DataFrame) -> DataFrame:
+        weighted = blocks.withColumn("weight", F.get(F.lit(weights), F.col("lane")))
+        return _with_slot(weighted.withColumn("turn", F.expr("block % weight")), turns, period)
+
+    slots = mixture.slots
+    if slots is None:
+        sizes = queued.where("lane >= 0").groupBy("lane").count()
+        missing = with_slot(sizes.withColumn("block", F.expr(f"(count + {size - 1}) div {size}")))
+        first_gap, stocked = missing.agg(F.min("slot"), F.count("*")).first()
+        slots = first_gap if stocked == len(lanes) else 0
+    return with_slot(_in_blocks(queued, "lane", ["luck", "doc_id", "source"], size)), period, slots
+
+
+def _in_blocks(queued: DataFrame, key: str, order: list[str], size: int) -> DataFrame:
+    counted = sliced_sums(queued, [key], order, {"reached": F.lit(1)})
+    return counted.withColumn("block", F.expr(f"(reached - 1) div {size}"))
+
+
+def _with_slot(blocks: DataFrame, turns: DataFrame, period: int) -> DataFrame:
+    placed = blocks.join(turns, ["lane", "turn"], "left")
+    return placed.withColumn("slot", F.expr(f"block div weight * {period} + slot"))
+
+
+def _longs(numbers: list[int]) -> Column:
+    return F.lit(numbers).cast("array<long>")
+
+
+def _divide_up(number: Column, divisor: Column) -> Column:
+    return F.call_function("div", number + divisor - 1, divisor)
 
 
 def _luck(seed: int) -> Column:

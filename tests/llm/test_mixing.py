@@ -1,5 +1,6 @@
 """Pfair mixing: its bound on the deviation, and who is in the mix."""
 
+import math
 import random
 from collections import Counter
 
@@ -58,23 +59,51 @@ def test_tempering_trims_a_large_source_and_keeps_the_small_whole(spark):
     sizes = {"large": 900, "a": 120, "b": 80, "c": 24, None: 1}
     docs = corpus(spark, sizes)
 
-    mixture = tempered_mixture(docs, block_size=2, named_sources=3)
+    mixture = tempered_mixture(docs, block_size=2)
     mixed = Counter(row.source for row in mix_sources(docs, mixture).where("in_mix").collect())
 
-    assert mixture.weights == {"large": 225, "a": 60, "b": 40, None: 13}
+    assert dict(mixture.weights.collect()) == {"large": 225, "a": 60, "b": 40, "c": 12, None: 1}
     assert mixed == sizes | {"large": 450}
 
 
-def test_a_tempered_mix_of_many_periods_has_no_empty_slot(spark):
+def test_a_tempered_mix_of_several_stretches_has_no_empty_slot(spark):
     docs = corpus(spark, {"large": 3000, "a": 411, "b": 257, "c": 20, "d": 19})
 
-    mixture = tempered_mixture(docs, block_size=1, period=60)
+    mixture = tempered_mixture(docs, block_size=1)
     mixed = mix_sources(docs, mixture).where("in_mix").orderBy("slot").collect()
 
-    assert mixture.weights.keys() == {"large", "a", "b", None}
+    assert dict(mixture.weights.collect()) == {"large": 1492, "a": 411, "b": 257, "c": 20, "d": 19}
     assert [row.slot for row in mixed] == list(range(mixture.slots))
 
 
+def test_each_of_hundreds_of_sources_has_its_own_quota_and_bound(cramped):
+    sizes = {f"large{n}": 40 for n in range(220)} | {f"small{n}": 1 + n % 3 for n in range(300)}
+    quotas = {source: min(size, 27) for source, size in sizes.items()}
+    docs, slots = corpus(cramped, sizes), sum(quotas.values())
+
+    rows = mix_sources(docs, tempered_mixture(docs, block_size=1)).orderBy("slot").collect()
+
+    mixed = [row for row in rows if row.in_mix]
+    assert Counter(row.source for row in mixed) == quotas
+    assert [row.slot for row in mixed] == list(range(slots))
+    assert all(row.target_share == quotas[row.source] / slots for row in rows)
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    assert largest_deviation([row.source for row in mixed], quotas) < 1
+
+
+@pytest.mark.parametrize("stretch", [1, 7, 100])
+def test_stretches_join_up_to_earliest_deadline_first(spark, stretch):
+    weights = [1, 400, 2, 3, *random.Random(stretch).choices(range(1, 60), k=12)]
+    period, done, expected = sum(weights), Counter(), []
+    for slot in range(period):
+        ready = [n for n, weight in enumerate(weights) if done[n] * period // weight <= slot]
+        lane = min(ready, key=lambda n: math.ceil((done[n] + 1) * period / weights[n]))
+        expected.append((lane, done[lane], slot))
+        done[lane] += 1
+
+    assert_same_rows(pfair_period(spark, weights, stretch), expected)
+
+
 def test_odd_rows(spark):
     rows = [(1, "", None, "a"), (1, "x" * 10**6, None, "a"), (None, None, None, "a")]
     rows += [(2, None, None, None), (3, None, None, "muted")]
