@@ -18,9 +18,12 @@ from revtally.operators.joins import lookup
 
 @dataclass(frozen=True)
 class RunRules:
-    """A run counts from `min_lines` lines on. A line of `long_line_chars` counts by itself."""
+    """A run counts from `min_lines` lines on. A line of `long_line_chars` counts by itself.
 
-    min_lines: int = 2
+    By default every line counts, however short. A greater `min_lines` spares short lone lines.
+    """
+
+    min_lines: int = 1
     long_line_chars: int = 40
     doublings_per_pass: int = 3
 

@@ -58,7 +58,9 @@ def test_suffixes_are_sorted_with_their_common_prefixes(cramped):
     assert len({(row.doc_id, row.pos) for row in rows}) == len(symbols)
 
 
-@pytest.mark.parametrize("rules", [RunRules(), RunRules(min_lines=3, doublings_per_pass=2)])
+@pytest.mark.parametrize(
+    "rules", [RunRules(), RunRules(min_lines=2), RunRules(min_lines=3, doublings_per_pass=2)]
+)
 def test_runs_equal_those_of_all_pairs(cramped, rules):
     rng = random.Random(1)
     pool = [f"line {n}" for n in range(14)] + ["", " ", LONG_LINE]
@@ -72,6 +74,18 @@ def test_runs_equal_those_of_all_pairs(cramped, rules):
     assert_same_rows(result, brute_force(texts, rules))
 
 
+def test_a_short_line_that_stands_alone_keeps_only_its_first_copy(spark):
+    # Boilerplate made up for the test.
+    texts = {n: f"Menu\nstory {n}\nShare this page\nend {n}" for n in range(3)}
+
+    result = remove_repeated_lines(documents(spark, texts))
+
+    assert_same_rows(
+        result.select("doc_id", "text", "removed_lines"),
+        [(0, texts[0], []), (1, "story 1\nend 1", [0, 2]), (2, "story 2\nend 2", [0, 2])],
+    )
+
+
 def test_odd_rows(spark):
     long = "\n".join(f"row {n}" for n in range(30_000))
     tail = "\n".join(f"row {n}" for n in range(29_600, 30_000))
@@ -88,7 +102,7 @@ def test_odd_rows(spark):
             (3, "a\nb", 2, 0, 2),
             (None, "a\nb", 2, 0, 0),
             (4, "\nc", 4, 2, 2),
-            (5, "a", 1, 0, 1),
+            (5, "", 1, 1, 1),
             (6, long, 30_000, 0, 400),
             (7, "end", 401, 400, 400),
         ],
