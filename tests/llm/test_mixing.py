@@ -104,6 +104,16 @@ def test_stretches_join_up_to_earliest_deadline_first(spark, stretch):
     assert_same_rows(pfair_period(spark, weights, stretch), expected)
 
 
+def test_a_long_mix_keeps_every_quota_whole(spark):
+    sizes = {"large": 12_000, "a": 4001, "b": 1999, "c": 23, "d": 2}
+    docs = corpus(spark, sizes)
+
+    mixed = mix_sources(docs, tempered_mixture(docs, block_size=1)).where("in_mix").collect()
+
+    assert Counter(row.source for row in mixed) == sizes | {"large": 6578, "a": 3798}
+    assert sorted(row.slot for row in mixed) == list(range(len(mixed)))
+
+
 def test_odd_rows(spark):
     rows = [(1, "", None, "a"), (1, "x" * 10**6, None, "a"), (None, None, None, "a")]
     rows += [(2, None, None, None), (3, None, None, "muted")]
