@@ -23,7 +23,7 @@ SYMBOLS = "#*$%&|<>"
 PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r".,;:?'\"()\-‘’“”«»。、，")
 
-# A reference takes under a kilobyte.
+# A reference of ordinary words takes about a kilobyte.
 MAX_BROADCAST_LANGUAGES = 10_000
 
 
@@ -36,9 +36,8 @@ class QualityRules:
     max_repeat_percent: int = 30
     max_char_distance: float = 0.17
     max_word_distance: float = 0.3
-    # What makes a reference: the commonest short words of a language with enough documents.
+    # What makes a reference: the commonest words of a language with enough documents.
     common_words: int = 20
-    common_word_bytes: int = 6
     min_reference_documents: int = 20
     # Below these lengths a histogram is mostly noise and is not judged.
     min_chars_to_judge: int = 80
@@ -94,7 +93,7 @@ def word_references(docs: DataFrame, rules: QualityRules) -> DataFrame:
         .select("lang", words_of("text").alias("words"))
         .select("lang", F.size("words").alias("n_words"), "words")
         .select("lang", "n_words", F.explode_outer("words").alias("word"))
-        .where(F.octet_length("word") <= rules.common_word_bytes)
+        .where(F.isnotnull("word"))
         .groupBy("lang", "word")
         .agg(F.round(F.sum(1 / F.col("n_words")), 6).alias("mass"))
         .withColumn("place", F.row_number().over(commonest))

@@ -68,6 +68,16 @@ def test_distances_are_jensen_shannon_distances_to_the_reference(spark):
     assert judged.word_distance == pytest.approx(expected, abs=1e-5)
 
 
+def test_the_commonest_words_may_be_of_any_length(spark):
+    # Texts made up for the test: frequent long words in three scripts, and nothing but blanks.
+    text = "который " * 8 + "επειδή " * 6 + "क्योंकि " * 4 + "и a"
+    docs = documents(spark, [(1, text, "xx"), (2, " " * 100, "xx")])
+
+    common = by_id(word_references(docs, QualityRules(common_words=3)))["xx"].common
+
+    assert dict(common) == {"который": 0.4, "επειδή": 0.3, "क्योंकि": 0.2}
+
+
 def test_junk_goes_and_prose_stays_with_all_its_columns(cramped):
     # Junk made up for the test: shouting, symbols, digits, keywords and one word over and over.
     words = prose(100, 300).split()
