Embedding dedup (op4): work on vectors in batches of floats

Symptom: Grouping 51,282 embeddings took 1,489 CPU seconds per GB, most of it in the Python tasks that compare two cover trees.
Evidence: A profile showed about 1,500 small NumPy steps per pair of trees, one per subtree, all on doubles; floats were also widened before every shuffle, and every distinct vector was joined back by its coordinates.
Fix: Small subtrees are built and traversed together and pruned in single precision, with room for rounding; the deciding cosine stays double. Floats travel as floats, and only vectors with copies are joined back by coordinates.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 247 -> 256 s, shuffle 0.44 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.11 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 68 MB; at 6 GB of input CPU 5599 -> 1929 s, shuffle 48.29 -> 18.72 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.13 GB, longest task 84 -> 23 s, peak JVM execution memory of a task 705 -> 336 MB; with hot keys, at 0.6 GB of input CPU 252 -> 215 s, shuffle 0.33 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.10 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 101 -> 68 MB.

@@ -11,7 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from revtally.llm.arrays import ranges
+from revtally.llm.arrays import ranges, starts_run
 
 # Points that the last level has not parted become the leaves of one node.
 LEVELS = 8
@@ -19,6 +19,8 @@ LEVELS = 8
 # Bounds are loosened by this much, so that rounding never prunes a pair.
 _SLACK = 1e-9
 _CELLS_PER_STEP = 1 << 20
+# With much fewer points, starting a step costs more than its arithmetic.
+_POINTS_PER_STEP = 128
 
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -37,19 +39,26 @@ def arrange(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             order.extend(members)
             levels.extend([centre_since] + [LEVELS] * (len(members) - 1))
             return
-        least_cosine = 1 - (2 / 2**level) ** 2 / 2
-        coordinates, uncovered = points[members], np.ones(len(members), bool)
-        for first in range(len(members)):
-            if uncovered[first]:
-                near = coordinates[first:] @ coordinates[first] >= least_cosine
-                ball = first + np.flatnonzero(near & uncovered[first:])
-                uncovered[ball] = False
-                cover(members[ball], level + 1, level if first else centre_since)
+        for ball in _greedy_balls(points[members], 2 / 2**level):
+            cover(members[ball], level + 1, level if ball[0] else centre_since)
 
     cover(np.arange(len(points)), 1, 0)
     return np.array(order), np.array(levels)
 
 
+def _greedy_balls(points: np.ndarray, radius: float) -> Iterator[np.ndarray]:
+    """Again and again, the first point not yet covered and the uncovered ones within the radius."""
+    places = np.arange(len(points))
+    while len(places):
+        uncovered = np.ones(len(places), bool)
+        for first, near in enumerate(points[:_POINTS_PER_STEP] @ points.T >= 1 - radius**2 / 2):
+            if uncovered[first]:
+                (ball,) = (near & uncovered).nonzero()
+                uncovered[ball] = False
+                yield places[ball]
+        points, places = points[uncovered], places[uncovered]
+
+
 class CoverTree:
     """Unit vectors as `arrange` left them. A point may stand for a ball of its own `extent`."""
 
@@ -86,25 +95,40 @@ def dual_traversal(one: CoverTree, other: CoverTree, distance: float) -> Iterato
     """
 
     def visit(level: int, nodes: np.ndarray, partners: np.ndarray) -> Iterator[Block]:
-        theirs = _lifted(*other.balls(level, partners, distance / 2), swap=True).T
+        # Inner levels only prune, so single precision will do, with room for its worst rounding.
+        kind = np.float64 if level == LEVELS else np.float32
+        theirs = _lifted(*other.balls(level, partners, distance / 2), kind, swap=True).T
+        least = 1 - max(_SLACK, 4 * len(theirs) * np.finfo(kind).eps)
         step = max(_CELLS_PER_STEP // len(partners), 1)
-        for some in np.split(nodes, range(step, len(nodes), step)):
-            meet = _lifted(*one.balls(level, some, distance / 2)) @ theirs >= 1 - _SLACK
+        for start in range(0, len(nodes), step):
+            some = nodes[start : start + step]
+            meet = _lifted(*one.balls(level, some, distance / 2), kind) @ theirs >= least
             alive = np.flatnonzero(meet.any(axis=1))
             if level == LEVELS:
                 met = meet.any(axis=0)
                 yield some[alive], partners[met], meet[alive][:, met]
                 continue
-            # Single points have no subtree to tell apart, so they go down together.
-            single = one.sizes[level][some[alive]] == 1
-            for group in filter(len, [alive[single], *alive[~single, None]]):
-                near = other.below(level, partners[meet[group].any(axis=0)])
-                yield from visit(level + 1, one.below(level, some[group]), near)
+            for group in _batches(alive, one.sizes[level][some[alive]]):
+                yield from descend(level, some[group], partners[meet[group].any(axis=0)])
+
+    def descend(level: int, nodes: np.ndarray, partners: np.ndarray) -> Iterator[Block]:
+        # Between single points the levels in between have nothing left to prune.
+        if one.sizes[level][nodes].max() == other.sizes[level][partners].max() == 1:
+            return visit(LEVELS, one.centres[level][nodes], other.centres[level][partners])
+        return visit(level + 1, one.below(level, nodes), other.below(level, partners))
 
     return visit(0, np.array([0]), np.array([0]))
 
 
-def _lifted(centres: np.ndarray, radii: np.ndarray, swap: bool = False) -> np.ndarray:
+def _batches(nodes: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """The nodes that go down together: all single points, and runs of small subtrees."""
+    single = sizes == 1
+    firsts = np.flatnonzero(starts_run(np.cumsum(sizes[~single]) // _POINTS_PER_STEP))
+    return filter(len, [nodes[single], *np.split(nodes[~single], firsts)])
+
+
+def _lifted(centres: np.ndarray, radii: np.ndarray, kind: type, swap: bool = False) -> np.ndarray:
     """Balls meet if a.b + rs + r²/2 + s²/2 >= 1, which three more coordinates make one product."""
     squares, ones = radii * radii / 2, np.ones_like(radii)
-    return np.hstack([centres, radii, ones, squares] if swap else [centres, radii, squares, ones])
+    last = [ones, squares] if swap else [squares, ones]
+    return np.hstack([centres, radii, *last], dtype=kind)

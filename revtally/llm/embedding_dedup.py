@@ -27,8 +27,8 @@ from revtally.operators.joins import lookup
 SHARD_SIZE = 4096
 
 _SHARDS = """
-    id long, vector array<double>, extent double, copies long,
-    tree struct<ids array<long>, copies array<long>, vectors array<double>, levels array<long>,
+    id long, vector {kind}, extent double, copies long,
+    tree struct<ids array<long>, copies array<long>, vectors {kind}, levels array<long>,
         extents array<double>>"""
 
 
@@ -43,7 +43,9 @@ def embedding_duplicates(
     Rows that share an id are one vector, their greatest. Other columns are not read.
     """
     rows = one_row_per_id(embeddings.select("vec_id", "embedding"), "vec_id")
-    vector = F.col("embedding").cast("array<double>")
+    # Floats are stored and shuffled as they are; tasks widen them, which is exact.
+    floats = dict(rows.dtypes)["embedding"] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if floats else "array<double>")
     usable = F.isnotnull("vec_id") & _has_direction(vector)
     rows = rows.select(F.col("vec_id").cast("long"), F.when(usable, vector).alias("vector"))
     points, count = stored_and_counted(
@@ -62,19 +64,23 @@ def embedding_duplicates(
     tallies = stored(meetings.mapInArrow(link, "id long, links long, root long"))
     roots = components(tallies.where("id != root").select("id", "root").distinct())
     totals = tallies.groupBy("id").agg(F.sum("links").alias("links"))
-    found = with_component(points.join(totals, "id", "left"), roots, "id", "root")
-    component = F.coalesce("root", "vec_id")
-    return lookup(rows, found, ["vector"]).select(
+    # A vector without copies is its own point, so only copies are looked up by their coordinates.
+    members = lookup(rows, points.where("copies > 1"), ["vector"]).select(
+        "vec_id", F.coalesce("id", "vec_id").alias("id"), "copies"
+    )
+    return with_component(lookup(members, totals, ["id"]), roots, "id", "component_id").select(
         "vec_id",
         F.expr("coalesce(copies - 1, 0) + coalesce(links, 0)").alias("n_links"),
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("vec_id")).alias("kept"),
+        "component_id",
+        F.col("component_id").eqNullSafe(F.col("vec_id")).alias("kept"),
     )
 
 
 def _has_direction(vector: Column) -> Column:
-    finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
-    return finite & F.exists(vector, lambda x: x != 0)
+    """NaN is greater than any number, and a search that fails is null if the array has a null."""
+    infinity = F.lit(math.inf).cast("float")
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    return ~F.array_contains(vector, infinity) & (largest > 0) & (largest < infinity)
 
 
 def _meetings(points: DataFrame, count: int, distance: float, shard_size: int) -> DataFrame:
@@ -113,11 +119,12 @@ def _planted(points: DataFrame, count: int, shard_size: int) -> DataFrame:
         if held:
             yield from _shards_of(pa.Table.from_batches(held))
 
+    schema = _SHARDS.format(kind=dict(points.dtypes)["vector"])
     if count <= shard_size:
-        return points.coalesce(1).mapInArrow(plant, _SHARDS)
+        return points.coalesce(1).mapInArrow(plant, schema)
     orthant = F.transform("vector", lambda x: x > 0)
     ranges = points.repartitionByRange(-(-count // shard_size), F.size("vector"), orthant, "id")
-    return ranges.mapInArrow(plant, _SHARDS)
+    return ranges.mapInArrow(plant, schema)
 
 
 def _shards_of(points: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -125,12 +132,11 @@ def _shards_of(points: pa.Table) -> Iterator[pa.RecordBatch]:
     for length in np.unique(lengths):
         alike = points.filter(lengths == length)
         vectors = alike["vector"].combine_chunks().flatten().to_numpy().reshape(-1, length)
-        # A power of two changes no cosine, and keeps squares from overflowing or vanishing.
-        vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-        order, levels = arrange(unit_vectors(vectors))
+        directions = unit_vectors(_scaled(vectors))
+        order, levels = arrange(directions)
         alike, vectors = alike.take(order), vectors[order]
         ids, copies, extents = (alike[name].to_numpy() for name in ("id", "copies", "extent"))
-        tree = CoverTree(unit_vectors(vectors), levels, extents)
+        tree = CoverTree(directions[order], levels, extents)
         parts = dict(ids=ids, copies=copies, vectors=vectors, levels=levels, extents=extents)
         fields = [lists([0, part.size], part.ravel()) for part in parts.values()]
         yield pa.record_batch(
@@ -144,13 +150,23 @@ def _shards_of(points: pa.Table) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """The vectors as doubles whose squares neither overflow nor vanish; those of floats never do.
+
+    A power of two changes no cosine.
+    """
+    if vectors.dtype == np.float32:
+        return vectors.astype(np.float64)
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
 class _Shard:
     def __init__(self, row: pa.StructScalar):
         parts = {name: part.values.to_numpy() for name, part in row.items()}
         self.ids, self.copies = parts["ids"], parts["copies"]
-        self.vectors = parts["vectors"].reshape(len(self.ids), -1)
+        self.vectors = _scaled(parts["vectors"].reshape(len(self.ids), -1))
         self.norms = np.linalg.norm(self.vectors, axis=1)
-        self.tree = CoverTree(unit_vectors(self.vectors), parts["levels"], parts["extents"])
+        self.tree = CoverTree(self.vectors / self.norms[:, None], parts["levels"], parts["extents"])
 
 
 def _shard_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[_Shard, _Shard]]:

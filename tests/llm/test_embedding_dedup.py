@@ -9,10 +9,11 @@ from revtally.llm.cover_tree import LEVELS, CoverTree, arrange, dual_traversal,
 from revtally.llm.embedding_dedup import embedding_duplicates
 from revtally.llm.queries import embedding_groups
 from tests.llm.corpus import assert_matches_sql, smallest_linked, with_clashing_columns
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, plan_of
 from tests.support.tables import frame
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
+FLOAT_EMBEDDINGS = "vec_id long, embedding array<float>"
 
 
 def clustered(count: int, dimensions: int) -> np.ndarray:
@@ -51,6 +52,24 @@ def test_a_traversal_finds_each_close_pair_once(dimensions):
     assert (found == (np.linalg.norm(one.points[:, None] - other.points, axis=2) <= 0.3)).all()
 
 
+def test_small_subtrees_are_traversed_together():
+    tree = tree_of(np.random.default_rng(0).normal(size=(2000, 8)))
+
+    assert len(list(dual_traversal(tree, tree, 0.3))) < 200
+
+
+@pytest.mark.parametrize("dimensions", [3, 64, 1536])
+def test_rounding_prunes_no_pair_at_the_very_distance(dimensions):
+    rng, angle = np.random.default_rng(0), 2 * math.asin(0.3 / 2)
+    points, aside = unit_vectors(rng.normal(size=(200, dimensions))), rng.normal(size=dimensions)
+    aside = unit_vectors(aside - points * (points @ aside)[:, None])
+    one, other = tree_of(points), tree_of(math.cos(angle) * points + math.sin(angle) * aside)
+
+    found = sum(meet.sum() for _, _, meet in dual_traversal(one, other, 0.3))
+
+    assert found == (one.points @ other.points.T >= math.cos(angle) - 1e-12).sum() >= 200
+
+
 @pytest.mark.parametrize(("dimensions", "shard_size"), [(3, 12), (64, 100)])
 def test_links_and_groups_over_several_tiers(cramped, dimensions, shard_size):
     vectors = clustered(300, dimensions)
@@ -81,6 +100,27 @@ def test_odd_rows(spark, shard_size):
     )
 
 
+@pytest.mark.parametrize("shard_size", [4, 4096])
+def test_odd_rows_and_copies_of_floats(cramped, shard_size):
+    alone = [None, [], [None], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
+    at_threshold = [(20, [1.0, 0.0, 0.0, 0.0, 0.0]), (21, [19.0, 5.0, 3.0, 2.0, 1.0])]
+    scaled = [(30, [-3e38, 1e-44]), (31, [-1e-44, 0.0])]
+    copies = [(32, [-1.0, 0.0]), (32, [-1.0, 0.0]), (33, [-1.0, -0.0]), (None, [-1.0, 0.0])]
+    copies += [(40, [1.0, 1.0]), (41, [1.0, 1.0])]
+    rows = [*enumerate(alone), *at_threshold, *scaled, *copies]
+
+    result = embedding_duplicates(frame(cramped, FLOAT_EMBEDDINGS, rows), shard_size=shard_size)
+
+    assert_same_rows(
+        result,
+        [(n, 0, n, True) for n in [*range(len(alone)), None]]
+        + [(20, 1, 20, True), (21, 1, 20, False), (40, 1, 40, True), (41, 1, 40, False)]
+        + [(n, 3, 30, n == 30) for n in range(30, 34)],
+    )
+    assert "GreaterThan(copies,1)" in plan_of(result)
+    assert "array<double>" not in plan_of(result)
+
+
 def test_no_rows(spark):
     assert embedding_duplicates(frame(spark, EMBEDDINGS, [])).collect() == []
 
