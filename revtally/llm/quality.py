@@ -26,6 +26,10 @@ RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r".,;:?'\"()\-‘’“”«»。、
 # A reference of ordinary words takes about a kilobyte.
 MAX_BROADCAST_LANGUAGES = 10_000
 
+# An average bucket holds 0.02% of a language, far less than one of its commonest words.
+WORD_BUCKETS = 4096
+BUCKETS_PER_COMMON_WORD = 3
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -86,16 +90,64 @@ def character_references(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def word_references(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per `lang`, its `common` words, each with the sum of its shares in all documents."""
-    commonest = Window.partitionBy("lang").orderBy(F.desc("mass"), "word")
+    """Per `lang`, its `common` words, each with the sum of its shares in all documents.
+
+    Most distinct words are rare. So as not to shuffle them, shares are first summed by hash bucket,
+    and only the words of the heaviest buckets are told apart. No word outweighs its bucket, so none
+    is missed if each word found outweighs every other bucket. A language in which they do not is
+    counted again, with all its words told apart.
+    """
+    long_enough = F.length("text") >= rules.min_chars_to_judge
+    texts = docs.where(F.isnotnull("lang") & long_enough).select("lang", "text")
+    heaviest, languages = stored_and_counted(_heaviest_buckets(_each_word(texts), rules))
+    if languages > MAX_BROADCAST_LANGUAGES:
+        return _commonest(_each_word(texts), rules)
+    heaviest = F.broadcast(heaviest)
+    likely = _each_word(texts.join(heaviest, "lang")).where("array_contains(buckets, bucket)")
+    found = stored(_commonest(likely, rules).join(heaviest, "lang"))
+    # The margin covers the rounding of both sums.
+    exact = F.array_min("common.mass") > 1.001 * F.col("next_mass") + 1e-6
+    doubtful = texts.join(F.broadcast(found.where(~exact).select("lang")), "lang")
+    recounted = _commonest(_each_word(doubtful), rules)
+    return found.where(exact).select("lang", "common").union(recounted)
+
+
+def _each_word(texts: DataFrame) -> DataFrame:
+    """In place of `text`, a row for each `word` with its `share` of the text and its `bucket`."""
     return (
-        docs.where(F.isnotnull("lang") & (F.length("text") >= rules.min_chars_to_judge))
-        .select("lang", words_of("text").alias("words"))
-        .select("lang", F.size("words").alias("n_words"), "words")
-        .select("lang", "n_words", F.explode_outer("words").alias("word"))
+        texts.withColumn("words", words_of("text"))
+        .withColumn("n_words", F.size("words"))
+        .withColumn("word", F.explode_outer("words"))
         .where(F.isnotnull("word"))
-        .groupBy("lang", "word")
-        .agg(F.round(F.sum(1 / F.col("n_words")), 6).alias("mass"))
+        .withColumn("share", 1 / F.col("n_words"))
+        .withColumn("bucket", F.pmod(F.hash("word"), WORD_BUCKETS))
+        .drop("text", "words", "n_words")
+    )
+
+
+def _heaviest_buckets(words: DataFrame, rules: QualityRules) -> DataFrame:
+    """Per `lang`, its heaviest `buckets` and the mass of the next one, `next_mass`."""
+    heaviest = Window.partitionBy("lang").orderBy(F.desc("mass"), "bucket")
+    wanted = BUCKETS_PER_COMMON_WORD * rules.common_words
+    chosen = F.col("place") <= wanted
+    return (
+        words.groupBy("lang", "bucket")
+        .agg(F.sum("share").alias("mass"))
+        .withColumn("place", F.row_number().over(heaviest))
+        .where(F.col("place") <= wanted + 1)
+        .groupBy("lang")
+        .agg(
+            F.collect_list(F.when(chosen, F.col("bucket"))).alias("buckets"),
+            F.max(F.when(chosen, 0.0).otherwise(F.col("mass"))).alias("next_mass"),
+        )
+    )
+
+
+def _commonest(words: DataFrame, rules: QualityRules) -> DataFrame:
+    commonest = Window.partitionBy("lang").orderBy(F.desc("mass"), "word")
+    return (
+        words.groupBy("lang", "word")
+        .agg(F.round(F.sum("share"), 6).alias("mass"))
         .withColumn("place", F.row_number().over(commonest))
         .where(F.col("place") <= rules.common_words)
         .groupBy("lang")

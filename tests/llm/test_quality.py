@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from revtally.llm import quality
 from revtally.llm.quality import (
     QualityRules,
     character_references,
@@ -78,6 +79,45 @@ def test_the_commonest_words_may_be_of_any_length(spark):
     assert dict(common) == {"который": 0.4, "επειδή": 0.3, "क्योंकि": 0.2}
 
 
+def test_few_rare_words_reach_the_shuffle_by_word(spark, monkeypatch):
+    rare = (" ".join(f"w{n}x{at}" for at in range(500)) for n in range(100))
+    docs = documents(spark, [(n, f"a a b c {words}", "xx") for n, words in enumerate(rare)])
+    group_by, groups = type(docs).groupBy, []
+
+    def counting_words(rows, *key):
+        if "word" in key:
+            groups.append(rows.select(*key).distinct().count())
+        return group_by(rows, *key)
+
+    monkeypatch.setattr(type(docs), "groupBy", counting_words)
+
+    common = by_id(word_references(docs, QualityRules(common_words=3)))["xx"].common
+
+    assert [word for word, _ in common] == ["a", "b", "c"]
+    assert 0 < sum(groups) < 500
+
+
+@pytest.mark.parametrize(
+    "limits", [{}, {"WORD_BUCKETS": 16}, {"MAX_BROADCAST_LANGUAGES": 1}], ids=str
+)
+def test_the_commonest_words_are_exact_however_evenly_words_are_used(cramped, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(quality, name, limit)
+    even = " ".join(f"w{n}" for n in range(5000))
+    rows = [*CLEAN, CLEAN[0], (None, even, "tied"), (70, f"{even} w4321", "nearly tied")]
+    rows += [(71, "a " * 50, "terse"), (72, " " * 99, "blank"), (73, None, "en"), (74, even, None)]
+
+    found = by_id(word_references(documents(cramped, rows), QualityRules(common_words=3)))
+
+    assert found.keys() == {"en", "de", "tied", "nearly tied", "terse"}
+    for lang, reference in found.items():
+        masses = Counter()
+        for words in (text.split() for _, text, its in rows if text and its == lang):
+            masses.update({word: n / len(words) for word, n in Counter(words).items()})
+        first = sorted(masses, key=lambda word: (-round(masses[word], 6), word))[:3]
+        assert dict(reference.common) == pytest.approx({w: masses[w] for w in first}, abs=1e-6)
+
+
 def test_junk_goes_and_prose_stays_with_all_its_columns(cramped):
     # Junk made up for the test: shouting, symbols, digits, keywords and one word over and over.
     words = prose(100, 300).split()
