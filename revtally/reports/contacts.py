deal_touch_counts: count an account's contacts in one shuffle

Symptom: Counting the contacts of 622,099 deals shuffled 206 MB for 0.06 GB of input.
Evidence: The log was shuffled three times, to drop copies, sum days and run totals (130 MB), and the deals were joined to the totals twice (77 MB).
Fix: Contacts and the deals' date spans share one shuffle and one sort by account, and deals look up their finished span once. Hot accounts are still reduced by many tasks first, which takes extra scans of a few columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 541 -> 542 s, shuffle 2.25 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.63 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 503 -> 201 MB; at 6 GB of input CPU 2108 -> 1471 s, shuffle 13.84 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 3.77 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 805 -> 403 MB; with hot keys, at 1 GB of input CPU 579 -> 470 s, shuffle 2.12 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.61 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 470 -> 201 MB.

@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from revtally import policy
 from revtally.functions.arithmetic import or_zero
 from revtally.functions.periods import month_start, quarter_start, week_start
 from revtally.functions.sales import count_contacts, has_dropped, is_closed
+from revtally.operators.hot_keys import HotKeys
 from revtally.operators.joins import salted_lookup
 from revtally.storage.scratch import materialize, materialize_measured
 
@@ -20,10 +22,18 @@ COVERAGE_SKETCH_BITS = 14
 TRACKED_ACCOUNTS = 750
 
 
-def _once_each(log: DataFrame, *columns: str) -> DataFrame:
-    """Some columns of each dated contact, however often it was delivered."""
-    dated = log.dropna(subset="activity_date")
-    return dated.select("activity_id", "activity_date", *columns).distinct()
+def _once_each(log: DataFrame, *columns: str, within: str | None = None) -> DataFrame:
+    """Some columns of each dated contact, however often it was delivered.
+
+    `within` may name one of them that has no hot value. Copies are then found by sorting each of
+    its groups by date and the columns, and a later window in that order reuses shuffle and sort.
+    """
+    dated = log.dropna(subset="activity_date").select("activity_id", "activity_date", *columns)
+    if within is None:
+        return dated.distinct()
+    in_order = Window.partitionBy(within).orderBy("activity_date", *columns, "activity_id")
+    first_copy = F.row_number().over(in_order) == F.rank().over(in_order)
+    return dated.withColumn("first_copy", first_copy).where("first_copy").drop("first_copy")
 
 
 def weekly_counters(contacts: DataFrame) -> DataFrame:
@@ -48,50 +58,77 @@ def deal_touches(bookings: DataFrame, log: DataFrame) -> DataFrame:
     """For each closed deal, the contacts with its account from creation to close.
 
     Pairing deals with contacts would be quadratic in a busy account. Instead each account gets
-    running totals by day, and a deal subtracts those before its first day from those on its last.
-    However busy the account, its window sees one row per calendar day.
+    running totals, and a deal's span subtracts those before its first day from those on its last.
     """
     closed = bookings.where(is_closed()).select(
         "deal_id", "account_id", "booking_status", "created_date", "booking_date"
     )
-    has_span = F.col("created_date") <= F.col("booking_date")
-    asked_days = closed.where(has_span).select(
-        "account_id", F.explode(F.array("created_date", "booking_date")).alias("activity_date")
+    spans = closed.where(F.col("created_date") <= F.col("booking_date")).selectExpr(
+        "account_id", "created_date as activity_date", "booking_date as other_end"
+    )
+    timeline = (
+        log.select("activity_id", "account_id", "activity_date", "activity_type")
+        .unionByName(spans, allowMissingColumns=True)
+        .where(F.isnotnull("account_id"))
+    )
+    touched = HotKeys(timeline, ["account_id"]).apply(
+        timeline, ordinary=_touched_spans, hot=partial(_touched_spans, busy=True)
     )
+    span = ["account_id", "created_date", "booking_date"]
+    return salted_lookup(closed, materialize(touched), span).select(
+        *closed.columns,
+        *[or_zero(F.col(name)).alias(name) for name in ("touches", "meetings", "proposals")],
+        "last_touch_date",
+    )
+
+
+def _touched_spans(timeline: DataFrame, busy: bool = False) -> DataFrame:
+    """The contacts within each distinct span that has any.
+
+    For ordinary accounts one shuffle serves all steps. A `busy` one is first reduced, by many
+    tasks, to its distinct days and spans, so the calendar bounds the rows that its window sees.
+    """
     counts = {
         "touches": F.count("activity_id"),
         "meetings": count_contacts("meeting"),
         "proposals": count_contacts("proposal_sent"),
     }
-    day = F.col("activity_date")
-    so_far = Window.partitionBy("account_id").orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
-    days = materialize(
-        _once_each(log, "account_id", "activity_type")
-        .unionByName(asked_days, allowMissingColumns=True)
-        .dropna(subset="account_id")
-        .groupBy("account_id", day)
+    day, other_end, sign = F.col("activity_date"), F.col("other_end"), F.col("sign")
+    key = ["sign", "other_end", "account_id"]
+    if busy:
+        events = _once_each(_with_both_ends(timeline), *key, "activity_type")
+        events = events.groupBy(day, *key).agg(*[n.alias(name) for name, n in counts.items()])
+        totals, is_touch = {name: F.sum(name) for name in counts}, F.col("touches") > 0
+    else:
+        events = _with_both_ends(timeline.repartition("account_id"))
+        events = _once_each(events, *key, "activity_type", within="account_id")
+        totals, is_touch = counts, F.isnotnull("activity_id")
+    in_order = Window.partitionBy("account_id").orderBy(day, sign)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    running = [total.over(so_far).alias(name) for name, total in totals.items()]
+    running.append(F.max(F.when(is_touch, day)).over(so_far).alias("latest"))
+    first, last, latest = F.least(day, other_end), F.greatest(day, other_end), F.col("latest")
+    return (
+        events.select(day, *key, *running)
+        .where(sign != 0)
+        .groupBy("account_id", first.alias("created_date"), last.alias("booking_date"))
         .agg(
-            F.bool_or(F.isnull("activity_id")).alias("asked"),
-            *[count.alias(name) for name, count in counts.items()],
+            *[F.sum(sign * F.col(name)).alias(name) for name in counts],
+            F.max(F.when(latest >= first, latest)).alias("last_touch_date"),
         )
-        .withColumns({f"{name}_through": F.sum(name).over(so_far) for name in counts})
-        .withColumn("last_touch_date", F.max(F.when(F.col("touches") > 0, day)).over(so_far))
-        .where("asked")
-    )
-    at_creation = days.select(
-        "account_id",
-        day.alias("created_date"),
-        *[(F.col(f"{name}_through") - F.col(name)).alias(f"{name}_before") for name in counts],
+        .where(F.greatest(*counts) > 0)
     )
-    at_close = days.drop("asked", *counts).withColumnRenamed("activity_date", "booking_date")
-    spans = salted_lookup(closed, at_creation, ["account_id", "created_date"])
-    spans = salted_lookup(spans, at_close, ["account_id", "booking_date"], source=closed)
-    in_span = {name: F.col(f"{name}_through") - F.col(f"{name}_before") for name in counts}
-    last_touch = F.col("last_touch_date")
-    return spans.select(
-        *closed.columns,
-        *[or_zero(F.when(has_span, count)).alias(name) for name, count in in_span.items()],
-        F.when(last_touch >= F.col("created_date"), last_touch).alias("last_touch_date"),
+
+
+def _with_both_ends(timeline: DataFrame) -> DataFrame:
+    """A span's start and end as rows of `sign` -1 and 1, which sort around a day's contacts (0)."""
+    day, other_end, is_end = F.col("activity_date"), F.col("other_end"), F.col("sign") == 1
+    signs = F.when(other_end.isNull(), F.lit([0])).otherwise(F.lit([-1, 1]))
+    return timeline.withColumn("sign", F.explode(signs)).withColumns(
+        {
+            "activity_date": F.when(is_end, other_end).otherwise(day),
+            "other_end": F.when(is_end, day).otherwise(other_end),
+        }
     )
 
 
