Embedding dedup (op4): store coordinates without a dictionary

Symptom: After the tree work was batched, the JVM still took 635 CPU seconds per GB of embeddings.
Evidence: The two stages that write vectors and trees to Parquet took 11.8 JVM CPU seconds, two fifths of the total; every file built a dictionary of coordinates that hardly repeat.
Fix: Turn Parquet's dictionary off for those two columns while they are written, unless the session sets it.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 247 -> 256 s, shuffle 0.44 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.11 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 68 MB; at 6 GB of input CPU 5599 -> 1929 s, shuffle 48.29 -> 18.72 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.13 GB, longest task 84 -> 23 s, peak JVM execution memory of a task 705 -> 336 MB; with hot keys, at 0.6 GB of input CPU 252 -> 215 s, shuffle 0.33 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.10 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 101 -> 68 MB.

@@ -48,7 +48,7 @@ def embedding_duplicates(
     vector = F.col("embedding").cast("array<float>" if floats else "array<double>")
     usable = F.isnotnull("vec_id") & _has_direction(vector)
     rows = rows.select(F.col("vec_id").cast("long"), F.when(usable, vector).alias("vector"))
-    points, count = stored_and_counted(
+    points, count = _stored_vectors(
         rows.where(F.isnotnull("vector"))
         .groupBy("vector")
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
@@ -83,6 +83,21 @@ def _has_direction(vector: Column) -> Column:
     return ~F.array_contains(vector, infinity) & (largest > 0) & (largest < infinity)
 
 
+def _stored_vectors(rows: DataFrame, column: str = "vector") -> tuple[DataFrame, int]:
+    """`stored_and_counted`, without a Parquet dictionary for the column unless the session asks.
+
+    Coordinates hardly repeat, so each file would build one only to throw it away.
+    """
+    conf, setting = rows.sparkSession.conf, f"parquet.enable.dictionary#{column}.list.element"
+    if lent := conf.get(setting, None) is None:
+        conf.set(setting, "false")
+    try:
+        return stored_and_counted(rows)
+    finally:
+        if lent:
+            conf.unset(setting)
+
+
 def _meetings(points: DataFrame, count: int, distance: float, shard_size: int) -> DataFrame:
     """The pairs of trees over the points, `one` and `other`, that the tiers above do not prune."""
 
@@ -94,7 +109,7 @@ def _meetings(points: DataFrame, count: int, distance: float, shard_size: int) -
                 pairs = pa.record_batch({"left": left, "right": right})
                 yield pairs.filter(left <= right) if one is other else pairs
 
-    shards, n_shards = stored_and_counted(_planted(points, count, shard_size))
+    shards, n_shards = _stored_vectors(_planted(points, count, shard_size), "tree.vectors")
     if count <= shard_size:
         return shards.selectExpr("tree as one", "tree as other")
     # Vectors of many lengths may give nearly a shard each; larger shards then end the tiers.

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from revtally.llm.cover_tree import LEVELS, CoverTree, arrange, dual_traversal, unit_vectors
@@ -121,6 +122,26 @@ def test_odd_rows_and_copies_of_floats(cramped, shard_size):
     assert "array<double>" not in plan_of(result)
 
 
+def test_coordinates_are_stored_without_a_dictionary(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    settings = session.conf.getAll
+    signs = np.sign(np.random.default_rng(0).normal(size=(20, 64)))
+
+    embedding_duplicates(frame(session, FLOAT_EMBEDDINGS, enumerate(signs.tolist())))
+
+    dictionaries = {
+        (column["path_in_schema"], column["has_dictionary_page"])
+        for file in tmp_path.rglob("*.parquet")
+        for group in pq.read_metadata(file).to_dict()["row_groups"]
+        for column in group["columns"]
+        if column["physical_type"] == "FLOAT" and column["num_values"] > 64
+    }
+    assert dictionaries == {("vector.list.element", False), ("tree.vectors.list.element", False)}
+    assert session.conf.getAll == settings
+
+
 def test_no_rows(spark):
     assert embedding_duplicates(frame(spark, EMBEDDINGS, [])).collect() == []
 
