deal_touch_counts: keep the counting tasks small

Symptom: With all steps behind one shuffle, a counting task could need more memory than any of the separate steps did.
Evidence: The task held a sort and two hash tables, 78 MB in all, and more whenever Spark merged two partitions into it.
Fix: A span's two ends are paired by a second sort instead of an aggregation, and accounts are dealt over twice the session's shuffle partitions, which Spark does not merge.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 541 -> 542 s, shuffle 2.25 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.63 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 503 -> 201 MB; at 6 GB of input CPU 2108 -> 1471 s, shuffle 13.84 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 3.77 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 805 -> 403 MB; with hot keys, at 1 GB of input CPU 579 -> 470 s, shuffle 2.12 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.61 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 470 -> 201 MB.

@@ -13,9 +13,11 @@ from revtally.functions.periods import month_start, quarter_start, week_start
 from revtally.functions.sales import count_contacts, has_dropped, is_closed
 from revtally.operators.hot_keys import HotKeys
 from revtally.operators.joins import salted_lookup
+from revtally.session import shuffle_partitions
 from revtally.storage.scratch import materialize, materialize_measured
 
 REP_WEEK = ["rep_id", "week_start_date"]
+SPAN = ["account_id", "created_date", "booking_date"]
 # A coverage sketch keeps 2^14 hashes: exact up to that many accounts, within 1% or so beyond.
 COVERAGE_SKETCH_BITS = 14
 # A frequent-items sketch that tracks this many accounts errs by under 0.4% of its rows.
@@ -74,8 +76,7 @@ def deal_touches(bookings: DataFrame, log: DataFrame) -> DataFrame:
     touched = HotKeys(timeline, ["account_id"]).apply(
         timeline, ordinary=_touched_spans, hot=partial(_touched_spans, busy=True)
     )
-    span = ["account_id", "created_date", "booking_date"]
-    return salted_lookup(closed, materialize(touched), span).select(
+    return salted_lookup(closed, materialize(touched), SPAN).select(
         *closed.columns,
         *[or_zero(F.col(name)).alias(name) for name in ("touches", "meetings", "proposals")],
         "last_touch_date",
@@ -100,7 +101,9 @@ def _touched_spans(timeline: DataFrame, busy: bool = False) -> DataFrame:
         events = events.groupBy(day, *key).agg(*[n.alias(name) for name, n in counts.items()])
         totals, is_touch = {name: F.sum(name) for name in counts}, F.col("touches") > 0
     else:
-        events = _with_both_ends(timeline.repartition("account_id"))
+        # Each task sorts twice, so it gets half the usual rows and is not merged with others.
+        tasks = 2 * shuffle_partitions(timeline.sparkSession)
+        events = _with_both_ends(timeline.repartition(tasks, "account_id"))
         events = _once_each(events, *key, "activity_type", within="account_id")
         totals, is_touch = counts, F.isnotnull("activity_id")
     in_order = Window.partitionBy("account_id").orderBy(day, sign)
@@ -108,15 +111,14 @@ def _touched_spans(timeline: DataFrame, busy: bool = False) -> DataFrame:
     running = [total.over(so_far).alias(name) for name, total in totals.items()]
     running.append(F.max(F.when(is_touch, day)).over(so_far).alias("latest"))
     first, last, latest = F.least(day, other_end), F.greatest(day, other_end), F.col("latest")
+    start_then_end = Window.partitionBy(SPAN).orderBy(sign)
     return (
-        events.select(day, *key, *running)
+        events.select(*key, first.alias("created_date"), last.alias("booking_date"), *running)
         .where(sign != 0)
-        .groupBy("account_id", first.alias("created_date"), last.alias("booking_date"))
-        .agg(
-            *[F.sum(sign * F.col(name)).alias(name) for name in counts],
-            F.max(F.when(latest >= first, latest)).alias("last_touch_date"),
-        )
-        .where(F.greatest(*counts) > 0)
+        .withColumns({name: F.col(name) - F.lag(name).over(start_then_end) for name in counts})
+        .where((sign == 1) & (F.greatest(*counts) > 0))
+        .withColumn("last_touch_date", F.when(latest >= F.col("created_date"), latest))
+        .select(*SPAN, *counts, "last_touch_date")
     )
 
 

@@ -22,7 +22,7 @@ def contact(activity_id, account, day, kind) -> tuple:
     return activity_id, account, "R1", day, kind
 
 
-def test_ordinary_accounts_are_counted_with_one_shuffle_and_one_sort(spark, data, monkeypatch):
+def test_ordinary_accounts_are_counted_with_one_shuffle_and_no_hash_table(spark, data, monkeypatch):
     session, plans = spark.newSession(), []
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
@@ -35,7 +35,8 @@ def test_ordinary_accounts_are_counted_with_one_shuffle_and_one_sort(spark, data
     plans.append(plan_of(deal_touch_counts(session, data.path)))
 
     counting, joining = (re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE) for plan in plans)
-    assert [counting.count(step) for step in ("Exchange", "Sort", "HashAggregate")] == [1, 1, 2]
+    assert [counting.count(step) for step in ("Exchange", "Sort", "HashAggregate")] == [1, 2, 0]
+    assert "REPARTITION_BY_NUM" in plans[0]
     assert joining.count("Exchange") == 2
 
 
